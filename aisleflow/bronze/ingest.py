@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from aisleflow.functions.conform import RESCUE_MARK
+from aisleflow.functions.conform import RESCUE_COMMENT
 from aisleflow.functions.lineage import (
     INGEST_TS,
-    JOB_RUN_ID,
-    LANDED_AT,
+    IS_MALFORMED,
     LINEAGE_SCHEMA,
     RESCUED_DATA,
     SOURCE_FILE,
@@ -33,7 +32,7 @@ from aisleflow.tables import AppendTable, BatchId, Warehouse
 
 BAD_RECORD_ERROR = "Bad record under mode FAILFAST"
 REJECT_SCHEMA = StructType([StructField("reason", StringType()), StructField("raw_record", StringType()), *LINEAGE_SCHEMA])
-RESERVED_NAMES = (INGEST_TS, SOURCE_FILE, LANDED_AT, JOB_RUN_ID, PROBLEM, RAW_RECORD, LEFT_OVER, CORRUPT)
+RESERVED_NAMES = (*LINEAGE_SCHEMA.names, IS_MALFORMED, PROBLEM, RAW_RECORD, LEFT_OVER, CORRUPT)
 
 
 class SchemaChanged(ValueError):
@@ -55,7 +54,7 @@ class Ingest:
         self.table = warehouse.append_table(spec.table)
         self.rejects = warehouse.append_table(f"{spec.table}_rejects", spec.reject_path) if spec.reject_path else None
         self.schemas = SchemaStore(warehouse.spark, spec.schema_location)
-        self._rescue = StructField(spec.rescue_column or RESCUED_DATA, StringType(), metadata={RESCUE_MARK: True})
+        self._rescue = StructField(spec.rescue_column or RESCUED_DATA, StringType(), metadata={"comment": RESCUE_COMMENT})
 
     def run(self, after_batch: BatchHook | None = None) -> AppendTable:
         """Ingest the available files, or go on until the query is stopped if the spec says to keep running."""
@@ -66,7 +65,8 @@ class Ingest:
         """Start in the background. Stopping the query keeps the progress of all finished batches."""
         files = discover_files(self.table.spark, self.spec)
         declared = StructType.fromDDL(self.spec.record_schema) if self.spec.record_schema else StructType()
-        self.table.create(StructType([*self._columns_for(self.schemas.add(declared)), self._rescue, *LINEAGE_SCHEMA]))
+        added = [self._rescue, StructField(IS_MALFORMED, BooleanType()), *LINEAGE_SCHEMA]
+        self.table.create(StructType([*self._columns_for(self.schemas.add(declared)), *added]))
         if self.rejects is not None:
             self.rejects.create(REJECT_SCHEMA)
         return start_stream(
@@ -105,8 +105,9 @@ class Ingest:
 
     def _store(self, records: DataFrame, columns: StructType, batch: BatchId) -> None:
         rescued = F.col(LEFT_OVER).alias(self._rescue.name, metadata=self._rescue.metadata)
-        stored = [*map(column, columns.names), rescued, *LINEAGE_SCHEMA.names]
-        is_bad = F.col(PROBLEM).eqNullSafe(MALFORMED) if self.spec.rescue_column else F.col(PROBLEM).isNotNull()
+        is_malformed = F.col(PROBLEM).eqNullSafe(MALFORMED)
+        stored = [*map(column, columns.names), rescued, is_malformed.alias(IS_MALFORMED), *LINEAGE_SCHEMA.names]
+        is_bad = is_malformed if self.spec.rescue_column else F.col(PROBLEM).isNotNull()
 
         if self.spec.parse_mode == "FAILFAST":
             message = F.format_string(f"{BAD_RECORD_ERROR}, %s, in %s: %s", PROBLEM, SOURCE_FILE, RAW_RECORD)

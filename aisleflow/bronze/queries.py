@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aisleflow.bronze.ingest import BAD_RECORD_ERROR, Ingest
 from aisleflow.bronze.tasks import IngestTasks, feed_spec, spec_for
 from aisleflow.functions.conform import conform
-from aisleflow.functions.lineage import JOB_RUN_ID, RESCUED_DATA, SOURCE_FILE
+from aisleflow.functions.lineage import IS_MALFORMED, JOB_RUN_ID, RESCUED_DATA, SOURCE_FILE
 from aisleflow.functions.numbers import sum_or_zero
 from aisleflow.functions.schemas import leaf_fields
 from aisleflow.sources.archive import FIRST_RUN, REPLAY_CUT_OFF, SECOND_RUN, THIRD_RUN, read_archive
@@ -190,9 +190,7 @@ def ingest_rescued_data(spark: SparkSession, archive: str) -> DataFrame:
     """Ingest shelf counts against a fixed schema; unknown keys, mistyped values and broken lines are rescued."""
     replay = Replay(spark, archive).land_feeds()
     bronze = replay.feed("inventory", record_schema=COUNT_RECORD, rescue_column=RESCUED_DATA).run().read()
-    # What is rescued from a sound line is an object as Spark writes it, so parsing and writing restores it.
-    is_object = F.to_json(F.try_parse_json(RESCUED_DATA)).eqNullSafe(F.col(RESCUED_DATA))
-    malformed = F.col(RESCUED_DATA).isNotNull() & ~(F.col(RESCUED_DATA).startswith("{") & is_object)
+    malformed = F.col(IS_MALFORMED)
     keys = F.when(~malformed, F.array_join(F.array_sort(F.json_object_keys(RESCUED_DATA)), ","))
     return bronze.select(
         "snapshot_time",

@@ -56,8 +56,7 @@ class IngestTasks:
     def spec(self, task: str) -> IngestSpec:
         if task not in self.specs:
             raise UnknownTask(f"There is no ingest task {task!r}; there are: {', '.join(sorted(self.specs))}")
-        spec = IngestSpec.from_json(self.specs[task])
-        return spec.relative_to(self.landing) if self.landing else spec
+        return IngestSpec.from_json(self.specs[task]).relative_to(self.landing)
 
     def run_all(self, warehouse: Warehouse, run_id: str | None = None) -> dict[str, Ingest | InvalidSpec]:
         """Ingest the available files of all sound tasks side by side. A refused task writes and stops nothing."""

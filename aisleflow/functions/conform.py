@@ -21,13 +21,13 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from aisleflow.functions.lineage import RESCUED_DATA
+from aisleflow.functions.lineage import IS_MALFORMED, RESCUED_DATA
 from aisleflow.functions.numbers import if_whole, number_in, whole_number_in
 from aisleflow.functions.schemas import column, struct_of, types_of
 from aisleflow.functions.times import parse_instant
 
-# Column metadata by which a rescue column is known under any name.
-RESCUE_MARK = "aisleflow.rescue"
+# The catalog keeps this comment, and by it a rescue column is known under any name.
+RESCUE_COMMENT = "Rescued: what did not fit the other columns"
 TEXT_READERS = {LongType(): whole_number_in, DoubleType(): number_in, TimestampType(): parse_instant}
 
 
@@ -35,10 +35,11 @@ def conform(rows: DataFrame, wanted: StructType | str) -> list[Column]:
     """The wanted columns of ``rows``. What is absent or unreadable is null and spoils nothing next to it."""
     wanted = StructType.fromDDL(wanted) if isinstance(wanted, str) else wanted
     stored = types_of(rows.schema)
+    is_sound = ~F.col(IS_MALFORMED) if IS_MALFORMED in stored else F.lit(True)
     rescued = [
-        F.from_json(column(field.name), _one_level_of_text(wanted))
+        F.from_json(F.when(is_sound, column(field.name)), _one_level_of_text(wanted))
         for field in rows.schema
-        if field.name == RESCUED_DATA or RESCUE_MARK in field.metadata
+        if field.name == RESCUED_DATA or field.metadata.get("comment") == RESCUE_COMMENT
     ]
     columns = []
     for name, data_type in types_of(wanted).items():

@@ -10,7 +10,9 @@ INGEST_TS = "_ingest_ts"
 SOURCE_FILE = "_source_file"
 LANDED_AT = "_landed_at"
 JOB_RUN_ID = "_job_run_id"
+# What didn't fit a bronze row's columns: a JSON object of such values or, if the record is malformed, all its text.
 RESCUED_DATA = "_rescued_data"
+IS_MALFORMED = "_malformed"
 
 LINEAGE_SCHEMA = StructType(
     [

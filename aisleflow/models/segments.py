@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aisleflow.session import materialize
+from aisleflow.session import cached, materialize
 
 TRAITS = ("recency_days", "transactions", "spend")
 # Centres are fitted to a grid with this many cells per standard deviation, each weighted by its customers.
@@ -31,18 +31,24 @@ def customer_traits(lines: DataFrame) -> DataFrame:
 def customer_segments(lines: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """The traits with a ``segment`` from k-means on their standardised logarithms, numbered by rising mean spend."""
     customers = customer_traits(lines)
-    logs = [F.log1p(name) for name in TRAITS]
-    moments = customers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
-    point = F.array(*((value - mean) / sd if sd else F.lit(0.0) for value, (mean, sd) in zip(logs, moments)))
-    if not any(sd for _, sd in moments):
-        return customers.withColumn("segment", F.lit(0))
-
+    point = _standardised_logs(customers)
     cell = F.transform(point, lambda coordinate: F.rint(coordinate * GRID_STEPS) / GRID_STEPS).alias("cell")
     grid = customers.groupBy(cell).count().repartition(GRID_PARTITIONS, "cell").sortWithinPartitions("cell")
-    model = KMeans(k=segments, seed=seed, weightCol="count", maxIter=100, tol=1 / GRID_STEPS).fit(
-        grid.withColumn("features", array_to_vector(F.col("cell")))
-    )
+    with cached(grid.withColumn("features", array_to_vector(F.col("cell")))) as grid:
+        clusters = min(segments, grid.count())
+        if clusters < 2:
+            return customers.withColumn("segment", F.lit(0))
+        model = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=100, tol=1 / GRID_STEPS).fit(grid)
+
     clustered = model.transform(customers.withColumn("features", array_to_vector(point)))
-    mean_spend = dict(clustered.groupBy("prediction").avg("spend").collect())
-    segment = F.array_position(F.lit(sorted(mean_spend, key=lambda cluster: (mean_spend[cluster], cluster))), F.col("prediction")) - 1
+    means = clustered.groupBy("prediction").agg(F.avg("spend").alias("spend")).collect()
+    by_spend = [row.prediction for row in sorted(means, key=lambda row: (row.spend, row.prediction))]
+    segment = F.array_position(F.lit(by_spend), F.col("prediction")) - 1
     return clustered.select(*customers.columns, segment.cast("int").alias("segment"))
+
+
+def _standardised_logs(customers: DataFrame) -> Column:
+    """A customer's point. A trait that varies by no more than floating-point noise is 0 for all."""
+    logs = [F.log1p(name) for name in TRAITS]
+    moments = customers.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
+    return F.array(*((log - mean) / sd if sd and sd > 1e-9 else F.lit(0.0) for log, (mean, sd) in zip(logs, moments)))

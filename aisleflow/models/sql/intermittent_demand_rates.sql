@@ -1,4 +1,4 @@
-WITH daily AS (SELECT store_id, sku, sale_date, sum(sales_qty)::DOUBLE AS size FROM {{reportable_lines}} GROUP BY 1, 2, 3),
+WITH daily AS (SELECT store_id, sku, sale_date, sum(sales_qty)::DOUBLE AS size FROM {{dated_lines}} GROUP BY 1, 2, 3),
 spaced AS (
     SELECT *,
         sale_date - coalesce(lag(sale_date) OVER (PARTITION BY store_id, sku ORDER BY sale_date), min(sale_date) OVER () - 1)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisleflow.functions.times import week_start
+from aisleflow.tables import Warehouse
 
 # 2**14 registers: at most 16 kB per sketch, and a standard error below one percent.
 SKETCH_BITS = 14
@@ -44,3 +45,10 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"),
     )
     return totals.select("grain", "store_id", "week_start", "line_count", "customers")
+
+
+def sketch_customers(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Replace the stored table of daily sketches, and answer :func:`distinct_customers` from it."""
+    table = warehouse.snapshot_table("gold_customer_sketches")
+    table.replace(daily_sketches(lines))
+    return distinct_customers(table.read())

@@ -59,9 +59,7 @@ def customer_cohorts(spark: SparkSession, archive: str) -> DataFrame:
 
 def approx_distinct_customers(spark: SparkSession, archive: str) -> DataFrame:
     """Store a customer sketch per store and day, and estimate from those the distinct customers at four grains."""
-    table = Warehouse.scratch(spark).snapshot_table("gold_customer_sketches")
-    table.replace(customers.daily_sketches(reportable_lines(spark, archive)))
-    return customers.distinct_customers(table.read())
+    return customers.sketch_customers(Warehouse.scratch(spark), reportable_lines(spark, archive))
 
 
 def approx_basket_value_quantiles(spark: SparkSession, archive: str) -> DataFrame:

@@ -1,4 +1,4 @@
-WITH daily AS (SELECT store_id, sale_date AS sold_on, sum(sales_retail) AS amount FROM {{reportable_lines}} GROUP BY 1, 2),
+WITH daily AS (SELECT store_id, sale_date AS sold_on, sum(sales_retail) AS amount FROM {{dated_lines}} GROUP BY 1, 2),
 calendar AS (
     SELECT store_id, unnest(generate_series(min(sold_on), max(sold_on), INTERVAL 1 DAY))::DATE AS sale_date
     FROM daily

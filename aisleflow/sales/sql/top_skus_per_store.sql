@@ -3,7 +3,7 @@ SELECT store_id, week_start,
     sku, units, revenue, units / sum(units) OVER (PARTITION BY store_id, week_start) AS unit_share
 FROM (
     SELECT store_id, week_start, sku, sum(sales_qty)::BIGINT AS units, sum(sales_retail) AS revenue
-    FROM {{reportable_lines}}
+    FROM {{dated_lines}}
     GROUP BY 1, 2, 3
 )
 QUALIFY sales_rank <= 5

@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from aisleflow.functions.schemas import map_leaves, struct_of, types_of
+from aisleflow.functions.schemas import struct_of, types_of
 
 # The way to a value: a key for each object and None for each list that it lies in.
 FieldPath = tuple[str | None, ...]
@@ -52,7 +52,7 @@ def infer_schema(records: DataFrame, record: Column, stored: StructType) -> Stru
     while mixed := [path for path, leaf in _leaves(seen) if isinstance(leaf, VariantType) and path not in settled]:
         settled.update(mixed)
         seen = _substitute(seen, _containers_at(records, record, mixed))
-    return map_leaves(seen, _scalar_type)
+    return _column_type(seen)
 
 
 def _containers_at(records: DataFrame, record: Column, paths: list[FieldPath]) -> dict[FieldPath, DataType]:
@@ -97,7 +97,13 @@ def _substitute(data_type: DataType, types: dict[FieldPath, DataType], path: Fie
     return types.get(path, data_type)
 
 
-def _scalar_type(seen: DataType) -> DataType:
+def _column_type(seen: DataType) -> DataType:
+    if isinstance(seen, StructType):
+        # Of keys that differ only in case the first gets the column, so lower case is put first.
+        names = sorted(seen.names, key=lambda name: (name.lower(), name.swapcase()))
+        return struct_of({name: _column_type(seen[name].dataType) for name in names})
+    if isinstance(seen, ArrayType):
+        return ArrayType(_column_type(seen.elementType))
     if isinstance(seen, (BooleanType, LongType)):
         return seen
     return DoubleType() if isinstance(seen, FractionalType) else StringType()

@@ -132,8 +132,10 @@ class IngestSpec:
     def reader_flag(self, name: str) -> bool:
         return _Options(self.reader_options).take_flag(name, False)
 
-    def relative_to(self, folder: str) -> IngestSpec:
-        """The same spec with its relative paths taken to lie inside ``folder``."""
+    def relative_to(self, folder: str | None) -> IngestSpec:
+        """The same spec with its relative paths taken to lie inside ``folder``, if one is given."""
+        if folder is None:
+            return self
         return replace(
             self,
             source_path=resolve_path(folder, self.source_path),

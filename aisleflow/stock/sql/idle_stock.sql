@@ -1,4 +1,4 @@
-WITH lines AS {{reportable_lines}}
+WITH lines AS {{dated_lines}}
 SELECT store_id, sku, stock_level, last_sold_at, last_price, stock_level * last_price AS stock_value
 FROM {{latest_inventory}}
 LEFT JOIN (SELECT store_id, sku, max(sale_timestamp) AS last_sold_at FROM lines GROUP BY 1, 2) USING (store_id, sku)

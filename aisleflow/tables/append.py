@@ -24,8 +24,7 @@ class AppendTable(Table):
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
         if not self.exists():
-            self._published_version()
-            self._description.save({"schema": schema.toNullable().jsonValue()}, after=None)
+            self._describe(schema, after=None)
         self.publish()
 
     def holds(self, batch: BatchId) -> bool:
@@ -75,7 +74,7 @@ class AppendTable(Table):
         schema = StructType()
         for field in [*incoming, *(field for field in stored if field.name not in incoming.names)]:
             schema.add(field.name, types[field.name], metadata=field.metadata)
-        self._description.save({"schema": schema.jsonValue()}, after=description)
+        self._describe(schema, after=description)
 
     @staticmethod
     def _batch_folder(batch: BatchId) -> str:

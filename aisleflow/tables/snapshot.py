@@ -116,13 +116,9 @@ class SnapshotTable(Table):
     def _commit(
         self, previous: dict[str, Any] | None, schema: StructType, slices: dict[str, str], batch: BatchId | None
     ) -> None:
-        if previous is None:
-            self._published_version()
-        description = dict(previous or {"slice_by": self._slice_by, "batches": {}})
-        description |= {"schema": schema.toNullable().jsonValue(), "slices": slices}
-        if batch is not None:
-            description["batches"] = {**description["batches"], batch.writer: batch.number}
-        self._description.save(description, after=previous)
+        slice_by = previous["slice_by"] if previous else self._slice_by
+        batches = (previous["batches"] if previous else {}) | ({batch.writer: batch.number} if batch else {})
+        self._describe(schema, after=previous, slice_by=slice_by, slices=slices, batches=batches)
         self.publish()
 
     def _view_query(self, description: dict[str, Any]) -> str:

@@ -37,6 +37,12 @@ class Table:
     def exists(self) -> bool:
         return self._description.load() is not None
 
+    def _describe(self, schema: StructType, after: dict[str, Any] | None, **details: Any) -> None:
+        """Store the next version of the folder's description; the first only if the name is free in the catalog."""
+        if after is None:
+            self._published_version()
+        self._description.save({"schema": schema.toNullable().jsonValue(), **details}, after)
+
     def _needs_publishing(self, description: dict[str, Any]) -> bool:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace}")
         return self._published_version() != str(description["version"])
@@ -55,10 +61,14 @@ class Table:
         return f"TBLPROPERTIES ('{FOLDER_PROPERTY}' = {folder}, '{VERSION_PROPERTY}' = '{version}')"
 
     def _declare_external(self, description: dict[str, Any], location: str) -> None:
-        """Declare the table anew, as Spark can't alter nested columns. It is external, so its files stay."""
-        columns = StructType.fromJson(description["schema"]).toDDL()
+        """Point the catalog's table at a location. It is external, so dropping it to change columns keeps all files."""
+        schema = StructType.fromJson(description["schema"])
+        if self.spark.catalog.tableExists(self.name) and self.spark.table(self.name).schema == schema:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
+            self.spark.sql(f"ALTER TABLE {self.name} SET {self._properties(description)}")
+            return
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet OPTIONS (recursiveFileLookup true) "
-            f"LOCATION {sql_text(location)} {self._properties(description)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toDDL()}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) LOCATION {sql_text(location)} {self._properties(description)}"
         )
