@@ -12,15 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from aisleflow.functions.conform import RESCUE_COMMENT
-from aisleflow.functions.lineage import (
-    INGEST_TS,
-    IS_MALFORMED,
-    LINEAGE_SCHEMA,
-    RESCUED_DATA,
-    SOURCE_FILE,
-    stamp_run,
-)
+from aisleflow.functions.lineage import INGEST_TS, IS_MALFORMED, LINEAGE_SCHEMA, RESCUED_DATA, SOURCE_FILE, stamp_run
 from aisleflow.functions.schemas import column, leaf_fields, storable, widen
+from aisleflow.operators.spreading import computed_once
 from aisleflow.session import cached
 from aisleflow.sources.discovery import discover_files, files_of
 from aisleflow.sources.formats import reader_for
@@ -31,7 +25,7 @@ from aisleflow.streaming.runner import BatchHook, start_stream
 from aisleflow.tables import AppendTable, BatchId, Warehouse
 
 BAD_RECORD_ERROR = "Bad record under mode FAILFAST"
-REJECT_SCHEMA = StructType([StructField("reason", StringType()), StructField("raw_record", StringType()), *LINEAGE_SCHEMA])
+REJECT_SCHEMA = StructType([*(StructField(name, StringType()) for name in ("reason", "raw_record")), *LINEAGE_SCHEMA])
 RESERVED_NAMES = (*LINEAGE_SCHEMA.names, IS_MALFORMED, PROBLEM, RAW_RECORD, LEFT_OVER, CORRUPT)
 
 
@@ -54,11 +48,14 @@ class Ingest:
         self.table = warehouse.append_table(spec.table)
         self.rejects = warehouse.append_table(f"{spec.table}_rejects", spec.reject_path) if spec.reject_path else None
         self.schemas = SchemaStore(warehouse.spark, spec.schema_location)
-        self._rescue = StructField(spec.rescue_column or RESCUED_DATA, StringType(), metadata={"comment": RESCUE_COMMENT})
+        rescue_name = spec.rescue_column or RESCUED_DATA
+        self._rescue = StructField(rescue_name, StringType(), metadata={"comment": RESCUE_COMMENT})
 
     def run(self, after_batch: BatchHook | None = None) -> AppendTable:
         """Ingest the available files, or go on until the query is stopped if the spec says to keep running."""
         self.start(after_batch).awaitTermination()
+        for table in filter(None, (self.table, self.rejects)):
+            table.refresh()
         return self.table
 
     def start(self, after_batch: BatchHook | None = None) -> StreamingQuery:
@@ -108,10 +105,11 @@ class Ingest:
         is_malformed = F.col(PROBLEM).eqNullSafe(MALFORMED)
         stored = [*map(column, columns.names), rescued, is_malformed.alias(IS_MALFORMED), *LINEAGE_SCHEMA.names]
         is_bad = is_malformed if self.spec.rescue_column else F.col(PROBLEM).isNotNull()
+        judged = records.withColumn(PROBLEM, computed_once(F.col(PROBLEM)))
 
         if self.spec.parse_mode == "FAILFAST":
             message = F.format_string(f"{BAD_RECORD_ERROR}, %s, in %s: %s", PROBLEM, SOURCE_FILE, RAW_RECORD)
-            self.table.append(records.where(F.assert_true(~is_bad, message).isNull()).select(*stored), batch)
+            self.table.append(judged.where(F.assert_true(~is_bad, message).isNull()).select(*stored), batch)
         elif self.rejects is not None:
             # One parse serves both outputs. Rejects go first, as only the table tells that a batch is done.
             with cached(records):
@@ -119,6 +117,6 @@ class Ingest:
                 self.rejects.append(rejected.toDF(*REJECT_SCHEMA.names), batch)
                 self.table.append(records.where(~is_bad).select(*stored), batch)
         elif self.spec.parse_mode == "DROPMALFORMED":
-            self.table.append(records.where(~is_bad).select(*stored), batch)
+            self.table.append(judged.where(~is_bad).select(*stored), batch)
         else:
             self.table.append(records.select(*stored), batch)

@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 from contextlib import suppress
-from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
-from typing import Any
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleflow.bronze.ingest import BAD_RECORD_ERROR, Ingest
-from aisleflow.bronze.tasks import IngestTasks, feed_spec, spec_for
+from aisleflow.bronze.replay import Replay
+from aisleflow.bronze.tasks import IngestTasks
 from aisleflow.functions.conform import conform
 from aisleflow.functions.lineage import IS_MALFORMED, JOB_RUN_ID, RESCUED_DATA, SOURCE_FILE
 from aisleflow.functions.numbers import sum_or_zero
 from aisleflow.functions.schemas import leaf_fields
+from aisleflow.session import run_side_by_side
 from aisleflow.sources.archive import FIRST_RUN, REPLAY_CUT_OFF, SECOND_RUN, THIRD_RUN, read_archive
-from aisleflow.sources.landing import LandingFolder, first_versions, landing_waves
 from aisleflow.sources.records import BASKET_RECORD, COUNT_RECORD, ENTITIES
 from aisleflow.sources.spec import DEFAULT_FILES_PER_BATCH, PARSE_MODES, IngestSpec, InvalidSpec
 from aisleflow.streaming.drills import stop_after_first_batch
-from aisleflow.streaming.runner import catch_up, run_together
-from aisleflow.tables import Warehouse
+from aisleflow.streaming.runner import catch_up
 
 SHEET_RECORD = """
     snapshot_time timestamp, store_id string, sku string, stock_level bigint, status string, best_before date,
@@ -45,43 +43,6 @@ SHEET_DIALECT = {
 }
 
 
-class Replay:
-    """An archive, with an empty landing folder and an empty warehouse to ingest it into."""
-
-    def __init__(self, spark: SparkSession, archive: str) -> None:
-        self.spark = spark
-        self.archive = archive
-        self.landing = LandingFolder(spark)
-        self.warehouse = Warehouse.scratch(spark)
-
-    def land_feeds(self) -> Replay:
-        self.landing.land_lines(first_versions(read_archive(self.spark, self.archive, "landing_lines")))
-        return self
-
-    def land_other_files(self) -> Replay:
-        self.landing.land_files(read_archive(self.spark, self.archive, "landing_files"))
-        return self
-
-    def feed_waves(self, *cut_offs: datetime) -> list[DataFrame]:
-        return landing_waves(read_archive(self.spark, self.archive, "landing_lines"), *cut_offs)
-
-    def feed_spec(self, entity: str) -> IngestSpec:
-        return feed_spec(self.warehouse, entity, self.landing.subfolder("feeds"))
-
-    def feed(self, entity: str, run_id: str = FIRST_RUN, **settings: Any) -> Ingest:
-        return Ingest(self.warehouse, replace(self.feed_spec(entity), **settings), run_id)
-
-    def files(self, table: str, file_type: str, glob: str, **settings: Any) -> Ingest:
-        folder, pattern = glob.split("/")
-        spec = spec_for(self.warehouse, table, self.landing.subfolder(folder), file_type, pattern)
-        return Ingest(self.warehouse, replace(spec, **settings), FIRST_RUN)
-
-    def rows(self, ingest: Ingest, shape: str, *lineage: str) -> DataFrame:
-        """Run an ingest, and read its table in the given shape with each row's file."""
-        bronze = ingest.run().read()
-        return bronze.select(*conform(bronze, shape), self.landing.source_file(), *lineage)
-
-
 def bronze_sales_ingest(spark: SparkSession, archive: str) -> DataFrame:
     """Ingest the JSON-lines sales files: a row for each line that isn't blank, with nulls if the line is broken."""
     replay = Replay(spark, archive).land_feeds()
@@ -108,7 +69,8 @@ def bronze_ingest_by_spec(spark: SparkSession, archive: str) -> DataFrame:
         if isinstance(outcome, InvalidSpec):
             refused.append((task, outcome.refusal.value, None, None))
         else:
-            counted.append(outcome.table.read().agg(F.lit(task), F.lit("ingested"), F.count("*"), F.lit(outcome.run_id)))
+            bronze = outcome.table.read()
+            counted.append(bronze.agg(F.lit(task), F.lit("ingested"), F.count("*"), F.lit(outcome.run_id)))
     report = spark.createDataFrame(refused, "task_name string, outcome string, row_count bigint, job_run_id string")
     return reduce(DataFrame.union, counted, report)
 
@@ -119,9 +81,9 @@ def bronze_ingest_restart(spark: SparkSession, archive: str) -> DataFrame:
     for run_id, wave in zip((FIRST_RUN, SECOND_RUN, THIRD_RUN), replay.feed_waves(REPLAY_CUT_OFF), strict=True):
         landed = replay.landing.land_lines(wave)
         if run_id == SECOND_RUN:
-            limit = _part_of(landed)
-            stop_after_first_batch(*(replay.feed(entity, run_id, max_files_per_batch=limit).start for entity in ENTITIES))
-        run_together(*(replay.feed(entity, run_id).start for entity in ENTITIES))
+            in_parts = [replay.feed(entity, run_id, max_files_per_batch=_part_of(landed)) for entity in ENTITIES]
+            stop_after_first_batch(*(ingest.start for ingest in in_parts))
+        run_side_by_side(spark, (replay.feed(entity, run_id).run for entity in ENTITIES))
 
     def rows_per_file(table: str) -> DataFrame:
         rows = replay.warehouse.append_table(table).read()
@@ -154,7 +116,7 @@ def infer_landing_schema(spark: SparkSession, archive: str) -> DataFrame:
     """The type of every scalar field of both feeds, as read back from the schemas that their ingest stored."""
     replay = Replay(spark, archive).land_feeds()
     feeds = {entity: replay.feed(entity) for entity in ENTITIES}
-    run_together(*(ingest.start for ingest in feeds.values()))
+    run_side_by_side(spark, (ingest.run for ingest in feeds.values()))
     fields = [(feed, *leaf) for feed, ingest in feeds.items() for leaf in leaf_fields(ingest.schemas.load()).items()]
     return spark.createDataFrame(fields, "feed string, field_path string, data_type string")
 

@@ -10,9 +10,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import SparkSession
 
 from aisleflow.bronze.ingest import Ingest
+from aisleflow.session import run_side_by_side
 from aisleflow.sources.records import check_entity
 from aisleflow.sources.spec import IngestSpec, InvalidSpec, resolve_path
-from aisleflow.streaming.runner import run_together
 from aisleflow.tables import Warehouse
 from aisleflow.tables.files import read_text
 
@@ -22,7 +22,7 @@ class UnknownTask(ValueError):
 
 
 def feed_spec(warehouse: Warehouse, entity: str, source_path: str) -> IngestSpec:
-    """The usual spec of a JSON-lines feed: files ``sales_raw*.jsonl`` go into ``bronze_sales``, and so for inventory."""
+    """The usual spec of a JSON-lines feed: files ``<entity>_raw*.jsonl`` go into ``bronze_<entity>``."""
     return spec_for(warehouse, f"bronze_{check_entity(entity)}", source_path, "json", f"{entity}_raw*.jsonl")
 
 
@@ -66,5 +66,5 @@ class IngestTasks:
                 outcomes[task] = Ingest(warehouse, replace(self.spec(task), keep_running=False), run_id)
             except InvalidSpec as refusal:
                 outcomes[task] = refusal
-        run_together(*(outcome.start for outcome in outcomes.values() if isinstance(outcome, Ingest)))
+        run_side_by_side(warehouse.spark, (outcome.run for outcome in outcomes.values() if isinstance(outcome, Ingest)))
         return outcomes

@@ -13,6 +13,7 @@ SECONDS_PER_DAY = 86_400
 # ISO-8601 time text: a date, T or a space, a time of day, and then perhaps an offset.
 LOCAL_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+UTC_NAMES = ("UTC", "Etc/UTC", "GMT")
 
 
 def parse_instant(text: Column) -> Column:
@@ -20,10 +21,10 @@ def parse_instant(text: Column) -> Column:
 
     A bare cast would take ``2025`` or ``09:40`` for a time, and would apply the session's zone.
     """
-    with_offset = F.when(text.rlike(rf"{LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(rf"{LOCAL_TIME}{OFFSET}\z"), text
-    )
-    return with_offset.try_cast("timestamp")
+    # Looking up a zone for every row doubles the cost. In a UTC session the optimizer drops that branch.
+    needs_zone = ~F.current_timezone().isin(*UTC_NAMES) & text.rlike(rf"{LOCAL_TIME}\z")
+    readable = F.when(needs_zone, F.concat(text, F.lit("Z"))).when(text.rlike(rf"{LOCAL_TIME}{OFFSET}?\z"), text)
+    return readable.try_cast("timestamp")
 
 
 def utc_day_number(instant: Column | str) -> Column:

@@ -12,7 +12,7 @@ from aisleflow.silver.inventory import latest_inventory
 from aisleflow.silver.jobs import sales_table, stock_table
 from aisleflow.silver.sales import surviving_lines
 from aisleflow.session import materialize
-from aisleflow.sources.archive import FIRST_RUN, SECOND_RUN, deliver, read_archive, split_at_cut_off
+from aisleflow.sources.archive import FIRST_RUN, SECOND_RUN, deliver, read_feed, split_at_cut_off
 from aisleflow.tables import Warehouse
 
 BUSINESS_ZONE = "America/New_York"
@@ -51,14 +51,14 @@ def gold_daily_sales_incremental(spark: SparkSession, archive: str) -> DataFrame
 
 def low_stock_alert_changes(spark: SparkSession, archive: str) -> DataFrame:
     """The alerts that opened, cleared or continued between the replay's cut-off and the end of the archive."""
-    raw = read_archive(spark, archive, "raw_inventory")
+    raw = read_feed(spark, archive, "inventory")
     early, _ = split_at_cut_off(raw)
     return alert_changes(latest_inventory(early), latest_inventory(raw))
 
 
 def sales_instalments(spark: SparkSession, archive: str) -> list[DataFrame]:
     """The silver sales rows that landed before the replay's cut-off, and the others."""
-    lines = materialize(surviving_lines(read_archive(spark, archive, "raw_sales")), "sales")
+    lines = materialize(surviving_lines(read_feed(spark, archive, "sales")), "sales")
     return [part.drop(LANDED_AT) for part in split_at_cut_off(lines)]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aisleflow.models import demand, loss_prevention, recommendations, segments, stock_risk
 from aisleflow.silver.queries import clean_inventory, clean_sales, reportable_lines
-from aisleflow.sources.archive import read_archive
+from aisleflow.sources.archive import read_feed
 
 LAST_FOUR_WEEKS = datetime(2025, 3, 10, tzinfo=UTC)
 LAST_TWO_WEEKS = date(2025, 3, 24)
@@ -53,4 +53,4 @@ def recommend_skus(spark: SparkSession, archive: str, start: date = LAST_TWO_WEE
 
 def suspicious_baskets(spark: SparkSession, archive: str) -> DataFrame:
     """Each store's twenty most unusual baskets by refunds, prices and quantities, for loss prevention."""
-    return loss_prevention.suspicious_baskets(read_archive(spark, archive, "raw_sales"))
+    return loss_prevention.suspicious_baskets(read_feed(spark, archive, "sales"))

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Unpack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aisleflow.sources.records import check_entity
 from aisleflow.functions.conform import conform
 from aisleflow.functions.lineage import SOURCE_FILE, stamp_run
 from aisleflow.silver.inventory import count_rules, typed_counts
+from aisleflow.silver.jobs import bronze_table
 from aisleflow.silver.sales import line_rules, sales_lines
-from aisleflow.streaming.runner import BatchHook, append_stream
+from aisleflow.sources.records import check_entity
+from aisleflow.streaming.runner import RunOptions, append_stream
 from aisleflow.tables import AppendTable, Warehouse
 
 
@@ -55,11 +57,11 @@ def quarantine_table(warehouse: Warehouse, entity: str) -> AppendTable:
 
 
 def start_quarantine(
-    warehouse: Warehouse, entity: str, run_id: str | None = None, after_batch: BatchHook | None = None
+    warehouse: Warehouse, entity: str, run_id: str | None = None, **options: Unpack[RunOptions]
 ) -> StreamingQuery:
     """Append the rejects among the new rows of ``bronze_<entity>`` to ``quarantine_<entity>``, each once."""
     table = quarantine_table(warehouse, entity)
-    bronze = warehouse.append_table(f"bronze_{entity}").read_stream()
+    bronze = bronze_table(warehouse, entity).read_stream()
     rejects = rejected_lines(bronze) if entity == "sales" else rejected_counts(bronze)
     checkpoint = warehouse.checkpoint(f"quarantine_{entity}")
-    return append_stream(stamp_run(rejects, run_id), table, checkpoint, after_batch=after_batch)
+    return append_stream(stamp_run(rejects, run_id), table, checkpoint, **options)

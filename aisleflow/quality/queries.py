@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from aisleflow.functions.lineage import JOB_RUN_ID
 from aisleflow.quality import feed_health, sales_checks
 from aisleflow.quality.quarantine import quarantine_table, start_quarantine
-from aisleflow.sources.archive import FIRST_RUN, deliver, read_archive
+from aisleflow.silver.jobs import bronze_table
+from aisleflow.sources.archive import FIRST_RUN, deliver, read_feed
 from aisleflow.tables import Warehouse
 
 
@@ -23,17 +24,17 @@ def inventory_quarantine(spark: SparkSession, archive: str) -> DataFrame:
 
 def sales_reconciliation(spark: SparkSession, archive: str) -> DataFrame:
     """Account for every raw sales line as invalid, duplicate or kept, per store and landing date."""
-    return sales_checks.reconciliation(read_archive(spark, archive, "raw_sales"))
+    return sales_checks.reconciliation(read_feed(spark, archive, "sales"))
 
 
 def conflicting_sales_copies(spark: SparkSession, archive: str) -> DataFrame:
     """The transactions and skus that came in more than one version."""
-    return sales_checks.conflicting_copies(read_archive(spark, archive, "raw_sales"))
+    return sales_checks.conflicting_copies(read_feed(spark, archive, "sales"))
 
 
 def basket_total_mismatches(spark: SparkSession, archive: str) -> DataFrame:
     """The baskets whose stated total is more than half a cent off the sum of their items."""
-    return sales_checks.total_mismatches(read_archive(spark, archive, "raw_sales"))
+    return sales_checks.total_mismatches(read_feed(spark, archive, "sales"))
 
 
 def raw_column_profile(spark: SparkSession, archive: str) -> DataFrame:
@@ -48,15 +49,15 @@ def arrival_lag_by_store(spark: SparkSession, archive: str) -> DataFrame:
 
 def sales_feed_gaps(spark: SparkSession, archive: str) -> DataFrame:
     """The runs of days on which a store sent no sales at all."""
-    return feed_health.feed_gaps(read_archive(spark, archive, "raw_sales"))
+    return feed_health.feed_gaps(read_feed(spark, archive, "sales"))
 
 
 def _both_feeds(spark: SparkSession, archive: str) -> tuple[DataFrame, DataFrame]:
-    return read_archive(spark, archive, "raw_sales"), read_archive(spark, archive, "raw_inventory")
+    return read_feed(spark, archive, "sales"), read_feed(spark, archive, "inventory")
 
 
 def _quarantined(spark: SparkSession, archive: str, entity: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    deliver(warehouse.append_table(f"bronze_{entity}"), read_archive(spark, archive, f"raw_{entity}"))
+    deliver(bronze_table(warehouse, entity), read_feed(spark, archive, entity))
     start_quarantine(warehouse, entity, FIRST_RUN).awaitTermination()
     return quarantine_table(warehouse, entity).read().drop(JOB_RUN_ID)

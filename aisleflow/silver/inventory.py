@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from aisleflow.functions.conform import conform
 from aisleflow.functions.lineage import LANDED_AT, origin_of
 from aisleflow.operators.merge import ACTION, merge_newer
+from aisleflow.operators.spreading import computed_once
 from aisleflow.operators.survivors import first_per_key
 
 TYPED_COUNT = "snapshot_time timestamp, store_id string, sku string, stock_level bigint, status string"
@@ -23,8 +24,9 @@ STOCK_COLUMNS = (COUNTED_AT, "store_id", "sku", "stock_level", "status")
 
 def typed_counts(raw: DataFrame, *carried: Column) -> DataFrame:
     """All counts with the silver columns and their origin. A level beyond 32 bits is null."""
-    counts = raw.select(*conform(raw, TYPED_COUNT), *origin_of(raw), *carried).withColumnRenamed("snapshot_time", COUNTED_AT)
-    return counts.withColumn("stock_level", F.col("stock_level").try_cast("int"))
+    counts = raw.select(*conform(raw, TYPED_COUNT), *origin_of(raw), *carried)
+    timed = counts.select(computed_once(F.col("snapshot_time")).alias(COUNTED_AT), "*").drop("snapshot_time")
+    return timed.withColumn("stock_level", F.col("stock_level").try_cast("int"))
 
 
 def count_rules() -> dict[str, Column]:

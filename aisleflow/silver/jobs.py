@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql.streaming import StreamingQuery
 
-from aisleflow.sources.records import check_entity
-from aisleflow.functions.lineage import stamp_run
+from aisleflow.functions.lineage import LANDED_AT, stamp_run
 from aisleflow.silver.inventory import latest_inventory, updated_stock
-from aisleflow.silver.sales import clean_sales
-from aisleflow.streaming.runner import BatchHook, append_stream, merge_stream
+from aisleflow.silver.sales import marked_lines, new_survivors
+from aisleflow.sources.records import check_entity
+from aisleflow.streaming.runner import RunOptions, append_stream, merge_stream
 from aisleflow.tables import AppendTable, SnapshotTable, Warehouse
 
 # Session setting: into how many slices a new current-stock table divides the stores.
@@ -16,6 +18,10 @@ STORE_SLICES_SETTING = "spark.aisleflow.storeSlices"
 STORE_SLICES = 8
 
 
+def bronze_table(warehouse: Warehouse, entity: str) -> AppendTable:
+    return warehouse.append_table(f"bronze_{check_entity(entity)}")
+
+
 def sales_table(warehouse: Warehouse) -> AppendTable:
     return warehouse.append_table("silver_sales")
 
@@ -31,26 +37,35 @@ def start_silver(
     entity: str,
     checkpoint: str | None = None,
     run_id: str | None = None,
-    after_batch: BatchHook | None = None,
+    **options: Unpack[RunOptions],
 ) -> StreamingQuery:
-    """Bring the rows of ``bronze_<entity>`` that no earlier run has seen into ``silver_<entity>``, and then stop.
+    """Start to bring the rows of ``bronze_<entity>`` that no earlier run has seen into ``silver_<entity>``.
 
     Sales lines are appended, each key once ever. Shelf counts are merged into the current stock.
     """
-    bronze = warehouse.append_table(f"bronze_{check_entity(entity)}").read_stream()
+    bronze = bronze_table(warehouse, entity).read_stream()
     checkpoint = checkpoint or warehouse.checkpoint(f"silver_{entity}")
     if entity == "sales":
-        lines = stamp_run(clean_sales(bronze), run_id)
-        return append_stream(lines, sales_table(warehouse), checkpoint, output_mode="update", after_batch=after_batch)
+        return append_stream(
+            marked_lines(bronze),
+            sales_table(warehouse),
+            checkpoint,
+            prepare=lambda lines: stamp_run(new_survivors(lines).drop(LANDED_AT), run_id),
+            output_mode="update",
+            **options,
+        )
     return merge_stream(
         bronze,
         stock_table(warehouse),
         lambda counts: stamp_run(latest_inventory(counts), run_id),
         updated_stock,
         checkpoint,
-        after_batch=after_batch,
+        **options,
     )
 
 
 def run_silver(warehouse: Warehouse, entity: str, checkpoint: str | None = None, run_id: str | None = None) -> None:
+    """Run :func:`start_silver` until the available rows are done."""
     start_silver(warehouse, entity, checkpoint, run_id).awaitTermination()
+    if entity == "sales":
+        sales_table(warehouse).refresh()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aisleflow.functions.lineage import JOB_RUN_ID, stamp_run
 from aisleflow.operators.merge import ACTION
 from aisleflow.silver import inventory, sales
-from aisleflow.silver.jobs import run_silver, sales_table, start_silver, stock_table
+from aisleflow.silver.jobs import bronze_table, run_silver, sales_table, start_silver, stock_table
 from aisleflow.sources.archive import (
     FIRST_RUN,
     SECOND_RUN,
@@ -17,6 +17,7 @@ from aisleflow.sources.archive import (
     deliver,
     deliver_in_turn,
     read_archive,
+    read_feed,
     split_at_cut_off,
 )
 from aisleflow.streaming.drills import stop_after_first_batch
@@ -25,12 +26,12 @@ from aisleflow.tables import SnapshotTable, Warehouse
 
 def unnest_sales_items(spark: SparkSession, archive: str) -> DataFrame:
     """Every basket flattened into typed lines; one without items gives a line of nulls."""
-    return sales.unnest_sales_items(read_archive(spark, archive, "raw_sales"))
+    return sales.unnest_sales_items(read_feed(spark, archive, "sales"))
 
 
 def clean_sales(spark: SparkSession, archive: str) -> DataFrame:
     """Backfill silver sales in one batch: valid lines, and of each transaction and sku the first to land."""
-    return sales.clean_sales(read_archive(spark, archive, "raw_sales"))
+    return sales.clean_sales(read_feed(spark, archive, "sales"))
 
 
 def reportable_lines(spark: SparkSession, archive: str) -> DataFrame:
@@ -40,12 +41,12 @@ def reportable_lines(spark: SparkSession, archive: str) -> DataFrame:
 
 def clean_inventory(spark: SparkSession, archive: str) -> DataFrame:
     """All valid shelf counts, one per shelf and instant."""
-    return inventory.clean_inventory(read_archive(spark, archive, "raw_inventory"))
+    return inventory.clean_inventory(read_feed(spark, archive, "inventory"))
 
 
 def latest_inventory(spark: SparkSession, archive: str) -> DataFrame:
     """Backfill current stock in one batch: the newest valid count of every shelf."""
-    return inventory.latest_inventory(read_archive(spark, archive, "raw_inventory"))
+    return inventory.latest_inventory(read_feed(spark, archive, "inventory"))
 
 
 def merge_inventory_batch(spark: SparkSession, archive: str) -> DataFrame:
@@ -94,14 +95,14 @@ def _opening_stock(warehouse: Warehouse, archive: str) -> SnapshotTable:
 
 
 def _stream(warehouse: Warehouse, archive: str, entity: str) -> None:
-    raw = read_archive(warehouse.spark, archive, f"raw_{entity}")
-    for _ in deliver_in_turn(warehouse.append_table(f"bronze_{entity}"), *split_at_cut_off(raw)):
+    raw = read_feed(warehouse.spark, archive, entity)
+    for _ in deliver_in_turn(bronze_table(warehouse, entity), *split_at_cut_off(raw)):
         run_silver(warehouse, entity, run_id=FIRST_RUN)
 
 
 def _stream_with_restarts(warehouse: Warehouse, archive: str, entity: str) -> None:
-    bronze = warehouse.append_table(f"bronze_{entity}")
-    early, late = split_at_cut_off(read_archive(warehouse.spark, archive, f"raw_{entity}"))
+    bronze = bronze_table(warehouse, entity)
+    early, late = split_at_cut_off(read_feed(warehouse.spark, archive, entity))
     deliver(bronze, early, instalment=0)
     run_silver(warehouse, entity, run_id=FIRST_RUN)
     deliver(bronze, late, instalment=1)

@@ -12,9 +12,10 @@ from aisleflow.functions.conform import conform
 from aisleflow.functions.lineage import LANDED_AT, origin_of
 from aisleflow.functions.numbers import is_finite
 from aisleflow.functions.times import utc_date
+from aisleflow.operators.spreading import computed_once
 from aisleflow.operators.survivors import first_per_key
 from aisleflow.sources.records import PAYLOAD
-from aisleflow.streaming.dedupe import first_arrivals
+from aisleflow.streaming.dedupe import distinct_keys, first_of_new_keys, mark_new_keys
 
 TYPED_BASKET = f"transaction_id string, customer_id string, store_id string, timestamp timestamp, payload {PAYLOAD}"
 # The columns of the silver sales table, before its lineage.
@@ -40,6 +41,12 @@ def typed_baskets(raw: DataFrame) -> DataFrame:
     return raw.select(*conform(raw, TYPED_BASKET), *origin_of(raw)).withColumnRenamed("timestamp", "sale_timestamp")
 
 
+def timed_baskets(raw: DataFrame) -> DataFrame:
+    """The :func:`typed_baskets` whose time can be read."""
+    baskets = typed_baskets(raw).withColumn("sale_timestamp", computed_once(F.col("sale_timestamp")))
+    return baskets.where(F.col("sale_timestamp").isNotNull())
+
+
 def sales_lines(raw: DataFrame) -> DataFrame:
     """All lines with the silver columns, their origin, the raw ``qty`` and their ``position`` in the basket.
 
@@ -76,21 +83,27 @@ def valid_lines(raw: DataFrame) -> DataFrame:
 
 
 def surviving_lines(raw: DataFrame) -> DataFrame:
-    """One valid line per transaction and sku, with its landing time.
+    """One valid line per transaction and sku of a batch, with its landing time."""
+    return _as_silver(first_per_key(_contenders(raw), LINE_KEY, _survivor_first()))
+
+
+def clean_sales(raw: DataFrame) -> DataFrame:
+    """The rows of the silver sales table.
 
-    On a stream, which needs output mode ``update``, the keys seen are remembered for ever.
+    On a stream, any of a key's copies in its first micro-batch survives. :func:`marked_lines` settles that too.
     """
-    lines = valid_lines(raw).select(*LINE_KEY, *SURVIVOR_ORDER)
-    if raw.isStreaming:
-        survivors = first_arrivals(lines, LINE_KEY, SURVIVOR_ORDER)
-    else:
-        survivors = first_per_key(lines, LINE_KEY, [F.asc_nulls_last(name) for name in SURVIVOR_ORDER])
-    return _with_retail(survivors).select(*SALES_COLUMNS, LANDED_AT)
+    survivors = _as_silver(distinct_keys(_contenders(raw), LINE_KEY)) if raw.isStreaming else surviving_lines(raw)
+    return survivors.drop(LANDED_AT)
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
-    """The rows of the silver sales table."""
-    return surviving_lines(raw).drop(LANDED_AT)
+def marked_lines(raw_stream: DataFrame) -> DataFrame:
+    """A stream that remembers every key for ever, for output mode ``update`` and :func:`new_survivors`."""
+    return mark_new_keys(_contenders(raw_stream), LINE_KEY)
+
+
+def new_survivors(batch: DataFrame) -> DataFrame:
+    """The :func:`surviving_lines` of a micro-batch of :func:`marked_lines`, except those that came before."""
+    return _as_silver(first_of_new_keys(batch, LINE_KEY, _survivor_first()))
 
 
 def reportable_lines(sales: DataFrame) -> DataFrame:
@@ -99,5 +112,17 @@ def reportable_lines(sales: DataFrame) -> DataFrame:
     return sales.where(placed & is_finite("unit_price")).withColumn("sale_date", utc_date("sale_timestamp"))
 
 
+def _contenders(raw: DataFrame) -> DataFrame:
+    return valid_lines(raw).select(*LINE_KEY, *SURVIVOR_ORDER)
+
+
+def _survivor_first() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in SURVIVOR_ORDER]
+
+
+def _as_silver(survivors: DataFrame) -> DataFrame:
+    return _with_retail(survivors).select(*SALES_COLUMNS, LANDED_AT)
+
+
 def _with_retail(lines: DataFrame) -> DataFrame:
     return lines.withColumn("sales_retail", F.col("sales_qty") * F.col("unit_price"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleflow.functions.lineage import JOB_RUN_ID, LANDED_AT, SOURCE_FILE
+from aisleflow.operators.spreading import use_all_cores
 from aisleflow.tables import AppendTable, BatchId
 
 LINEAGE_NAMES = {"source_file": SOURCE_FILE, "landed_at": LANDED_AT, "job_run_id": JOB_RUN_ID}
@@ -26,6 +27,11 @@ def read_archive(spark: SparkSession, archive: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{archive}/{table}.parquet").withColumnsRenamed(LINEAGE_NAMES)
 
 
+def read_feed(spark: SparkSession, archive: str, entity: str) -> DataFrame:
+    """The archived ``sales`` or ``inventory`` records, ready to be cleaned on all cores."""
+    return use_all_cores(read_archive(spark, archive, f"raw_{entity}"))
+
+
 def split_at_cut_off(rows: DataFrame, cut_off: datetime = REPLAY_CUT_OFF) -> tuple[DataFrame, DataFrame]:
     """The rows that landed before the cut-off, and the others. No delivery is split."""
     is_early = F.col(LANDED_AT) < F.lit(cut_off)

@@ -57,7 +57,9 @@ class BatchReader(ABC):
         ``_left_over`` has what the columns can't hold, which includes unknown keys if ``rescue_unknown``.
         """
 
-    def load(self, file_format: str, paths: Iterable[str], schema: StructType | str | None = None, **options: Any) -> DataFrame:
+    def load(
+        self, file_format: str, paths: Iterable[str], schema: StructType | str | None = None, **options: Any
+    ) -> DataFrame:
         """Scan files with the spec's reader options, overridden by ``options``."""
         reader = self.spark.read.format(file_format).options(**self.spec.reader_options).options(**options)
         return reader.load([escape_glob(path) for path in paths], schema=schema)

@@ -13,7 +13,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from aisleflow.functions.lineage import LANDED_AT, SOURCE_FILE, file_origin
 from aisleflow.functions.schemas import struct_of
@@ -28,15 +28,20 @@ class JsonReader(BatchReader):
     @property
     @abstractmethod
     def records(self) -> DataFrame:
-        """Each record's ``text``, its file's path and time, and the variant ``object``: null if it isn't one."""
+        """Each record's ``text``, with its file's path and time."""
+
+    @property
+    @abstractmethod
+    def as_object(self) -> Column:
+        """One of the ``records`` as a variant; null unless it is exactly one object."""
 
     def infer(self, stored: StructType) -> StructType:
-        seen = infer_schema(self.records, F.col("object"), stored)
+        seen = infer_schema(self.records, self.as_object, F.col("text"), stored)
         return seen if self.spec.infer_types else struct_of(dict.fromkeys(seen.names, StringType()))
 
     def parse(self, schema: StructType, rescue_unknown: bool) -> DataFrame:
         text, typed = F.col("text"), F.col("typed")
-        is_malformed, is_mistyped = F.col("object").isNull(), typed[CORRUPT].isNotNull()
+        is_malformed, is_mistyped = ~F.col("is_sound") & F.col("object").isNull(), typed[CORRUPT].isNotNull()
 
         def is_left_over(key: Column, value: Column) -> Column:
             verdict = F.when(~key.isin(schema.names), rescue_unknown)
@@ -48,7 +53,7 @@ class JsonReader(BatchReader):
             return verdict.otherwise(False)
 
         left_over = F.nullif(F.to_json(F.map_filter(fields_of(F.col("object")), is_left_over)), F.lit("{}"))
-        return self.records.withColumn("typed", self._typed(text, schema.fields)).select(
+        return self._parsed(schema, always_object=rescue_unknown).select(
             *(F.when(~is_malformed, typed[name]).alias(name) for name in schema.names),
             SOURCE_FILE,
             LANDED_AT,
@@ -57,15 +62,35 @@ class JsonReader(BatchReader):
             F.when(is_malformed, text).when(is_mistyped | rescue_unknown, left_over).alias(LEFT_OVER),
         )
 
+    def _parsed(self, schema: StructType, always_object: bool) -> DataFrame:
+        """The records with the struct ``typed``, ``is_sound`` and, where that is false, the variant ``object``.
+
+        A key is slipped in before a record's last brace. If the parser reaches it without complaint, the text is one
+        object with fitting values. So most records are parsed once, and only the others are looked into.
+        """
+        text, marked, is_sound = F.col("text"), F.col("marked"), F.col("is_sound")
+        fields = [*schema, StructField(END_MARK, BooleanType())]
+        with_mark = F.concat(F.left(text, F.length(text) - 1), F.lit(f',"{END_MARK}":true}}'))
+        return (
+            self.records.withColumn("marked", self._typed(F.when(text.endswith("}"), with_mark), fields))
+            .withColumn("is_sound", marked[END_MARK].isNotNull() & marked[CORRUPT].isNull())
+            .withColumn("typed", F.when(is_sound, marked).otherwise(self._typed(text, fields)))
+            .withColumn("object", F.when(~is_sound | always_object, self.as_object))
+        )
+
     def _typed(self, text: Column, fields: list[StructField]) -> Column:
         """The text parsed into fields; one that doesn't fit its type is null and sets the corrupt-record field."""
         return F.from_json(text, StructType([*fields, StructField(CORRUPT, StringType())]), self._parser_options)
 
     def _sole_value(self, text: Column, opening: str) -> Column:
         """The text as a variant if it is exactly one JSON value, starting with a character of ``opening``."""
+
+        def ends_with_mark(values: Column) -> Column:
+            return (F.size(values) == 2) & (F.get(values, 1).try_cast("string") == END_MARK)
+
         # Spark stops parsing after the first value. In a list with a known last element, nothing can hide behind it.
-        listed = F.from_json(F.concat(F.lit("["), text, F.lit(f'\n,"{END_MARK}"]')), "array<variant>", self._parser_options)
-        whole = F.filter(F.array(listed), lambda values: (F.size(values) == 2) & (F.get(values, 1).try_cast("string") == END_MARK))
+        in_list = F.concat(F.lit("["), text, F.lit(f'\n,"{END_MARK}"]'))
+        whole = F.filter(F.array(F.from_json(in_list, "array<variant>", self._parser_options)), ends_with_mark)
         return F.when(text.rlike(rf"\A\s*[{opening}]"), F.get(F.get(whole, 0), 0))
 
     def _texts(self, whole_files: bool) -> DataFrame:
@@ -87,7 +112,11 @@ class JsonReader(BatchReader):
 class JsonLinesReader(JsonReader):
     @cached_property
     def records(self) -> DataFrame:
-        return self._texts(whole_files=False).withColumn("object", self._sole_value(F.col("text"), "{"))
+        return self._texts(whole_files=False)
+
+    @cached_property
+    def as_object(self) -> Column:
+        return self._sole_value(F.col("text"), "{")
 
 
 class JsonDocumentReader(JsonReader):
@@ -103,12 +132,11 @@ class JsonDocumentReader(JsonReader):
             LANDED_AT,
             F.coalesce(elements_of(document), F.array(document)).alias("elements"),
         ).withColumn("element", F.explode("elements"))
-        return elements.select(
-            F.coalesce("broken", F.to_json(element)).alias("text"),
-            SOURCE_FILE,
-            LANDED_AT,
-            F.when(fields_of(element).isNotNull(), element).alias("object"),
-        )
+        return elements.select(F.coalesce("broken", F.to_json(element)).alias("text"), SOURCE_FILE, LANDED_AT, element)
+
+    @property
+    def as_object(self) -> Column:
+        return F.when(fields_of(F.col("element")).isNotNull(), F.col("element"))
 
 
 def _has_unknown_keys(value: Column, data_type: DataType) -> Column:

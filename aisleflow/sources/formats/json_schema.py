@@ -39,8 +39,8 @@ def elements_of(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def infer_schema(records: DataFrame, record: Column, stored: StructType) -> StructType:
-    """The schema of the variant objects ``record``; all records are read and only types are gathered.
+def infer_schema(records: DataFrame, record: Column, text: Column, stored: StructType) -> StructType:
+    """The schema of the variant objects ``record``, parsed from ``text``. All are read and only types are gathered.
 
     One pass suffices unless fields are mixed. Then another looks for objects and lists in them, except where the
     stored schema has already settled on a scalar.
@@ -51,17 +51,31 @@ def infer_schema(records: DataFrame, record: Column, stored: StructType) -> Stru
     settled = {path for path, _ in _leaves(stored)}
     while mixed := [path for path, leaf in _leaves(seen) if isinstance(leaf, VariantType) and path not in settled]:
         settled.update(mixed)
-        seen = _substitute(seen, _containers_at(records, record, mixed))
+        seen = _substitute(seen, _containers_at(records.where(_may_hold_container(text, mixed)), record, mixed))
     return _column_type(seen)
 
 
+def _may_hold_container(text: Column, paths: list[FieldPath]) -> Column:
+    """Rules out, without parsing it, a text in which no bracket follows the last key of any of the paths."""
+    keys = [path[-1] for path in paths]
+    if not all(key and re.fullmatch(r"\w+", key, re.ASCII) for key in keys):
+        return F.lit(True)
+    # A comment may stand before the bracket, and a key may be spelt with escapes.
+    return text.rlike(rf"""(?:{"|".join(keys)})["'\s:]+[\[{{/]|\\u00[3-7]""")
+
+
 def _containers_at(records: DataFrame, record: Column, paths: list[FieldPath]) -> dict[FieldPath, DataType]:
-    found = records.select(F.posexplode(F.array(*(_values_at(record, path) for path in paths))).alias("path", "values"))
-    values = found.select("path", F.explode("values").alias("value"))
     value = F.col("value")
-    shapes = values.groupBy("path").agg(
-        F.schema_of_variant_agg(F.when(elements_of(value).isNotNull(), value)),
-        F.schema_of_variant_agg(F.when(fields_of(value).isNotNull(), value)),
+    found = F.array(*(_values_at(F.col("record"), path) for path in paths))
+    shapes = (
+        records.select(record.alias("record"))
+        .select(F.posexplode(found).alias("path", "values"))
+        .select("path", F.explode("values").alias("value"))
+        .groupBy("path")
+        .agg(
+            F.schema_of_variant_agg(F.when(elements_of(value).isNotNull(), value)),
+            F.schema_of_variant_agg(F.when(fields_of(value).isNotNull(), value)),
+        )
     )
     return {paths[number]: _parse_type(text) for number, *texts in shapes.collect() for text in texts if text != "VOID"}
 
@@ -91,7 +105,8 @@ def _leaves(data_type: DataType, path: FieldPath = ()) -> Iterator[tuple[FieldPa
 
 def _substitute(data_type: DataType, types: dict[FieldPath, DataType], path: FieldPath = ()) -> DataType:
     if isinstance(data_type, StructType):
-        return struct_of({name: _substitute(inner, types, (*path, name)) for name, inner in types_of(data_type).items()})
+        fields = types_of(data_type).items()
+        return struct_of({name: _substitute(inner, types, (*path, name)) for name, inner in fields})
     if isinstance(data_type, ArrayType):
         return ArrayType(_substitute(data_type.elementType, types, (*path, None)))
     return types.get(path, data_type)

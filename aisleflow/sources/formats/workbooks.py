@@ -22,7 +22,7 @@ from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.functions.lineage import LANDED_AT, SOURCE_FILE, file_origin
@@ -53,8 +53,12 @@ class WorkbookReader(JsonReader):
     def records(self) -> DataFrame:
         books = self.load("binaryFile", self.paths, BINARY_FILE_SCHEMA).select(*file_origin(), "content")
         unpack = partial(_unpack, sheet=chosen_sheet(self.spec))
-        texts = materialize(books.mapInArrow(unpack, f"{SOURCE_FILE} string, {LANDED_AT} timestamp, text string"), "sheets")
-        return texts.withColumn("object", F.try_parse_json("text"))
+        texts = books.mapInArrow(unpack, f"{SOURCE_FILE} string, {LANDED_AT} timestamp, text string")
+        return materialize(texts, "sheets")
+
+    @property
+    def as_object(self) -> Column:
+        return F.try_parse_json("text")
 
 
 def _unpack(batches: Iterator[pa.RecordBatch], sheet: str | int) -> Iterator[pa.RecordBatch]:

@@ -6,14 +6,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from aisleflow.functions.schemas import widen
-from aisleflow.tables.files import VersionedDocument
+from aisleflow.tables.files import Folder, VersionedDocument
 
 
 class SchemaStore:
     """Every change adds a numbered file at the location, which so also tells when each field first came."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._document = VersionedDocument(spark, location)
+        self._document = VersionedDocument(Folder(spark, location))
 
     def load(self) -> StructType:
         """The stored schema; without fields if none is stored."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import Unpack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +18,15 @@ from aisleflow.operators.ordered import greatest, ordered
 from aisleflow.operators.survivors import first_per_key
 from aisleflow.session import cached
 from aisleflow.silver.inventory import COUNTED_AT, SHELF, STOCK_COLUMNS, updated_stock, valid_counts, winning_counts
-from aisleflow.silver.jobs import sales_table, stock_table
+from aisleflow.silver.jobs import bronze_table, sales_table, stock_table
 from aisleflow.streaming.dedupe import distinct_keys
-from aisleflow.streaming.runner import BatchHook, append_stream, start_stream
+from aisleflow.streaming.runner import RunOptions, append_stream, start_stream
 from aisleflow.tables import BatchId, Warehouse
 
 TRANSITIONS = "low_stock_transitions"
-TRANSITION_SCHEMA = f"store_id string, sku string, landed_at timestamp, event string, {COUNTED_AT} timestamp, stock_level int"
+TRANSITION_SCHEMA = f"""
+    store_id string, sku string, landed_at timestamp, event string, {COUNTED_AT} timestamp, stock_level int
+"""
 STOCKOUT_SALES = "sales_after_stockout"
 
 
@@ -43,13 +46,13 @@ def transitions(stock: DataFrame, deliveries: DataFrame, threshold: int = LOW_ST
 
 
 def start_transitions(
-    warehouse: Warehouse, threshold: int = LOW_STOCK_THRESHOLD, after_batch: BatchHook | None = None
+    warehouse: Warehouse, threshold: int = LOW_STOCK_THRESHOLD, **options: Unpack[RunOptions]
 ) -> StreamingQuery:
     """Append an event whenever a delivery takes a shelf below the threshold or back.
 
     The job keeps a current-stock table of its own as its state, so it doesn't depend on how far silver has got.
     """
-    bronze = warehouse.append_table("bronze_inventory").read_stream()
+    bronze = bronze_table(warehouse, "inventory").read_stream()
     events, stock = warehouse.append_table(TRANSITIONS), stock_table(warehouse, f"{TRANSITIONS}_stock")
     events.create(StructType.fromDDL(TRANSITION_SCHEMA))
     stock.create(valid_counts(bronze).select(*STOCK_COLUMNS).schema)
@@ -61,28 +64,29 @@ def start_transitions(
             newest = first_per_key(deliveries, SHELF, [F.desc(COUNTED_AT), F.desc(LANDED_AT)])
             stock.merge(newest.drop(LANDED_AT), updated_stock, batch)
 
-    return start_stream(bronze, stock, write, warehouse.checkpoint(TRANSITIONS), after_batch=after_batch)
+    return start_stream(bronze, stock, write, warehouse.checkpoint(TRANSITIONS), **options)
 
 
 def sales_after_stockout(sales: DataFrame, raw_counts: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
     """Match each sales line with the counts of zero on its shelf shortly before it. Works on batches and streams."""
     span = within // timedelta(microseconds=1)
-    empty = valid_counts(raw_counts).where(F.col("stock_level") == 0).select(*SHELF, F.col(COUNTED_AT).alias("stockout_at"))
+    empty = valid_counts(raw_counts).where(F.col("stock_level") == 0).select(*SHELF, COUNTED_AT)
+    stockouts = distinct_keys(empty, empty.columns).withColumnRenamed(COUNTED_AT, "stockout_at")
     # With the period in the key, a line is compared with the stock-outs of two periods and not of all time.
     first_period = F.floor(F.unix_micros("stockout_at") / span)
-    stockouts = distinct_keys(empty, empty.columns).withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+    stockouts = stockouts.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
     lines = sales.select("transaction_id", *SHELF, "sale_timestamp", "sales_qty").withColumn(
         "period", F.floor(F.unix_micros("sale_timestamp") / span)
     )
-    matches = salted_join(lines, stockouts, [*SHELF, "period"], "transaction_id", salts=4)
+    matches = salted_join(lines, stockouts, [*SHELF, "period"], "transaction_id")
     in_time = matches.where(micros_between("stockout_at", "sale_timestamp").between(1, span))
     return in_time.select("transaction_id", "sku", "store_id", "sale_timestamp", "stockout_at", "sales_qty")
 
 
-def start_stockout_sales(warehouse: Warehouse, after_batch: BatchHook | None = None) -> StreamingQuery:
+def start_stockout_sales(warehouse: Warehouse, **options: Unpack[RunOptions]) -> StreamingQuery:
     """Append the :func:`sales_after_stockout` of two live feeds. Either may be any amount late, so state is kept."""
     matches = sales_after_stockout(
-        sales_table(warehouse).read_stream(), warehouse.append_table("bronze_inventory").read_stream()
+        sales_table(warehouse).read_stream(), bronze_table(warehouse, "inventory").read_stream()
     )
     table, checkpoint = warehouse.append_table(STOCKOUT_SALES), warehouse.checkpoint(STOCKOUT_SALES)
-    return append_stream(matches, table, checkpoint, after_batch=after_batch)
+    return append_stream(matches, table, checkpoint, **options)

@@ -1,34 +1,38 @@
-"""Stateful deduplication of streams. Both operators thin out the copies of a hot key before these meet in one task."""
+"""Stateful deduplication of streams. State holds keys only, and copies of a hot key are thinned out task by task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisleflow.operators.joins import SALTS
+IS_NEW = "_is_new"
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Emit each key once, in the micro-batch that first brings it; for output mode ``update``.
+def mark_new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows, and a marker row for each key that no earlier micro-batch brought; for output mode ``update``.
 
-    The row emitted is that batch's least by the columns ``order``, nulls last, and has the keys and those columns.
-    ``dropDuplicates`` would emit any of them, and would shuffle every copy; an aggregation does neither.
+    :func:`first_of_new_keys` then picks from each micro-batch. ``dropDuplicates`` would do both steps at once, but
+    keeps whichever copy it meets first and sends all copies of a key through one task.
     """
-    nulls_last = [part for name in order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
     # On a stream this is the time of the micro-batch, and it stays the same when the batch is replayed.
-    seen = (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.min(F.struct(*nulls_last)).alias("_least"), (F.min("_batch") == F.max("_batch")).alias("_is_new"))
-    )
-    return seen.where("_is_new").select(*keys, *(F.col("_least")[name].alias(name) for name in order))
+    batches = stream.withColumn("_batch", F.current_timestamp()).groupBy(*keys)
+    markers = batches.agg((F.min("_batch") == F.max("_batch")).alias(IS_NEW)).where(IS_NEW)
+    return stream.unionByName(markers, allowMissingColumns=True)
+
+
+def first_of_new_keys(batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Of a micro-batch from :func:`mark_new_keys`, the first row by ``order`` of each key that has a marker."""
+    marker_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(IS_NEW), *order)
+    so_far = marker_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = batch.withColumns({"_place": F.row_number().over(so_far), "_marked": F.first(IS_NEW).over(so_far)})
+    return placed.where((F.col("_place") == 2) & F.col("_marked")).drop("_place", "_marked", IS_NEW)
 
 
 def distinct_keys(stream: DataFrame, keys: Sequence[str], within_watermark: bool = False) -> DataFrame:
-    """Emit any one row of each key; with ``within_watermark``, keys are forgotten once the watermark has passed them."""
-    salted = stream.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-    for columns in ([*keys, "_salt"], list(keys)):
-        salted = salted.dropDuplicatesWithinWatermark(columns) if within_watermark else salted.dropDuplicates(columns)
-    return salted.drop("_salt")
+    """Emit any one row of each key. With ``within_watermark``, a key is forgotten once the watermark has passed it."""
+    rows = stream.withColumn("_task", F.spark_partition_id())
+    for columns in ([*keys, "_task"], list(keys)):
+        rows = rows.dropDuplicatesWithinWatermark(columns) if within_watermark else rows.dropDuplicates(columns)
+    return rows.drop("_task")

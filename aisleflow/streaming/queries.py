@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aisleflow.gold.queries import sales_instalments
-from aisleflow.silver.jobs import sales_table
-from aisleflow.sources.archive import deliver_in_turn, read_archive, split_at_cut_off
+from aisleflow.silver.jobs import bronze_table, sales_table
+from aisleflow.sources.archive import deliver_in_turn, read_feed, split_at_cut_off
 from aisleflow.streaming import alerts, sales, visits
 from aisleflow.tables import Warehouse
 
@@ -49,18 +49,20 @@ def stream_sku_demand_windows(spark: SparkSession, archive: str) -> DataFrame:
 def stream_sales_after_stockout(spark: SparkSession, archive: str) -> DataFrame:
     """The sales made within a day after their shelf was counted as empty, whichever feed tells first."""
     warehouse = Warehouse.scratch(spark)
-    counts = split_at_cut_off(read_archive(spark, archive, "raw_inventory"))
+    counts = split_at_cut_off(read_feed(spark, archive, "inventory"))
     for _ in zip(
         deliver_in_turn(sales_table(warehouse), *sales_instalments(spark, archive)),
-        deliver_in_turn(warehouse.append_table("bronze_inventory"), *counts),
+        deliver_in_turn(bronze_table(warehouse, "inventory"), *counts),
     ):
         alerts.start_stockout_sales(warehouse).awaitTermination()
     return warehouse.append_table(alerts.STOCKOUT_SALES).read()
 
 
-def _streamed(spark: SparkSession, archive: str, entity: str, start: Callable[[Warehouse], StreamingQuery]) -> Warehouse:
+def _streamed(
+    spark: SparkSession, archive: str, entity: str, start: Callable[[Warehouse], StreamingQuery]
+) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    raw = read_archive(spark, archive, f"raw_{entity}")
-    for _ in deliver_in_turn(warehouse.append_table(f"bronze_{entity}"), *split_at_cut_off(raw)):
+    raw = read_feed(spark, archive, entity)
+    for _ in deliver_in_turn(bronze_table(warehouse, entity), *split_at_cut_off(raw)):
         start(warehouse).awaitTermination()
     return warehouse

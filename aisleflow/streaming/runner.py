@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import logging
+import threading
 from collections.abc import Callable
+from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,23 +14,52 @@ from pyspark.sql.streaming import StreamingQuery
 from aisleflow.session import default_settings, runs_on_one_machine
 from aisleflow.tables import AppendTable, BatchId, SnapshotTable
 from aisleflow.tables.files import Folder
+from aisleflow.tables.snapshot import Combine
 
+log = logging.getLogger(__name__)
+
+BatchStep = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, BatchId], None]
 BatchHook = Callable[[BatchId], None]
 
-STREAM_SETTINGS = {
-    # State grows with the keys seen, so it belongs on disk and is checkpointed as changes only.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# State grows with the keys seen, so it belongs on disk and is checkpointed as changes only.
+STATE_SETTINGS = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state would take a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+STREAM_SETTINGS = {
     # No stream here holds output back for a watermark, so a batch without data would write nothing.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # With a class loader of its own, every run would compile its generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A task takes up to 512 small files instead of 32, so that tables don't inherit the feeds' many small files.
+    "spark.sql.files.openCostInBytes": "256k",
     # Unlike the default type, this one has statistics by which scans skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a key is still a record; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# On a mounted file system the default manager starts several processes for every file that it renames.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+# A stream copies the session's settings as it starts, so they are changed for one stream at a time.
+_starting = threading.Lock()
+
+
+class RunOptions(TypedDict, total=False):
+    """What the caller of any streaming job may choose; see :func:`start_stream`."""
+
+    keep_running: bool
+    after_batch: BatchHook | None
 
 
 def start_stream(
@@ -54,15 +86,18 @@ def start_stream(
         if table.holds(batch):
             # Stateful operators save their state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
-            table.publish()
+            log.info("%s already holds batch %d", table.name, number)
         else:
             write(rows, batch)
+            log.info("%s took batch %d", table.name, number)
         if after_batch is not None:
             after_batch(batch)
 
-    writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).option("checkpointLocation", checkpoint)
-    with default_settings(spark, _settings_for(spark)):
-        return (writer if keep_running else writer.trigger(availableNow=True)).start()
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    if not keep_running:
+        writer = writer.trigger(availableNow=True)
+    with _starting, default_settings(spark, _settings_for(spark, progress)):
+        return writer.foreachBatch(handle).start()
 
 
 def append_stream(
@@ -70,23 +105,28 @@ def append_stream(
     table: AppendTable,
     checkpoint: str,
     *,
+    prepare: BatchStep = lambda rows: rows,
     output_mode: str = "append",
-    after_batch: BatchHook | None = None,
+    **options: Unpack[RunOptions],
 ) -> StreamingQuery:
-    """Append a stream's rows to a table, creating it if it is absent."""
-    table.create(stream.schema)
-    return start_stream(stream, table, table.append, checkpoint, output_mode=output_mode, after_batch=after_batch)
+    """``prepare`` each micro-batch and append it to a table, created if it is absent."""
+
+    def append(rows: DataFrame, batch: BatchId) -> None:
+        table.append(prepare(rows), batch)
+
+    table.create(prepare(stream).schema)
+    return start_stream(stream, table, append, checkpoint, output_mode=output_mode, **options)
 
 
 def merge_stream(
     stream: DataFrame,
     table: SnapshotTable,
-    summarize: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    summarize: BatchStep,
+    combine: Combine,
     checkpoint: str,
     *,
     output_mode: str = "append",
-    after_batch: BatchHook | None = None,
+    **options: Unpack[RunOptions],
 ) -> StreamingQuery:
     """``summarize`` each micro-batch to one row per key and ``combine`` it with a table, created if it is absent."""
 
@@ -94,20 +134,7 @@ def merge_stream(
         table.merge(summarize(rows), combine, batch)
 
     table.create(summarize(stream).schema)
-    return start_stream(stream, table, merge, checkpoint, output_mode=output_mode, after_batch=after_batch)
-
-
-def run_together(*starters: Callable[[], StreamingQuery]) -> None:
-    """Run streams side by side until all have finished. If one fails, none is left running."""
-    queries = []
-    try:
-        for start in starters:
-            queries.append(start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    return start_stream(stream, table, merge, checkpoint, output_mode=output_mode, **options)
 
 
 def catch_up(query: StreamingQuery) -> None:
@@ -117,11 +144,14 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
-def _settings_for(spark: SparkSession) -> dict[str, str]:
-    if not runs_on_one_machine(spark):
-        return STREAM_SETTINGS
+def _settings_for(spark: SparkSession, progress: Folder) -> dict[str, str]:
     cores = str(spark.sparkContext.defaultParallelism)
-    return STREAM_SETTINGS | {
-        "spark.sql.shuffle.partitions": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-    }
+    # By default Spark starts a task for every file of a batch, only to ask for its size.
+    settings = STREAM_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if spark.conf.get(STATE_STORE, None) in (None, STATE_SETTINGS[STATE_STORE]):
+        settings |= STATE_SETTINGS
+    if progress.path.startswith("file:"):
+        settings |= MOUNTED_CHECKPOINT_SETTINGS
+    if runs_on_one_machine(spark):
+        settings["spark.sql.shuffle.partitions"] = cores
+    return settings

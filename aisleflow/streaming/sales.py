@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import partial
+from typing import Unpack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +14,10 @@ from aisleflow.functions.lineage import LANDED_AT
 from aisleflow.gold.jobs import BY_SALE_WEEK
 from aisleflow.gold.measures import STORE_DAY, daily_sales
 from aisleflow.operators.merge import merge_totals
-from aisleflow.silver.jobs import sales_table
-from aisleflow.silver.sales import LINE_KEY, surviving_lines, valid_lines
+from aisleflow.silver.jobs import bronze_table, sales_table
+from aisleflow.silver.sales import LINE_KEY, marked_lines, new_survivors, valid_lines
 from aisleflow.streaming.dedupe import distinct_keys
-from aisleflow.streaming.runner import BatchHook, append_stream, merge_stream
+from aisleflow.streaming.runner import RunOptions, append_stream, merge_stream
 from aisleflow.tables import Warehouse
 from aisleflow.tables.snapshot import by_week
 
@@ -25,16 +26,16 @@ DEMAND_WINDOWS = "live_sku_demand"
 RECENT_LINES = "silver_sales_bounded"
 
 
-def start_daily_sales(warehouse: Warehouse, after_batch: BatchHook | None = None) -> StreamingQuery:
+def start_daily_sales(warehouse: Warehouse, **options: Unpack[RunOptions]) -> StreamingQuery:
     """Keep daily sales current straight from bronze, counting exactly the lines that silver keeps."""
     return merge_stream(
-        surviving_lines(warehouse.append_table("bronze_sales").read_stream()),
+        marked_lines(bronze_table(warehouse, "sales").read_stream()),
         warehouse.snapshot_table(LIVE_DAILY_SALES, slice_by=BY_SALE_WEEK),
-        lambda lines: daily_sales(lines, F.max(LANDED_AT).alias("last_landed_at")),
+        lambda lines: daily_sales(new_survivors(lines), F.max(LANDED_AT).alias("last_landed_at")),
         partial(merge_totals, keys=STORE_DAY, greatest=["last_landed_at"]),
         warehouse.checkpoint(LIVE_DAILY_SALES),
         output_mode="update",
-        after_batch=after_batch,
+        **options,
     )
 
 
@@ -48,7 +49,7 @@ def demand_windows(sales: DataFrame, length: str = "24 hours", step: str = "6 ho
     return windows.agg(F.sum("line_count").alias("line_count"), F.sum("units").alias("units"))
 
 
-def start_demand_windows(warehouse: Warehouse, after_batch: BatchHook | None = None) -> StreamingQuery:
+def start_demand_windows(warehouse: Warehouse, **options: Unpack[RunOptions]) -> StreamingQuery:
     """Keep the :func:`demand_windows` of the silver sales table current."""
     return merge_stream(
         sales_table(warehouse).read_stream().select("sku", "sale_timestamp", "sales_qty"),
@@ -56,19 +57,19 @@ def start_demand_windows(warehouse: Warehouse, after_batch: BatchHook | None = N
         demand_windows,
         partial(merge_totals, keys=["sku", "window_start"]),
         warehouse.checkpoint(DEMAND_WINDOWS),
-        after_batch=after_batch,
+        **options,
     )
 
 
 def start_bounded_dedupe(
-    warehouse: Warehouse, horizon: timedelta = timedelta(days=7), after_batch: BatchHook | None = None
+    warehouse: Warehouse, horizon: timedelta = timedelta(days=7), **options: Unpack[RunOptions]
 ) -> StreamingQuery:
     """Append valid lines, suppressing the copies that land within ``horizon`` of a written one.
 
     Keys are forgotten after that, so state stays bounded and a much later copy is written again. Bronze must come in
     landing order, give or take the horizon.
     """
-    lines = valid_lines(warehouse.append_table("bronze_sales").read_stream()).select(
+    lines = valid_lines(bronze_table(warehouse, "sales").read_stream()).select(
         *LINE_KEY, F.col(LANDED_AT).alias("landed_at"), "sale_timestamp", "store_id", "sales_qty", "unit_price"
     )
     recent = lines.withWatermark("landed_at", f"{int(horizon.total_seconds())} seconds")
@@ -76,5 +77,5 @@ def start_bounded_dedupe(
         distinct_keys(recent, LINE_KEY, within_watermark=True),
         warehouse.append_table(RECENT_LINES),
         warehouse.checkpoint(RECENT_LINES),
-        after_batch=after_batch,
+        **options,
     )

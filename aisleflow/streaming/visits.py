@@ -7,6 +7,7 @@ batch reopens just the stored visits that its baskets can reach, and works them
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import Unpack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from aisleflow.functions.times import micros_between
 from aisleflow.operators.joins import salted_join
 from aisleflow.operators.ordered import nearest, ordered
 from aisleflow.session import cached
-from aisleflow.silver.sales import typed_baskets
-from aisleflow.streaming.runner import BatchHook, start_stream
+from aisleflow.silver.jobs import bronze_table
+from aisleflow.silver.sales import timed_baskets
+from aisleflow.streaming.runner import RunOptions, start_stream
 from aisleflow.tables import BatchId, Warehouse
 from aisleflow.tables.snapshot import by_week
 
@@ -38,15 +40,17 @@ def visits_of(baskets: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> D
         .before(earlier_start=nearest(own_start))
     )
     visits = marked.rows.groupBy(*VISITOR, F.coalesce(own_start, "earlier_start").alias("visit_start"))
-    return visits.agg(F.max("sale_timestamp").alias("visit_end"), F.count_distinct("transaction_id").alias("transactions"))
+    return visits.agg(
+        F.max("sale_timestamp").alias("visit_end"), F.count_distinct("transaction_id").alias("transactions")
+    )
 
 
 def start_visits(
-    warehouse: Warehouse, longest_pause: timedelta = LONGEST_PAUSE, after_batch: BatchHook | None = None
+    warehouse: Warehouse, longest_pause: timedelta = LONGEST_PAUSE, **options: Unpack[RunOptions]
 ) -> StreamingQuery:
     """Keep the table of visits current. A late basket takes its place, and may unite two visits."""
-    bronze = warehouse.append_table("bronze_sales").read_stream()
-    stream = typed_baskets(bronze).select(*VISITOR, "sale_timestamp", "transaction_id").dropna()
+    bronze = bronze_table(warehouse, "sales").read_stream()
+    stream = timed_baskets(bronze).select(*VISITOR, "sale_timestamp", "transaction_id").dropna()
     seen = warehouse.append_table(f"{VISITS}_baskets")
     visits = warehouse.snapshot_table(VISITS, slice_by=by_week("visit_start"))
     visits.create(StructType.fromDDL(VISIT_SCHEMA))
@@ -66,7 +70,7 @@ def start_visits(
                 renewed = visits_of(affected, longest_pause).withColumn("is_new", F.lit(True))
                 visits.merge(renewed.unionByName(reopened.withColumn("is_new", F.lit(False))), _exchange, batch)
 
-    return start_stream(stream, visits, write, warehouse.checkpoint(VISITS), after_batch=after_batch)
+    return start_stream(stream, visits, write, warehouse.checkpoint(VISITS), **options)
 
 
 def _overlapping(rows: DataFrame, start: str, end: str, spans: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from aisleflow.functions.schemas import fits, types_of, widen
 from aisleflow.tables.files import escape_glob
-from aisleflow.tables.table import BatchId, Table
+from aisleflow.tables.table import BatchId, Table, schema_in
 
 # By default a file stream forgets, and also skips, files that are a week older than the newest one.
 NEVER_FORGET_FILES = {"maxFileAge": "36500d"}
@@ -23,9 +24,10 @@ class AppendTable(Table):
 
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
-        if not self.exists():
+        if self.exists():
+            self.register()
+        else:
             self._describe(schema, after=None)
-        self.publish()
 
     def holds(self, batch: BatchId) -> bool:
         return self.folder.has(self._batch_folder(batch))
@@ -38,33 +40,40 @@ class AppendTable(Table):
         rows.write.parquet(f"{self.folder.path}/{draft}")
         self._widen(rows.schema)
         self.folder.publish(draft, self._batch_folder(batch))
-        self.publish()
 
     def read(self) -> DataFrame:
-        self.publish()
-        return self.spark.table(self.name)
+        """The batches that the table holds now."""
+        return self._load(self.spark.read)
+
+    def read_stream(self) -> DataFrame:
+        """The table as a stream. A micro-batch takes everything new, so it never splits an appended batch."""
+        return self._load(self.spark.readStream.options(**NEVER_FORGET_FILES))
 
     def read_batch(self, batch: BatchId) -> DataFrame:
         """The rows of one batch that the table holds."""
-        schema = StructType.fromJson(self._description.load()["schema"])
-        return self.spark.read.schema(schema).parquet(escape_glob(f"{self.folder.path}/{self._batch_folder(batch)}"))
+        return self._load(self.spark.read, self._batch_folder(batch))
 
-    def read_stream(self) -> DataFrame:
-        """The table as a stream. A micro-batch takes everything new, so it never splits an appended batch."""
-        self.publish()
-        return self.spark.readStream.options(**NEVER_FORGET_FILES).table(self.name)
+    def refresh(self) -> None:
+        """Show new batches to SQL in this session, which keeps a table's list of files once it has read it.
+
+        This lists the whole table, so jobs do it when they end and not after every batch.
+        """
+        self.spark.catalog.refreshTable(self.name)
 
-    def publish(self) -> None:
-        """Bring the catalog up to date with the folder."""
+    def unused_folders(self) -> list[str]:
+        """What failed writes have left behind, and the batch being written if a job is running."""
+        return sorted(f"{self.folder.path}/_drafts/{name}" for name in self.folder.subfolders("_drafts", "*"))
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, part: str = "") -> DataFrame:
         description = self._description.load()
-        if description is not None and self._needs_publishing(description):
-            self._declare_external(description, self.folder.path)
-        else:
-            self.spark.catalog.refreshTable(self.name)
+        if description is None:
+            return reader.table(self.name)
+        files = escape_glob(f"{self.folder.path}/{part}")
+        return reader.schema(schema_in(description)).parquet(files, recursiveFileLookup=True)
 
     def _widen(self, incoming: StructType) -> None:
         description = self._description.load()
-        stored = StructType.fromJson(description["schema"]) if description else StructType()
+        stored = schema_in(description) if description else StructType()
         if description and fits(incoming, stored):
             return
         widened = widen(stored, incoming)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import posixpath
 import re
@@ -26,6 +27,11 @@ class Folder:
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path: str = self._files.makeQualified(given).toString()
 
+    def child(self, name: str) -> Folder:
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
     def _at(self, name: str) -> Any:
         return self._new_path(f"{self.path}/{name}")
 
@@ -73,8 +79,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 class VersionedDocument:
     """A JSON document kept as numbered files, so that saving it never damages the version that others read."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._folder = Folder(spark, path)
+    def __init__(self, folder: Folder) -> None:
+        self._folder = folder
 
     def load(self) -> dict[str, Any] | None:
         """The newest version, with its number under ``version``; None before the first save."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +12,13 @@ from pyspark.sql.types import StructType
 from aisleflow.functions.schemas import quoted
 from aisleflow.session import cached
 from aisleflow.tables.files import escape_glob
-from aisleflow.tables.table import BatchId, Table
+from aisleflow.tables.table import BatchId, Description, Namespace, Table, schema_in
 
 SLICE = "_slice"
 WHOLE = "whole"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def by_week(instant: str) -> str:
     """A ``slice_by`` expression for tables in which a batch mostly changes recent rows."""
@@ -32,13 +33,15 @@ class SnapshotTable(Table):
     the slices that its batch touches. The expression is fixed when the table is first written.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, name: str, path: str, slice_by: str | None) -> None:
+    def __init__(self, spark: SparkSession, namespace: Namespace, name: str, path: str, slice_by: str | None) -> None:
         super().__init__(spark, namespace, name, path)
         self._slice_by = slice_by
 
     def create(self, schema: StructType) -> None:
         """Make the table, without rows, unless it exists."""
-        if not self.exists():
+        if self.exists():
+            self.register()
+        else:
             self._commit(None, schema, {}, batch=None)
 
     def holds(self, batch: BatchId) -> bool:
@@ -58,49 +61,59 @@ class SnapshotTable(Table):
         slice_by = description["slice_by"] if description else self._slice_by
         self._commit(description, rows.schema, self._write(rows, slice_by), batch=None)
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: BatchId | None = None
-    ) -> None:
+    def merge(self, changes: DataFrame, combine: Combine, batch: BatchId | None = None) -> None:
         """Replace the slices that ``changes`` touch by ``combine(their stored rows, changes)``.
 
         The table is created with the schema of the changes if it is absent. A batch that it holds is skipped.
         """
-        self.create(changes.schema)
         if batch is not None and self.holds(batch):
             return
+        if not self.exists():
+            self.create(changes.schema)
         description = self._description.load()
-        slice_by = description["slice_by"]
-        with cached(changes):
-            slice_name = self._slice_of(slice_by) if slice_by else F.lit(WHOLE)
-            touched = changes.agg(F.collect_set(slice_name.cast("string"))).first()[0]
-            if not touched:
-                return
+        slice_by, stored = description["slice_by"], description["slices"]
+
+        def rewrite(touched: Collection[str]) -> None:
             rows = combine(self._read(description, touched), changes)
-            kept = {name: folder for name, folder in description["slices"].items() if name not in touched}
+            kept = {name: folder for name, folder in stored.items() if name not in touched}
             self._commit(description, rows.schema, kept | self._write(rows, slice_by), batch)
 
-    def publish(self) -> None:
-        """Bring the catalog up to date with the folder. A sliced table appears as a view of its current slices."""
-        description = self._description.load()
-        if description is None or not self._needs_publishing(description):
+        if not (slice_by and stored):
+            rewrite(stored)
             return
+        with cached(changes):
+            if touched := changes.agg(F.collect_set(self._slice_of(slice_by).cast("string"))).first()[0]:
+                rewrite(set(touched))
+
+    def folders_in_use(self) -> list[str]:
+        """The data folders of the current version."""
+        description = self._description.load() or {"slices": {}}
+        return sorted(f"{self.folder.path}/{folder}" for folder in description["slices"].values())
+
+    def unused_folders(self) -> list[str]:
+        """The data of earlier versions and failed writes, and the version being written if a job is running."""
+        in_use, unused = set(self.folders_in_use()), []
+        for data in self.folder.subfolders("", "data-*"):
+            whole = f"{self.folder.path}/{data}"
+            slices = {f"{whole}/{name}" for name in self.folder.subfolders(data, f"{SLICE}=*")}
+            unused += slices - in_use if in_use & {whole, *slices} else [whole]
+        return sorted(unused)
+
+    def _declare(self, description: Description, listed: dict[str, str]) -> None:
+        """A sliced table appears in the catalog as a view of its current slices."""
         if description["slice_by"]:
             query = self._view_query(description)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} {self._properties(description)} AS {query}")
         else:
             location = description["slices"].get(WHOLE, "empty")
             self.folder.make(location)
-            self._declare_external(description, f"{self.folder.path}/{location}")
-
-    def folders_in_use(self) -> list[str]:
-        """The data folders of the current version. Once their readers have finished, all others can be retired."""
-        description = self._description.load() or {"slices": {}}
-        return sorted(f"{self.folder.path}/{folder}" for folder in description["slices"].values())
+            self._declare_external(description, listed, f"{self.folder.path}/{location}")
 
-    def _read(self, description: dict[str, Any], slices: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(description["schema"])
-        folders = [folder for name, folder in description["slices"].items() if name in slices]
-        return self.spark.read.schema(schema).parquet(*(escape_glob(f"{self.folder.path}/{name}") for name in folders))
+    def _read(self, description: Description, slices: Collection[str]) -> DataFrame:
+        folders = [f"{self.folder.path}/{folder}" for name, folder in description["slices"].items() if name in slices]
+        rows = self.spark.read.schema(schema_in(description)).parquet(*map(escape_glob, folders))
+        # A limit of 0 tells the optimizer that there is nothing to join or unite with.
+        return rows if folders else rows.limit(0)
 
     def _write(self, rows: DataFrame, slice_by: str | None) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the folder of each slice."""
@@ -114,15 +127,14 @@ class SnapshotTable(Table):
         return {name.removeprefix(f"{SLICE}="): f"{data}/{name}" for name in self.folder.subfolders(data, f"{SLICE}=*")}
 
     def _commit(
-        self, previous: dict[str, Any] | None, schema: StructType, slices: dict[str, str], batch: BatchId | None
+        self, previous: Description | None, schema: StructType, slices: dict[str, str], batch: BatchId | None
     ) -> None:
         slice_by = previous["slice_by"] if previous else self._slice_by
         batches = (previous["batches"] if previous else {}) | ({batch.writer: batch.number} if batch else {})
         self._describe(schema, after=previous, slice_by=slice_by, slices=slices, batches=batches)
-        self.publish()
 
-    def _view_query(self, description: dict[str, Any]) -> str:
-        schema = StructType.fromJson(description["schema"])
+    def _view_query(self, description: Description) -> str:
+        schema = schema_in(description)
         if not description["slices"]:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
             return f"SELECT {', '.join(nulls)} WHERE false"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -9,8 +10,12 @@ from pyspark.sql.types import StructType
 
 from aisleflow.tables.files import Folder, VersionedDocument
 
+VERSIONS = "_versions"
 FOLDER_PROPERTY = "aisleflow.folder"
 VERSION_PROPERTY = "aisleflow.version"
+COLUMNS_PROPERTY = "aisleflow.columns"
+
+Description = dict[str, Any]
 
 
 class BatchId(NamedTuple):
@@ -20,55 +25,87 @@ class BatchId(NamedTuple):
     number: int
 
 
+class Namespace(NamedTuple):
+    """A schema in the catalog, and the folder that it gets if it has to be created."""
+
+    name: str
+    location: str
+
+
 def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def schema_in(description: Description) -> StructType:
+    return StructType.fromJson(description["schema"])
+
+
 class Table:
     """The folder is the truth and the catalog entry follows it, so tables also outlive a session's own catalog."""
 
-    def __init__(self, spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    def __init__(self, spark: SparkSession, namespace: Namespace, name: str, path: str) -> None:
         self.spark = spark
-        self.name = f"{namespace}.{name}"
+        self.name = f"{namespace.name}.{name}"
         self.folder = Folder(spark, path)
         self._namespace = namespace
-        self._description = VersionedDocument(spark, f"{path}/_versions")
+        self._description = VersionedDocument(self.folder.child(VERSIONS))
 
     def exists(self) -> bool:
         return self._description.load() is not None
 
-    def _describe(self, schema: StructType, after: dict[str, Any] | None, **details: Any) -> None:
-        """Store the next version of the folder's description; the first only if the name is free in the catalog."""
-        if after is None:
-            self._published_version()
-        self._description.save({"schema": schema.toNullable().jsonValue(), **details}, after)
-
-    def _needs_publishing(self, description: dict[str, Any]) -> bool:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace}")
-        return self._published_version() != str(description["version"])
-
-    def _published_version(self) -> str | None:
-        """The version that the catalog shows. A table of this name that lives elsewhere is never taken over."""
+    def register(self) -> None:
+        """Bring the catalog's entry up to date with the folder, as a new session without a metastore needs."""
+        if description := self._description.load():
+            self._list(description, self._listed_properties())
+
+    def _describe(self, schema: StructType, after: Description | None, **details: Any) -> None:
+        """Store the next version of the folder's description, and show that version in the catalog."""
+        listed = self._listed_properties()
+        description = self._description.save({"schema": schema.toNullable().jsonValue(), **details}, after)
+        self._list(description, listed)
+
+    def _list(self, description: Description, listed: dict[str, str]) -> None:
+        if not listed:
+            name, location = self._namespace
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(location)}")
+        if listed.get(VERSION_PROPERTY) != str(description["version"]):
+            self._declare(description, listed)
+
+    def _declare(self, description: Description, listed: dict[str, str]) -> None:
+        self._declare_external(description, listed, self.folder.path)
+
+    def _listed_properties(self) -> dict[str, str]:
+        """What the catalog says about the table, if anything. One of this name elsewhere is never taken over."""
         if not self.spark.catalog.tableExists(self.name):
-            return None
+            return {}
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if properties.get(FOLDER_PROPERTY) != self.folder.path:
+        if properties.get(FOLDER_PROPERTY) != _digest(self.folder.path):
             raise FileExistsError(f"The catalog already has a table {self.name} outside {self.folder.path}")
-        return properties[VERSION_PROPERTY]
-
-    def _properties(self, description: dict[str, Any]) -> str:
-        folder, version = sql_text(self.folder.path), description["version"]
-        return f"TBLPROPERTIES ('{FOLDER_PROPERTY}' = {folder}, '{VERSION_PROPERTY}' = '{version}')"
-
-    def _declare_external(self, description: dict[str, Any], location: str) -> None:
+        return properties
+
+    def _properties(self, description: Description) -> str:
+        # Digests, because Spark hides a property whose value has a word such as "token" in it.
+        properties = {
+            FOLDER_PROPERTY: _digest(self.folder.path),
+            COLUMNS_PROPERTY: _digest(schema_in(description).json()),
+            VERSION_PROPERTY: description["version"],
+        }
+        return "TBLPROPERTIES (" + ", ".join(f"'{key}' = '{value}'" for key, value in properties.items()) + ")"
+
+    def _declare_external(self, description: Description, listed: dict[str, str], location: str) -> None:
         """Point the catalog's table at a location. It is external, so dropping it to change columns keeps all files."""
-        schema = StructType.fromJson(description["schema"])
-        if self.spark.catalog.tableExists(self.name) and self.spark.table(self.name).schema == schema:
+        schema = schema_in(description)
+        if listed.get(COLUMNS_PROPERTY) == _digest(schema.json()):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
             self.spark.sql(f"ALTER TABLE {self.name} SET {self._properties(description)}")
             return
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if listed:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema.toDDL()}) USING parquet "
             f"OPTIONS (recursiveFileLookup true) LOCATION {sql_text(location)} {self._properties(description)}"
         )
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]

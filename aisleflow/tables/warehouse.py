@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 
 from aisleflow.session import scratch_folder
 from aisleflow.tables.append import AppendTable
+from aisleflow.tables.files import Folder, VersionedDocument
 from aisleflow.tables.snapshot import SnapshotTable
+from aisleflow.tables.table import VERSIONS, Namespace
 
 # The names that are allowed for a catalog, a schema or a table.
 NAME_PATTERN = "[A-Za-z_][A-Za-z0-9_]*"
@@ -58,11 +60,24 @@ class Warehouse:
 
     def append_table(self, name: str, path: str | None = None) -> AppendTable:
         check_name("table", name)
-        return AppendTable(self.spark, self.namespace, name, path or self._path(name))
+        return AppendTable(self.spark, self._namespace(), name, path or self._path(name))
 
     def snapshot_table(self, name: str, slice_by: str | None = None) -> SnapshotTable:
         check_name("table", name)
-        return SnapshotTable(self.spark, self.namespace, name, self._path(name), slice_by)
+        return SnapshotTable(self.spark, self._namespace(), name, self._path(name), slice_by)
+
+    def tables(self) -> list[AppendTable | SnapshotTable]:
+        """The tables stored under this catalog and schema, whether or not the session knows them."""
+        folder, found = Folder(self.spark, self._path("")), []
+        for name in sorted(folder.subfolders("", "*")):
+            if description := VersionedDocument(folder.child(f"{name}/{VERSIONS}")).load():
+                found.append(self.snapshot_table(name) if "slices" in description else self.append_table(name))
+        return found
+
+    def register_tables(self) -> None:
+        """Make all stored tables available to SQL in a session whose catalog doesn't have them."""
+        for table in self.tables():
+            table.register()
 
     def checkpoint(self, table: str) -> str:
         """The usual progress location of the stream that writes a table."""
@@ -72,5 +87,9 @@ class Warehouse:
         """The usual place for the stored schema of the feed that a bronze table holds."""
         return self._path(f"_state/schemas/{table}")
 
+    def _namespace(self) -> Namespace:
+        # Dropping a schema deletes its location, so that mustn't be the folder that holds the tables.
+        return Namespace(self.namespace, self._path("_state/managed"))
+
     def _path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/" + f"{self.catalog}/{self.schema}/{name}".lower()

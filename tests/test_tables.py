@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from aisleflow.operators.merge import merge_totals
 from aisleflow.session import materialize, shared_folder
 from aisleflow.tables import BatchId, InvalidName, Warehouse
-from aisleflow.tables.files import VersionedDocument
+from aisleflow.tables.files import Folder, VersionedDocument
 from tests.builders import frame
 from tests.support import rows_of
 
@@ -126,7 +126,7 @@ def test_paths_with_odd_characters_work(spark, warehouse, tmp_path):
 
 
 def test_a_document_keeps_versions_and_refuses_a_second_writer(spark, tmp_path):
-    document = VersionedDocument(spark, str(tmp_path))
+    document = VersionedDocument(Folder(spark, str(tmp_path)))
     assert document.load() is None
     for number in range(1, 12):
         loaded = document.load()
