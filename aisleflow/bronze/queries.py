@@ -200,7 +200,8 @@ def ingest_multiline_json(spark: SparkSession, archive: str) -> DataFrame:
 def ingest_parquet_files(spark: SparkSession, archive: str) -> DataFrame:
     """Ingest the depots' Parquet files into one table that has every column of any of them."""
     replay = Replay(spark, archive).land_other_files()
-    return replay.rows(replay.files("bronze_depots", "parquet", "depots/*.parquet"), f"{COUNT_RECORD}, counted_by string")
+    ingest = replay.files("bronze_depots", "parquet", "depots/*.parquet")
+    return replay.rows(ingest, f"{COUNT_RECORD}, counted_by string")
 
 
 def ingest_avro_files(spark: SparkSession, archive: str) -> DataFrame:

@@ -9,7 +9,8 @@ FROM (
                 OR json_type(record, '$.payload.total') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')
                 OR NOT list_has_all(['OBJECT', 'NULL'], json_type(record, '$.payload.items[*]'))
                 OR NOT list_has_all(['BIGINT', 'UBIGINT', 'NULL'], json_type(record, '$.payload.items[*].qty'))
-                OR NOT list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'], json_type(record, '$.payload.items[*].price'))
+                OR NOT list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'],
+                    json_type(record, '$.payload.items[*].price'))
                 THEN 'wrong_type'
             ELSE 'accepted'
         END AS outcome

@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
 from aisleflow.bronze.ingest import Ingest
-from aisleflow.bronze.tasks import IngestTasks, UnknownTask, feed_spec
-from aisleflow.gold.jobs import run_gold, start_incremental_sales
+from aisleflow.bronze.tasks import IngestTasks, UnknownTask, feed_spec, spec_for
+from aisleflow.gold.jobs import publish, rebuild_by_business_day, run_gold, start_incremental_sales
 from aisleflow.gold.measures import LOW_STOCK_THRESHOLD
 from aisleflow.plans.layers import run_layers
 from aisleflow.plans.reports import REPORTS, run_report
+from aisleflow.quality.landing_audit import file_audit
 from aisleflow.quality.quarantine import start_quarantine
 from aisleflow.session import build_session
-from aisleflow.silver.jobs import run_silver
+from aisleflow.silver.jobs import start_silver
 from aisleflow.sources.records import ENTITIES
-from aisleflow.sources.spec import IngestSpec, InvalidSpec
+from aisleflow.sources.spec import FILE_TYPES, IngestSpec, InvalidSpec
 from aisleflow.streaming import alerts, sales, visits
-from aisleflow.tables import InvalidName, Warehouse
+from aisleflow.tables import InvalidName, SnapshotTable, Warehouse
 from aisleflow.tables.files import read_text
 from aisleflow.tables.warehouse import DEFAULT_SCHEMA, SESSION_CATALOG
 
@@ -33,18 +36,22 @@ LIVE_JOBS = {
     "sales_after_stockout": alerts.start_stockout_sales,
     "customer_visits": visits.start_visits,
 }
+TASKS_HELP = "JSON file with a spec, or the path of one, for each task name"
+LANDING_HELP = "folder in which the specs' relative paths lie"
 
 
-class RefusedTasks(ValueError):
-    """Some tasks of a task file were refused; the others have run."""
+class Refused(ValueError):
+    """A command, or some of its tasks, can't be run as given."""
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status, which is 2 if a name, a spec or a task was refused."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.run(Warehouse(spark or build_session(), options.warehouse, options.schema, options.catalog), options)
-    except (InvalidName, InvalidSpec, UnknownTask, RefusedTasks) as refusal:
+    except (InvalidName, InvalidSpec, UnknownTask, Refused) as refusal:
         print(refusal, file=sys.stderr)
         return 2
     return 0
@@ -61,75 +68,131 @@ def _bronze(warehouse: Warehouse, options: argparse.Namespace) -> None:
         return
     outcomes = tasks.run_all(warehouse, options.run_id)
     if refused := [f"{task}: {outcome}" for task, outcome in outcomes.items() if isinstance(outcome, InvalidSpec)]:
-        raise RefusedTasks("\n".join(refused))
+        raise Refused("\n".join(refused))
+
+
+def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    spec = spec_for(warehouse, options.table, options.source, options.format, options.pattern)
+    spec = replace(
+        spec,
+        checkpoint_path=options.checkpoint or spec.checkpoint_path,
+        schema_location=options.schema_location or spec.schema_location,
+        keep_running=options.keep_running,
+    )
+    Ingest(warehouse, spec, options.run_id).run()
 
 
 def _silver(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    run_silver(warehouse, options.entity, options.checkpoint, options.run_id)
+    entity, checkpoint = options.entity, options.checkpoint
+    start_silver(warehouse, entity, checkpoint, options.run_id, keep_running=options.keep_running).awaitTermination()
 
 
 def _gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    run_gold(warehouse, options.entity, options.run_id, options.threshold)
+    if options.zone is None:
+        run_gold(warehouse, options.entity, options.run_id, options.threshold)
+    elif options.entity == "sales":
+        rebuild_by_business_day(warehouse, options.zone, options.run_id)
+    else:
+        raise Refused("Only daily sales depend on a time zone")
 
 
 def _gold_increment(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    start_incremental_sales(warehouse, options.run_id).awaitTermination()
+    start_incremental_sales(warehouse, options.run_id, keep_running=options.keep_running).awaitTermination()
 
 
 def _layers(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    run_layers(warehouse, [feed_spec(warehouse, entity, options.source) for entity in ENTITIES], options.run_id)
+    run_layers(warehouse, _specs(warehouse, options), options.run_id)
 
 
 def _quarantine(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    start_quarantine(warehouse, options.entity, options.run_id).awaitTermination()
+    start_quarantine(warehouse, options.entity, options.run_id, keep_running=options.keep_running).awaitTermination()
 
 
 def _live(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    LIVE_JOBS[options.name](warehouse).awaitTermination()
+    LIVE_JOBS[options.name](warehouse, keep_running=options.keep_running).awaitTermination()
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    table = run_report(warehouse, options.name, options.run_id, options.start)
+    _show(run_report(warehouse, options.name, options.run_id, options.start))
+
+
+def _audit(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    files = file_audit(warehouse, _specs(warehouse, options))
+    _show(publish(warehouse, "gold_landing_file_audit", files, options.run_id))
+
+
+def _tables(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    for table in warehouse.tables():
+        for line in table.unused_folders() if options.unused else [f"{table.name}\t{table.folder.path}"]:
+            print(line)
+
+
+def _specs(warehouse: Warehouse, options: argparse.Namespace) -> list[IngestSpec]:
+    if options.source:
+        return [feed_spec(warehouse, entity, options.source) for entity in ENTITIES]
+    tasks = IngestTasks.from_file(warehouse.spark, options.tasks, options.landing)
+    return [tasks.spec(task) for task in tasks.specs]
+
+
+def _show(table: SnapshotTable) -> None:
     print(table.name)
     table.read().show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
+    place, stamped, entity, streaming, resumable, feeds = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    place.add_argument("--warehouse", required=True, help="root folder of the tables")
+    place.add_argument("--catalog", default=SESSION_CATALOG)
+    place.add_argument("--schema", default=DEFAULT_SCHEMA)
+    stamped.add_argument("--run-id", help="stamped as _job_run_id on the rows that this run writes")
+    entity.add_argument("entity", choices=ENTITIES)
+    streaming.add_argument("--keep-running", action="store_true", help="wait for more input instead of stopping")
+    resumable.add_argument("--checkpoint", help="where progress is kept; by default inside the warehouse")
+    source = feeds.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="folder in which sales_raw*.jsonl and inventory_raw*.jsonl land")
+    source.add_argument("--tasks", help=TASKS_HELP)
+    feeds.add_argument("--landing", help=LANDING_HELP)
+
     parser = argparse.ArgumentParser(prog="aisleflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, summary: str, per_entity: bool = False) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary)
+    def command(name: str, run: Callable, summary: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary, parents=[place, *shared])
         added.set_defaults(run=run)
-        added.add_argument("--warehouse", required=True, help="root folder of the tables")
-        added.add_argument("--catalog", default=SESSION_CATALOG)
-        added.add_argument("--schema", default=DEFAULT_SCHEMA)
-        added.add_argument("--run-id", help="stamped as _job_run_id on the rows that this run writes")
-        if per_entity:
-            added.add_argument("entity", choices=ENTITIES)
         return added
 
-    bronze = command("bronze", _bronze, "ingest newly landed files")
+    command("layers", _layers, "run bronze, silver and gold for both feeds", stamped, feeds)
+
+    bronze = command("bronze", _bronze, "ingest newly landed files as spec files tell", stamped)
     source = bronze.add_mutually_exclusive_group(required=True)
     source.add_argument("--spec", help="JSON file with one spec")
-    source.add_argument("--tasks", help="JSON file with a spec, or the path of one, for each task name")
+    source.add_argument("--tasks", help=TASKS_HELP)
     bronze.add_argument("--task", help="run only this one of the tasks")
-    bronze.add_argument("--landing", help="folder in which the specs' relative paths lie")
+    bronze.add_argument("--landing", help=LANDING_HELP)
 
-    silver = command("silver", _silver, "clean new bronze rows", per_entity=True)
-    silver.add_argument("--checkpoint", help="where progress is kept; by default inside the warehouse")
+    ingest = command("ingest", _ingest, "ingest newly landed files without a spec file", stamped, streaming, resumable)
+    ingest.add_argument("--source", required=True, help="folder in which the files land")
+    ingest.add_argument("--table", required=True, help="name of the bronze table")
+    ingest.add_argument("--format", choices=FILE_TYPES, default="json")
+    ingest.add_argument("--pattern", default="*", help="glob for the files' names")
+    ingest.add_argument("--schema-location", help="where the schema is kept; by default inside the warehouse")
 
-    gold = command("gold", _gold, "rebuild daily sales or the low-stock alerts", per_entity=True)
-    gold.add_argument("--threshold", type=int, default=LOW_STOCK_THRESHOLD, help="shelves with fewer units alert")
+    command("silver", _silver, "clean new bronze rows", stamped, entity, streaming, resumable)
 
-    layers = command("layers", _layers, "run bronze, silver and gold for both feeds")
-    layers.add_argument("--source", required=True, help="folder in which sales_raw*.jsonl and inventory_raw*.jsonl land")
+    gold = command("gold", _gold, "rebuild daily sales or the low-stock alerts", stamped, entity)
+    gold.add_argument("--threshold", type=int, default=LOW_STOCK_THRESHOLD, help="shelves with fewer units alert")
+    gold.add_argument("--zone", help="sum sales by the days of this time zone instead of by UTC days")
 
-    command("gold-increment", _gold_increment, "add only the new silver lines to daily sales")
-    command("quarantine", _quarantine, "store the new bronze rows that silver rejects", per_entity=True)
-    command("live", _live, "bring a live table up to date").add_argument("name", choices=LIVE_JOBS)
+    command("gold-increment", _gold_increment, "add only the new silver lines to daily sales", stamped, streaming)
+    command("quarantine", _quarantine, "store the new bronze rows that silver rejects", stamped, entity, streaming)
+    command("live", _live, "bring a live table up to date", streaming).add_argument("name", choices=LIVE_JOBS)
 
-    report = command("report", _report, "rebuild a report as the table gold_<name>")
+    report = command("report", _report, "rebuild a report as the table gold_<name>", stamped)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     report.add_argument("--start", type=date.fromisoformat, help="first date to forecast; by default today")
+
+    command("audit", _audit, "tell for every landed file whether bronze has its content", stamped, feeds)
+
+    tables = command("tables", _tables, "list the stored tables")
+    tables.add_argument("--unused", action="store_true", help="list the folders that no current table needs instead")
     return parser

@@ -7,9 +7,11 @@ the tests compare the Spark jobs with them. ``{{name}}`` stands for the statemen
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 
+@cache
 def defined_names() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 

@@ -46,7 +46,8 @@ def alert_changes(before: DataFrame, after: DataFrame, threshold: int = LOW_STOC
 def restatements(before: DataFrame, after: DataFrame) -> DataFrame:
     """Daily sales ``after`` an update, with each day's earlier units and whether it is new, restated or unchanged."""
     day = F.struct(*STORE_DAY).alias("day")
-    compared = after.select("*", day).join(before.select(day, F.col("units_sold").alias("previous_units")), "day", "left")
+    previous = before.select(day, F.col("units_sold").alias("previous_units"))
+    compared = after.select("*", day).join(previous, "day", "left")
     # Every line has at least one unit, so a day got new lines exactly if its units grew.
     change = (
         F.when(F.col("previous_units").isNull(), "new")

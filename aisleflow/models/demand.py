@@ -72,10 +72,12 @@ def store_forecast(lines: DataFrame, start: date, days: int = 14, level_days: in
     past = daily.where(is_past).withColumn("capped", capped)
     openings = past.groupBy("store_id").agg(F.min("offset").alias("opened"))
     calendar = openings.withColumn("offset", F.explode(F.sequence("opened", F.lit(days - 1))))
-    history = calendar.join(past.unionByName(daily.where(~is_past), allowMissingColumns=True), ["store_id", "offset"], "left")
+    selling_days = past.unionByName(daily.where(~is_past), allowMissingColumns=True)
+    history = calendar.join(selling_days, ["store_id", "offset"], "left")
 
     prior_units = RHYTHM_PRIOR_UNITS * _chain_share(past, weekday)
-    share = (F.zeroifnull(F.sum("capped").over(store_weekday)) + prior_units) / (F.sum("capped").over(store) + RHYTHM_PRIOR_UNITS)
+    weekday_units = F.zeroifnull(F.sum("capped").over(store_weekday))
+    share = (weekday_units + prior_units) / (F.sum("capped").over(store) + RHYTHM_PRIOR_UNITS)
     units = F.zeroifnull("units")
     level = F.median(F.when(F.col("offset").between(-level_days, -1), units / F.col("share"))).over(store)
     last_week = F.sum(F.when(F.col("offset").between(-7, -1), units).otherwise(0)).over(store_weekday)
@@ -106,7 +108,8 @@ def shelf_forecast(lines: DataFrame, start: date, half_life_days: float = 42.0)
     stores = shelves.groupBy("store_id").agg(F.greatest(F.max("oldest_age"), F.lit(7)).alias("trading_days"))
     faded_days = (1 - F.pow(decay, "trading_days")) / (1 - decay)
     predicted = (7 * F.col("faded_units") / faded_days).alias("predicted_units")
-    return salted_join(shelves, stores, ["store_id"], "sku").select(*SHELF, "actual_units", "last_week_units", predicted)
+    fitted = salted_join(shelves, stores, ["store_id"], "sku")
+    return fitted.select(*SHELF, "actual_units", "last_week_units", predicted)
 
 
 def _chain_share(past: DataFrame, weekday: Column) -> Column:

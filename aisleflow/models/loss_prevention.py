@@ -19,7 +19,12 @@ from aisleflow.session import materialize
 from aisleflow.silver.sales import sales_lines
 
 # The signals, each zero for an unremarkable basket, by the reason that they are reported as.
-SIGNALS = {"refund": "refund_value", "underpriced": "undercharge", "overpriced": "overcharge", "quantity": "largest_qty"}
+SIGNALS = {
+    "refund": "refund_value",
+    "underpriced": "undercharge",
+    "overpriced": "overcharge",
+    "quantity": "largest_qty",
+}
 BINS_PER_DOUBLING = 4
 # A store's own histogram and the chain's count alike once the store has this many baskets.
 PRIOR_BASKETS = 100
@@ -55,12 +60,11 @@ def suspicious_baskets(raw: DataFrame, per_store: int = 20) -> DataFrame:
     """Score all baskets and list each store's most unusual, with their signals and the main ``reason``."""
     baskets = materialize(basket_signals(raw), "basket-signals")
     judged = salted_join(baskets, _learn_surprises(baskets), ["store_id"], "transaction_id")
-    surprises = {reason: F.col("surprises")[_cell(number, name)] for number, (reason, name) in enumerate(SIGNALS.items())}
-    reasons = [F.struct(surprise.alias("surprise"), F.lit(reason).alias("reason")) for reason, surprise in surprises.items()]
-    scored = judged.select(
-        *baskets.columns, F.round(sum(surprises.values()), 6).alias("score"), F.greatest(*reasons)["reason"].alias("reason")
-    )
-    ranked = top_per_key(scored.where(F.col("score") > 0), ["store_id"], [F.desc("score"), "transaction_id"], per_store, "store_rank")
+    surprises = [F.col("surprises")[_cell(number, name)] for number, name in enumerate(SIGNALS.values())]
+    reasons = [F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in zip(SIGNALS, surprises)]
+    score, reason = F.round(sum(surprises), 6).alias("score"), F.greatest(*reasons)["name"].alias("reason")
+    unusual = judged.select(*baskets.columns, score, reason).where(F.col("score") > 0)
+    ranked = top_per_key(unusual, ["store_id"], [F.desc("score"), "transaction_id"], per_store, "store_rank")
     return ranked.select("store_id", "store_rank", "transaction_id", "score", "reason", *SIGNALS.values())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aisleflow.operators.joins import salted_join
 from aisleflow.operators.ordered import ordered, total
+from aisleflow.operators.spreading import count_up
 from aisleflow.operators.survivors import first_per_key, top_per_key
 from aisleflow.session import materialize
 
@@ -22,10 +23,10 @@ def recommend(history: DataFrame, picks: int = 5) -> DataFrame:
     looked at and none that could be picked is missed.
     """
     purchases = materialize(history.groupBy("customer_id", "store_id", "sku").count(), "purchases")
-    per_store = purchases.groupBy("customer_id", "store_id").agg(F.sum("count").alias("lines"), F.count("*").alias("skus"))
-    main_store = F.min_by("store_id", F.struct(-F.col("lines"), "store_id")).alias("store_id")
-    customers = per_store.groupBy("customer_id").agg(main_store, (F.sum("skus") + picks).alias("depth"))
-    places = customers.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)))
+    per_store = purchases.groupBy("customer_id", "store_id").agg(F.sum("count").alias("lines"))
+    main_stores = first_per_key(per_store, ["customer_id"], [F.desc("lines"), "store_id"])
+    depths = purchases.groupBy("customer_id").agg((F.count_distinct("sku") + picks).alias("depth"))
+    places = count_up(main_stores.drop("lines").join(depths, "customer_id"), "depth", "place")
 
     # A place in the chain's ranking comes after every place in the store's.
     local = salted_join(places, _ranking(purchases, ["store_id"]), ["store_id", "place"], "customer_id", salts=4)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.gold.measures import LOW_STOCK_THRESHOLD, is_low
-from aisleflow.operators.ordered import nearest, ordered, total
+from aisleflow.operators.ordered import ordered, total
 from aisleflow.session import materialize
 from aisleflow.silver.inventory import SHELF
 from aisleflow.stock.movements import stock_movements
@@ -33,7 +33,8 @@ def risk_examples(sales: DataFrame, counts: DataFrame, threshold: int = LOW_STOC
     # Means are drawn towards zero for shelves with little history, and "novelty" lets the model make up for that.
     novelty = 1 / (F.zeroifnull("intervals") + 1)
     margin = F.log1p(F.least(F.col("opening_level") - threshold, F.lit(10 * threshold)))
-    features = F.array(margin, margin**2, novelty, *(F.zeroifnull(name) * novelty for name in ("sold", "fallen", "lows")))
+    means = [F.zeroifnull(name) * novelty for name in ("sold", "fallen", "lows")]
+    features = F.array(margin, margin**2, novelty, *means)
     return earlier.rows.where(~is_low("opening_level", threshold)).select(
         *SHELF,
         F.col("from_time").alias("counted_at"),
@@ -44,7 +45,9 @@ def risk_examples(sales: DataFrame, counts: DataFrame, threshold: int = LOW_STOC
     )
 
 
-def low_stock_risk(sales: DataFrame, counts: DataFrame, start: datetime, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
+def low_stock_risk(
+    sales: DataFrame, counts: DataFrame, start: datetime, threshold: int = LOW_STOCK_THRESHOLD
+) -> DataFrame:
     """Score the examples counted from ``start`` on, learning only from those whose outcome was known before it."""
     examples = materialize(risk_examples(sales, counts, threshold), "examples").withColumns(
         {"features": array_to_vector(F.col("features")), "label": F.col("went_low").cast("double")}

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisleflow.operators.joins import salted_join
+from aisleflow.session import materialize
 
-STAGES = 4
+STAGES = 3
 COUNTERS_PER_STAGE = 8_192
 
 
@@ -20,16 +20,18 @@ def heavy_hitters(
     of its counters are, and at most ``one_in`` per stage can be. The second pass sums just the items that pass, so
     ``item_weight`` and ``group_weight`` are exact although no pass keeps a total for every item.
     """
-    cells = F.array(*(F.pmod(F.xxhash64(F.lit(stage), item), counters) + stage * counters for stage in range(STAGES)))
-    sketch = rows.select(group, weight, F.explode(cells).alias("cell")).groupBy(group, "cell").agg(F.sum(weight).alias("load"))
-    all_stages = F.sum("load").over(Window.partitionBy(group))
-    heavy_cells = (
-        sketch.withColumn("group_weight", F.call_function("div", all_stages, F.lit(STAGES)))
-        .where(F.col("load") * one_in >= F.col("group_weight"))
-        .groupBy(group, "group_weight")
-        .agg(F.collect_list("cell").alias("heavy_cells"))
-    )
-    passes = F.forall(cells, lambda cell: F.array_contains("heavy_cells", cell))
-    candidates = salted_join(rows, heavy_cells, [group], item).where(passes)
+
+    def cell(stage: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(stage), item), counters) + stage * counters
+
+    counted = rows.select(group, weight, F.explode(F.array(*map(cell, range(STAGES)))).alias("cell"))
+    sketch = counted.groupBy(group, "cell").agg(F.sum(weight).alias("load"))
+    group_weight = F.call_function("div", F.sum("load").over(Window.partitionBy(group)), F.lit(STAGES))
+    loads = sketch.withColumn("group_weight", group_weight)
+    heavy_cells = materialize(loads.where(F.col("load") * one_in >= F.col("group_weight")), "heavy-cells")
+
+    candidates = rows.withColumn("cell", cell(0)).join(heavy_cells, [group, "cell"])
+    for stage in range(1, STAGES):
+        candidates = candidates.withColumn("cell", cell(stage)).join(heavy_cells, [group, "cell"], "left_semi")
     totals = candidates.groupBy(group, item, "group_weight").agg(F.sum(weight).alias("item_weight"))
     return totals.where(F.col("item_weight") * one_in >= F.col("group_weight"))

@@ -18,7 +18,8 @@ from pyspark.sql.types import ArrayType
 # Session setting: the smallest block worth cutting from a group. An order over all rows is always cut.
 MIN_BLOCK_ROWS_SETTING = "spark.aisleflow.minBlockRows"
 MIN_BLOCK_ROWS = 10_000
-BLOCKS_PER_PARTITION = 4
+BLOCKS_PER_PARTITION = 16
+MOST_BLOCKS = 50_000
 SAMPLES_PER_BLOCK = 32
 BLOCK = "_block"
 
@@ -120,9 +121,10 @@ def _group_of(keys: Sequence[str]) -> Column:
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[tuple[int, str]]:
-    """Where to cut: the hash of a group and a place in it as JSON, a few times per shuffle partition at most."""
+    """Where to cut: the hash of a group and a place in it as JSON, at most twice ``MOST_BLOCKS`` times."""
     settings = rows.sparkSession.conf
-    most_blocks = BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    most_blocks = min(BLOCKS_PER_PARTITION * partitions, MOST_BLOCKS)
     least_rows = int(settings.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS))) if keys else 1
     group = F.xxhash64(_group_of(keys)).alias("group")
 
@@ -132,7 +134,8 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     if not sampled:
         return []
     block_rows = max(least_rows, sampled / rate / most_blocks)
-    if largest / rate < 2 * block_rows:
+    fits_one_task = keys and 2 * largest < sampled / partitions
+    if fits_one_task or largest / rate < 2 * block_rows:
         return []
 
     rate = min(1.0, SAMPLES_PER_BLOCK / block_rows)

@@ -11,7 +11,9 @@ from aisleflow.operators.ordered import ordered, total
 from aisleflow.session import materialize
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], *further: Column) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int], *further: Column
+) -> DataFrame:
     """One row per group, with its number n of non-null values as ``records`` and a column for each percent p.
 
     That column holds the value at ascending position p * n / 100, rounded up and counted from 1. ``further`` are
@@ -22,5 +24,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     placed = ordered(histogram, keys, [value]).before(below=weight).after(above=weight).rows
     reached = F.zeroifnull("below") + F.col("count")
     records = reached + F.zeroifnull("above")
-    picks = [F.min(F.when(100 * reached >= percent * records, F.col(value))).alias(name) for name, percent in percents.items()]
+    picks = [
+        F.min(F.when(100 * reached >= percent * records, F.col(value))).alias(name)
+        for name, percent in percents.items()
+    ]
     return placed.groupBy(*keys).agg(F.sum("count").alias("records"), *picks, *further)

@@ -14,9 +14,9 @@ def computed_once(value: Column) -> Column:
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a table that is too small to be read by all cores. A larger one is left as it is."""
+    """Deal out the rows of a table that is so small that few cores would read it. A larger one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores // 2:
+    if len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores // 4:
         return scan.hint("rebalance")
     return scan
 

@@ -42,17 +42,15 @@ def runs(observations: DataFrame, keys: Sequence[str], time: str, state: Sequenc
     ``measures``. Observations are unique in key and time.
     """
     current = F.struct(*state)
-    own_start = F.when(~current.eqNullSafe(F.col("_previous")), F.col(time))
+    own_end = F.when(~current.eqNullSafe(F.col("_next_state")), F.col("_next_time"))
     marked = (
         ordered(observations, keys, [time])
-        .after(_next_time=nearest(F.col(time)))
-        .before(_previous=nearest(current))
-        .before(_earlier_start=nearest(own_start))
+        .after(_next_time=nearest(F.col(time)), _next_state=nearest(current))
+        .after(_later_end=nearest(own_end))
         .rows
     )
-    return marked.groupBy(*keys, *state, F.coalesce(own_start, "_earlier_start").alias("started_at")).agg(
-        F.max_by("_next_time", time).alias("ended_at"), *measures
-    )
+    by_end = marked.withColumn("_end", F.coalesce(own_end, "_later_end")).groupBy(*keys, *state, "_end")
+    return by_end.agg(F.min(time).alias("started_at"), F.col("_end").alias("ended_at"), *measures).drop("_end")
 
 
 def totals_between(
@@ -74,7 +72,9 @@ def totals_between(
     return (
         opened.rows.where(F.col("from_time").isNotNull())
         .groupBy(*keys, "from_time", "opening_level")
-        .agg(F.max(observed_at).alias("to_time"), F.max(level).alias("closing_level"), sum_or_zero(amount).alias(amount))
+        .agg(
+            F.max(observed_at).alias("to_time"), F.max(level).alias("closing_level"), sum_or_zero(amount).alias(amount)
+        )
         .where(F.col("to_time").isNotNull())
         .select(*keys, "from_time", "to_time", "opening_level", "closing_level", amount)
     )

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from aisleflow.gold.jobs import publish
 from aisleflow.models import demand, loss_prevention, recommendations, segments, stock_risk
 from aisleflow.plans.layers import rows_by_run
-from aisleflow.quality import feed_health, sales_checks
+from aisleflow.quality import feed_health, lateness, sales_checks, spellings
 from aisleflow.sales import baskets, customers, products, stores
 from aisleflow.session import materialize
 from aisleflow.silver.inventory import clean_inventory
-from aisleflow.silver.jobs import sales_table, stock_table
+from aisleflow.silver.jobs import bronze_table, sales_table, stock_table
 from aisleflow.silver.sales import reportable_lines
-from aisleflow.stock import history, movements, replenishment
+from aisleflow.stock import availability, history, movements, replenishment
 from aisleflow.tables import SnapshotTable, Warehouse
 
 
@@ -30,11 +30,11 @@ class Inputs:
 
     @property
     def raw_sales(self) -> DataFrame:
-        return self.warehouse.append_table("bronze_sales").read()
+        return bronze_table(self.warehouse, "sales").read()
 
     @property
     def raw_counts(self) -> DataFrame:
-        return self.warehouse.append_table("bronze_inventory").read()
+        return bronze_table(self.warehouse, "inventory").read()
 
     @property
     def sales(self) -> DataFrame:
@@ -65,6 +65,9 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "raw_column_profile": lambda given: feed_health.column_profile(given.raw_sales, given.raw_counts),
     "arrival_lag_by_store": lambda given: feed_health.arrival_lag(given.raw_sales, given.raw_counts),
     "sales_feed_gaps": lambda given: feed_health.feed_gaps(given.raw_sales),
+    "sales_completeness_by_delay": lambda given: lateness.completeness_by_delay(given.raw_sales),
+    "sales_copies_by_delay": lambda given: lateness.copies_by_delay(given.raw_sales),
+    "id_spelling_variants": lambda given: spellings.spelling_variants(given.raw_sales, given.raw_counts),
     "inventory_history": lambda given: history.stock_versions(given.counts),
     "daily_closing_stock": lambda given: history.closing_stock(given.counts),
     "low_stock_episodes": lambda given: history.low_stock_episodes(given.counts),
@@ -75,6 +78,9 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "idle_stock": lambda given: replenishment.idle_stock(given.stock, given.lines),
     "stock_status_audit": lambda given: replenishment.status_audit(given.stock),
     "stock_transfers": lambda given: replenishment.transfers(given.stock),
+    "shelf_availability": lambda given: availability.weekly_availability(given.counts),
+    "phantom_stock": lambda given: availability.phantom_stock(given.stock, given.lines),
+    "inventory_turnover": lambda given: movements.turnover(given.sales, given.counts),
     "sales_cube": lambda given: stores.sales_cube(given.lines),
     "top_skus_per_store": lambda given: stores.top_skus(given.lines),
     "store_revenue_trend": lambda given: stores.revenue_trend(given.lines),

@@ -5,7 +5,8 @@ FROM (
     UNION ALL
     SELECT 'silver_sales', _job_run_id, sales_qty FROM {{silver_sales_restart}}
     UNION ALL
-    SELECT 'silver_inventory', if(landed_at < TIMESTAMP '2025-03-01', 'run-1', 'run-2'), stock_level FROM {{newest_counts}}
+    SELECT 'silver_inventory', if(landed_at < TIMESTAMP '2025-03-01', 'run-1', 'run-2'), stock_level
+        FROM {{newest_counts}}
     UNION ALL
     SELECT 'gold_daily_sales', 'run-3', units_sold FROM {{gold_daily_sales}}
     UNION ALL

@@ -10,7 +10,7 @@ from aisleflow.functions.lineage import LANDED_AT
 from aisleflow.functions.times import SECONDS_PER_DAY, utc_date, week_start, whole_seconds_between
 from aisleflow.operators.quantiles import exact_percentiles
 from aisleflow.silver.inventory import COUNTED_AT, typed_counts
-from aisleflow.silver.sales import typed_baskets
+from aisleflow.silver.sales import timed_baskets
 from aisleflow.sources.records import BASKET_RECORD, COUNT_RECORD
 
 
@@ -43,7 +43,7 @@ def arrival_lag(raw_sales: DataFrame, raw_inventory: DataFrame, late_after_secon
     def lags(feed: str, rows: DataFrame, time: str) -> DataFrame:
         return rows.select(F.lit(feed).alias("feed"), "store_id", whole_seconds_between(time, LANDED_AT).alias("lag"))
 
-    both = lags("sales", typed_baskets(raw_sales), "sale_timestamp").union(
+    both = lags("sales", timed_baskets(raw_sales), "sale_timestamp").union(
         lags("inventory", typed_counts(raw_inventory), COUNTED_AT)
     )
     late = F.sum(F.when(F.col("lag") > late_after_seconds, F.col("count")).otherwise(0)).alias("late_records")
@@ -53,7 +53,7 @@ def arrival_lag(raw_sales: DataFrame, raw_inventory: DataFrame, late_after_secon
 
 def feed_gaps(raw_sales: DataFrame) -> DataFrame:
     """Each run of UTC dates without any basket, valid or not, between two dates on which a store sent some."""
-    active = typed_baskets(raw_sales).select("store_id", utc_date("sale_timestamp").alias("date")).dropna().distinct()
+    active = timed_baskets(raw_sales).select("store_id", utc_date("sale_timestamp").alias("date")).dropna().distinct()
     following = active.withColumn("next_date", F.lead("date").over(Window.partitionBy("store_id").orderBy("date")))
     gaps = following.select(
         "store_id",

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aisleflow.functions.lineage import JOB_RUN_ID
-from aisleflow.quality import feed_health, sales_checks
+from aisleflow.bronze.replay import Replay
+from aisleflow.functions.lineage import JOB_RUN_ID, SOURCE_FILE
+from aisleflow.plans.layers import run_bronze_layer
+from aisleflow.quality import feed_health, landing_audit, lateness, sales_checks, spellings
 from aisleflow.quality.quarantine import quarantine_table, start_quarantine
 from aisleflow.silver.jobs import bronze_table
 from aisleflow.sources.archive import FIRST_RUN, deliver, read_feed
+from aisleflow.sources.records import ENTITIES
 from aisleflow.tables import Warehouse
 
 
@@ -52,6 +55,32 @@ def sales_feed_gaps(spark: SparkSession, archive: str) -> DataFrame:
     return feed_health.feed_gaps(read_feed(spark, archive, "sales"))
 
 
+def sales_completeness_by_delay(spark: SparkSession, archive: str) -> DataFrame:
+    """How complete each store's sales are so many days after the sale, which tells when a daily total is final."""
+    return lateness.completeness_by_delay(read_feed(spark, archive, "sales"))
+
+
+def sales_copies_by_delay(spark: SparkSession, archive: str) -> DataFrame:
+    """How many days after a line its copies land, which tells how long deduplication has to remember keys."""
+    return lateness.copies_by_delay(read_feed(spark, archive, "sales"))
+
+
+def id_spelling_variants(spark: SparkSession, archive: str) -> DataFrame:
+    """The store, customer and sku ids that differ from a more usual one only in case, padding or kind of dash."""
+    return spellings.spelling_variants(*_both_feeds(spark, archive))
+
+
+def landing_file_audit(spark: SparkSession, archive: str) -> DataFrame:
+    """Ingest both feeds, let the overwriting files land, and tell for every file whether bronze has its content."""
+    replay = Replay(spark, archive)
+    originals, overwrites = replay.feed_waves()
+    specs = [replay.feed_spec(entity) for entity in ENTITIES]
+    replay.landing.land_lines(originals)
+    run_bronze_layer(replay.warehouse, specs, FIRST_RUN)
+    replay.landing.land_lines(overwrites)
+    return landing_audit.file_audit(replay.warehouse, specs).withColumn(SOURCE_FILE, replay.landing.source_file())
+
+
 def _both_feeds(spark: SparkSession, archive: str) -> tuple[DataFrame, DataFrame]:
     return read_feed(spark, archive, "sales"), read_feed(spark, archive, "inventory")
 

@@ -58,11 +58,14 @@ def reconciliation(raw: DataFrame) -> DataFrame:
 
 def conflicting_copies(raw: DataFrame) -> DataFrame:
     """The sales keys whose valid copies disagree, so that deduplication discards information."""
-    keys = valid_lines(raw).groupBy(*LINE_KEY)
-    copies = keys.agg(
-        F.count("*").alias("copies"),
-        F.count_distinct(F.struct(*LINE_VALUES)).alias("versions"),
-        F.count_distinct(LANDED_AT).alias("deliveries"),
+    # One row for each version of a key and one for each delivery of it, so that neither needs a distinct count.
+    sets = [[*LINE_KEY, *LINE_VALUES], [*LINE_KEY, LANDED_AT]]
+    tallies = valid_lines(raw).groupingSets(sets, *LINE_KEY, *LINE_VALUES, LANDED_AT).count()
+    is_version = F.col("sales_qty").isNotNull()
+    copies = tallies.groupBy(*LINE_KEY).agg(
+        F.sum(F.when(is_version, F.col("count"))).alias("copies"),
+        F.count_if(is_version).alias("versions"),
+        F.count_if(~is_version).alias("deliveries"),
         F.min("sales_qty").alias("min_qty"),
         F.max("sales_qty").alias("max_qty"),
         F.min(LANDED_AT).alias("first_landed_at"),
@@ -73,7 +76,7 @@ def conflicting_copies(raw: DataFrame) -> DataFrame:
 
 def total_mismatches(raw: DataFrame, tolerance: float = TOTAL_TOLERANCE) -> DataFrame:
     """The baskets whose own total isn't the sum of their items as delivered. Those with gaps in either are skipped."""
-    baskets = typed_baskets(raw).select(F.col(SOURCE_FILE).alias("source_file"), "transaction_id", "store_id", "payload.*")
+    baskets = typed_baskets(raw).select(SOURCE_FILE, "transaction_id", "store_id", "payload.*")
     is_complete = F.forall("items", lambda item: item["qty"].isNotNull() & is_finite(item["price"]))
     # Adding in sorted order makes the floating-point sum independent of the order of the items.
     values = F.sort_array(F.transform("items", lambda item: item["qty"] * item["price"]))
@@ -82,7 +85,7 @@ def total_mismatches(raw: DataFrame, tolerance: float = TOTAL_TOLERANCE) -> Data
     )
     difference = F.col("total") - F.col("item_sum")
     return summed.where(F.abs(difference) > tolerance).select(
-        "source_file",
+        F.col(SOURCE_FILE).alias("source_file"),
         "transaction_id",
         "store_id",
         "total",

@@ -63,7 +63,8 @@ def affinity_groups(sales: DataFrame, least_shared: int = LEAST_SHARED_BASKETS,
     others = roots.groupBy("group_sku").agg(F.count("*").alias("others"))
     degrees = links.select(F.explode(F.array("a", "b")).alias("sku")).groupBy("sku").agg(F.count("*").alias("links"))
     skus = popularity.select(F.col("item").alias("sku")).join(roots, "sku", "left").join(degrees, "sku", "left")
-    sized = salted_join(skus.withColumn("group_sku", F.coalesce("group_sku", "sku")), others, ["group_sku"], "sku", "left")
+    grouped = skus.withColumn("group_sku", F.coalesce("group_sku", "sku"))
+    sized = salted_join(grouped, others, ["group_sku"], "sku", "left")
     return sized.select(
         "sku", "group_sku", (F.zeroifnull("others") + 1).alias("group_size"), F.zeroifnull("links").alias("links")
     )

@@ -16,15 +16,20 @@ GRAINS = ["store_week", "store", "week", "all"]
 
 def cohorts(lines: DataFrame) -> DataFrame:
     """Customers by the week of their first purchase: how many of them buy in each later week, and for how much."""
-    weekly = lines.groupBy("customer_id", week_start("sale_date").alias("week")).agg(F.sum("sales_retail").alias("revenue"))
-    members = weekly.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
-    activity = members.groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")).agg(
+    customer_weeks = lines.groupBy("customer_id", week_start("sale_date").alias("week"))
+    members = customer_weeks.agg(F.sum("sales_retail").alias("revenue")).withColumn(
+        "cohort_week", F.min("week").over(Window.partitionBy("customer_id"))
+    )
+    weeks_since = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since")
+    activity = members.groupBy("cohort_week", weeks_since).agg(
         F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue")
     )
     # All members are active in their first week, so no week has more.
     size = F.max("active_customers").over(Window.partitionBy("cohort_week"))
     retention = (F.col("active_customers") / size).alias("retention")
-    return activity.select("cohort_week", "weeks_since", "active_customers", size.alias("cohort_size"), retention, "revenue")
+    return activity.select(
+        "cohort_week", "weeks_since", "active_customers", size.alias("cohort_size"), retention, "revenue"
+    )
 
 
 def daily_sketches(lines: DataFrame) -> DataFrame:

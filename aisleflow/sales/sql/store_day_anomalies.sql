@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT store_id, sale_date, sum(sales_qty)::BIGINT AS units, median(units) OVER (PARTITION BY store_id) AS median_units
+    SELECT store_id, sale_date, sum(sales_qty)::BIGINT AS units,
+        median(units) OVER (PARTITION BY store_id) AS median_units
     FROM {{dated_lines}}
     GROUP BY 1, 2
 )

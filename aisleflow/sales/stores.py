@@ -1,4 +1,4 @@
-"""Reports per store, from reportable lines. Each sums to days or weeks first, so a busy store is no larger than others."""
+"""Reports per store, from reportable lines. They sum to days or weeks first, which evens out busy stores."""
 
 from __future__ import annotations
 

@@ -61,7 +61,7 @@ def latest_inventory(raw: DataFrame) -> DataFrame:
 
 
 def updated_stock(stock: DataFrame, counts: DataFrame) -> DataFrame:
-    """Current stock after one count per shelf. A late count never replaces a newer one, so repeating changes nothing."""
+    """Current stock after one count per shelf. A late count never replaces a newer one, and a repeat is harmless."""
     return merge_newer(stock, counts, SHELF, COUNTED_AT).drop(ACTION)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aisleflow.functions.lineage import JOB_RUN_ID, stamp_run
 from aisleflow.operators.merge import ACTION
+from aisleflow.session import materialize
 from aisleflow.silver import inventory, sales
 from aisleflow.silver.jobs import bronze_table, run_silver, sales_table, start_silver, stock_table
 from aisleflow.sources.archive import (
@@ -29,6 +30,11 @@ def unnest_sales_items(spark: SparkSession, archive: str) -> DataFrame:
     return sales.unnest_sales_items(read_feed(spark, archive, "sales"))
 
 
+def filter_valid_sales(spark: SparkSession, archive: str) -> DataFrame:
+    """The lines that have their ids, a positive quantity and a price that isn't negative, copies included."""
+    return sales.valid_lines(read_feed(spark, archive, "sales")).select(*sales.SALES_COLUMNS)
+
+
 def clean_sales(spark: SparkSession, archive: str) -> DataFrame:
     """Backfill silver sales in one batch: valid lines, and of each transaction and sku the first to land."""
     return sales.clean_sales(read_feed(spark, archive, "sales"))
@@ -53,7 +59,7 @@ def merge_inventory_batch(spark: SparkSession, archive: str) -> DataFrame:
     """Merge the newest counts into the stored opening stock; return that table with what happened to each row."""
     table = _opening_stock(Warehouse.scratch(spark), archive)
     before = table.read()
-    counts = stamp_run(latest_inventory(spark, archive), FIRST_RUN)
+    counts = stamp_run(materialize(latest_inventory(spark, archive), "counts"), FIRST_RUN)
     table.merge(counts, inventory.updated_stock)
     actions = inventory.update_actions(before, counts)
     return table.read().join(actions, list(inventory.SHELF)).select(*before.columns, ACTION)

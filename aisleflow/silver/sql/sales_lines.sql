@@ -4,4 +4,4 @@ SELECT transaction_id, sale_timestamp, store_id, customer_id, item.sku AS sku,
     try_cast(item.qty AS INTEGER) AS sales_qty,
     try_cast(item.qty AS INTEGER) * item.price AS sales_retail,
     item.price AS unit_price, item.qty AS qty, source_file, landed_at
-FROM (SELECT *, unnest(CASE WHEN len(payload.items) > 0 THEN payload.items ELSE [NULL] END) AS item FROM {{timed_baskets}})
+FROM (SELECT *, unnest(if(len(payload.items) > 0, payload.items, [NULL])) AS item FROM {{timed_baskets}})

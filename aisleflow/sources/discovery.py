@@ -7,11 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aisleflow.session import runs_on_one_machine
 from aisleflow.sources.spec import IngestSpec
 from aisleflow.tables.append import NEVER_FORGET_FILES
 from aisleflow.tables.files import Folder
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS = 500
 
 
 class LandedFile(NamedTuple):
@@ -25,6 +28,7 @@ def discover_files(spark: SparkSession, spec: IngestSpec) -> DataFrame:
     The stream's checkpoint remembers each path, so a file is found once, even if it is overwritten later. Paths with
     a segment that starts with an underscore or a dot are skipped, which lets state lie inside the landing folder.
     """
+    _limit_listing_tasks(spark)
     options = {
         "recursiveFileLookup": True,
         **NEVER_FORGET_FILES,
@@ -34,11 +38,31 @@ def discover_files(spark: SparkSession, spec: IngestSpec) -> DataFrame:
         "cleanSource": "off",
     }
     files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**options).load(spec.source_path)
-    # Spark hides most such names by itself, but not those with an equals sign or starting with _metadata.
-    depth = Folder(spark, spec.source_path).path.count("/")
-    return files.select("path", "length").where(~F.col("path").rlike(rf"\A(?:[^/]*/){{{depth}}}.*/[_.]"))
+    return _without_hidden(files.select("path", "length"), spec.source_path)
+
+
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of the files that :func:`discover_files` would find now."""
+    files = spark.read.load(folder, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern)
+    return _without_hidden(files.drop("content"), folder)
 
 
 def files_of(batch: DataFrame) -> list[LandedFile]:
     """The files of one micro-batch of :func:`discover_files`: at most the spec's ``max_files_per_batch``."""
     return sorted(LandedFile(*row) for row in batch.collect())
+
+
+def _limit_listing_tasks(spark: SparkSession) -> None:
+    """By default Spark starts a task for every file of a batch, only to ask for its size.
+
+    A file stream keeps reading this setting from the session that defined it, so it stays set.
+    """
+    if spark.conf.get(LISTING_TASKS_SETTING, None) is None:
+        tasks = spark.sparkContext.defaultParallelism if runs_on_one_machine(spark) else LISTING_TASKS
+        spark.conf.set(LISTING_TASKS_SETTING, tasks)
+
+
+def _without_hidden(files: DataFrame, folder: str) -> DataFrame:
+    """Spark hides most names with a leading underscore by itself, but not ``_metadata`` or those with ``=``."""
+    depth = Folder(files.sparkSession, folder).path.count("/")
+    return files.where(~F.col("path").rlike(rf"\A(?:[^/]*/){{{depth}}}.*/[_.]"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aisleflow.functions.schemas import unify
+from aisleflow.session import run_side_by_side
 from aisleflow.sources.discovery import BINARY_FILE_SCHEMA, LandedFile
 from aisleflow.sources.spec import IngestSpec
 from aisleflow.tables.files import escape_glob
@@ -71,7 +72,8 @@ class BatchReader(ABC):
             contents = self.load("binaryFile", small, BINARY_FILE_SCHEMA)
             alike = contents.groupBy(F.sha2(header, 256)).agg(F.sort_array(F.collect_list("path")).alias("paths"))
             groups += sorted(row.paths for row in alike.collect())
-        return gather(Layout(schema_of(paths[0]), paths) for paths in groups)
+        schemas = run_side_by_side(self.spark, (partial(schema_of, paths[0]) for paths in groups))
+        return gather(map(Layout, schemas, groups))
 
 
 def gather(layouts: Iterable[Layout]) -> list[Layout]:

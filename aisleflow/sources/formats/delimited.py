@@ -4,13 +4,25 @@ from __future__ import annotations
 
 import re
 from functools import cached_property, reduce
+from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, LongType, StringType, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from aisleflow.functions.lineage import file_origin
-from aisleflow.functions.schemas import column, map_leaves, struct_of, types_of
+from aisleflow.functions.numbers import number_in
+from aisleflow.functions.schemas import column, struct_of, types_of
+from aisleflow.functions.times import parse_instant
 from aisleflow.sources.formats.base import (
     CORRUPT,
     LEFT_OVER,
@@ -23,6 +35,10 @@ from aisleflow.sources.formats.base import (
     unify_all,
 )
 
+# Without a header the first record tells the number of columns. It is looked for in this many files.
+FILES_FOR_FIRST_RECORD = 8
+FIRST_LOOK_VALUES = 2_000
+
 
 class CsvReader(BatchReader):
     """A declared schema names the fields by position. Otherwise each file's header does, in its own order.
@@ -31,12 +47,18 @@ class CsvReader(BatchReader):
     """
 
     def infer(self, stored: StructType) -> StructType:
-        seen = [
-            self._scan(paths, inferSchema=self.spec.infer_types).schema
-            for header, paths in self._layouts
-            if not set(header.names) <= set(stored.names)
-        ]
-        return map_leaves(unify_all(seen), _with_room_to_grow)
+        """New columns get the first type that reads all their values, or else text.
+
+        Spark's own inference reads all files in a single task if records may span lines.
+        """
+        seen = types_of(unify_all(layout.schema for layout in self._layouts))
+        new = [name for name in seen if name not in stored.names]
+        if new and self.spec.infer_types:
+            values = self._values_of(new)
+            # Failing to read a value is slow. A first look rules out most types, and all values then decide.
+            readers = self._readers_of(values, self._readers_of(values.limit(FIRST_LOOK_VALUES), {}))
+            seen |= {name: types[0] for name, types in readers.items() if types}
+        return struct_of(seen)
 
     def parse(self, schema: StructType, rescue_unknown: bool) -> DataFrame:
         return reduce(DataFrame.union, (self._parse(layout, schema, rescue_unknown) for layout in self._layouts))
@@ -54,23 +76,49 @@ class CsvReader(BatchReader):
             F.coalesce(raw, as_json(unknown)).alias(LEFT_OVER),
         )
 
+    def _values_of(self, names: list[str]) -> DataFrame:
+        """A row of ``name`` and ``value`` for each filled field of the named columns."""
+        scans = []
+        for header, paths in self._layouts:
+            if pairs := [part for name in header.names if name in names for part in (F.lit(name), column(name))]:
+                scans.append(self._scan(paths, header).select(F.explode(F.create_map(*pairs)).alias("name", "value")))
+        return reduce(DataFrame.union, scans).dropna()
+
+    def _readers_of(self, values: DataFrame, candidates: dict[str, list[DataType]]) -> dict[str, list[DataType]]:
+        """For each name, the types that read all its values; among its ``candidates`` if it has an entry there."""
+        readings = self._readings(F.col("value"))
+        verdicts = []
+        for data_type, reading in readings.items():
+            ruled_out = [name for name, types in candidates.items() if data_type not in types]
+            verdicts.append(F.every(F.when(F.col("name").isin(ruled_out), False).otherwise(reading.isNotNull())))
+        judged = values.groupBy("name").agg(*verdicts)
+        return {name: list(compress(readings, can_read)) for name, *can_read in judged.collect()}
+
+    def _readings(self, text: Column) -> dict[DataType, Column]:
+        """A text as each type that can be inferred, narrowest first; null where it isn't one."""
+        date_format = self.spec.reader_option("dateFormat", "yyyy-MM-dd")
+        time_format = self.spec.reader_option("timestampFormat")
+        return {
+            LongType(): F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("bigint")),
+            DoubleType(): F.when(~text.contains('"'), number_in(text)),
+            BooleanType(): F.when(F.lower(text).isin("true", "false"), text),
+            DateType(): F.try_to_timestamp(text, F.lit(date_format)),
+            TimestampType(): F.try_to_timestamp(text, F.lit(time_format)) if time_format else parse_instant(text),
+        }
+
     @cached_property
     def _layouts(self) -> list[Layout]:
         if self.spec.record_schema:
             return [Layout(StructType.fromDDL(self.spec.record_schema), self.paths)]
         if not self.spec.reader_flag("header"):
-            return [Layout(self._scan(self.paths, inferSchema=False).schema, self.paths)]
+            return [Layout(self._scan(self.paths[:FILES_FOR_FIRST_RECORD]).schema, self.paths)]
         # Spark would take the first file's header for all files, and so mix up columns that stand elsewhere.
         separator, comment = self.spec.reader_option("lineSep"), self.spec.reader_option("comment")
         end = re.escape(separator) if separator else r"[\r\n]"
         skipped = rf"\s|{re.escape(comment)}.*?{end}" if comment else r"\s"
         header = F.regexp_extract(F.decode("content", "ISO-8859-1"), rf"(?s)\A(?:{skipped})*+(.*?)(?:{end}|\z)", 1)
-        return self.layouts_by_header(header, lambda path: self._scan([path], inferSchema=False).schema)
+        return self.layouts_by_header(header, lambda path: self._scan([path]).schema)
 
-    def _scan(self, paths: list[str], schema: StructType | None = None, **options: bool) -> DataFrame:
+    def _scan(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
         zone = self.spec.reader_option("timeZone", "UTC")
-        return self.load("csv", paths, schema, timeZone=zone, columnNameOfCorruptRecord=CORRUPT, **options)
-
-
-def _with_room_to_grow(inferred: DataType) -> DataType:
-    return LongType() if isinstance(inferred, IntegralType) else inferred
+        return self.load("csv", paths, schema, inferSchema=False, timeZone=zone, columnNameOfCorruptRecord=CORRUPT)

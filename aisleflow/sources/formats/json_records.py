@@ -52,14 +52,15 @@ class JsonReader(BatchReader):
                     verdict = verdict.when(key == field.name, misfit | unknown)
             return verdict.otherwise(False)
 
-        left_over = F.nullif(F.to_json(F.map_filter(fields_of(F.col("object")), is_left_over)), F.lit("{}"))
-        return self._parsed(schema, always_object=rescue_unknown).select(
+        left_over = F.when(is_mistyped | rescue_unknown, F.map_filter(fields_of(F.col("object")), is_left_over))
+        records = self._parsed(schema, always_object=rescue_unknown).withColumn("left_over", left_over)
+        return records.select(
             *(F.when(~is_malformed, typed[name]).alias(name) for name in schema.names),
             SOURCE_FILE,
             LANDED_AT,
             F.when(is_malformed, MALFORMED).when(is_mistyped, WRONG_TYPE).alias(PROBLEM),
             F.when(is_malformed | is_mistyped, text).alias(RAW_RECORD),
-            F.when(is_malformed, text).when(is_mistyped | rescue_unknown, left_over).alias(LEFT_OVER),
+            F.when(is_malformed, text).when(F.size("left_over") > 0, F.to_json("left_over")).alias(LEFT_OVER),
         )
 
     def _parsed(self, schema: StructType, always_object: bool) -> DataFrame:

@@ -85,15 +85,22 @@ def _records(content: bytes, sheet: str | int) -> Iterator[str]:
 def _rows(book: ZipFile, sheet: str | int) -> Iterator[dict[int, Any]]:
     """The sheet's rows, one at a time, each with the values of its filled cells by column number."""
     workbook = _part(book, "xl/workbook.xml")
-    shared = [_text_of(item) for item in _part(book, "xl/sharedStrings.xml")]
+    # Whole tag names are looked up many times faster than those with a wildcard.
+    space = workbook.tag.removesuffix("workbook")
     date_styles = _date_styles(_part(book, "xl/styles.xml"))
     from_1904 = any(setting.get("date1904") in ("1", "true") for setting in workbook.iterfind("{*}workbookPr"))
     day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
+    def text_of(item: ElementTree.Element) -> str:
+        return item.findtext(f"{space}t") or "".join(run.findtext(f"{space}t", "") for run in item.findall(f"{space}r"))
+
+    shared = [text_of(item) for item in _part(book, "xl/sharedStrings.xml")]
+
     def value_of(cell: ElementTree.Element) -> Any:
-        kind, text = cell.get("t", "n"), cell.findtext("{*}v")
+        kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(_text_of, cell.iterfind("{*}is")))
+            return "".join(map(text_of, cell))
+        text = cell.findtext(f"{space}v")
         if not text:
             return None
         if kind == "s":
@@ -104,11 +111,12 @@ def _rows(book: ZipFile, sheet: str | int) -> Iterator[dict[int, Any]]:
             return (day_zero + timedelta(milliseconds=round(float(text) * 86_400_000))).isoformat()
         return int(text) if text.lstrip("-").isdigit() else float(text)
 
+    row_tag = f"{space}row"
     for _, row in ElementTree.iterparse(book.open(_sheet_part(book, workbook, sheet))):
-        if row.tag.endswith("}row"):
+        if row.tag == row_tag:
             values, place = {}, 0
-            for cell in row.iterfind("{*}c"):
-                place = _column_number(cell.get("r", "")) or place + 1
+            for cell in row.findall(f"{space}c"):
+                place = _column_number(address) if (address := cell.get("r")) else place + 1
                 values[place] = value_of(cell)
             yield {place: value for place, value in values.items() if value is not None}
             row.clear()
@@ -136,12 +144,8 @@ def _part(book: ZipFile, name: str) -> ElementTree.Element:
     return ElementTree.fromstring(book.read(name) if name in book.namelist() else "<absent/>")
 
 
-def _text_of(item: ElementTree.Element) -> str:
-    return "".join(piece.text or "" for piece in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
-
-
 def _column_number(address: str) -> int:
-    """``A7`` is column 1 and ``AB7`` column 28; 0 without an address."""
+    """``A7`` is column 1 and ``AB7`` column 28."""
     number = 0
     for letter in filter(str.isalpha, address):
         number = number * 26 + ord(letter.upper()) - ord("A") + 1

@@ -28,13 +28,14 @@ def stock_versions(counts: DataFrame) -> DataFrame:
 def low_stock_episodes(counts: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
     """A row for each spell below the threshold, from its first low count to the next one that isn't."""
     measures = F.count("*").alias("snapshots"), F.min("stock_level").alias("lowest_level")
-    spells = runs(counts.withColumn("is_low", is_low("stock_level", threshold)), SHELF, COUNTED_AT, ["is_low"], *measures)
+    flagged = counts.withColumn("is_low", is_low("stock_level", threshold))
+    spells = runs(flagged, SHELF, COUNTED_AT, ["is_low"], *measures)
     hours = (micros_between("started_at", "ended_at") / MICROS_PER_HOUR).alias("hours")
     return spells.where("is_low").select(*SHELF, "started_at", "ended_at", hours, "snapshots", "lowest_level")
 
 
 def closing_stock(counts: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
-    """Each shelf's last known level on every UTC date from its first count to the chain's last, and that count's age."""
+    """Each shelf's last known level, and its age, on every UTC date from its first count to the chain's last."""
     last_date = counts.agg(F.max(utc_date(COUNTED_AT))).scalar()
     days = counts.groupBy(*SHELF, utc_date(COUNTED_AT).alias("counted_on"))
     closings = days.agg(F.max_by("stock_level", COUNTED_AT).alias("stock_level"))

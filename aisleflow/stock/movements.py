@@ -22,7 +22,8 @@ def stock_movements(sales: DataFrame, counts: DataFrame) -> DataFrame:
     """Between each two counts of a shelf, the units sold and the change they leave unexplained: a refill or a loss."""
     sold = sales.select(*SHELF, F.col("sale_timestamp").alias(COUNTED_AT), F.col("sales_qty").alias("units_sold"))
     intervals = totals_between(counts, sold.dropna(), SHELF, COUNTED_AT, "stock_level", "units_sold")
-    return intervals.withColumn("unexplained_units", F.col("units_sold") + F.col("closing_level") - F.col("opening_level"))
+    unexplained = F.col("units_sold") + F.col("closing_level") - F.col("opening_level")
+    return intervals.withColumn("unexplained_units", unexplained)
 
 
 def lost_demand(sales: DataFrame, counts: DataFrame) -> DataFrame:
@@ -42,3 +43,20 @@ def lost_demand(sales: DataFrame, counts: DataFrame) -> DataFrame:
     )
     expected = F.try_divide(F.col("stocked_units") * F.col("empty_days"), "stocked_days")
     return shelves.where(F.col("empty_days") > 0).withColumn("expected_units", expected)
+
+
+def turnover(sales: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per sku, how many days a unit lies in a store until it is sold, and so how often stock turns in a year.
+
+    Stock is taken to move evenly from one count to the next. Only the sales between two counts are set against it.
+    """
+    mean_level = F.col("opening_level") / 2 + F.col("closing_level") / 2
+    days = micros_between("from_time", "to_time") / MICROS_PER_DAY
+    intervals = stock_movements(sales, counts).groupBy("sku")
+    skus = intervals.agg(F.sum("units_sold").alias("units_sold"), F.sum(mean_level * days).alias("unit_days"))
+    return skus.withColumns(
+        {
+            "days_of_supply": F.try_divide("unit_days", "units_sold"),
+            "turns_per_year": F.try_divide(365.0 * F.col("units_sold"), "unit_days"),
+        }
+    )

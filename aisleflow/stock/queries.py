@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aisleflow.session import materialize
 from aisleflow.silver.queries import clean_inventory, clean_sales, latest_inventory, reportable_lines
-from aisleflow.stock import history, movements, replenishment
+from aisleflow.stock import availability, history, movements, replenishment
 from aisleflow.tables import Warehouse
 
 
@@ -54,12 +54,31 @@ def idle_stock(spark: SparkSession, archive: str) -> DataFrame:
 
 def stock_status_audit(spark: SparkSession, archive: str) -> DataFrame:
     """Each store's current stock scored for stale counts and for statuses that contradict the level."""
-    return replenishment.status_audit(latest_inventory(spark, archive))
+    return replenishment.status_audit(_stock(spark, archive))
 
 
 def stock_transfers(spark: SparkSession, archive: str) -> DataFrame:
     """Transfers between stores that clear low-stock alerts from the surplus above thirty units."""
-    return replenishment.transfers(materialize(latest_inventory(spark, archive), "stock"))
+    return replenishment.transfers(_stock(spark, archive))
+
+
+def shelf_availability(spark: SparkSession, archive: str) -> DataFrame:
+    """The share of each week for which a store's shelves weren't empty, with the hours they were empty or low."""
+    return availability.weekly_availability(_counts(spark, archive))
+
+
+def phantom_stock(spark: SparkSession, archive: str) -> DataFrame:
+    """The shelves to recount: they show stock, but have been without a sale for improbably long."""
+    return availability.phantom_stock(latest_inventory(spark, archive), reportable_lines(spark, archive))
+
+
+def inventory_turnover(spark: SparkSession, archive: str) -> DataFrame:
+    """Each product's days of supply and stock turns per year, from the stock held and the units sold."""
+    return movements.turnover(clean_sales(spark, archive), clean_inventory(spark, archive))
+
+
+def _stock(spark: SparkSession, archive: str) -> DataFrame:
+    return materialize(latest_inventory(spark, archive), "stock")
 
 
 def _counts(spark: SparkSession, archive: str) -> DataFrame:

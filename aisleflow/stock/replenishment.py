@@ -32,7 +32,8 @@ def reorder_points(
     demand = recent.groupBy(*SHELF).agg(
         (F.sum("units") / days).alias("mean_units"), F.sqrt(squares / (days - 1)).alias("sd_units")
     )
-    shelves = stock.select(*SHELF, "stock_level").join(demand, list(SHELF), "left").fillna(0.0, ["mean_units", "sd_units"])
+    shelves = stock.select(*SHELF, "stock_level").join(demand, list(SHELF), "left")
+    shelves = shelves.fillna(0.0, ["mean_units", "sd_units"])
     point = lead_days * F.col("mean_units") + safety_factor * F.col("sd_units") * math.sqrt(lead_days)
     return shelves.withColumns(
         {
@@ -63,6 +64,7 @@ def status_audit(stock: DataFrame, stale_after_hours: int = 336, threshold: int
     newest = stock.groupBy("store_id").agg(F.max(COUNTED_AT).alias("newest"))
     low, status = is_low("stock_level", threshold), F.col("status")
     expected = F.when(F.col("stock_level") == 0, OUT_OF_STOCK).when(low, LOW_STOCK).otherwise(IN_STOCK)
+    is_stale = micros_between(COUNTED_AT, "newest") > stale_after_hours * MICROS_PER_HOUR
     tells_level = status.isin(IN_STOCK, LOW_STOCK, OUT_OF_STOCK)
     return (
         salted_join(stock, newest, ["store_id"], "sku")
@@ -70,7 +72,7 @@ def status_audit(stock: DataFrame, stale_after_hours: int = 336, threshold: int
         .agg(
             F.count("*").alias("shelves"),
             F.count_if(low).alias("low_shelves"),
-            F.count_if(micros_between(COUNTED_AT, "newest") > stale_after_hours * MICROS_PER_HOUR).alias("stale_shelves"),
+            F.count_if(is_stale).alias("stale_shelves"),
             F.count_if(status == expected).alias("agreeing"),
             F.count_if(tells_level & (status != expected)).alias("contradicting"),
             F.count_if(status == DAMAGED).alias("damaged"),

@@ -1,5 +1,6 @@
 WITH daily AS (
-    SELECT store_id, sku, sale_timestamp::DATE AS sale_date, sum(sales_qty) AS units FROM {{clean_sales}} GROUP BY 1, 2, 3
+    SELECT store_id, sku, sale_timestamp::DATE AS sale_date, sum(sales_qty) AS units
+        FROM {{clean_sales}} GROUP BY 1, 2, 3
 ),
 calendar AS (
     SELECT store_id, sku, stock_level, (SELECT max(sale_date) FROM daily) - unnest(range(28))::INTEGER AS sale_date

@@ -145,13 +145,11 @@ def catch_up(query: StreamingQuery) -> None:
 
 
 def _settings_for(spark: SparkSession, progress: Folder) -> dict[str, str]:
-    cores = str(spark.sparkContext.defaultParallelism)
-    # By default Spark starts a task for every file of a batch, only to ask for its size.
-    settings = STREAM_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    settings = dict(STREAM_SETTINGS)
     if spark.conf.get(STATE_STORE, None) in (None, STATE_SETTINGS[STATE_STORE]):
         settings |= STATE_SETTINGS
     if progress.path.startswith("file:"):
         settings |= MOUNTED_CHECKPOINT_SETTINGS
     if runs_on_one_machine(spark):
-        settings["spark.sql.shuffle.partitions"] = cores
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings

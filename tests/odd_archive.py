@@ -18,7 +18,10 @@ SKUS = ["milk"] * 5 + ["tea", "tea", "jam", "Jam", "", "\N{GRAPES}", "\N{FULLWID
 # Deliberately unreadable times, including two that a bare cast would accept.
 BAD_TIMES = [None, "", "n/a", "2025-02-30T10:00:00", "2025-03-11T25:61:00", "17/03/2025 09:40", "2025", "09:40:00"]
 # Deliberately broken lines, and JSON that isn't one object.
-BAD_LINES = ["", "  ", "link down", '{"sku": "mi', "[1, 2]", '[{"sku": "milk"}]', "null", "7", '{"sku": "a"} {"sku": "b"}']
+BAD_LINES = [
+    *("", "  ", "link down", '{"sku": "mi'),
+    *("[1, 2]", '[{"sku": "milk"}]', "null", "7", '{"sku": "a"} {"sku": "b"}'),
+]
 
 
 def write_odd_archive(folder: Path, seed: int = 1) -> str:
@@ -49,7 +52,8 @@ def write_odd_archive(folder: Path, seed: int = 1) -> str:
 def _time_and_landing(chance: random.Random) -> tuple[str | None, int]:
     """Times on a coarse grid, so that equal instants and exact boundaries are common, in varied spellings."""
     day = chance.randrange(55)
-    instant = landing_time(day) + timedelta(minutes=chance.choice([0, 30, 60, 61, 1410]), microseconds=chance.choice([0, 0, 1]))
+    time_of_day = timedelta(minutes=chance.choice([0, 30, 60, 61, 1410]), microseconds=chance.choice([0, 0, 1]))
+    instant = landing_time(day) + time_of_day
     spellings = [
         instant.replace(tzinfo=None).isoformat(),
         instant.replace(tzinfo=None).isoformat(" "),
@@ -98,7 +102,7 @@ def _with_copies(chance: random.Random, rows: list[dict]) -> list[dict]:
 
 
 def _sales_line(chance: random.Random, is_late: bool) -> str:
-    """Early files have whole prices and plain quantities, so later ones bring values that the stored types can't hold."""
+    """Early files have whole prices and plain quantities; later ones bring values that those types can't hold."""
     record = _basket(chance)
     quantities, prices = ([1, "2", "two"], [2, 1.25, "2.5", "n/a"]) if is_late else ([1, 2], [2, 3])
     items = [item(chance.choice(SKUS), chance.choice(quantities), chance.choice(prices)) for _ in range(2)]
@@ -158,4 +162,6 @@ def _landing_files(chance: random.Random) -> list[dict]:
         "scans/hub/copy.bin": "\x00\x01",
         "scans/hub/empty.bin": "",
     }
-    return [{"file_path": path, "landed_at": landing_time(1), "content": text.encode()} for path, text in contents.items()]
+    return [
+        {"file_path": path, "landed_at": landing_time(1), "content": text.encode()} for path, text in contents.items()
+    ]

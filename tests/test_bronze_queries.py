@@ -34,7 +34,8 @@ def sheet_records(archive: str) -> Iterator[tuple[tuple, bool]]:
         5: lambda text: datetime.strptime(text, "%d.%m.%Y").date(),
     }
     for path, content in files(archive, "sheets/*.csv"):
-        for fields in list(filter(None, csv.reader(io.StringIO(content.decode("latin-1"), newline=""), delimiter=";")))[1:]:
+        records = csv.reader(io.StringIO(content.decode("latin-1"), newline=""), delimiter=";")
+        for fields in list(filter(None, records))[1:]:
             values, is_sound = [None] * 7, len(fields) == 7
             for place, text in enumerate(fields[:7]):
                 try:
@@ -59,7 +60,8 @@ def avro_records(content: bytes) -> Iterator[dict]:
         return stream.read(number()).decode()
 
     header = dict((text(), text()) for _ in range(number()))
-    fields, readers = json.loads(header["avro.schema"])["fields"], {"null": lambda: None, "string": text, "long": number}
+    fields = json.loads(header["avro.schema"])["fields"]
+    readers = {"null": lambda: None, "string": text, "long": number}
     stream.read(1 + 16)
     while stream.tell() < len(content) - 4:
         records, _ = number(), number()
@@ -76,7 +78,8 @@ def test_parse_modes(spark, archive):
     def totals(rows: list[tuple]) -> tuple[int, int]:
         return len(rows), sum(row[3] or 0 for row in rows)
 
-    every, sound = [row for row, _ in sheet_records(archive)], [row for row, is_sound in sheet_records(archive) if is_sound]
+    every = [row for row, _ in sheet_records(archive)]
+    sound = [row for row, is_sound in sheet_records(archive) if is_sound]
     assert len(sound) < len(every)
     assert rows_of(queries.ingest_parse_modes(spark, archive)) == [
         ("DROPMALFORMED", "completed", *totals(sound)),
@@ -110,7 +113,8 @@ def test_rescued_values_are_the_lines_own(spark, request, source):
     assert_matches_definition(result.drop("_rescued_data"), archive, "rescued_keys")
 
     lines = rows_of(sql(archive, "SELECT line_text, record IS NULL FROM {{landed_records}} WHERE feed = 'inventory'"))
-    assert_same_rows(result.where("malformed").select("_rescued_data"), [(text,) for text, is_broken in lines if is_broken])
+    broken = [(text,) for text, is_broken in lines if is_broken]
+    assert_same_rows(result.where("malformed").select("_rescued_data"), broken)
     delivered = Counter(pair for text, is_broken in lines if not is_broken for pair in json.loads(text).items())
     rescued = rows_of(result.where(F.col("rescued_keys").isNotNull()).select("_rescued_data"))
     assert Counter(pair for (text,) in rescued for pair in json.loads(text).items()) <= delivered
@@ -120,7 +124,8 @@ def test_every_configured_task_is_ingested_or_refused(spark, archive):
     def defined_rows(name: str) -> int:
         return sql(archive, "FROM {{" + name + "}}").num_rows
 
-    depot_rows = sum(pq.read_metadata(io.BytesIO(content)).num_rows for _, content in files(archive, "depots/*.parquet"))
+    depot_files = files(archive, "depots/*.parquet")
+    depot_rows = sum(pq.read_metadata(io.BytesIO(content)).num_rows for _, content in depot_files)
     report = rows_of(queries.bronze_ingest_by_spec(spark, archive))
     assert {task: (rows, run_id) for task, outcome, rows, run_id in report if outcome == "ingested"} == {
         "load_till_sales": (defined_rows("bronze_sales_ingest"), "run-1"),

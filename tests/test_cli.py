@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -47,7 +48,8 @@ def test_each_layer_runs_alone(run, warehouse, landing, feeds, tmp_path):
 
 
 def test_all_layers_and_the_jobs_on_top(run, warehouse, feeds):
-    for command in (["layers", "--source", feeds], ["quarantine", "sales"], ["gold-increment"], ["live", "demand_windows"]):
+    assert run("layers", "--source", feeds) == 0
+    for command in (["quarantine", "sales"], ["gold-increment"], ["live", "demand_windows"]):
         assert run(*command) == 0
     assert run("report", "idle_stock") == 0
     assert rows_of(warehouse.snapshot_table("gold_low_stock_alerts").read().select("sku")) == [("milk",)]
@@ -55,6 +57,35 @@ def test_all_layers_and_the_jobs_on_top(run, warehouse, feeds):
     assert rows_of(warehouse.snapshot_table("gold_idle_stock").read().select("sku")) == [("tea",)]
 
 
+def test_ingest_needs_no_spec_file_and_gold_takes_a_zone(run, warehouse, feeds, tmp_path, capsys):
+    ingest = ["ingest", "--source", feeds, "--pattern", "sales_*", "--table", "bronze_sales"]
+    assert run(*ingest, "--checkpoint", tmp_path / "progress", "--schema-location", tmp_path / "schema") == 0
+    assert (tmp_path / "progress").is_dir() and (tmp_path / "schema").is_dir()
+    assert run("silver", "sales") == run("gold", "sales", "--zone", "Pacific/Kiritimati") == run("tables") == 0
+    assert rows_of(warehouse.snapshot_table("gold_daily_sales").read().select("business_date")) == [(date(2025, 2, 2),)]
+    listed = [line.rpartition("/")[2] for line in capsys.readouterr().out.splitlines()]
+    assert listed == ["bronze_sales", "gold_daily_sales", "silver_sales"]
+
+
+def test_the_audit_tells_what_became_of_each_file(run, warehouse, feeds):
+    archived = write_lines(feeds / "sales_raw_2.jsonl", "a made-up broken line")
+    assert run("layers", "--source", feeds) == 0
+    archived.unlink()
+    os.utime(write_lines(feeds / "sales_raw_1.jsonl", basket("c")), (2e9, 2e9))
+    for name in ("sales_raw_3.jsonl", "SALES_RAW_4.JSONL", "_state/sales_raw_5.jsonl"):
+        write_lines(feeds / name, basket("d"))
+    assert run("audit", "--source", feeds) == 0
+    audit = warehouse.snapshot_table("gold_landing_file_audit").read()
+    files = rows_of(audit.select("_source_file", "outcome", "stored_rows", "malformed_rows"))
+    assert {Path(path).name: tuple(findings) for path, *findings in files} == {
+        "inventory_raw_1.jsonl": ("ingested", 2, 0),
+        "sales_raw_1.jsonl": ("overwritten", 2, 0),
+        "sales_raw_2.jsonl": ("removed", 1, 1),
+        "sales_raw_3.jsonl": ("no_rows", 0, 0),
+        "SALES_RAW_4.JSONL": ("unmatched", 0, 0),
+    }
+
+
 def test_feeds_that_have_sent_nothing_give_empty_tables(run, warehouse, landing):
     assert run("layers", "--source", landing) == 0
     assert warehouse.snapshot_table("gold_daily_sales").read().isEmpty()

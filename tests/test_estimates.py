@@ -18,14 +18,7 @@ def either_archive(request) -> str:
 
 
 def test_distinct_customers_are_within_five_percent(spark, either_archive):
-    exact = sql(
-        either_archive,
-        """
-        SELECT ['store_week', 'store', 'week', 'all'][grouping(store_id, week_start) + 1], store_id, week_start,
-            count(*), count(DISTINCT customer_id)
-        FROM {{dated_lines}} GROUP BY CUBE (store_id, week_start)
-        """,
-    )
+    exact = sql(either_archive, "FROM {{exact_distinct_customers}}")
     estimates = rows_of(queries.approx_distinct_customers(spark, either_archive))
     for estimated, true in zip(estimates, rows_of(exact), strict=True):
         assert estimated[:4] == true[:4]
@@ -33,14 +26,10 @@ def test_distinct_customers_are_within_five_percent(spark, either_archive):
 
 
 def test_basket_quantiles_are_within_one_percent_by_rank(spark, either_archive):
-    statement = """
-        SELECT store_id, list(value ORDER BY value)
-        FROM (SELECT store_id, sum(sales_retail) AS value FROM {{dated_lines}} GROUP BY store_id, transaction_id)
-        GROUP BY ROLLUP (store_id)
-    """
-    values = dict(rows_of(sql(either_archive, statement)))
+    values = dict(rows_of(sql(either_archive, "FROM {{sorted_basket_values}}")))
     estimates = rows_of(queries.approx_basket_value_quantiles(spark, either_archive))
-    assert {store: baskets for store, baskets, *_ in estimates} == {store: len(found) for store, found in values.items()}
+    sizes = {store: len(found) for store, found in values.items()}
+    assert {store: baskets for store, baskets, *_ in estimates} == sizes
     for store, baskets, *quantiles in estimates:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
             first, last = bisect_left(values[store], estimate - 1e-6) + 1, bisect_right(values[store], estimate + 1e-6)
@@ -69,6 +58,6 @@ def test_the_audit_sample_is_fair_and_changes_only_with_its_seed(spark, archive)
         SELECT store_id, transaction_id, cume_dist() OVER (PARTITION BY store_id ORDER BY transaction_id) <= 0.5
         FROM {{clean_sales}} GROUP BY 1, 2 QUALIFY count(*) OVER (PARTITION BY store_id) >= 40
     """
-    in_first_half = {(store, transaction): is_early for store, transaction, is_early in rows_of(sql(archive, statement))}
+    in_first_half = {(store, transaction): early for store, transaction, early in rows_of(sql(archive, statement))}
     picks = [in_first_half[store, transaction] for store, _, transaction, population, _ in sample if population >= 40]
     assert 0.4 <= sum(picks) / len(picks) <= 0.6

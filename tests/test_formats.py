@@ -15,7 +15,7 @@ from pyspark.errors import StreamingQueryException
 from aisleflow.bronze.ingest import Ingest
 from aisleflow.bronze.queries import SHEET_DIALECT
 from aisleflow.bronze.tasks import spec_for
-from aisleflow.sources.formats import base
+from aisleflow.sources.formats import base, delimited
 from aisleflow.sources.formats.typed import AvroReader
 from tests.builders import frame, write_file
 from tests.support import assert_same_rows, rows_of
@@ -24,7 +24,8 @@ from tests.support import assert_same_rows, rows_of
 @pytest.fixture
 def ingest(warehouse, landing):
     def build(file_type: str, **settings) -> Ingest:
-        return Ingest(warehouse, replace(spec_for(warehouse, "bronze_things", str(landing), file_type, "*"), **settings))
+        spec = spec_for(warehouse, "bronze_things", str(landing), file_type, "*")
+        return Ingest(warehouse, replace(spec, **settings))
 
     return build
 
@@ -34,7 +35,8 @@ SHEET = 'a;b;c\n1;01.03.2025;" two\nlines; ""q"" \xe9"\n\nNA;;""\nmany;30.02.202
 
 def test_csv_fields_that_cannot_be_read_are_null(ingest, landing):
     write_file(landing / "a.csv", SHEET.encode("latin-1"))
-    bronze = ingest("csv", record_schema="level bigint, day date, remark string", reader_options=SHEET_DIALECT).run().read()
+    job = ingest("csv", record_schema="level bigint, day date, remark string", reader_options=SHEET_DIALECT)
+    bronze = job.run().read()
     assert_same_rows(
         bronze.select("level", "day", "remark", "_malformed"),
         [
@@ -52,7 +54,8 @@ def test_malformed_csv_records_can_be_rejected(ingest, landing, tmp_path):
     settings = {"reader_options": SHEET_DIALECT, "reject_path": str(tmp_path / "rejects")}
     job = ingest("csv", record_schema="level bigint, day date, remark string", **settings)
     assert job.run().read().count() == 2
-    assert rows_of(job.rejects.read().select("raw_record")) == [("4",), ("5;01.03.2025;y;surplus",), ("many;30.02.2025;x",)]
+    rejected = rows_of(job.rejects.read().select("raw_record"))
+    assert rejected == [("4",), ("5;01.03.2025;y;surplus",), ("many;30.02.2025;x",)]
 
 
 @pytest.mark.parametrize("small_file_bytes", [0, base.SMALL_FILE_BYTES])
@@ -72,6 +75,15 @@ def test_csv_without_a_header_gets_numbered_columns(ingest, landing):
     assert rows_of(ingest("csv").run().read().select("_c0", "_c1")) == [("milk", 1.0), ("tea", 2.5)]
 
 
+def test_csv_types_follow_every_value_and_the_given_formats(ingest, landing):
+    sound = "7;1;1;TRUE;01.03.2025;01.03.2025 10:00:00;NA\n" * delimited.FIRST_LOOK_VALUES
+    write_file(landing / "a.csv", f"whole;fraction;word;flag;day;time;void\n{sound}-8;0.5;many;false;NA;NA;NA\n")
+    job = ingest("csv", reader_options=SHEET_DIALECT)
+    assert job.run().read().where("_malformed").isEmpty()
+    types = [field.dataType.simpleString() for field in job.schemas.load()]
+    assert types == ["bigint", "double", "string", "boolean", "date", "timestamp", "string"]
+
+
 def test_parquet_files_may_differ_in_columns_and_types(ingest, landing):
     pq.write_table(pa.table({"sku": ["a"], "level": pa.array([1], pa.int32()), "p": [{"x": 1}]}), landing / "a.parquet")
     pq.write_table(pa.table({"level": [2**40], "sku": ["b"], "p": [{"x": 2, "y": "new"}]}), landing / "b.parquet")
@@ -110,18 +122,22 @@ def write_workbook(path: Path) -> None:
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     texts = "".join(f"<si><t>{text}</t></si>" for text in ("sku", "level", "day", "checked"))
-    header = "".join(f'<c r="{letter}2" t="s"><v>{number}</v></c>' for number, letter in enumerate(["A", "B", "C", "AA"]))
+    addresses = ["A2", "B2", "C2", "AA2"]
+    header = "".join(f'<c r="{address}" t="s"><v>{number}</v></c>' for number, address in enumerate(addresses))
     parts = {
         "workbook.xml": f"""<workbook {main} {links}><sheets>
-            <sheet name="Notes" sheetId="7" r:id="r2"/><sheet name="Counts" sheetId="1" r:id="r1"/></sheets></workbook>""",
+            <sheet name="Notes" sheetId="7" r:id="r2"/><sheet name="Counts" sheetId="1" r:id="r1"/>
+            </sheets></workbook>""",
         "_rels/workbook.xml.rels": """<Relationships>
-            <Relationship Id="r1" Target="/xl/counts.xml"/><Relationship Id="r2" Target="notes.xml"/></Relationships>""",
+            <Relationship Id="r1" Target="/xl/counts.xml"/><Relationship Id="r2" Target="notes.xml"/>
+            </Relationships>""",
         "sharedStrings.xml": f"<sst {main}>{texts}<si><r><t>mi</t></r><r><t>lk</t></r></si></sst>",
         "styles.xml": f'<styleSheet {main}><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></styleSheet>',
         "notes.xml": f"<worksheet {main}><sheetData/></worksheet>",
         "counts.xml": f"""<worksheet {main}><sheetData><row r="1"/><row r="2">{header}</row>
             <row r="3"><c r="A3" t="s"><v>4</v></c><c r="C3" s="1"><v>45717.5</v></c><c r="AA3" t="b"><v>1</v></c></row>
-            <row r="5"><c t="inlineStr"><is><t>tea</t></is></c><c><f>3+4</f><v>7</v></c></row></sheetData></worksheet>""",
+            <row r="5"><c t="inlineStr"><is><t>tea</t></is></c><c><f>3+4</f><v>7</v></c></row>
+            </sheetData></worksheet>""",
     }
     with ZipFile(path, "w") as book:
         for name, content in parts.items():

@@ -24,14 +24,22 @@ def ddl(spark):
     return StructType.fromDDL
 
 
-def test_time_text_is_utc_unless_it_has_an_offset(spark):
+@pytest.fixture(params=["UTC", "America/New_York"])
+def session_zone(spark, request):
+    usual = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield
+    spark.conf.set("spark.sql.session.timeZone", usual)
+
+
+def test_time_text_is_utc_unless_it_has_an_offset(spark, session_zone):
     noon = at("2025-03-01 12:00:00")
     spellings = ["2025-03-01T12:00:00", "2025-03-01 12:00:00", "2025-03-01T12:00:00Z", "2025-03-01T17:30:00+05:30"]
     fraction = {"2025-03-01T07:00:00.000001-05:00": at("2025-03-01 12:00:00.000001")}
     assert_maps(spark, parse_instant, dict.fromkeys(spellings, noon) | fraction)
 
 
-def test_unreadable_time_text_is_null(spark):
+def test_unreadable_time_text_is_null(spark, session_zone):
     texts = [None, "", "n/a", "2025", "09:40:00", "2025-02-30T10:00:00", "2025-03-01T24:00:01", "2025-03-01T12:00:00\n"]
     assert_maps(spark, parse_instant, dict.fromkeys(texts))
 
@@ -55,7 +63,8 @@ def test_elapsed_seconds_are_rounded_down(spark):
 
 
 def test_only_numbers_are_read_as_numbers(spark):
-    assert_maps(spark, whole_number_in, {"7": 7, "-7": -7, "7.0": 7, "7.5": None, "two": None, "": None, "9" * 20: None})
+    not_whole = dict.fromkeys(["7.5", "two", "", "9" * 20])
+    assert_maps(spark, whole_number_in, {"7": 7, "-7": -7, "7.0": 7} | not_whole)
     assert_maps(spark, number_in, {"7": 7.0, "-.5": -0.5, "1e2": 100.0, "3d": None, "inf": None, "n/a": None})
 
 
@@ -73,14 +82,20 @@ def test_unifying_finds_a_type_for_both(ddl):
 
 
 def test_storable_leaves_out_what_parquet_cannot_hold(ddl):
-    seen = ddl("sku string, SKU string, bare struct<>, lists array<struct<>>, _Source_File string, p struct<a: int, A: int>")
+    seen = ddl(
+        "sku string, SKU string, bare struct<>, lists array<struct<>>, _Source_File string, p struct<a: int, A: int>"
+    )
     assert storable(seen, reserved=["_source_file"]) == ddl("sku string, p struct<a: int>")
 
 
 def test_conform_fills_gaps_converts_text_and_prefers_rescued_values(spark):
     stored = spark.createDataFrame(
-        [(1, '{"items": [{"qty": "2"}, 5, {"qty": "two"}]}', 1.0, None), (2, None, 1.5, '{"p": {"items": [{"qty": 3}]}}')],
+        [
+            (1, '{"items": [{"qty": "2"}, 5, {"qty": "two"}]}', 1.0, None),
+            (2, None, 1.5, '{"p": {"items": [{"qty": 3}]}}'),
+        ],
         "id bigint, p string, level double, _rescued_data string",
     )
-    shaped = stored.select(*conform(stored, "id string, p struct<items: array<struct<qty: bigint>>>, level bigint, new date"))
-    assert rows_of(shaped.select("id", "p.items.qty", "level", "new")) == [("1", [2, None, None], 1, None), ("2", [3], None, None)]
+    wanted = "id string, p struct<items: array<struct<qty: bigint>>>, level bigint, new date"
+    shaped = stored.select(*conform(stored, wanted)).select("id", "p.items.qty", "level", "new")
+    assert rows_of(shaped) == [("1", [2, None, None], 1, None), ("2", [3], None, None)]

@@ -92,7 +92,8 @@ def test_types_follow_all_values_and_containers_beat_scalars(ingest, landing):
     write_lines(
         landing / "a.jsonl",
         {"flag": True, "count": 1, "price": 1, "mixed": 1, "void": None, "big": 2**70, "p": {"items": [{"qty": 1}, 5]}},
-        {"price": 1.0, "mixed": "1", "p": "lost", "time": "2025-01-01T00:00:00", "tags": [], "odd key.`": {"OBJECT<": 1}},
+        {"price": 1.0, "mixed": "1", "p": "lost", "time": "2025-01-01T00:00:00", "tags": []}
+        | {"odd key.`": {"OBJECT<": 1}},
         {"p": [1], "mixed": False, "tags": "none"},
         '[{"listed": 1}]',
     )
@@ -134,7 +135,8 @@ def test_reader_options_reach_the_parser(ingest, landing):
 def test_a_changed_type_is_rescued_and_can_be_read_back(ingest, landing):
     write_lines(landing / "a.jsonl", {"id": 1, "name": "x", "p": {"price": 2, "note": "a"}})
     ingest().run()
-    write_lines(landing / "b.jsonl", {"id": 2, "name": {"en": "y"}, "p": {"price": 2.5, "note": "b"}}, {"id": "3", "p": 7})
+    changed = [{"id": 2, "name": {"en": "y"}, "p": {"price": 2.5, "note": "b"}}, {"id": "3", "p": 7}]
+    write_lines(landing / "b.jsonl", *changed)
     bronze = ingest().run().read()
     assert_same_rows(
         bronze.select("id", "name", "p.price", "p.note", "_rescued_data"),
@@ -207,11 +209,33 @@ def test_a_refused_task_writes_nothing_and_stops_no_other(spark, warehouse, land
     write_lines(landing / "feeds/a.jsonl", {"id": 1})
 
     def spec(name: str, **changes) -> str:
-        paths = {"source_file_path": "feeds", "schema_location": f"_state/{name}/s", "checkpoint_path": f"_state/{name}/c"}
-        return json.dumps(paths | {"file_type": "json", "source_file_pattern": "*", "bronze_destination_table": name} | changes)
+        source = {"source_file_path": "feeds", "file_type": "json", "source_file_pattern": "*"}
+        state = {"schema_location": f"_state/{name}/s", "checkpoint_path": f"_state/{name}/c"}
+        return json.dumps(source | state | {"bronze_destination_table": name} | changes)
 
     tasks = IngestTasks({"bad": spec("bad", file_type="xml"), "good": spec("good", schema="shop")}, str(landing))
     outcomes = tasks.run_all(warehouse, "run-1")
     assert outcomes["bad"].refusal == "unsupported"
     assert spark.table(f"{warehouse.catalog}__shop.good").count() == 1
     assert [folder.name for folder in (landing / "_state").iterdir()] == ["good"]
+
+
+def test_sql_in_the_same_session_sees_each_finished_run(spark, ingest, landing):
+    for number in (1, 2):
+        write_lines(landing / f"{number}.jsonl", {"id": number})
+        assert spark.table(ingest().run().name).count() == number
+
+
+def test_a_closing_brace_does_not_make_a_line_sound(ingest, landing):
+    sound = ['{"id": 1}', ' {"id": 2}\t ', '{"id": 3, "note": "}"}', '{"note": {}, "id": 4}']
+    broken = ['{"id": 5, "note": "}', '{"id": 6, "note": {}', '{"id": 7}}', '{"id": 8,}', '{"id": 9} {"id": 9}', "}"]
+    write_lines(landing / "a.jsonl", *sound, *broken)
+    expected = [(number, False) for number in (1, 2, 3, 4)] + [(None, True)] * len(broken)
+    assert stored(ingest(), "id", "_malformed") == expected
+
+
+def test_a_rare_container_is_found_however_its_key_is_spelt(ingest, landing):
+    write_lines(landing / "a.jsonl", {"qty": 1, "tags": 1}, '{"q\\u0074y" : {"each": 2}}', '{"tags"\t:\t[true]}')
+    job = ingest()
+    job.run()
+    assert leaf_fields(job.schemas.load()) == {"qty.each": "bigint", "tags[]": "boolean"}

@@ -13,70 +13,37 @@ from aisleflow.models.segments import TRAITS, customer_segments
 from aisleflow.silver import sales
 from aisleflow.silver.queries import clean_inventory, clean_sales, reportable_lines
 from tests.builders import basket, baskets, item
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql
-
-STORE_DAYS = """
-    WITH daily AS (SELECT store_id, sale_date AS day, sum(sales_qty) AS units FROM {{dated_lines}} GROUP BY 1, 2)
-    SELECT store_id, DATE '2025-03-24' + ahead::INTEGER AS sale_date,
-        sum(if(day = DATE '2025-03-24' + ahead::INTEGER, units, 0))::BIGINT AS actual_units,
-        sum(if(day = DATE '2025-03-17' + ahead::INTEGER % 7, units, 0))::BIGINT AS naive_units
-    FROM (SELECT *, unnest(range(14)) AS ahead FROM daily) GROUP BY 1, 2 HAVING min(day) < '2025-03-24'
-"""
-SHELF_WEEKS = """
-    SELECT store_id, sku, sum(if(week_start = '2025-03-31', sales_qty, 0))::BIGINT AS actual_units,
-        sum(if(week_start = '2025-03-24', sales_qty, 0))::BIGINT AS last_week_units
-    FROM {{dated_lines}} GROUP BY 1, 2 HAVING min(sale_date) < '2025-03-31'
-"""
-LATE_EXAMPLES = """
-    SELECT store_id, sku, latest_snapshot_time AS counted_at, stock_level,
-        lead(stock_level) OVER (PARTITION BY store_id, sku ORDER BY latest_snapshot_time) < 10 AS went_low
-    FROM {{clean_inventory}} QUALIFY went_low NOT NULL AND stock_level >= 10 AND counted_at >= '2025-03-10'
-"""
-CUSTOMER_TRAITS = """
-    SELECT customer_id, (max(max(sale_date)) OVER () - max(sale_date))::INTEGER AS recency_days,
-        count(DISTINCT transaction_id) AS transactions, sum(sales_retail) AS spend
-    FROM {{dated_lines}} GROUP BY 1
-"""
-# Scores every sku for every customer, which only a small archive allows.
-BRUTE_FORCE_PICKS = """
-    WITH history AS (FROM {{dated_lines}} WHERE sale_date < '2025-03-24'),
-    customers AS (
-        SELECT customer_id, store_id FROM history GROUP BY 1, 2
-        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, store_id) = 1
-    )
-    SELECT customer_id, (row_number() OVER (PARTITION BY customer_id ORDER BY %s, sku))::INTEGER AS pick_no, sku
-    FROM (SELECT *, unnest((SELECT list(DISTINCT sku) FROM history)) AS sku FROM customers)
-    JOIN (SELECT sku, count(DISTINCT customer_id) AS buyers FROM history GROUP BY 1) USING (sku)
-    LEFT JOIN (SELECT store_id, sku, count(DISTINCT customer_id) AS neighbours FROM history GROUP BY 1, 2) USING (store_id, sku)
-    ANTI JOIN history USING (customer_id, sku)
-    QUALIFY pick_no <= 5
-"""
+from tests.support import assert_matches_definition, assert_same_rows, rows_of, sql
 
 
 @pytest.mark.parametrize(
-    ("query", "estimate", "highest", "statement"),
+    ("query", "estimate", "highest", "stated_part"),
     [
-        (queries.forecast_store_units, "predicted_units", 1e6, STORE_DAYS),
-        (queries.forecast_shelf_demand, "predicted_units", 1e6, SHELF_WEEKS),
-        (queries.predict_low_stock, "risk", 1, LATE_EXAMPLES),
-        (queries.customer_segments, "segment", 4, CUSTOMER_TRAITS),
+        (queries.forecast_store_units, "predicted_units", 1e6, "store_backtest_days"),
+        (queries.forecast_shelf_demand, "predicted_units", 1e6, "shelf_backtest_weeks"),
+        (queries.predict_low_stock, "risk", 1, "low_stock_outcomes"),
+        (queries.customer_segments, "segment", 4, "customer_traits"),
     ],
     ids=["stores", "shelves", "risk", "segments"],
 )
-def test_odd_rows_give_the_right_rows_and_sound_estimates(spark, odd_archive, tiny_blocks, query, estimate, highest, statement):
+def test_odd_rows_give_the_right_rows_and_sound_estimates(
+    spark, odd_archive, tiny_blocks, query, estimate, highest, stated_part
+):
     result = query(spark, odd_archive)
-    assert_matches_sql(result.drop(estimate), odd_archive, statement)
+    assert_matches_definition(result.drop(estimate), odd_archive, stated_part)
     assert all(0 <= value <= highest for (value,) in rows_of(result.select(estimate)))
 
 
 def test_the_store_forecast_beats_repeating_last_week(spark, archive):
     days = queries.forecast_store_units(spark, archive).toArrow().to_pandas()
-    assert (days.predicted_units - days.actual_units).abs().sum() <= 0.95 * (days.naive_units - days.actual_units).abs().sum()
+    error, naive_error = ((days[name] - days.actual_units).abs().sum() for name in ("predicted_units", "naive_units"))
+    assert error <= 0.95 * naive_error
 
 
 def test_the_shelf_forecast_beats_repeating_last_week(spark, archive):
     week = queries.forecast_shelf_demand(spark, archive).toArrow().to_pandas()
-    assert ((week.predicted_units - week.actual_units) ** 2).sum() <= 0.9 * ((week.last_week_units - week.actual_units) ** 2).sum()
+    error = ((week.predicted_units - week.actual_units) ** 2).sum()
+    assert error <= 0.9 * ((week.last_week_units - week.actual_units) ** 2).sum()
 
 
 @pytest.mark.parametrize("forecast", [demand.store_forecast, demand.shelf_forecast])
@@ -95,11 +62,13 @@ def test_low_stock_risk_separates_and_is_calibrated(spark, archive):
 
 
 def test_risk_features_use_nothing_after_the_count(spark, odd_archive):
-    lines, counts, moment = clean_sales(spark, odd_archive), clean_inventory(spark, odd_archive), F.lit(queries.LAST_FOUR_WEEKS)
+    lines, counts = clean_sales(spark, odd_archive), clean_inventory(spark, odd_archive)
+    moment = F.lit(queries.LAST_FOUR_WEEKS)
+    past_lines = lines.where(F.col("sale_timestamp") <= moment)
     other_future = F.when(F.col("latest_snapshot_time") > moment, 77).otherwise(F.col("stock_level"))
     examples = [
         stock_risk.risk_examples(lines, counts),
-        stock_risk.risk_examples(lines.where(F.col("sale_timestamp") <= moment), counts.withColumn("stock_level", other_future)),
+        stock_risk.risk_examples(past_lines, counts.withColumn("stock_level", other_future)),
     ]
     assert_same_rows(*(rows.where(F.col("counted_at") <= moment).drop("went_low") for rows in examples))
 
@@ -120,18 +89,20 @@ def test_segments_are_tight_ordered_by_spend_and_repeatable(spark, archive):
 
 @pytest.mark.parametrize(("prices", "segments"), [([2.0, 2.0], [0, 0]), ([9.0, 2.0, 9.0], [1, 0, 1])])
 def test_fewer_different_customers_than_segments(spark, prices, segments):
-    raw = baskets(spark, *(basket(f"t{number}", [item(price=price)], customer=f"c{number}") for number, price in enumerate(prices)))
+    rows = [basket(f"t{number}", [item(price=price)], customer=f"c{number}") for number, price in enumerate(prices)]
+    raw = baskets(spark, *rows)
     assert [row[-1] for row in rows_of(customer_segments(sales.reportable_lines(sales.clean_sales(raw))))] == segments
 
 
 def test_recommendations_equal_scoring_the_whole_catalogue(spark, odd_archive, tiny_blocks):
-    best_first = "neighbours DESC NULLS LAST, if(neighbours IS NULL, buyers, 0) DESC"
-    assert_matches_sql(queries.recommend_skus(spark, odd_archive), odd_archive, BRUTE_FORCE_PICKS % best_first)
+    assert_matches_definition(queries.recommend_skus(spark, odd_archive), odd_archive, "neighbourhood_picks")
 
 
 def test_recommendations_beat_the_chains_best_sellers(spark, archive):
-    bought_later = set(rows_of(sql(archive, "SELECT customer_id, sku FROM {{dated_lines}} WHERE sale_date >= '2025-03-24'")))
-    picks, baseline = rows_of(queries.recommend_skus(spark, archive)), rows_of(sql(archive, BRUTE_FORCE_PICKS % "buyers DESC"))
+    later = "SELECT customer_id, sku FROM {{dated_lines}} WHERE sale_date >= '2025-03-24'"
+    bought_later = set(rows_of(sql(archive, later)))
+    picks = rows_of(queries.recommend_skus(spark, archive))
+    baseline = rows_of(sql(archive, "FROM {{best_selling_picks}}"))
 
     def hits(rows: list[tuple]) -> int:
         return sum((customer, sku) in bought_later for customer, _, sku in rows)
@@ -149,7 +120,8 @@ def test_planted_baskets_rank_first_where_they_are_unusual(spark):
         basket("overpriced", [item(price=20.0)]),
         basket("quantity", [item(qty=40)]),
     ]
-    ranked = suspicious_baskets(baskets(spark, *usual, *wholesale, *planted, *planted), per_store=4).toArrow().to_pandas()
+    raw = baskets(spark, *usual, *wholesale, *planted, *planted)
+    ranked = suspicious_baskets(raw, per_store=4).toArrow().to_pandas()
     shop, depot = ranked[ranked.store_id == "s1"].set_index("transaction_id"), ranked[ranked.store_id == "depot"]
     assert shop.reason.to_dict() == {row["transaction_id"]: row["transaction_id"] for row in planted}
     assert shop.refund_value["refund"] == 2.0

@@ -17,6 +17,7 @@ from aisleflow.operators.joins import salted_join
 from aisleflow.operators.merge import merge_newer, merge_totals
 from aisleflow.operators.ordered import greatest, nearest, ordered, total
 from aisleflow.operators.quantiles import exact_percentiles
+from aisleflow.operators.spreading import count_up
 from aisleflow.operators.timeline import as_of_join, runs, totals_between
 from tests.builders import frame
 from tests.support import assert_same_rows
@@ -75,10 +76,11 @@ def test_percentiles_are_exact(spark, tiny_blocks):
     rows = [(chance.choice(KEYS), chance.randrange(-40, 40)) for _ in range(500)]
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
     expected = [
-        (key, len(values), *(sorted(values)[math.ceil(percent * len(values) / 100) - 1] for percent in percents.values()))
+        (key, len(values), *(sorted(values)[math.ceil(share * len(values) / 100) - 1] for share in percents.values()))
         for key, values in grouped(rows).items()
     ]
-    assert_same_rows(exact_percentiles(frame(spark, "key value", [*rows, ("a", None)]), ["key"], "value", percents), expected)
+    with_null = frame(spark, "key value", [*rows, ("a", None)])
+    assert_same_rows(exact_percentiles(with_null, ["key"], "value", percents), expected)
 
 
 def test_salted_join_equals_a_plain_one(spark):
@@ -88,6 +90,12 @@ def test_salted_join_equals_a_plain_one(spark):
         assert_same_rows(salted_join(rows, lookup, ["key"], "id", how), rows.join(lookup, "key", how))
 
 
+def test_counting_up_continues_across_pieces(spark):
+    lengths = [("a", 1), ("b", 4), ("c", 9)]
+    expected = [(key, length, number) for key, length in lengths for number in range(length)]
+    assert_same_rows(count_up(frame(spark, "key length", lengths), "length", "number", piece_size=4), expected)
+
+
 def test_merge_newer_tells_what_happened(spark):
     target = frame(spark, "key version value", [("old", 2, "t"), ("same", 2, "t"), ("new", 2, "t"), ("alone", 2, "t")])
     source = frame(spark, "key version value", [("old", 1, "s"), ("same", 2, None), ("new", 3, "s"), ("first", 1, "s")])
@@ -112,7 +120,8 @@ def test_merge_totals_matches_null_keys(spark):
 
 def random_members(seed: int, items: int, sizes: list[int]) -> list[tuple[str, str]]:
     chance = random.Random(seed)
-    return [(f"b{number}", f"i{item}") for number, size in enumerate(sizes) for item in chance.sample(range(items), size)]
+    drawn = [chance.sample(range(items), size) for size in sizes]
+    return [(f"b{number}", f"i{item}") for number, basket in enumerate(drawn) for item in basket]
 
 
 def subset_counts(members: list[tuple[str, str]], size: int) -> Counter:
@@ -159,4 +168,5 @@ def test_heavy_hitters_are_exact_even_if_counters_collide(spark):
         weights = {item: sum(values) for item, values in grouped(weighted).items()}
         whole = sum(weights.values())
         expected += [(group, item, whole, weight) for item, weight in weights.items() if 50 * weight >= whole]
-    assert_same_rows(heavy_hitters(frame(spark, "week item units", rows), "week", "item", "units", 50, counters=64), expected)
+    sold = frame(spark, "week item units", rows)
+    assert_same_rows(heavy_hitters(sold, "week", "item", "units", 50, counters=64), expected)

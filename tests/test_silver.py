@@ -8,10 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aisleflow.silver.inventory import clean_inventory, latest_inventory
-from aisleflow.silver.jobs import run_silver, sales_table, stock_table
+from aisleflow.silver.jobs import run_silver, sales_table, start_silver, stock_table
 from aisleflow.silver.sales import clean_sales, unnest_sales_items
 from aisleflow.sources.archive import deliver, deliver_in_turn
-from aisleflow.streaming.runner import append_stream
+from aisleflow.streaming.runner import append_stream, catch_up
 from aisleflow.tables import Warehouse
 from tests.builders import at, basket, baskets, count, counts, item
 from tests.support import assert_same_rows, rows_of
@@ -41,10 +41,31 @@ def test_unnesting_works_on_a_stream(spark, warehouse):
     assert_same_rows(lines.read(), unnest_sales_items(raw))
 
 
+def test_cleaning_works_on_any_stream(spark, warehouse):
+    bronze, lines = warehouse.append_table("bronze_sales"), warehouse.append_table("lines")
+    for _ in deliver_in_turn(bronze, *(baskets(spark, basket("a"), basket(other)) for other in "ab")):
+        append_stream(clean_sales(bronze.read_stream()), lines, warehouse.checkpoint("lines")).awaitTermination()
+    assert_same_rows(lines.read(), clean_sales(bronze.read()))
+
+
+def test_silver_can_keep_running_as_bronze_grows(spark, warehouse):
+    bronze = warehouse.append_table("bronze_sales")
+    deliver(bronze, baskets(spark, basket("a")))
+    query = start_silver(warehouse, "sales", keep_running=True)
+    try:
+        catch_up(query)
+        deliver(bronze, baskets(spark, basket("a", [item(qty=9)]), basket("b")), 1)
+        catch_up(query)
+    finally:
+        query.stop()
+    assert rows_of(sales_table(warehouse).read().select("transaction_id", "sales_qty")) == [("a", 1), ("b", 1)]
+
+
 def test_which_lines_are_valid(spark):
     dropped = [item("none", None), item("zero", 0), item("wraps", 2**32 + 1), item("minus", 1, -0.01), item(None)]
     kept = [item("", 1), item("free", 1, 0.0), item("most", 2**31 - 1), item("nan", 1, math.nan)]
-    raw = baskets(spark, basket("t", dropped + kept, "n/a", store=None, payment=None), basket(None), basket(customer=None))
+    unplaced = basket("t", dropped + kept, "n/a", store=None, payment=None)
+    raw = baskets(spark, unplaced, basket(None), basket(customer=None))
     assert rows_of(clean_sales(raw).select("sku")) == [("",), ("free",), ("most",), ("nan",)]
 
 
@@ -94,7 +115,8 @@ def test_upserts_equal_applying_each_delivery_in_turn(spark, deliveries):
                 expected[store] = (hour, level, str(number))
 
     stock = stock_table(warehouse).read()
-    assert_same_rows(stock.select("store_id", "stock_level", "_job_run_id"), [(store, *row[1:]) for store, row in expected.items()])
+    levels = [(store, *row[1:]) for store, row in expected.items()]
+    assert_same_rows(stock.select("store_id", "stock_level", "_job_run_id"), levels)
     assert_same_rows(stock.drop("_job_run_id"), latest_inventory(counts(spark, *chain(*rows))))
 
 

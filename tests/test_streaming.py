@@ -78,17 +78,21 @@ def test_transitions_follow_the_current_count_of_each_delivery(spark, warehouse)
         counts(spark, counted(1, 11, 4), counted(2, 13, 5), counted(40, 14, 5), counted(0, 14, 6), counted(3, 15, 7)),
     )
     events = warehouse.append_table(alerts.TRANSITIONS).read().select("landed_at", "event", "stock_level")
-    assert_same_rows(events, [(landing_time(1), "opened", 9), (landing_time(3), "cleared", 10), (landing_time(6), "opened", 0)])
+    expected = [(landing_time(1), "opened", 9), (landing_time(3), "cleared", 10), (landing_time(6), "opened", 0)]
+    assert_same_rows(events, expected)
 
 
 def test_stockouts_match_whichever_side_comes_first(spark, warehouse):
     def sold(sku: str):
-        times = {"same": "01T10:00:00", "soon": "01T10:00:00.000001", "day": "02T10:00:00", "over": "02T10:00:00.000001"}
-        return clean_sales(baskets(spark, *(basket(name, [item(sku)], f"2025-02-{time}") for name, time in times.items())))
+        times = {"same": "01T10:00:00", "soon": "01T10:00:00.000001"}
+        times |= {"day": "02T10:00:00", "over": "02T10:00:00.000001"}
+        rows = [basket(name, [item(sku)], f"2025-02-{time}") for name, time in times.items()]
+        return clean_sales(baskets(spark, *rows))
 
     for number, (sold_sku, empty_sku) in enumerate([("milk", "tea"), ("tea", "milk")]):
         deliver(sales_table(warehouse), sold(sold_sku), number)
-        deliver(warehouse.append_table("bronze_inventory"), counts(spark, count(0, sku=empty_sku), count(0, sku="tea")), number)
+        empty = counts(spark, count(0, sku=empty_sku), count(0, sku="tea"))
+        deliver(warehouse.append_table("bronze_inventory"), empty, number)
         stop_after_first_batch(partial(alerts.start_stockout_sales, warehouse))
         alerts.start_stockout_sales(warehouse).awaitTermination()
     matches = warehouse.append_table(alerts.STOCKOUT_SALES).read().select("transaction_id", "sku")
@@ -102,7 +106,13 @@ def test_a_late_basket_unites_two_visits_across_a_slice_boundary(spark, warehous
     run_with_replays(
         partial(visits.start_visits, warehouse),
         warehouse.append_table("bronze_sales"),
-        baskets(spark, bought("a", "05T23:10:00"), bought("b", "05T23:30:00"), bought("a", "06T00:30:00"), bought("c", "06T01:00:01")),
+        baskets(
+            spark,
+            bought("a", "05T23:10:00"),
+            bought("b", "05T23:30:00"),
+            bought("a", "06T00:30:00"),
+            bought("c", "06T01:00:01"),
+        ),
         baskets(spark, bought("late", "06T00:00:00"), bought("other", "06T00:00:00", store="s2")),
         baskets(spark, bought("anonymous", "06T00:45:00", customer=None)),
     )

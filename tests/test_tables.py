@@ -23,7 +23,7 @@ def failing_rows(spark):
     return spark.range(0, 100, 1, 20).select(F.col("id").alias("day"), units.alias("units"))
 
 
-@pytest.mark.parametrize("name", ["", "2nd", "a-b", "a.b", "a b", "sales\n", "d\N{LATIN SMALL LETTER E WITH ACUTE}p", None])
+@pytest.mark.parametrize("name", ["", "2nd", "a-b", "a.b", "a b", "sales\n", "d\xe9p", None])
 def test_unsafe_names_are_refused(warehouse, name):
     for attempt in (
         lambda: warehouse.append_table(name),
@@ -114,7 +114,8 @@ def test_a_table_that_lives_elsewhere_is_read_but_not_taken_over(spark, warehous
         warehouse.snapshot_table("theirs").replace(rows)
     with pytest.raises(FileExistsError):
         warehouse.append_table("theirs").append(rows, BatchId("a", 0))
-    assert rows_of(warehouse.append_table("theirs").read()) == rows_of(warehouse.snapshot_table("theirs").read()) == [(1,)]
+    for table in (warehouse.append_table("theirs"), warehouse.snapshot_table("theirs")):
+        assert rows_of(table.read()) == [(1,)]
 
 
 def test_paths_with_odd_characters_work(spark, warehouse, tmp_path):
@@ -141,3 +142,29 @@ def test_scratch_data_lies_in_the_shared_folder(spark):
     written = materialize(spark.range(3), "numbers").inputFiles()[0]
     assert Path(written.removeprefix("file:")).is_relative_to(shared)
     assert Path(Warehouse.scratch(spark).root.removeprefix("file:")).is_relative_to(shared)
+
+
+def test_a_folder_name_that_spark_would_redact_still_works(spark, warehouse, tmp_path):
+    table = replace(warehouse, root=str(tmp_path / "hourly-tokens")).snapshot_table("totals")
+    for units in (1, 2):
+        table.replace(frame(spark, "units", [(units,)]))
+    assert rows_of(spark.table(table.name)) == [(2,)]
+
+
+def test_a_new_catalog_can_be_filled_from_the_folders(spark, warehouse):
+    warehouse.append_table("events").append(frame(spark, "number", [(1,)]), BatchId("a", 0))
+    warehouse.snapshot_table("totals", "day").replace(frame(spark, "day units", [(1, 1)]))
+    spark.sql(f"DROP SCHEMA {warehouse.namespace} CASCADE")
+    warehouse.register_tables()
+    assert [rows_of(spark.table(table.name)) for table in warehouse.tables()] == [[(1,)], [(1, 1)]]
+
+
+def test_unused_folders_hold_exactly_the_files_of_earlier_versions(spark, warehouse):
+    def files_in(*folders: str) -> set[Path]:
+        return {path for folder in folders for path in Path(folder.removeprefix("file:")).rglob("*.parquet")}
+
+    table = warehouse.snapshot_table("totals", slice_by="day")
+    for days in ([1, 2], [2], [2]):
+        table.merge(frame(spark, "day units", [(day, 1) for day in days]), add_up)
+    assert len(table.unused_folders()) == 2
+    assert files_in(*table.unused_folders()) == files_in(table.folder.path) - files_in(*table.folders_in_use())
