@@ -6,7 +6,10 @@ lets the schema grow from batch to batch without a restart, and from the new fil
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
@@ -15,7 +18,7 @@ from aisleflow.functions.conform import RESCUE_COMMENT
 from aisleflow.functions.lineage import INGEST_TS, IS_MALFORMED, LINEAGE_SCHEMA, RESCUED_DATA, SOURCE_FILE, stamp_run
 from aisleflow.functions.schemas import column, leaf_fields, storable, widen
 from aisleflow.operators.spreading import computed_once
-from aisleflow.session import cached
+from aisleflow.session import cached, run_side_by_side
 from aisleflow.sources.discovery import discover_files, files_of
 from aisleflow.sources.formats import reader_for
 from aisleflow.sources.formats.base import CORRUPT, LEFT_OVER, MALFORMED, PROBLEM, RAW_RECORD, BatchReader
@@ -120,3 +123,16 @@ class Ingest:
             self.table.append(judged.where(~is_bad).select(*stored), batch)
         else:
             self.table.append(records.select(*stored), batch)
+
+
+def run_ingests(spark: SparkSession, ingests: Iterable[Ingest]) -> None:
+    """Run ingests side by side. Those that share a table take turns, as it allows one writer at a time."""
+    by_table: dict[str, list[Ingest]] = {}
+    for ingest in ingests:
+        by_table.setdefault(ingest.table.folder.path, []).append(ingest)
+
+    def in_turn(sharing: list[Ingest]) -> None:
+        for ingest in sharing:
+            ingest.run()
+
+    run_side_by_side(spark, (partial(in_turn, sharing) for sharing in by_table.values()))

@@ -10,14 +10,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aisleflow.bronze.ingest import BAD_RECORD_ERROR, Ingest
+from aisleflow.bronze.ingest import BAD_RECORD_ERROR, Ingest, run_ingests
 from aisleflow.bronze.replay import Replay
 from aisleflow.bronze.tasks import IngestTasks
 from aisleflow.functions.conform import conform
 from aisleflow.functions.lineage import IS_MALFORMED, JOB_RUN_ID, RESCUED_DATA, SOURCE_FILE
 from aisleflow.functions.numbers import sum_or_zero
 from aisleflow.functions.schemas import leaf_fields
-from aisleflow.session import run_side_by_side
 from aisleflow.sources.archive import FIRST_RUN, REPLAY_CUT_OFF, SECOND_RUN, THIRD_RUN, read_archive
 from aisleflow.sources.records import BASKET_RECORD, COUNT_RECORD, ENTITIES
 from aisleflow.sources.spec import DEFAULT_FILES_PER_BATCH, PARSE_MODES, IngestSpec, InvalidSpec
@@ -81,9 +80,10 @@ def bronze_ingest_restart(spark: SparkSession, archive: str) -> DataFrame:
     for run_id, wave in zip((FIRST_RUN, SECOND_RUN, THIRD_RUN), replay.feed_waves(REPLAY_CUT_OFF), strict=True):
         landed = replay.landing.land_lines(wave)
         if run_id == SECOND_RUN:
-            in_parts = [replay.feed(entity, run_id, max_files_per_batch=_part_of(landed)) for entity in ENTITIES]
+            limit = _batch_limit(landed, batches=2 * len(ENTITIES))
+            in_parts = [replay.feed(entity, run_id, autoloader_options=limit) for entity in ENTITIES]
             stop_after_first_batch(*(ingest.start for ingest in in_parts))
-        run_side_by_side(spark, (replay.feed(entity, run_id).run for entity in ENTITIES))
+        run_ingests(spark, (replay.feed(entity, run_id) for entity in ENTITIES))
 
     def rows_per_file(table: str) -> DataFrame:
         rows = replay.warehouse.append_table(table).read()
@@ -97,8 +97,8 @@ def ingest_continuous(spark: SparkSession, archive: str) -> DataFrame:
     """Keep one inventory ingest running while files land month by month; sum up each file's stored rows."""
     replay = Replay(spark, archive)
     first, *later = replay.feed_waves(datetime(2025, 2, 1, tzinfo=UTC), REPLAY_CUT_OFF)
-    limit = min(max(1, replay.landing.land_lines(first) // 2), DEFAULT_FILES_PER_BATCH)
-    ingest = replay.feed("inventory", keep_running=True, max_files_per_batch=limit)
+    limit = _batch_limit(replay.landing.land_lines(first), batches=len(ENTITIES))
+    ingest = replay.feed("inventory", autoloader_options=limit, write_options={"trigger_available_now": "false"})
     query = ingest.start()
     try:
         for wave in later:
@@ -116,7 +116,7 @@ def infer_landing_schema(spark: SparkSession, archive: str) -> DataFrame:
     """The type of every scalar field of both feeds, as read back from the schemas that their ingest stored."""
     replay = Replay(spark, archive).land_feeds()
     feeds = {entity: replay.feed(entity) for entity in ENTITIES}
-    run_side_by_side(spark, (ingest.run for ingest in feeds.values()))
+    run_ingests(spark, feeds.values())
     fields = [(feed, *leaf) for feed, ingest in feeds.items() for leaf in leaf_fields(ingest.schemas.load()).items()]
     return spark.createDataFrame(fields, "feed string, field_path string, data_type string")
 
@@ -141,7 +141,8 @@ def ingest_schema_evolution(spark: SparkSession, archive: str) -> DataFrame:
 def ingest_reject_split(spark: SparkSession, archive: str) -> DataFrame:
     """Ingest sales against a declared schema, and list each line as accepted or, with its text, as rejected."""
     replay = Replay(spark, archive).land_feeds()
-    ingest = replay.feed("sales", record_schema=BASKET_RECORD, reject_path=f"{replay.warehouse.root}/rejects")
+    options = {"badRecordsPath": f"{replay.warehouse.root}/rejects"}
+    ingest = replay.feed("sales", record_schema=BASKET_RECORD, reader_options=options)
     nothing, source_file = F.lit(None).cast("string"), replay.landing.source_file()
     accepted = ingest.run().read().select(F.lit("accepted"), "transaction_id", nothing, source_file)
     rejected = ingest.rejects.read().select("reason", nothing, "raw_record", source_file)
@@ -151,7 +152,8 @@ def ingest_reject_split(spark: SparkSession, archive: str) -> DataFrame:
 def ingest_rescued_data(spark: SparkSession, archive: str) -> DataFrame:
     """Ingest shelf counts against a fixed schema; unknown keys, mistyped values and broken lines are rescued."""
     replay = Replay(spark, archive).land_feeds()
-    bronze = replay.feed("inventory", record_schema=COUNT_RECORD, rescue_column=RESCUED_DATA).run().read()
+    options = {"rescuedDataColumn": RESCUED_DATA}
+    bronze = replay.feed("inventory", record_schema=COUNT_RECORD, reader_options=options).run().read()
     malformed = F.col(IS_MALFORMED)
     keys = F.when(~malformed, F.array_join(F.array_sort(F.json_object_keys(RESCUED_DATA)), ","))
     return bronze.select(
@@ -226,8 +228,8 @@ def ingest_binary_files(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _count_sheets(replay: Replay, mode: str) -> Ingest:
-    settings = {"record_schema": SHEET_RECORD, "reader_options": SHEET_DIALECT, "parse_mode": mode}
-    return replay.files(f"bronze_sheets_{mode.lower()}", "csv", "sheets/*.csv", **settings)
+    entries = {"record_schema": SHEET_RECORD, "reader_options": SHEET_DIALECT | {"mode": mode}}
+    return replay.files(f"bronze_sheets_{mode.lower()}", "csv", "sheets/*.csv", **entries)
 
 
 def _basket_summaries(baskets: DataFrame, *lineage: str) -> DataFrame:
@@ -236,6 +238,6 @@ def _basket_summaries(baskets: DataFrame, *lineage: str) -> DataFrame:
     return baskets.select(*header, item_count, SOURCE_FILE, *lineage)
 
 
-def _part_of(files: int) -> int:
-    """A limit on files per batch at which a wave of both feeds takes each of them more than one batch."""
-    return min(max(1, files // 4), DEFAULT_FILES_PER_BATCH)
+def _batch_limit(files: int, batches: int) -> dict[str, int]:
+    """The option by which that many files take at least that many batches."""
+    return {"maxFilesPerTrigger": min(max(1, files // batches), DEFAULT_FILES_PER_BATCH)}

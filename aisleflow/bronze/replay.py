@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
@@ -37,16 +36,18 @@ class Replay:
     def feed_waves(self, *cut_offs: datetime) -> list[DataFrame]:
         return landing_waves(read_archive(self.spark, self.archive, "landing_lines"), *cut_offs)
 
-    def feed_spec(self, entity: str) -> IngestSpec:
-        return feed_spec(self.warehouse, entity, self.landing.subfolder("feeds"))
+    def feed_spec(self, entity: str, **entries: Any) -> IngestSpec:
+        return feed_spec(self.warehouse, entity, self.landing.subfolder("feeds"), **entries)
 
-    def feed(self, entity: str, run_id: str = FIRST_RUN, **settings: Any) -> Ingest:
-        return Ingest(self.warehouse, replace(self.feed_spec(entity), **settings), run_id)
+    def feed(self, entity: str, run_id: str = FIRST_RUN, **entries: Any) -> Ingest:
+        """The ingest of a JSON-lines feed, with further ``entries`` in its spec."""
+        return Ingest(self.warehouse, self.feed_spec(entity, **entries), run_id)
 
-    def files(self, table: str, file_type: str, glob: str, **settings: Any) -> Ingest:
+    def files(self, table: str, file_type: str, glob: str, **entries: Any) -> Ingest:
+        """The ingest of the files given as ``folder/pattern``."""
         folder, pattern = glob.split("/")
-        spec = spec_for(self.warehouse, table, self.landing.subfolder(folder), file_type, pattern)
-        return Ingest(self.warehouse, replace(spec, **settings), FIRST_RUN)
+        spec = spec_for(self.warehouse, table, self.landing.subfolder(folder), file_type, pattern, **entries)
+        return Ingest(self.warehouse, spec, FIRST_RUN)
 
     def rows(self, ingest: Ingest, shape: str, *lineage: str) -> DataFrame:
         """Run an ingest, and read its table in the given shape with each row's file."""

@@ -6,11 +6,11 @@ import json
 import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import SparkSession
 
-from aisleflow.bronze.ingest import Ingest
-from aisleflow.session import run_side_by_side
+from aisleflow.bronze.ingest import Ingest, run_ingests
 from aisleflow.sources.records import check_entity
 from aisleflow.sources.spec import IngestSpec, InvalidSpec, resolve_path
 from aisleflow.tables import Warehouse
@@ -21,16 +21,25 @@ class UnknownTask(ValueError):
     """A task name that isn't configured."""
 
 
-def feed_spec(warehouse: Warehouse, entity: str, source_path: str) -> IngestSpec:
+def feed_spec(warehouse: Warehouse, entity: str, source_path: str, **entries: Any) -> IngestSpec:
     """The usual spec of a JSON-lines feed: files ``<entity>_raw*.jsonl`` go into ``bronze_<entity>``."""
-    return spec_for(warehouse, f"bronze_{check_entity(entity)}", source_path, "json", f"{entity}_raw*.jsonl")
+    table = f"bronze_{check_entity(entity)}"
+    return spec_for(warehouse, table, source_path, "json", f"{entity}_raw*.jsonl", **entries)
 
 
-def spec_for(warehouse: Warehouse, table: str, source_path: str, file_type: str, file_pattern: str) -> IngestSpec:
-    """A spec that keeps its schema and progress in the warehouse."""
-    return IngestSpec(
-        source_path, file_type, file_pattern, table, warehouse.schema_location(table), warehouse.checkpoint(table)
-    )
+def spec_for(
+    warehouse: Warehouse, table: str, source_path: str, file_type: str, file_pattern: str, **entries: Any
+) -> IngestSpec:
+    """A spec that keeps its schema and progress in the warehouse. ``entries`` are further keys of a spec file."""
+    required = {
+        "source_file_path": source_path,
+        "file_type": file_type,
+        "source_file_pattern": file_pattern,
+        "bronze_destination_table": table,
+        "schema_location": warehouse.schema_location(table),
+        "checkpoint_path": warehouse.checkpoint(table),
+    }
+    return IngestSpec.from_mapping(required | entries)
 
 
 @dataclass(frozen=True)
@@ -66,5 +75,5 @@ class IngestTasks:
                 outcomes[task] = Ingest(warehouse, replace(self.spec(task), keep_running=False), run_id)
             except InvalidSpec as refusal:
                 outcomes[task] = refusal
-        run_side_by_side(warehouse.spark, (outcome.run for outcome in outcomes.values() if isinstance(outcome, Ingest)))
+        run_ingests(warehouse.spark, (outcome for outcome in outcomes.values() if isinstance(outcome, Ingest)))
         return outcomes

@@ -39,7 +39,9 @@ def struct_of(types: dict[str, DataType]) -> StructType:
 
 def widen(stored: StructType, seen: StructType) -> StructType:
     """Add the newly seen fields, at any depth. No stored field is dropped, moved or given another type."""
-    return _merge(stored, seen, lambda kept, _: kept)
+    types = types_of(_merge(stored, seen, lambda kept, _: kept))
+    comments = {field.name: field.metadata for field in stored}
+    return StructType([StructField(name, types[name], metadata=comments.get(name)) for name in types])
 
 
 def unify(first: StructType, second: StructType) -> StructType:

@@ -22,6 +22,8 @@ BLOCKS_PER_PARTITION = 16
 MOST_BLOCKS = 50_000
 SAMPLES_PER_BLOCK = 32
 BLOCK = "_block"
+# Rounded to the default milliseconds, all cuts among the rows of one instant would fall before them.
+EXACT_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,8 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Order
         return OrderedGroups(rows, keys, order)
     place = F.struct(*keys, *order)
     place_type = rows.select(place).schema[0].dataType
-    bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(cut for _, cut in cuts)}]"), ArrayType(place_type)))
+    places = F.lit(f"[{','.join(cut for _, cut in cuts)}]")
+    bounds = F.sort_array(F.from_json(places, ArrayType(place_type), EXACT_INSTANTS))
     is_large = F.xxhash64(_group_of(keys)).isin(sorted({group for group, _ in cuts}))
     return OrderedGroups(rows.withColumn(BLOCK, F.when(is_large, _rank_among(bounds, len(cuts), place))), keys, order)
 
@@ -142,7 +145,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     places = rows.select(group, F.struct(*keys, *order).alias("place")).sample(rate, seed=0)
     numbered = places.withColumn("number", F.row_number().over(Window.partitionBy("group").orderBy("place")))
     cuts = numbered.where(F.col("number") % round(block_rows * rate) == 0)
-    return [tuple(cut) for cut in cuts.select("group", F.to_json("place")).take(2 * most_blocks)]
+    return [tuple(cut) for cut in cuts.select("group", F.to_json("place", EXACT_INSTANTS)).take(2 * most_blocks)]
 
 
 def _rank_among(bounds: Column, count: int, value: Column) -> Column:

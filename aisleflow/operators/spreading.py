@@ -13,14 +13,6 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a table that is so small that few cores would read it. A larger one is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores // 4:
-        return scan.hint("rebalance")
-    return scan
-
-
 def count_up(rows: DataFrame, length: str, number: str, piece_size: int = NUMBERS_PER_PIECE) -> DataFrame:
     """Repeat each row for every ``number`` from 0 to below its positive ``length``; tasks share a long range."""
     last = F.col(length).cast("bigint") - 1

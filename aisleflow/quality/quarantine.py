@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aisleflow.functions.conform import conform
 from aisleflow.functions.lineage import SOURCE_FILE, stamp_run
 from aisleflow.silver.inventory import count_rules, typed_counts
-from aisleflow.silver.jobs import bronze_table
+from aisleflow.silver.jobs import bronze_stream
 from aisleflow.silver.sales import line_rules, sales_lines
 from aisleflow.sources.records import check_entity
 from aisleflow.streaming.runner import RunOptions, append_stream
@@ -61,7 +61,7 @@ def start_quarantine(
 ) -> StreamingQuery:
     """Append the rejects among the new rows of ``bronze_<entity>`` to ``quarantine_<entity>``, each once."""
     table = quarantine_table(warehouse, entity)
-    bronze = bronze_table(warehouse, entity).read_stream()
+    bronze = bronze_stream(warehouse, entity)
     rejects = rejected_lines(bronze) if entity == "sales" else rejected_counts(bronze)
     checkpoint = warehouse.checkpoint(f"quarantine_{entity}")
     return append_stream(stamp_run(rejects, run_id), table, checkpoint, **options)

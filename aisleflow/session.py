@@ -14,9 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+FILE_SETTINGS = {
+    # A task takes up to 512 small files instead of 32, so that tables don't inherit the feeds' many small files.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Unlike the default type, this one has statistics by which scans skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 SESSION_SETTINGS = {
+    **FILE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run of all layers generates more classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",

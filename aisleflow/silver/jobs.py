@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from typing import Unpack
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from aisleflow.functions.lineage import LANDED_AT, stamp_run
 from aisleflow.silver.inventory import latest_inventory, updated_stock
 from aisleflow.silver.sales import marked_lines, new_survivors
-from aisleflow.sources.records import check_entity
+from aisleflow.sources.records import RECORDS, check_entity
 from aisleflow.streaming.runner import RunOptions, append_stream, merge_stream
 from aisleflow.tables import AppendTable, SnapshotTable, Warehouse
 
@@ -22,6 +24,11 @@ def bronze_table(warehouse: Warehouse, entity: str) -> AppendTable:
     return warehouse.append_table(f"bronze_{check_entity(entity)}")
 
 
+def bronze_stream(warehouse: Warehouse, entity: str) -> DataFrame:
+    """A feed's bronze rows, with all fields of its record even if no file has brought them yet."""
+    return bronze_table(warehouse, entity).read_stream(StructType.fromDDL(RECORDS[entity]))
+
+
 def sales_table(warehouse: Warehouse) -> AppendTable:
     return warehouse.append_table("silver_sales")
 
@@ -43,7 +50,7 @@ def start_silver(
 
     Sales lines are appended, each key once ever. Shelf counts are merged into the current stock.
     """
-    bronze = bronze_table(warehouse, entity).read_stream()
+    bronze = bronze_stream(warehouse, entity)
     checkpoint = checkpoint or warehouse.checkpoint(f"silver_{entity}")
     if entity == "sales":
         return append_stream(

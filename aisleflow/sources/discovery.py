@@ -34,9 +34,11 @@ def discover_files(spark: SparkSession, spec: IngestSpec) -> DataFrame:
         **NEVER_FORGET_FILES,
         **spec.discovery_options,
         "pathGlobFilter": spec.file_pattern,
-        "maxFilesPerTrigger": spec.max_files_per_batch,
         "cleanSource": "off",
     }
+    # Spark takes a limit on a batch's bytes or on its files, but not both.
+    if "maxbytespertrigger" not in map(str.lower, options):
+        options["maxFilesPerTrigger"] = spec.max_files_per_batch
     files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**options).load(spec.source_path)
     return _without_hidden(files.select("path", "length"), spec.source_path)
 

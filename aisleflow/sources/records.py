@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-ENTITIES = ("sales", "inventory")
-
 PAYLOAD = "struct<items: array<struct<price: double, qty: bigint, sku: string>>, total: double, payment_method: string>"
 BASKET_RECORD = f"transaction_id string, customer_id string, store_id string, timestamp string, payload {PAYLOAD}"
 COUNT_RECORD = "snapshot_time string, store_id string, sku string, stock_level bigint, status string"
+RECORDS = {"sales": BASKET_RECORD, "inventory": COUNT_RECORD}
+ENTITIES = tuple(RECORDS)
 
 
 def check_entity(entity: str) -> str:

@@ -25,7 +25,7 @@ FILE_TYPES = ("csv", "json", "parquet", "avro", "text", "binaryFile")
 PARSE_MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 EVOLUTION_MODES = ("addNewColumns", "rescue", "failOnNewColumns", "none")
 
-# A batch's file names are gathered in one place, so their number is always limited.
+# A batch's file names are gathered in one place, so a batch always has a limit.
 DEFAULT_FILES_PER_BATCH = 20_000
 
 

@@ -18,7 +18,7 @@ from aisleflow.operators.ordered import greatest, ordered
 from aisleflow.operators.survivors import first_per_key
 from aisleflow.session import cached
 from aisleflow.silver.inventory import COUNTED_AT, SHELF, STOCK_COLUMNS, updated_stock, valid_counts, winning_counts
-from aisleflow.silver.jobs import bronze_table, sales_table, stock_table
+from aisleflow.silver.jobs import bronze_stream, sales_table, stock_table
 from aisleflow.streaming.dedupe import distinct_keys
 from aisleflow.streaming.runner import RunOptions, append_stream, start_stream
 from aisleflow.tables import BatchId, Warehouse
@@ -52,7 +52,7 @@ def start_transitions(
 
     The job keeps a current-stock table of its own as its state, so it doesn't depend on how far silver has got.
     """
-    bronze = bronze_table(warehouse, "inventory").read_stream()
+    bronze = bronze_stream(warehouse, "inventory")
     events, stock = warehouse.append_table(TRANSITIONS), stock_table(warehouse, f"{TRANSITIONS}_stock")
     events.create(StructType.fromDDL(TRANSITION_SCHEMA))
     stock.create(valid_counts(bronze).select(*STOCK_COLUMNS).schema)
@@ -85,8 +85,6 @@ def sales_after_stockout(sales: DataFrame, raw_counts: DataFrame, within: timede
 
 def start_stockout_sales(warehouse: Warehouse, **options: Unpack[RunOptions]) -> StreamingQuery:
     """Append the :func:`sales_after_stockout` of two live feeds. Either may be any amount late, so state is kept."""
-    matches = sales_after_stockout(
-        sales_table(warehouse).read_stream(), bronze_table(warehouse, "inventory").read_stream()
-    )
+    matches = sales_after_stockout(sales_table(warehouse).read_stream(), bronze_stream(warehouse, "inventory"))
     table, checkpoint = warehouse.append_table(STOCKOUT_SALES), warehouse.checkpoint(STOCKOUT_SALES)
     return append_stream(matches, table, checkpoint, **options)

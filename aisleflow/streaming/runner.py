@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from aisleflow.session import default_settings, runs_on_one_machine
+from aisleflow.session import FILE_SETTINGS, default_settings, runs_on_one_machine
 from aisleflow.tables import AppendTable, BatchId, SnapshotTable
 from aisleflow.tables.files import Folder
 from aisleflow.tables.snapshot import Combine
@@ -22,6 +23,7 @@ BatchStep = Callable[[DataFrame], DataFrame]
 BatchWriter = Callable[[DataFrame, BatchId], None]
 BatchHook = Callable[[BatchId], None]
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State grows with the keys seen, so it belongs on disk and is checkpointed as changes only.
 STATE_SETTINGS = {
@@ -33,14 +35,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 STREAM_SETTINGS = {
+    **FILE_SETTINGS,
     # No stream here holds output back for a watermark, so a batch without data would write nothing.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # With a class loader of its own, every run would compile its generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
-    # A task takes up to 512 small files instead of 32, so that tables don't inherit the feeds' many small files.
-    "spark.sql.files.openCostInBytes": "256k",
-    # Unlike the default type, this one has statistics by which scans skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # An idle stream would otherwise list its whole source a hundred times per second.
+    "spark.sql.streaming.pollingDelay": "250ms",
     # A JSON object that repeats a key is still a record; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -88,7 +89,8 @@ def start_stream(
             rows.write.format("noop").mode("append").save()
             log.info("%s already holds batch %d", table.name, number)
         else:
-            write(rows, batch)
+            with _adaptive_as_in(spark, rows.sparkSession):
+                write(rows, batch)
             log.info("%s took batch %d", table.name, number)
         if after_batch is not None:
             after_batch(batch)
@@ -144,6 +146,17 @@ def catch_up(query: StreamingQuery) -> None:
     query.processAllAvailable()
 
 
+@contextmanager
+def _adaptive_as_in(owner: SparkSession, stream_session: SparkSession) -> Iterator[None]:
+    """Spark turns adaptive execution off for a stateful stream. The work after its state needs it to size files."""
+    own = stream_session.conf.get(ADAPTIVE)
+    stream_session.conf.set(ADAPTIVE, owner.conf.get(ADAPTIVE))
+    try:
+        yield
+    finally:
+        stream_session.conf.set(ADAPTIVE, own)
+
+
 def _settings_for(spark: SparkSession, progress: Folder) -> dict[str, str]:
     settings = dict(STREAM_SETTINGS)
     if spark.conf.get(STATE_STORE, None) in (None, STATE_SETTINGS[STATE_STORE]):

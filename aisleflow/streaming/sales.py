@@ -14,7 +14,7 @@ from aisleflow.functions.lineage import LANDED_AT
 from aisleflow.gold.jobs import BY_SALE_WEEK
 from aisleflow.gold.measures import STORE_DAY, daily_sales
 from aisleflow.operators.merge import merge_totals
-from aisleflow.silver.jobs import bronze_table, sales_table
+from aisleflow.silver.jobs import bronze_stream, sales_table
 from aisleflow.silver.sales import LINE_KEY, marked_lines, new_survivors, valid_lines
 from aisleflow.streaming.dedupe import distinct_keys
 from aisleflow.streaming.runner import RunOptions, append_stream, merge_stream
@@ -29,7 +29,7 @@ RECENT_LINES = "silver_sales_bounded"
 def start_daily_sales(warehouse: Warehouse, **options: Unpack[RunOptions]) -> StreamingQuery:
     """Keep daily sales current straight from bronze, counting exactly the lines that silver keeps."""
     return merge_stream(
-        marked_lines(bronze_table(warehouse, "sales").read_stream()),
+        marked_lines(bronze_stream(warehouse, "sales")),
         warehouse.snapshot_table(LIVE_DAILY_SALES, slice_by=BY_SALE_WEEK),
         lambda lines: daily_sales(new_survivors(lines), F.max(LANDED_AT).alias("last_landed_at")),
         partial(merge_totals, keys=STORE_DAY, greatest=["last_landed_at"]),
@@ -69,7 +69,7 @@ def start_bounded_dedupe(
     Keys are forgotten after that, so state stays bounded and a much later copy is written again. Bronze must come in
     landing order, give or take the horizon.
     """
-    lines = valid_lines(bronze_table(warehouse, "sales").read_stream()).select(
+    lines = valid_lines(bronze_stream(warehouse, "sales")).select(
         *LINE_KEY, F.col(LANDED_AT).alias("landed_at"), "sale_timestamp", "store_id", "sales_qty", "unit_price"
     )
     recent = lines.withWatermark("landed_at", f"{int(horizon.total_seconds())} seconds")

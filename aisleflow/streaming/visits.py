@@ -18,7 +18,7 @@ from aisleflow.functions.times import micros_between
 from aisleflow.operators.joins import salted_join
 from aisleflow.operators.ordered import nearest, ordered
 from aisleflow.session import cached
-from aisleflow.silver.jobs import bronze_table
+from aisleflow.silver.jobs import bronze_stream
 from aisleflow.silver.sales import timed_baskets
 from aisleflow.streaming.runner import RunOptions, start_stream
 from aisleflow.tables import BatchId, Warehouse
@@ -49,7 +49,7 @@ def start_visits(
     warehouse: Warehouse, longest_pause: timedelta = LONGEST_PAUSE, **options: Unpack[RunOptions]
 ) -> StreamingQuery:
     """Keep the table of visits current. A late basket takes its place, and may unite two visits."""
-    bronze = bronze_table(warehouse, "sales").read_stream()
+    bronze = bronze_stream(warehouse, "sales")
     stream = timed_baskets(bronze).select(*VISITOR, "sale_timestamp", "transaction_id").dropna()
     seen = warehouse.append_table(f"{VISITS}_baskets")
     visits = warehouse.snapshot_table(VISITS, slice_by=by_week("visit_start"))

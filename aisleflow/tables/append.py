@@ -45,9 +45,13 @@ class AppendTable(Table):
         """The batches that the table holds now."""
         return self._load(self.spark.read)
 
-    def read_stream(self) -> DataFrame:
-        """The table as a stream. A micro-batch takes everything new, so it never splits an appended batch."""
-        return self._load(self.spark.readStream.options(**NEVER_FORGET_FILES))
+    def read_stream(self, expected: StructType | None = None) -> DataFrame:
+        """The table as a stream. A micro-batch takes everything new, so it never splits an appended batch.
+
+        A stream's schema is fixed at its start, so name as ``expected`` the fields that it mustn't miss if they only
+        come later. Should one then come with another type, the run fails and the next one reads it.
+        """
+        return self._load(self.spark.readStream.options(**NEVER_FORGET_FILES), expected=expected)
 
     def read_batch(self, batch: BatchId) -> DataFrame:
         """The rows of one batch that the table holds."""
@@ -64,12 +68,14 @@ class AppendTable(Table):
         """What failed writes have left behind, and the batch being written if a job is running."""
         return sorted(f"{self.folder.path}/_drafts/{name}" for name in self.folder.subfolders("_drafts", "*"))
 
-    def _load(self, reader: DataFrameReader | DataStreamReader, part: str = "") -> DataFrame:
+    def _load(
+        self, reader: DataFrameReader | DataStreamReader, part: str = "", expected: StructType | None = None
+    ) -> DataFrame:
         description = self._description.load()
         if description is None:
             return reader.table(self.name)
-        files = escape_glob(f"{self.folder.path}/{part}")
-        return reader.schema(schema_in(description)).parquet(files, recursiveFileLookup=True)
+        schema = widen(schema_in(description), expected or StructType())
+        return reader.schema(schema).parquet(escape_glob(f"{self.folder.path}/{part}"), recursiveFileLookup=True)
 
     def _widen(self, incoming: StructType) -> None:
         description = self._description.load()

@@ -6,11 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from aisleflow.operators.ordered import MIN_BLOCK_ROWS_SETTING
 from aisleflow.session import build_session, default_settings
 from aisleflow.tables import Warehouse
 from tests.odd_archive import write_odd_archive
-from tests.support import given_archive
+from tests.support import TINY_BLOCKS, given_archive
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +18,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # The tests' jobs are too short to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any result that depends on the session's zone comes out wrong.
         "spark.sql.session.timeZone": "Asia/Kolkata",
@@ -53,6 +53,5 @@ def odd_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def tiny_blocks(spark: SparkSession) -> Iterator[None]:
-    """Treat groups of a few rows as too large for one task."""
-    with default_settings(spark, {MIN_BLOCK_ROWS_SETTING: "3"}):
+    with default_settings(spark, TINY_BLOCKS):
         yield

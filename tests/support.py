@@ -14,8 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aisleflow.definitions import definition, expand
+from aisleflow.operators.ordered import MIN_BLOCK_ROWS_SETTING
 
 ARCHIVE_TABLES = ("raw_sales", "raw_inventory", "opening_stock", "landing_lines", "landing_files", "ingest_specs")
+# Groups of a few rows count as too large for one task.
+TINY_BLOCKS = {MIN_BLOCK_ROWS_SETTING: "3"}
 
 
 def given_archive(scale: str) -> str:
@@ -54,13 +57,13 @@ def assert_same_rows(actual: DataFrame | pa.Table | list, expected: DataFrame |
     assert len(found) == len(wanted), (len(found), len(wanted))
 
 
-def assert_matches_sql(result: DataFrame, archive: str, statement: str) -> None:
-    expected = sql(archive, statement)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+def assert_matches_sql(result: DataFrame | pa.Table, archive: str, statement: str) -> None:
+    found, expected = result.toArrow() if isinstance(result, DataFrame) else result, sql(archive, statement)
+    assert found.column_names == expected.column_names
+    assert_same_rows(found, expected)
 
 
-def assert_matches_definition(result: DataFrame, archive: str, name: str) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, archive: str, name: str) -> None:
     assert_matches_sql(result, archive, definition(name))
 
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
 from aisleflow.definitions import defined_names
-from tests.support import assert_matches_definition
+from aisleflow.session import default_settings
+from tests.support import TINY_BLOCKS, assert_matches_definition
 
 MODULES = {name: import_module(f"aisleflow.{path.parts[-3]}.queries") for name, path in defined_names().items()}
 QUERIES = {
@@ -15,13 +19,25 @@ QUERIES = {
     for name, module in MODULES.items()
     if getattr(getattr(module, name, None), "__module__", None) == module.__name__
 }
+SETTINGS = {"archive": {}, "odd_archive": TINY_BLOCKS}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_given_archive(spark, archive, name):
-    assert_matches_definition(QUERIES[name](spark, archive), archive, name)
+@pytest.fixture(scope="module", params=SETTINGS)
+def runs(spark, request) -> Iterator[tuple[str, dict[str, Future]]]:
+    """An archive and the results of the selected queries on it. One alone leaves most cores idle, so several run."""
+    archive = request.getfixturevalue(request.param)
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+
+    def result_of(name: str) -> pa.Table:
+        return QUERIES[name](spark, archive).toArrow()
+
+    with default_settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        names = [case["name"] for case in selected if case["runs"] == request.param]
+        yield archive, {name: pool.submit(result_of, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows_and_hot_keys(spark, odd_archive, tiny_blocks, name):
-    assert_matches_definition(QUERIES[name](spark, odd_archive), odd_archive, name)
+def test_a_query_returns_the_rows_of_its_definition(runs, name):
+    archive, results = runs
+    assert_matches_definition(results[name].result(), archive, name)

@@ -9,7 +9,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from aisleflow.bronze.ingest import BAD_RECORD_ERROR, Ingest
+from aisleflow.bronze.ingest import BAD_RECORD_ERROR, Ingest, run_ingests
 from aisleflow.bronze.tasks import IngestTasks, spec_for
 from aisleflow.functions.conform import conform
 from aisleflow.functions.schemas import leaf_fields
@@ -239,3 +239,21 @@ def test_a_rare_container_is_found_however_its_key_is_spelt(ingest, landing):
     job = ingest()
     job.run()
     assert leaf_fields(job.schemas.load()) == {"qty.each": "bigint", "tags[]": "boolean"}
+
+
+def test_two_tasks_can_fill_one_table(spark, ingest, landing, tmp_path):
+    def task(name: str) -> Ingest:
+        write_lines(landing / f"{name}.jsonl", {name: 1})
+        state = {"schema_location": f"{tmp_path}/{name}/schema", "checkpoint_path": f"{tmp_path}/{name}/progress"}
+        return ingest(file_pattern=f"{name}.jsonl", **state)
+
+    run_ingests(spark, [task("till"), task("web")])
+    assert rows_of(ingest().table.read().select("till", "web")) == [(1, None), (None, 1)]
+
+
+def test_batches_can_be_limited_by_bytes(ingest, landing):
+    for number in range(2):
+        write_lines(landing / f"{number}.jsonl", {"id": number})
+    batches = []
+    ingest(discovery_options={"maxBytesPerTrigger": 15}).run(after_batch=batches.append)
+    assert len(batches) == 2

@@ -85,6 +85,10 @@ def test_the_sales_stream_remembers_keys_and_no_values(spark, tables):
     assert {field.dataType.simpleString() for field in state["value"].dataType} == {"timestamp"}
 
 
+def test_a_small_batch_of_the_sales_stream_is_one_file(tables):
+    assert len(tables.sales.inputFiles()) == 1
+
+
 @pytest.mark.parametrize("name", sorted(set(REPORTS) - {"rows_by_run"}))
 def test_reports_join_by_keys_and_stay_in_the_jvm(tables, nothing_is_small, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(REPORTS[name](tables)))
@@ -95,6 +99,12 @@ def test_a_hot_group_is_ordered_by_all_tasks(one_hot_key, nothing_is_small):
     assert largest_task_share(numbered, "place") < 0.25
 
 
+def test_a_hot_group_is_cut_even_within_one_instant(one_hot_key, nothing_is_small):
+    rows = one_hot_key.withColumn("time", F.timestamp_micros(F.lit(1_740_000_000_123_456)))
+    numbered = ordered(rows, ["key"], ["time", "id"]).before(place=total(F.lit(1))).rows
+    assert largest_task_share(numbered, "place") < 0.25
+
+
 def test_a_hot_key_is_joined_by_all_tasks(one_hot_key, nothing_is_small):
     sizes = one_hot_key.groupBy("key").agg(F.max("id").alias("last"))
     assert largest_task_share(salted_join(one_hot_key, sizes, ["key"], "id"), "last") < 0.25

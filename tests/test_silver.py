@@ -6,7 +6,10 @@ from itertools import chain
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from aisleflow.functions.lineage import LINEAGE_SCHEMA
 from aisleflow.silver.inventory import clean_inventory, latest_inventory
 from aisleflow.silver.jobs import run_silver, sales_table, start_silver, stock_table
 from aisleflow.silver.sales import clean_sales, unnest_sales_items
@@ -48,11 +51,12 @@ def test_cleaning_works_on_any_stream(spark, warehouse):
     assert_same_rows(lines.read(), clean_sales(bronze.read()))
 
 
-def test_silver_can_keep_running_as_bronze_grows(spark, warehouse):
+def test_silver_can_keep_running_from_before_bronze_has_its_columns(spark, warehouse):
     bronze = warehouse.append_table("bronze_sales")
-    deliver(bronze, baskets(spark, basket("a")))
+    bronze.create(LINEAGE_SCHEMA)
     query = start_silver(warehouse, "sales", keep_running=True)
     try:
+        deliver(bronze, baskets(spark, basket("a")))
         catch_up(query)
         deliver(bronze, baskets(spark, basket("a", [item(qty=9)]), basket("b")), 1)
         catch_up(query)
@@ -61,6 +65,20 @@ def test_silver_can_keep_running_as_bronze_grows(spark, warehouse):
     assert rows_of(sales_table(warehouse).read().select("transaction_id", "sales_qty")) == [("a", 1), ("b", 1)]
 
 
+def test_a_column_that_comes_with_an_unexpected_type_is_read_by_the_next_run(spark, warehouse):
+    bronze = warehouse.append_table("bronze_inventory")
+    bronze.create(LINEAGE_SCHEMA)
+    query = start_silver(warehouse, "inventory", keep_running=True)
+    try:
+        deliver(bronze, counts(spark, count(4)).withColumn("stock_level", F.lit("4")))
+        with pytest.raises(StreamingQueryException):
+            query.awaitTermination(60)
+    finally:
+        query.stop()
+    run_silver(warehouse, "inventory")
+    assert rows_of(stock_table(warehouse).read().select("stock_level")) == [(4,)]
+
+
 def test_which_lines_are_valid(spark):
     dropped = [item("none", None), item("zero", 0), item("wraps", 2**32 + 1), item("minus", 1, -0.01), item(None)]
     kept = [item("", 1), item("free", 1, 0.0), item("most", 2**31 - 1), item("nan", 1, math.nan)]
