@@ -128,7 +128,11 @@ class Ingest:
 def run_ingests(spark: SparkSession, ingests: Iterable[Ingest]) -> None:
     """Run ingests side by side. Those that share a table take turns, as it allows one writer at a time."""
     by_table: dict[str, list[Ingest]] = {}
+    checkpoints = set()
     for ingest in ingests:
+        if ingest.spec.checkpoint_path in checkpoints:
+            raise ValueError(f"Two tasks keep their progress in {ingest.spec.checkpoint_path}; each needs its own")
+        checkpoints.add(ingest.spec.checkpoint_path)
         by_table.setdefault(ingest.table.folder.path, []).append(ingest)
 
     def in_turn(sharing: list[Ingest]) -> None:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleflow.models import demand, loss_prevention, recommendations, segments, stock_risk
-from aisleflow.silver.queries import clean_inventory, clean_sales, reportable_lines
+from aisleflow.silver.queries import reportable_lines
 from aisleflow.sources.archive import read_feed
+from aisleflow.stock.queries import sales_and_counts
 
 LAST_FOUR_WEEKS = datetime(2025, 3, 10, tzinfo=UTC)
 LAST_TWO_WEEKS = date(2025, 3, 24)
@@ -38,7 +39,7 @@ def forecast_shelf_demand(spark: SparkSession, archive: str, start: date = LAST_
 
 def predict_low_stock(spark: SparkSession, archive: str, start: datetime = LAST_FOUR_WEEKS) -> DataFrame:
     """The risk of each well-stocked shelf being below ten at its next count, to warn before the alert."""
-    return stock_risk.low_stock_risk(clean_sales(spark, archive), clean_inventory(spark, archive), start)
+    return stock_risk.low_stock_risk(*sales_and_counts(spark, archive), start)
 
 
 def customer_segments(spark: SparkSession, archive: str) -> DataFrame:

@@ -87,6 +87,7 @@ class OrderedGroups:
             return fold.running(fold.value)
 
         group = _group_of(self._keys)
+        # Without keys this window has a single partition, but only one row per block.
         other_blocks = passed(["_group"], [BLOCK])
         carried = [fold.running(F.col(name)).over(other_blocks).alias(name) for name, fold in folds.items()]
         carries = (

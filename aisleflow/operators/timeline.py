@@ -1,6 +1,7 @@
 """Operators on observations over time: as-of lookups, runs of equal values, and totals between observations.
 
-None of them joins by range. They put the rows of a key in one order, so the work is linear in the input.
+None of them joins by range. They put the rows of a key in one order, so the work is linear in the input. The keys
+are read once more to find large groups, so the input should come from stored tables.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from aisleflow.functions.numbers import sum_or_zero
 from aisleflow.operators.ordered import nearest, ordered
-from aisleflow.session import materialize
 
 
 def as_of_join(
@@ -30,7 +30,6 @@ def as_of_join(
         events.select(*keys, F.col(event_time).alias("_time"), F.hash(*own).alias("_tie"), *own),
         allowMissingColumns=True,
     )
-    timeline = materialize(timeline, "timeline")
     matched = ordered(timeline, keys, ["_time", "_tie"]).before(_match=nearest(F.col("_seen"))).rows
     return matched.where(F.col("_seen").isNull()).select(*events.columns, "_match.*")
 
@@ -59,16 +58,17 @@ def totals_between(
     """One row per two consecutive observations of a key, with the events' summed ``amount`` between them.
 
     Both frames have the keys and ``time``. An interval excludes its start and includes its end. The columns are the
-    keys, ``from_time``, ``to_time``, ``opening_level``, ``closing_level`` and the amount.
+    keys, ``from_time``, ``to_time``, ``opening_level``, ``closing_level`` and the amount. Any further columns of the
+    events only serve to tell apart those of one instant.
     """
-    moments = events.select(*keys, time, amount).unionByName(
-        observations.select(*keys, time, level), allowMissingColumns=True
+    # No 32-bit hash reaches 2**31, so the events at an observation's instant fall in the interval that it closes.
+    timeline = events.select(*keys, time, amount, F.hash(*events.columns).alias("_tie")).unionByName(
+        observations.select(*keys, time, level, F.lit(2**31).alias("_tie")), allowMissingColumns=True
     )
-    # With one row per instant, events at an observation's instant fall in the interval that it closes.
-    moments = moments.groupBy(*keys, time).agg(F.sum(amount).alias(amount), F.max(level).alias(level))
-    moments = materialize(moments, "timeline")
     observed_at = F.when(F.col(level).isNotNull(), F.col(time))
-    opened = ordered(moments, keys, [time]).before(from_time=nearest(observed_at), opening_level=nearest(F.col(level)))
+    opened = ordered(timeline, keys, [time, "_tie"]).before(
+        from_time=nearest(observed_at), opening_level=nearest(F.col(level))
+    )
     return (
         opened.rows.where(F.col("from_time").isNotNull())
         .groupBy(*keys, "from_time", "opening_level")

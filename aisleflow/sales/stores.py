@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisleflow.functions.times import week_start
+from aisleflow.operators.joins import salted_join
 from aisleflow.operators.survivors import top_per_key
+from aisleflow.session import materialize
 
 CUBE_DIMENSIONS = ("store_id", "week_start", "payment_method")
 
@@ -22,10 +24,12 @@ def sales_cube(lines: DataFrame) -> DataFrame:
         .groupBy("transaction_id", *CUBE_DIMENSIONS)
         .agg(F.sum("sales_retail").alias("revenue"), F.sum("sales_qty").alias("units"))
     )
+    parts = materialize(parts, "basket-parts").withColumn("cell", F.hash(*CUBE_DIMENSIONS))
     # A transaction that lies in one cell can simply be counted. Only the few others take their id into the cube.
-    in_several_cells = F.count("*").over(Window.partitionBy("transaction_id")) > 1
+    in_several_cells = parts.groupBy("transaction_id").count().where(F.col("count") > 1)
+    shared = in_several_cells.select("transaction_id", F.col("transaction_id").alias("shared_id"))
     cells = (
-        parts.withColumn("shared_id", F.when(in_several_cells, F.col("transaction_id")))
+        salted_join(parts, shared, ["transaction_id"], "cell", "left")
         .groupBy(*CUBE_DIMENSIONS, "shared_id")
         .agg(*sums, F.count_if(F.isnull("shared_id")).alias("own"))
     )
@@ -37,11 +41,12 @@ def sales_cube(lines: DataFrame) -> DataFrame:
 def top_skus(lines: DataFrame, count: int = 5) -> DataFrame:
     """Each store's best sellers by units per week, with their share of all its units that week."""
     store_week = ["store_id", "week_start"]
-    skus = lines.groupBy("store_id", week_start("sale_date").alias("week_start"), "sku").agg(
+    weekly = lines.withColumn("week_start", week_start("sale_date"))
+    skus = weekly.groupBy(*store_week, "sku").agg(
         F.sum("sales_qty").alias("units"), F.sum("sales_retail").alias("revenue")
     )
     best = top_per_key(skus, store_week, [F.desc("units"), "sku"], count, "sales_rank")
-    totals = skus.groupBy(*store_week).agg(F.sum("units").alias("all_units"))
+    totals = weekly.groupBy(*store_week).agg(F.sum("sales_qty").alias("all_units"))
     share = (F.col("units") / F.col("all_units")).alias("unit_share")
     return best.join(totals, store_week).select(*store_week, "sales_rank", "sku", "units", "revenue", share)
 

@@ -21,6 +21,7 @@ from aisleflow.sources.formats.base import CORRUPT, LEFT_OVER, MALFORMED, PROBLE
 from aisleflow.sources.formats.json_schema import elements_of, fields_of, infer_schema
 
 END_MARK = "aisleflow: end of the record"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 PARSER_DEFAULTS = {"allowsinglequotes": "false", "timezone": "UTC"}
 
 
@@ -100,7 +101,7 @@ class JsonReader(BatchReader):
         if encoding := self.spec.reader_option("encoding"):
             text = F.decode(text.cast("binary"), encoding)
         if whole_files:
-            text = F.ltrim(text, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
+            text = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
         texts = self.load("text", self.paths, wholetext=whole_files).select(text.alias("text"), *file_origin())
         return texts.where(F.col("text").rlike(r"(?U)\S"))
 

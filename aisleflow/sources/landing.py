@@ -26,6 +26,8 @@ from aisleflow.tables.files import Folder
 # Tasks get this module's functions with the job, so executors needn't have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LINES_PER_BLOCK = 1_024
+
 
 class LandingFolder:
     """A fresh folder in the shared scratch space. Executors write its files, each with its landing time."""
@@ -40,9 +42,14 @@ class LandingFolder:
         return f"{self.path}/{name}"
 
     def land_lines(self, lines: DataFrame) -> int:
-        """Write text files from rows of ``file_path``, ``line_no`` and ``line_text``; return their number."""
-        content = F.concat("line_text", F.lit("\n")).cast("binary")
-        return self._land(lines.withColumns({"position": F.col("line_no"), "content": content}))
+        """Write text files from rows of ``file_path``, ``line_no`` and ``line_text``; return their number.
+
+        All tasks join lines into blocks, so the one that writes a long file has only to copy those.
+        """
+        position = F.call_function("div", F.col("line_no"), F.lit(LINES_PER_BLOCK)).alias("position")
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+        content = F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary").alias("content")
+        return self._land(lines.groupBy("file_path", LANDED_AT, position).agg(content))
 
     def land_files(self, files: DataFrame) -> int:
         """Write files from rows of ``file_path`` and ``content``; return their number."""

@@ -9,10 +9,13 @@ from aisleflow.functions.times import MICROS_PER_DAY, micros_between
 from aisleflow.operators.timeline import as_of_join, totals_between
 from aisleflow.silver.inventory import COUNTED_AT, SHELF
 
+# What these reports read of a sales line.
+SALE_COLUMNS = ("transaction_id", "sku", "store_id", "sale_timestamp", "sales_qty")
+
 
 def stock_at_sale(sales: DataFrame, counts: DataFrame) -> DataFrame:
     """Every line with the last count of its shelf at or before the sale, and whether it sold more than that."""
-    lines = sales.select("transaction_id", "sku", "store_id", "sale_timestamp", "sales_qty")
+    lines = sales.select(*SALE_COLUMNS)
     levels = counts.select(*SHELF, F.col(COUNTED_AT).alias("counted_at"), "stock_level")
     matched = as_of_join(lines, levels, SHELF, "sale_timestamp", "counted_at")
     return matched.withColumn("exceeds_stock", F.col("sales_qty") > F.col("stock_level"))
@@ -20,7 +23,7 @@ def stock_at_sale(sales: DataFrame, counts: DataFrame) -> DataFrame:
 
 def stock_movements(sales: DataFrame, counts: DataFrame) -> DataFrame:
     """Between each two counts of a shelf, the units sold and the change they leave unexplained: a refill or a loss."""
-    sold = sales.select(*SHELF, F.col("sale_timestamp").alias(COUNTED_AT), F.col("sales_qty").alias("units_sold"))
+    sold = sales.select(*SALE_COLUMNS).withColumnsRenamed({"sale_timestamp": COUNTED_AT, "sales_qty": "units_sold"})
     intervals = totals_between(counts, sold.dropna(), SHELF, COUNTED_AT, "stock_level", "units_sold")
     unexplained = F.col("units_sold") + F.col("closing_level") - F.col("opening_level")
     return intervals.withColumn("unexplained_units", unexplained)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aisleflow.session import materialize
+from aisleflow.session import materialize, run_side_by_side
 from aisleflow.silver.queries import clean_inventory, clean_sales, latest_inventory, reportable_lines
 from aisleflow.stock import availability, history, movements, replenishment
 from aisleflow.tables import Warehouse
@@ -29,22 +31,22 @@ def low_stock_episodes(spark: SparkSession, archive: str) -> DataFrame:
 
 def stock_at_sale(spark: SparkSession, archive: str) -> DataFrame:
     """Every sales line with the stock last counted on its shelf at the time of sale."""
-    return movements.stock_at_sale(clean_sales(spark, archive), clean_inventory(spark, archive))
+    return movements.stock_at_sale(*sales_and_counts(spark, archive))
 
 
 def stock_movements(spark: SparkSession, archive: str) -> DataFrame:
     """Consecutive counts reconciled with the sales between them, exposing refills and losses."""
-    return movements.stock_movements(clean_sales(spark, archive), clean_inventory(spark, archive))
+    return movements.stock_movements(*sales_and_counts(spark, archive))
 
 
 def stockout_lost_demand(spark: SparkSession, archive: str) -> DataFrame:
     """The demand that met empty shelves, estimated from each shelf's selling rate while stocked."""
-    return movements.lost_demand(clean_sales(spark, archive), clean_inventory(spark, archive))
+    return movements.lost_demand(*sales_and_counts(spark, archive))
 
 
 def reorder_points(spark: SparkSession, archive: str) -> DataFrame:
     """A reorder point and the days of cover of every shelf, from its last four weeks of demand."""
-    return replenishment.reorder_points(latest_inventory(spark, archive), clean_sales(spark, archive))
+    return replenishment.reorder_points(latest_inventory(spark, archive), _sales(spark, archive))
 
 
 def idle_stock(spark: SparkSession, archive: str) -> DataFrame:
@@ -74,7 +76,16 @@ def phantom_stock(spark: SparkSession, archive: str) -> DataFrame:
 
 def inventory_turnover(spark: SparkSession, archive: str) -> DataFrame:
     """Each product's days of supply and stock turns per year, from the stock held and the units sold."""
-    return movements.turnover(clean_sales(spark, archive), clean_inventory(spark, archive))
+    return movements.turnover(*sales_and_counts(spark, archive))
+
+
+def sales_and_counts(spark: SparkSession, archive: str) -> list[DataFrame]:
+    """The clean sales lines and shelf counts, stored for the reports that put both in one order."""
+    return run_side_by_side(spark, [partial(stored, spark, archive) for stored in (_sales, _counts)])
+
+
+def _sales(spark: SparkSession, archive: str) -> DataFrame:
+    return materialize(clean_sales(spark, archive).select(*movements.SALE_COLUMNS), "sales")
 
 
 def _stock(spark: SparkSession, archive: str) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aisleflow.functions.times import MICROS_PER_HOUR, micros_between, utc_date
+from aisleflow.functions.times import MICROS_PER_HOUR, SECONDS_PER_DAY, micros_between, utc_date, utc_day_number
 from aisleflow.gold.measures import LOW_STOCK_THRESHOLD, is_low
 from aisleflow.operators.joins import salted_join
 from aisleflow.operators.ordered import nearest, ordered, total
@@ -22,9 +22,10 @@ def reorder_points(
     stock: DataFrame, sales: DataFrame, days: int = 28, lead_days: int = 7, safety_factor: float = 1.65
 ) -> DataFrame:
     """A threshold for each shelf: its demand over the lead time plus safety stock, from the last ``days`` of trade."""
-    dated = sales.groupBy(*SHELF, utc_date("sale_timestamp").alias("sale_date"))
-    daily = materialize(dated.agg(F.sum("sales_qty").alias("units")), "daily-units")
-    recent = daily.where(F.col("sale_date") > daily.agg(F.date_sub(F.max("sale_date"), days)).scalar())
+    last_day = sales.agg(utc_day_number(F.max("sale_timestamp"))).first()[0] or 0
+    # As a constant, the start of the period reaches the scan, which then skips older files.
+    period = sales.where(F.col("sale_timestamp") >= F.timestamp_seconds(F.lit((last_day + 1 - days) * SECONDS_PER_DAY)))
+    recent = period.groupBy(*SHELF, utc_date("sale_timestamp")).agg(F.sum("sales_qty").alias("units"))
 
     # Dates without sales have no rows. Their zeros enter by the rule for pooling the variances of two samples.
     sold, unsold = F.count("*"), days - F.count("*")

@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 from aisleflow.functions.schemas import quoted
 from aisleflow.session import cached
 from aisleflow.tables.files import escape_glob
-from aisleflow.tables.table import BatchId, Description, Namespace, Table, schema_in
+from aisleflow.tables.table import BatchId, Description, Namespace, Table, digest, schema_in, sql_text
 
 SLICE = "_slice"
 WHOLE = "whole"
+EMPTY = "empty"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -100,14 +101,33 @@ class SnapshotTable(Table):
         return sorted(unused)
 
     def _declare(self, description: Description, listed: dict[str, str]) -> None:
-        """A sliced table appears in the catalog as a view of its current slices."""
         if description["slice_by"]:
-            query = self._view_query(description)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} {self._properties(description)} AS {query}")
+            self._declare_view(description, listed)
         else:
-            location = description["slices"].get(WHOLE, "empty")
-            self.folder.make(location)
-            self._declare_external(description, listed, f"{self.folder.path}/{location}")
+            self._declare_external(description, listed, self._location(description["slices"].get(WHOLE, EMPTY)))
+
+    def _declare_view(self, description: Description, listed: dict[str, str]) -> None:
+        """Slices become partitions of a second, external table. A view of the current ones changes in one step."""
+        schema, parts = schema_in(description), f"{self.name}__slices_{digest(self.folder.path)}"
+        if not self._lists_columns(listed, schema):
+            self.spark.sql(f"DROP TABLE IF EXISTS {parts}")
+            self.spark.sql(
+                f"CREATE TABLE {parts} ({schema.toDDL()}, _folder string) USING parquet "
+                f"PARTITIONED BY (_folder) LOCATION {sql_text(self._location(EMPTY))}"
+            )
+        folders = {sql_text(name): sql_text(f"{self.folder.path}/{name}") for name in description["slices"].values()}
+        if folders:
+            added = (f"PARTITION (_folder = {name}) LOCATION {location}" for name, location in folders.items())
+            self.spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {' '.join(added)}")
+        columns, current = ", ".join(map(quoted, schema.names)), ", ".join(folders) or "NULL"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name} {self._properties(description)} "
+            f"AS SELECT {columns} FROM {parts} WHERE _folder IN ({current})"
+        )
+
+    def _location(self, name: str) -> str:
+        self.folder.make(name)
+        return f"{self.folder.path}/{name}"
 
     def _read(self, description: Description, slices: Collection[str]) -> DataFrame:
         folders = [f"{self.folder.path}/{folder}" for name, folder in description["slices"].items() if name in slices]
@@ -133,14 +153,6 @@ class SnapshotTable(Table):
         batches = (previous["batches"] if previous else {}) | ({batch.writer: batch.number} if batch else {})
         self._describe(schema, after=previous, slice_by=slice_by, slices=slices, batches=batches)
 
-    def _view_query(self, description: Description) -> str:
-        schema = schema_in(description)
-        if not description["slices"]:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
-            return f"SELECT {', '.join(nulls)} WHERE false"
-        files = f"{escape_glob(self.folder.path)}/{{{','.join(description['slices'].values())}}}"
-        return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(files)}"
-
     @staticmethod
     def _slice_of(slice_by: str) -> Column:
         return F.coalesce(F.expr(slice_by).cast("bigint"), F.lit(-1))

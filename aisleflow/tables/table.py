@@ -36,6 +36,10 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 def schema_in(description: Description) -> StructType:
     return StructType.fromJson(description["schema"])
 
@@ -79,15 +83,15 @@ class Table:
         if not self.spark.catalog.tableExists(self.name):
             return {}
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        if properties.get(FOLDER_PROPERTY) != _digest(self.folder.path):
+        if properties.get(FOLDER_PROPERTY) != digest(self.folder.path):
             raise FileExistsError(f"The catalog already has a table {self.name} outside {self.folder.path}")
         return properties
 
     def _properties(self, description: Description) -> str:
         # Digests, because Spark hides a property whose value has a word such as "token" in it.
         properties = {
-            FOLDER_PROPERTY: _digest(self.folder.path),
-            COLUMNS_PROPERTY: _digest(schema_in(description).json()),
+            FOLDER_PROPERTY: digest(self.folder.path),
+            COLUMNS_PROPERTY: digest(schema_in(description).json()),
             VERSION_PROPERTY: description["version"],
         }
         return "TBLPROPERTIES (" + ", ".join(f"'{key}' = '{value}'" for key, value in properties.items()) + ")"
@@ -95,7 +99,7 @@ class Table:
     def _declare_external(self, description: Description, listed: dict[str, str], location: str) -> None:
         """Point the catalog's table at a location. It is external, so dropping it to change columns keeps all files."""
         schema = schema_in(description)
-        if listed.get(COLUMNS_PROPERTY) == _digest(schema.json()):
+        if self._lists_columns(listed, schema):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
             self.spark.sql(f"ALTER TABLE {self.name} SET {self._properties(description)}")
             return
@@ -106,6 +110,6 @@ class Table:
             f"OPTIONS (recursiveFileLookup true) LOCATION {sql_text(location)} {self._properties(description)}"
         )
 
-
-def _digest(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()[:16]
+    @staticmethod
+    def _lists_columns(listed: dict[str, str], schema: StructType) -> bool:
+        return listed.get(COLUMNS_PROPERTY) == digest(schema.json())

@@ -31,21 +31,26 @@ def check_name(kind: str, name: object) -> None:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables named ``catalog.schema.table`` and stored under ``root/catalog/schema/table``."""
+    """Tables named ``catalog.schema.table`` and stored under ``root/catalog/schema/table``.
+
+    A ``prefix`` goes before every schema's name in SQL, so that several warehouses can share a catalog.
+    """
 
     spark: SparkSession
     root: str
     schema: str = DEFAULT_SCHEMA
     catalog: str = SESSION_CATALOG
+    prefix: str = ""
 
     def __post_init__(self) -> None:
         check_name("catalog", self.catalog)
         check_name("schema", self.schema)
+        check_name("schema", self.prefix + self.schema)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared folder, with names that collide with no other."""
-        return cls(spark, scratch_folder(spark, "warehouse"), catalog=f"scratch_{uuid.uuid4().hex[:12]}")
+        return cls(spark, scratch_folder(spark, "warehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def within(self, catalog: str | None, schema: str | None) -> Warehouse:
         """The same root under another catalog or schema, where one is given."""
@@ -53,10 +58,10 @@ class Warehouse:
 
     @property
     def namespace(self) -> str:
-        """The schema's name in SQL. A catalog that Spark has no plug-in for becomes a prefix of the schema."""
+        """The schema's name in SQL. A catalog that Spark has no plug-in for becomes a part of that name."""
         if self.catalog == SESSION_CATALOG or self.spark.conf.get(f"spark.sql.catalog.{self.catalog}", None):
-            return f"{self.catalog}.{self.schema}"
-        return f"{SESSION_CATALOG}.{self.catalog}__{self.schema}"
+            return f"{self.catalog}.{self.prefix}{self.schema}"
+        return f"{SESSION_CATALOG}.{self.prefix}{self.catalog}__{self.schema}"
 
     def append_table(self, name: str, path: str | None = None) -> AppendTable:
         check_name("table", name)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -32,7 +33,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), catalog=Warehouse.scratch(spark).catalog)
+    return Warehouse(spark, str(tmp_path / "warehouse"), catalog=f"chain_{uuid.uuid4().hex[:12]}")
 
 
 @pytest.fixture
@@ -51,6 +52,11 @@ def odd_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_archive(tmp_path_factory.mktemp("odd-archive"))
 
 
+@pytest.fixture(params=["archive", "odd_archive"])
+def any_archive(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_blocks(spark: SparkSession) -> Iterator[None]:
     with default_settings(spark, TINY_BLOCKS):

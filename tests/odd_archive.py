@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import random
@@ -11,6 +12,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.avro_files import avro_container
 from tests.builders import INSTANT, INVENTORY_SCHEMA, SALES_SCHEMA, as_line, basket, count, item, landing_time
 
 STORES = ["s1"] * 6 + ["s2", "s3", "S1", "s1 ", "", "s\N{NON-BREAKING HYPHEN}4", None]
@@ -43,6 +45,7 @@ def write_odd_archive(folder: Path, seed: int = 1) -> str:
         "opening_stock": pa.table(opening),
         "landing_lines": pa.Table.from_pylist(_landing_lines(chance)),
         "landing_files": pa.Table.from_pylist(_landing_files(chance)),
+        "ingest_specs": pa.table({"task_name": list(specs := _ingest_specs()), "spec": list(specs.values())}),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -162,6 +165,53 @@ def _landing_files(chance: random.Random) -> list[dict]:
         "scans/hub/copy.bin": "\x00\x01",
         "scans/hub/empty.bin": "",
     }
-    return [
-        {"file_path": path, "landed_at": landing_time(1), "content": text.encode()} for path, text in contents.items()
+    files = {path: text.encode() for path, text in contents.items()} | _count_sheets() | _depot_files(chance)
+    return [{"file_path": path, "landed_at": landing_time(1), "content": content} for path, content in files.items()]
+
+
+def _count_sheets() -> dict[str, bytes]:
+    header = "snapshot_time;store_id;sku;stock_level;status;best_before;remark"
+    # Some of these records are deliberately short, long or unreadable.
+    records = [
+        '01.03.2025 10:00:00;s1; caf\xe9 ;-3;NA;31.03.2025;"two\nlines; ""quoted"" \\"',
+        '30.02.2025 10:00:00;#2;"NA";many;"";2025-03-31;',
+        "",
+        "01.03.2025 10:00:00;s1;milk;5000000000",
+        "NA;NA;NA;NA;NA;NA;NA",
+        ";;;;;;",
+        "#01.03.2025;s1;milk;2.5;IN_STOCK;NA;note;surplus",
     ]
+    sheets = {"a.csv": [header, *records, records[0]], "bare.csv": [header, ""], "empty.csv": [], "a.CSV": records}
+    return {f"sheets/hub/{name}": "\n".join(lines).encode("latin-1") for name, lines in sheets.items()}
+
+
+def _depot_files(chance: random.Random) -> dict[str, bytes]:
+    """The same counts as Parquet and as Avro, in files that differ in their columns and the order of these."""
+    full = pa.Table.from_pylist([_count(chance) for _ in range(30)], INVENTORY_SCHEMA).select(range(5))
+    layouts = {
+        "full": full,
+        "narrow": full.select(["stock_level", "sku"]),
+        "wide": full.append_column("counted_by", [["night shift"] * len(full)]),
+        "rowless": full.slice(0, 0),
+    }
+    files = {}
+    for name, table in layouts.items():
+        pq.write_table(table, sink := io.BytesIO())
+        files |= {f"depots/hub/{name}.parquet": sink.getvalue(), f"depots/hub/{name}.avro": avro_container(table)}
+    return files
+
+
+def _ingest_specs() -> dict[str, str]:
+    def spec(name: str, folder: str, file_type: str, pattern: str, **entries: object) -> str:
+        state = {"schema_location": f"_state/schemas/{name}", "checkpoint_path": f"_state/progress/{name}"}
+        source = {"source_file_path": folder, "file_type": file_type, "source_file_pattern": pattern}
+        return json.dumps(source | state | {"bronze_destination_table": name} | entries)
+
+    return {
+        "depots": spec("stock", "depots", "avro", "{full,wide}.avro", catalog="other", job_run_id="backfill"),
+        "scans": spec("scans", "scans", "binaryFile", "*", write_options={"trigger_available_now": "false"}),
+        "nothing landed": spec("returns", "returns", "csv", "*.csv", job_run_id=None),
+        "cut off": spec("cut", "feeds", "json", "*")[:-1],
+        "unnamed": spec("", "feeds", "json", "*"),
+        "unsafe": spec("x; DROP TABLE y", "feeds", "xml", "*"),
+    }

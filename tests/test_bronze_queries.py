@@ -8,6 +8,7 @@ import json
 from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import datetime
+from pathlib import Path
 from typing import Any
 
 import pyarrow.parquet as pq
@@ -15,7 +16,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from aisleflow.bronze import queries
-from aisleflow.sources.landing import LandingFolder
+from aisleflow.sources.landing import LINES_PER_BLOCK, LandingFolder
+from tests.avro_files import avro_records
 from tests.builders import frame, landing_time
 from tests.support import assert_matches_definition, assert_same_rows, rows_of, sql
 
@@ -45,74 +47,48 @@ def sheet_records(archive: str) -> Iterator[tuple[tuple, bool]]:
             yield (*values, path), is_sound
 
 
-def avro_records(content: bytes) -> Iterator[dict]:
-    """The records of an uncompressed container whose fields are optional strings and longs."""
-    stream = io.BytesIO(content[4:])
+def test_count_sheets(spark, any_archive):
+    assert_same_rows(queries.ingest_csv_sheets(spark, any_archive), [row for row, _ in sheet_records(any_archive)])
 
-    def number() -> int:
-        value = shift = 0
-        while (byte := stream.read(1)[0]) >= 0x80:
-            value, shift = value | (byte & 0x7F) << shift, shift + 7
-        value |= byte << shift
-        return (value >> 1) ^ -(value & 1)
 
-    def text() -> str:
-        return stream.read(number()).decode()
-
-    header = dict((text(), text()) for _ in range(number()))
-    fields = json.loads(header["avro.schema"])["fields"]
-    readers = {"null": lambda: None, "string": text, "long": number}
-    stream.read(1 + 16)
-    while stream.tell() < len(content) - 4:
-        records, _ = number(), number()
-        for _ in range(records):
-            yield {field["name"]: readers[field["type"][number()]]() for field in fields}
-        stream.read(16)
-
-
-def test_count_sheets(spark, archive):
-    assert_same_rows(queries.ingest_csv_sheets(spark, archive), [row for row, _ in sheet_records(archive)])
-
-
-def test_parse_modes(spark, archive):
+def test_parse_modes(spark, any_archive):
     def totals(rows: list[tuple]) -> tuple[int, int]:
         return len(rows), sum(row[3] or 0 for row in rows)
 
-    every = [row for row, _ in sheet_records(archive)]
-    sound = [row for row, is_sound in sheet_records(archive) if is_sound]
+    every = [row for row, _ in sheet_records(any_archive)]
+    sound = [row for row, is_sound in sheet_records(any_archive) if is_sound]
     assert len(sound) < len(every)
-    assert rows_of(queries.ingest_parse_modes(spark, archive)) == [
+    assert rows_of(queries.ingest_parse_modes(spark, any_archive)) == [
         ("DROPMALFORMED", "completed", *totals(sound)),
         ("FAILFAST", "failed", None, None),
         ("PERMISSIVE", "completed", *totals(every)),
     ]
 
 
-def test_parquet_files(spark, archive):
+def test_parquet_files(spark, any_archive):
     expected = [
         (*map(record.get, (*COUNT_FIELDS, "counted_by")), path)
-        for path, content in files(archive, "depots/*.parquet")
+        for path, content in files(any_archive, "depots/*.parquet")
         for record in pq.read_table(io.BytesIO(content)).to_pylist()
     ]
-    assert_same_rows(queries.ingest_parquet_files(spark, archive), expected)
+    assert_same_rows(queries.ingest_parquet_files(spark, any_archive), expected)
 
 
-def test_avro_files(spark, archive):
+def test_avro_files(spark, any_archive):
     expected = [
         (*map(record.get, COUNT_FIELDS), path)
-        for path, content in files(archive, "depots/*.avro")
+        for path, content in files(any_archive, "depots/*.avro")
         for record in avro_records(content)
     ]
-    assert_same_rows(queries.ingest_avro_files(spark, archive), expected)
+    assert_same_rows(queries.ingest_avro_files(spark, any_archive), expected)
 
 
-@pytest.mark.parametrize("source", ["archive", "odd_archive"])
-def test_rescued_values_are_the_lines_own(spark, request, source):
-    archive = request.getfixturevalue(source)
-    result = queries.ingest_rescued_data(spark, archive)
-    assert_matches_definition(result.drop("_rescued_data"), archive, "rescued_keys")
+def test_rescued_values_are_the_lines_own(spark, any_archive):
+    result = queries.ingest_rescued_data(spark, any_archive)
+    assert_matches_definition(result.drop("_rescued_data"), any_archive, "rescued_keys")
 
-    lines = rows_of(sql(archive, "SELECT line_text, record IS NULL FROM {{landed_records}} WHERE feed = 'inventory'"))
+    landed = "SELECT line_text, record IS NULL FROM {{landed_records}} WHERE feed = 'inventory'"
+    lines = rows_of(sql(any_archive, landed))
     broken = [(text,) for text, is_broken in lines if is_broken]
     assert_same_rows(result.where("malformed").select("_rescued_data"), broken)
     delivered = Counter(pair for text, is_broken in lines if not is_broken for pair in json.loads(text).items())
@@ -140,6 +116,28 @@ def test_every_configured_task_is_ingested_or_refused(spark, archive):
     assert refusals == {"not_object": 2, "missing_field": 3, "bad_options": 2, "bad_name": 4, "unsupported": 2}
 
 
+def test_odd_tasks_are_ingested_or_refused_alike_in_every_replay(spark, odd_archive):
+    expected = [
+        ("cut off", "not_object", None, None),
+        ("depots", "ingested", 60, "backfill"),
+        ("nothing landed", "ingested", 0, "run-1"),
+        ("scans", "ingested", 2, "run-1"),
+        ("unnamed", "missing_field", None, None),
+        ("unsafe", "bad_name", None, None),
+    ]
+    for _ in range(2):
+        assert rows_of(queries.bronze_ingest_by_spec(spark, odd_archive)) == expected
+
+
+def test_a_long_file_is_restored_in_order(spark):
+    numbers = list(range(1, 3 * LINES_PER_BLOCK))
+    lines = [("a.jsonl", landing_time(0), number, str(number % 7 or "")) for number in reversed(numbers)]
+    folder = LandingFolder(spark)
+    assert folder.land_lines(frame(spark, "file_path _landed_at line_no line_text", lines).repartition(3)) == 1
+    restored = Path(folder.path.removeprefix("file:"), "a.jsonl").read_text()
+    assert restored == "".join(f"{number % 7 or ''}\n" for number in numbers)
+
+
 def test_an_archived_path_cannot_leave_the_landing_folder(spark):
     escaping = frame(spark, "file_path _landed_at content", [("feeds/../../outside", landing_time(0), b"x")])
     with pytest.raises(Exception, match="leaves the landing folder"):

@@ -12,22 +12,17 @@ from aisleflow.silver.queries import clean_sales
 from tests.support import rows_of, sql
 
 
-@pytest.fixture(params=["archive", "odd_archive"])
-def either_archive(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
-def test_distinct_customers_are_within_five_percent(spark, either_archive):
-    exact = sql(either_archive, "FROM {{exact_distinct_customers}}")
-    estimates = rows_of(queries.approx_distinct_customers(spark, either_archive))
+def test_distinct_customers_are_within_five_percent(spark, any_archive):
+    exact = sql(any_archive, "FROM {{exact_distinct_customers}}")
+    estimates = rows_of(queries.approx_distinct_customers(spark, any_archive))
     for estimated, true in zip(estimates, rows_of(exact), strict=True):
         assert estimated[:4] == true[:4]
         assert estimated[4] == pytest.approx(true[4], rel=0.05)
 
 
-def test_basket_quantiles_are_within_one_percent_by_rank(spark, either_archive):
-    values = dict(rows_of(sql(either_archive, "FROM {{sorted_basket_values}}")))
-    estimates = rows_of(queries.approx_basket_value_quantiles(spark, either_archive))
+def test_basket_quantiles_are_within_one_percent_by_rank(spark, any_archive):
+    values = dict(rows_of(sql(any_archive, "FROM {{sorted_basket_values}}")))
+    estimates = rows_of(queries.approx_basket_value_quantiles(spark, any_archive))
     sizes = {store: len(found) for store, found in values.items()}
     assert {store: baskets for store, baskets, *_ in estimates} == sizes
     for store, baskets, *quantiles in estimates:
@@ -37,10 +32,10 @@ def test_basket_quantiles_are_within_one_percent_by_rank(spark, either_archive):
             assert first <= last and first - slack <= share * baskets <= last + slack
 
 
-def test_the_audit_sample_draws_from_each_stores_transactions(spark, either_archive):
+def test_the_audit_sample_draws_from_each_stores_transactions(spark, any_archive):
     statement = "SELECT store_id, list(DISTINCT transaction_id) FROM {{clean_sales}} WHERE store_id NOT NULL GROUP BY 1"
-    sample = rows_of(queries.audit_sample(spark, either_archive))
-    populations = dict(rows_of(sql(either_archive, statement)))
+    sample = rows_of(queries.audit_sample(spark, any_archive))
+    populations = dict(rows_of(sql(any_archive, statement)))
     assert {row[0] for row in sample} == set(populations)
     for store, population in populations.items():
         _, numbers, picks, sizes, weights = zip(*(row for row in sample if row[0] == store))

@@ -111,6 +111,11 @@ def test_a_damaged_file_fails_the_run(ingest, landing, file_type):
         ingest(file_type).run()
 
 
+def test_a_json_document_may_start_with_a_byte_order_mark(ingest, landing):
+    write_file(landing / "a.json", '[\n{"id": 1},\n{"id": 2}\n]'.encode("utf-8-sig"))
+    assert rows_of(ingest("json", reader_options={"multiLine": True}).run().read().select("id")) == [(1,), (2,)]
+
+
 def test_binary_files_are_stored_whole(ingest, landing):
     content = bytes(range(256)) * 1_000
     write_file(landing / "a.bin", content)

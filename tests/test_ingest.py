@@ -257,3 +257,8 @@ def test_batches_can_be_limited_by_bytes(ingest, landing):
     batches = []
     ingest(discovery_options={"maxBytesPerTrigger": 15}).run(after_batch=batches.append)
     assert len(batches) == 2
+
+
+def test_two_tasks_cannot_share_their_progress(spark, ingest):
+    with pytest.raises(ValueError, match="each needs its own"):
+        run_ingests(spark, [ingest(), ingest(table="bronze_others")])

@@ -79,6 +79,10 @@ def test_gold_reads_only_what_it_needs(tables):
     assert "LessThan(stock_level,10)" in alerts and "Exchange" not in alerts
 
 
+def test_reorder_points_scan_only_their_period(tables):
+    assert "GreaterThanOrEqual(sale_timestamp" in plan_of(REPORTS["reorder_points"](tables))
+
+
 def test_the_sales_stream_remembers_keys_and_no_values(spark, tables):
     state = spark.read.format("statestore").load(tables.warehouse.checkpoint("silver_sales")).schema
     assert state["key"].dataType.names == list(LINE_KEY)

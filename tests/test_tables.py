@@ -60,9 +60,11 @@ def test_appends_widen_the_table_but_never_retype_it(spark, warehouse):
         table.append(spark.sql("SELECT 'text' AS flag"), BatchId("a", 2))
 
 
-def test_replacing_changes_rows_and_schema_but_not_open_readers(spark, warehouse):
-    table = warehouse.snapshot_table("serving")
+@pytest.mark.parametrize("slice_by", [None, "units"])
+def test_replacing_changes_rows_and_schema_but_not_open_readers(spark, warehouse, slice_by):
+    table = warehouse.snapshot_table("serving", slice_by)
     table.replace(frame(spark, "day units", [(1, 10), (2, 20)]))
+    assert spark.table(table.name).count() == 2
     opened = table.read()
     table.replace(opened.where("day = 2").select(F.lit("x").alias("name"), "units"))
     assert rows_of(spark.table(table.name)) == rows_of(table.read()) == [("x", 20)]
@@ -73,6 +75,7 @@ def test_a_merge_rewrites_only_the_slices_it_touches(spark, warehouse):
     table = warehouse.snapshot_table("totals", slice_by="day div 7")
     table.merge(frame(spark, "day units", [(1, 1), (8, 1), (9, 1), (None, 1)]), add_up)
     before = set(table.folders_in_use())
+    assert spark.table(table.name).count() == 4
     table.merge(frame(spark, "day units", [(8, 5)]), add_up)
     assert len(before) == 3 and len(before & set(table.folders_in_use())) == 2
     assert rows_of(spark.table(table.name)) == rows_of(table.read()) == [(1, 1), (8, 6), (9, 1), (None, 1)]
