@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aisleflow.functions.lineage import LANDED_AT
 from aisleflow.functions.numbers import is_finite
-from aisleflow.operators.joins import salted_join
+from aisleflow.operators.joins import lookup_join, salted_join
 from aisleflow.operators.survivors import first_per_key, top_per_key
 from aisleflow.sales.products import median_prices
 from aisleflow.session import materialize
@@ -43,7 +43,7 @@ def basket_signals(raw: DataFrame) -> DataFrame:
     lines = lines.dropna(subset=[*basket, "sku", "qty"]).withColumn("is_refund", F.col("qty") < 0)
     lines = materialize(first_per_key(lines, [*basket, "sku", "is_refund"], [LANDED_AT, "qty", "unit_price"]), "lines")
     price, usual, quantity = F.col("unit_price"), F.col("median_price"), F.col("qty").cast("double")
-    priced = salted_join(lines, median_prices(lines.where(price > 0)), ["sku"], "transaction_id", "left")
+    priced = lookup_join(lines, median_prices(lines.where(price > 0)), ["sku"], "transaction_id", "left")
 
     def money(condition: Column, amount: Column) -> Column:
         return F.round(F.sum(F.when(condition, F.abs(amount)).otherwise(0.0)), 2)
@@ -59,7 +59,7 @@ def basket_signals(raw: DataFrame) -> DataFrame:
 def suspicious_baskets(raw: DataFrame, per_store: int = 20) -> DataFrame:
     """Score all baskets and list each store's most unusual, with their signals and the main ``reason``."""
     baskets = materialize(basket_signals(raw), "basket-signals")
-    judged = salted_join(baskets, _learn_surprises(baskets), ["store_id"], "transaction_id")
+    judged = lookup_join(baskets, _learn_surprises(baskets), ["store_id"], "transaction_id")
     surprises = [F.col("surprises")[_cell(number, name)] for number, name in enumerate(SIGNALS.values())]
     reasons = [F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in zip(SIGNALS, surprises)]
     score, reason = F.round(sum(surprises), 6).alias("score"), F.greatest(*reasons)["name"].alias("reason")

@@ -6,13 +6,13 @@ guide, and they are found without comparing customers with each other or with th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.operators.joins import salted_join
 from aisleflow.operators.ordered import ordered, total
 from aisleflow.operators.spreading import count_up
-from aisleflow.operators.survivors import first_per_key, top_per_key
+from aisleflow.operators.survivors import top_per_key
 from aisleflow.session import materialize
 
 
@@ -23,26 +23,29 @@ def recommend(history: DataFrame, picks: int = 5) -> DataFrame:
     looked at and none that could be picked is missed.
     """
     purchases = materialize(history.groupBy("customer_id", "store_id", "sku").count(), "purchases")
-    per_store = purchases.groupBy("customer_id", "store_id").agg(F.sum("count").alias("lines"))
-    main_stores = first_per_key(per_store, ["customer_id"], [F.desc("lines"), "store_id"])
-    depths = purchases.groupBy("customer_id").agg((F.count_distinct("sku") + picks).alias("depth"))
-    places = count_up(main_stores.drop("lines").join(depths, "customer_id"), "depth", "place")
-
-    # A place in the chain's ranking comes after every place in the store's.
-    local = salted_join(places, _ranking(purchases, ["store_id"]), ["store_id", "place"], "customer_id", salts=4)
-    chain = salted_join(places, _ranking(purchases, []), ["place"], "customer_id")
-    candidates = local.select("customer_id", "sku", _merit(0)).union(chain.select("customer_id", "sku", _merit(1)))
-    unbought = candidates.join(purchases, ["customer_id", "sku"], "left_anti")
-    distinct = first_per_key(unbought, ["customer_id", "sku"], ["merit"])
-    return top_per_key(distinct, ["customer_id"], ["merit"], picks, "pick_no").select("customer_id", "pick_no", "sku")
-
-
-def _merit(tier: int) -> Column:
-    return F.struct(F.lit(tier).alias("tier"), "place").alias("merit")
-
-
-def _ranking(purchases: DataFrame, keys: list[str]) -> DataFrame:
-    """Each sku's ``place`` from 0 by its distinct buyers, ties by sku."""
-    popularity = purchases.groupBy(*keys, "sku").agg((-F.count_distinct("customer_id")).alias("descending"))
-    ranked = ordered(materialize(popularity, "buyers"), keys, ["descending", "sku"]).before(ahead=total(F.lit(1)))
-    return ranked.rows.select(*keys, "sku", F.zeroifnull("ahead").alias("place"))
+    per_store = purchases.groupBy("customer_id", "store_id").agg(
+        F.sum("count").alias("lines"), F.count("*").alias("skus")
+    )
+    main_store = F.min_by("store_id", F.struct(-F.col("lines"), "store_id")).alias("store_id")
+    customers = per_store.groupBy("customer_id").agg(main_store, (F.sum("skus") + picks).alias("depth"))
+    customers = materialize(customers, "customers")
+    bought = purchases.select("customer_id", "sku")
+
+    in_store = purchases.groupBy("store_id", "sku").agg(F.count("*").alias("buyers"))
+    local = materialize(_best_new(customers, in_store, ["store_id"], bought, picks), "local-picks")
+    unfilled = customers.join(local.where(F.col("pick_no") == picks), "customer_id", "left_anti")
+    in_chain = purchases.groupBy("sku").agg(F.count_distinct("customer_id").alias("buyers"))
+    further = _best_new(unfilled, in_chain, [], bought.union(local.drop("pick_no")), picks)
+
+    both = local.union(further.withColumn("pick_no", F.col("pick_no") + picks)).withColumnRenamed("pick_no", "merit")
+    return top_per_key(both, ["customer_id"], ["merit"], picks, "pick_no").select(*local.columns)
+
+
+def _best_new(customers: DataFrame, buyers: DataFrame, keys: list[str], known: DataFrame, picks: int) -> DataFrame:
+    """Of the skus that share a customer's ``keys`` and aren't ``known`` to them, those with the most ``buyers``."""
+    skus = materialize(buyers.withColumn("descending", -F.col("buyers")), "buyers")
+    ranked = ordered(skus, keys, ["descending", "sku"]).before(ahead=total(F.lit(1))).rows
+    ranking = ranked.select(*keys, "sku", F.zeroifnull("ahead").alias("place"))
+    candidates = salted_join(count_up(customers, "depth", "place"), ranking, [*keys, "place"], "customer_id", salts=4)
+    new = candidates.join(known, ["customer_id", "sku"], "left_anti")
+    return top_per_key(new, ["customer_id"], ["place"], picks, "pick_no").select("customer_id", "pick_no", "sku")

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aisleflow.session import materialize
+
 SALTS = 16
+# Session setting: the largest measured size of a lookup that is sent to all executors.
+BROADCAST_BYTES_SETTING = "spark.aisleflow.broadcastBytes"
+BROADCAST_BYTES = 32 * 1024 * 1024
+BYTES_PER_FIELD = 16
 
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", salts: int = SALTS
 ) -> DataFrame:
-    """An inner, left or semi join of many ``rows`` with a far shorter ``lookup`` that is too long to broadcast.
+    """An inner, left or semi join of many ``rows`` with a far shorter ``lookup``, which needn't fit in memory.
 
     Each key's rows are spread over ``salts`` groups by the column ``spread_by``, and the lookup is repeated for each
     group. As both sides are shuffled afresh, adaptive execution can split a group further, which it can't do when
@@ -22,3 +28,24 @@ def salted_join(
     spread = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Store and measure the lookup first. A small one is broadcast, and a larger one gets a :func:`salted_join`.
+
+    Adaptive execution would also find that a computed lookup is small, but only after it has shuffled all the rows.
+    """
+    stored = materialize(lookup, "lookup")
+    row_bytes = F.octet_length(F.struct(*stored.columns).cast("string")) + BYTES_PER_FIELD * len(stored.columns)
+    if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    # Spark judges a stored table by its compressed size, and doesn't count the salts.
+    return salted_join(rows, stored.hint("merge"), keys, spread_by, how)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))

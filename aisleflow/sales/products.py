@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aisleflow.functions.times import week_start
 from aisleflow.operators.heavy_hitters import heavy_hitters
-from aisleflow.operators.joins import salted_join
+from aisleflow.operators.joins import lookup_join
 from aisleflow.operators.ordered import ordered, total
 from aisleflow.operators.quantiles import exact_percentiles
 from aisleflow.session import materialize
@@ -41,7 +41,7 @@ def price_outliers(lines: DataFrame, factor: float = 2.0) -> DataFrame:
     """The lines priced more than ``factor`` times above or below their sku's median."""
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
-    compared = salted_join(lines, median_prices(lines), ["sku"], "transaction_id").withColumn("direction", direction)
+    compared = lookup_join(lines, median_prices(lines), ["sku"], "transaction_id").withColumn("direction", direction)
     outliers = compared.where(F.col("direction").isNotNull())
     return outliers.select("transaction_id", "sku", "store_id", "unit_price", "median_price", "direction")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisleflow.functions.times import week_start
-from aisleflow.operators.joins import salted_join
+from aisleflow.operators.joins import lookup_join
 from aisleflow.operators.survivors import top_per_key
 from aisleflow.session import materialize
 
@@ -29,7 +29,7 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     in_several_cells = parts.groupBy("transaction_id").count().where(F.col("count") > 1)
     shared = in_several_cells.select("transaction_id", F.col("transaction_id").alias("shared_id"))
     cells = (
-        salted_join(parts, shared, ["transaction_id"], "cell", "left")
+        lookup_join(parts, shared, ["transaction_id"], "cell", "left")
         .groupBy(*CUBE_DIMENSIONS, "shared_id")
         .agg(*sums, F.count_if(F.isnull("shared_id")).alias("own"))
     )

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,11 +59,12 @@ def infer_schema(records: DataFrame, record: Column, text: Column, stored: Struc
 
 def _may_hold_container(text: Column, paths: list[FieldPath]) -> Column:
     """Rules out, without parsing it, a text in which no bracket follows the last key of any of the paths."""
-    keys = [path[-1] for path in paths]
+    keys = {path[-1] for path in paths}
     if not all(key and re.fullmatch(r"\w+", key, re.ASCII) for key in keys):
         return F.lit(True)
-    # A comment may stand before the bracket, and a key may be spelt with escapes.
-    return text.rlike(rf"""(?:{"|".join(keys)})["'\s:]+[\[{{/]|\\u00[3-7]""")
+    # A comment may stand before the bracket, and a key may be spelt with escapes. One pattern for all is slower.
+    patterns = [rf"""{key}["'\s:]++[\[{{/]""" for key in sorted(keys)]
+    return reduce(or_, map(text.rlike, [*patterns, r"\\u00[3-7]"]))
 
 
 def _containers_at(records: DataFrame, record: Column, paths: list[FieldPath]) -> dict[FieldPath, DataType]:

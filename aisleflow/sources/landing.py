@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleflow.functions.lineage import LANDED_AT, SOURCE_FILE
+from aisleflow.operators.joins import lookup_join
 from aisleflow.session import materialize, scratch_folder
 from aisleflow.tables.files import Folder
 
@@ -81,7 +82,8 @@ def landing_waves(lines: DataFrame, *cut_offs: datetime) -> list[DataFrame]:
     def period(landed_at: str) -> Column:
         return sum(((F.col(landed_at) >= F.lit(cut_off)).cast("int") for cut_off in cut_offs), F.lit(0))
 
-    versions = lines.join(lines.groupBy("file_path").agg(F.min(LANDED_AT).alias("first_landed_at")), "file_path")
+    paths = lines.groupBy("file_path").agg(F.min(LANDED_AT).alias("first_landed_at"))
+    versions = lookup_join(lines, paths, ["file_path"], "line_no")
     overwrites = (F.col(LANDED_AT) > F.col("first_landed_at")).cast("int")
     wave = F.greatest(period(LANDED_AT), period("first_landed_at") + overwrites)
     return [versions.where(wave == number).select(*lines.columns) for number in range(len(cut_offs) + 2)]

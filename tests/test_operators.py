@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from aisleflow.operators.components import connected_components
 from aisleflow.operators.cooccurrence import frequent_pairs, frequent_sets
 from aisleflow.operators.heavy_hitters import heavy_hitters
-from aisleflow.operators.joins import salted_join
+from aisleflow.operators.joins import BROADCAST_BYTES_SETTING, lookup_join, salted_join
 from aisleflow.operators.merge import merge_newer, merge_totals
 from aisleflow.operators.ordered import greatest, nearest, ordered, total
 from aisleflow.operators.quantiles import exact_percentiles
 from aisleflow.operators.spreading import count_up
 from aisleflow.operators.timeline import as_of_join, runs, totals_between
+from aisleflow.session import default_settings
 from tests.builders import frame
 from tests.support import assert_same_rows
 
@@ -83,11 +84,13 @@ def test_percentiles_are_exact(spark, tiny_blocks):
     assert_same_rows(exact_percentiles(with_null, ["key"], "value", percents), expected)
 
 
-def test_salted_join_equals_a_plain_one(spark):
+@pytest.mark.parametrize(("join", "limit"), [(salted_join, "0"), (lookup_join, "0"), (lookup_join, "1000")])
+def test_balanced_joins_equal_a_plain_one(spark, join, limit):
     rows = frame(spark, "key id", [(KEYS[number % len(KEYS)], number) for number in range(200)])
     lookup = frame(spark, "key name", [("hot", "x"), ("hot", "y"), ("a", "z"), (None, "none")])
-    for how in ("inner", "left"):
-        assert_same_rows(salted_join(rows, lookup, ["key"], "id", how), rows.join(lookup, "key", how))
+    with default_settings(spark, {BROADCAST_BYTES_SETTING: limit}):
+        for how in ("inner", "left"):
+            assert_same_rows(join(rows, lookup, ["key"], "id", how), rows.join(lookup, "key", how))
 
 
 def test_counting_up_continues_across_pieces(spark):

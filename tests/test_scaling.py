@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.gold.measures import daily_sales, low_stock_alerts
-from aisleflow.operators.joins import salted_join
+from aisleflow.operators.joins import lookup_join, salted_join
 from aisleflow.operators.ordered import ordered, total
 from aisleflow.plans.reports import REPORTS, Inputs
 from aisleflow.session import default_settings, materialize
@@ -112,3 +112,9 @@ def test_a_hot_group_is_cut_even_within_one_instant(one_hot_key, nothing_is_smal
 def test_a_hot_key_is_joined_by_all_tasks(one_hot_key, nothing_is_small):
     sizes = one_hot_key.groupBy("key").agg(F.max("id").alias("last"))
     assert largest_task_share(salted_join(one_hot_key, sizes, ["key"], "id"), "last") < 0.25
+
+
+@pytest.mark.parametrize(("note_length", "is_broadcast"), [(10, True), (50_000, False)])
+def test_a_lookup_is_broadcast_by_its_true_size_however_well_it_packs(spark, one_hot_key, note_length, is_broadcast):
+    notes = spark.range(1_000).select(F.col("id").alias("key"), F.repeat(F.lit("x"), note_length).alias("note"))
+    assert ("Broadcast" in plan_of(lookup_join(one_hot_key, notes, ["key"], "id"))) == is_broadcast
