@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aisleflow.session import materialize
 
 SALTS = 16
+GROUP_PARTS = 4_096
 # Session setting: the largest measured size of a lookup that is sent to all executors.
 BROADCAST_BYTES_SETTING = "spark.aisleflow.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -38,13 +39,40 @@ def lookup_join(
     Adaptive execution would also find that a computed lookup is small, but only after it has shuffled all the rows.
     """
     stored = materialize(lookup, "lookup")
-    row_bytes = F.octet_length(F.struct(*stored.columns).cast("string")) + BYTES_PER_FIELD * len(stored.columns)
-    if (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(rows.sparkSession):
+    if is_small(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
     # Spark judges a stored table by its compressed size, and doesn't count the salts.
     return salted_join(rows, stored.hint("merge"), keys, spread_by, how)
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """Store one side of a join without hot keys, and mark it to be broadcast if it is small or else shuffled."""
+    stored = materialize(lookup, "lookup")
+    return F.broadcast(stored) if is_small(stored) else stored.hint("merge")
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table, measured row by row, may be sent to all executors."""
+    row_bytes = F.octet_length(F.struct(*stored.columns).cast("string")) + BYTES_PER_FIELD * len(stored.columns)
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= _broadcast_limit(stored.sparkSession)
+
+
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[Callable[[Column], Column], Column]
+) -> DataFrame:
+    """Give each row totals over its group, such as ``size=(F.sum, F.lit(1))``. Rows with a null key are left out.
+
+    A window would send a whole group through one task. Here each group is reduced in up to ``GROUP_PARTS`` parts, and
+    only the parts meet. So a function has to hold for its own results, as sum, min and max do. Only parts that exist
+    are joined back, so small groups pay nothing for the salt. The rows are read twice.
+    """
+    spread = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(GROUP_PARTS)))
+    parts = spread.groupBy(*keys, "_part").agg(*(reduce(value).alias(name) for name, (reduce, value) in totals.items()))
+    group = Window.partitionBy(*keys)
+    wholes = parts.withColumns({name: reduce(F.col(name)).over(group) for name, (reduce, _) in totals.items()})
+    return spread.join(wholes, [*keys, "_part"]).drop("_part")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return -1

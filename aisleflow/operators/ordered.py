@@ -116,7 +116,7 @@ def ordered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Order
     places = F.lit(f"[{','.join(cut for _, cut in cuts)}]")
     bounds = F.sort_array(F.from_json(places, ArrayType(place_type), EXACT_INSTANTS))
     is_large = F.xxhash64(_group_of(keys)).isin(sorted({group for group, _ in cuts}))
-    return OrderedGroups(rows.withColumn(BLOCK, F.when(is_large, _rank_among(bounds, len(cuts), place))), keys, order)
+    return OrderedGroups(rows.withColumn(BLOCK, F.when(is_large, rank_among(bounds, len(cuts), place))), keys, order)
 
 
 def _group_of(keys: Sequence[str]) -> Column:
@@ -149,7 +149,7 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> li
     return [tuple(cut) for cut in cuts.select("group", F.to_json("place", EXACT_INSTANTS)).take(2 * most_blocks)]
 
 
-def _rank_among(bounds: Column, count: int, value: Column) -> Column:
+def rank_among(bounds: Column, count: int, value: Column) -> Column:
     """How many of the sorted ``bounds`` are at or below ``value``, by binary search."""
 
     def advance(found: Column, step: Column) -> Column:

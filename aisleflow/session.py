@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +31,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 MOST_JOBS_AT_ONCE = 8
+# Shuffle files otherwise stay on the executors until the application happens to collect its garbage.
+PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -70,11 +76,35 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once into the shared folder and read it back.
 
     Unlike a cache, the result outlives lost executors, ends the lineage of iterative jobs and tells the planner its
-    true size.
+    true size. Inside :func:`temporary_tables` it lasts until that block ends.
+    """
+    return _store(_temporary_folders.get(), frame, label)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove, when the block ends, the tables that it materialized.
+
+    The block gets a function like :func:`materialize` for the results that have to outlast it.
     """
+    keep, made = partial(_store, _temporary_folders.get()), []
+    outer = _temporary_folders.set(made)
+    try:
+        with default_settings(spark, PROMPT_SHUFFLE_CLEANUP):
+            yield keep
+    finally:
+        _temporary_folders.reset(outer)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            folder.getFileSystem(settings).delete(folder, True)
+
+
+def _store(made: list[str] | None, frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
     frame.write.parquet(folder)
+    if made is not None:
+        made.append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
