@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from aisleflow.functions.lineage import LANDED_AT
 from aisleflow.functions.numbers import is_finite
 from aisleflow.operators.joins import lookup_join, salted_join
-from aisleflow.operators.survivors import first_per_key, top_per_key
+from aisleflow.operators.ordered import ordered, total
+from aisleflow.operators.survivors import first_per_key
 from aisleflow.sales.products import median_prices
 from aisleflow.session import materialize
 from aisleflow.silver.sales import sales_lines
@@ -56,16 +57,18 @@ def basket_signals(raw: DataFrame) -> DataFrame:
     )
 
 
-def suspicious_baskets(raw: DataFrame, per_store: int = 20) -> DataFrame:
-    """Score all baskets and list each store's most unusual, with their signals and the main ``reason``."""
+def suspicious_baskets(raw: DataFrame) -> DataFrame:
+    """Score all baskets and rank them in their store, most unusual first. A score of 0 has no main ``reason``."""
     baskets = materialize(basket_signals(raw), "basket-signals")
     judged = lookup_join(baskets, _learn_surprises(baskets), ["store_id"], "transaction_id")
     surprises = [F.col("surprises")[_cell(number, name)] for number, name in enumerate(SIGNALS.values())]
     reasons = [F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in zip(SIGNALS, surprises)]
-    score, reason = F.round(sum(surprises), 6).alias("score"), F.greatest(*reasons)["name"].alias("reason")
-    unusual = judged.select(*baskets.columns, score, reason).where(F.col("score") > 0)
-    ranked = top_per_key(unusual, ["store_id"], [F.desc("score"), "transaction_id"], per_store, "store_rank")
-    return ranked.select("store_id", "store_rank", "transaction_id", "score", "reason", *SIGNALS.values())
+    scored = judged.select(*baskets.columns, F.round(sum(surprises), 6).alias("score"), F.greatest(*reasons).alias("main"))
+    scored = materialize(scored, "scored-baskets").withColumn("usualness", -F.col("score"))
+    ranked = ordered(scored, ["store_id"], ["usualness", "transaction_id"]).before(ahead=total(F.lit(1))).rows
+    rank = (F.zeroifnull("ahead") + 1).alias("store_rank")
+    reason = F.when(F.col("score") > 0, F.col("main.name")).alias("reason")
+    return ranked.select("store_id", rank, "transaction_id", "score", reason, *SIGNALS.values())
 
 
 def _cell(number: int, signal: str) -> Column:

@@ -53,5 +53,5 @@ def recommend_skus(spark: SparkSession, archive: str, start: date = LAST_TWO_WEE
 
 
 def suspicious_baskets(spark: SparkSession, archive: str) -> DataFrame:
-    """Each store's twenty most unusual baskets by refunds, prices and quantities, for loss prevention."""
+    """Every basket, ranked in its store by how unusual its refunds, prices and quantities are."""
     return loss_prevention.suspicious_baskets(read_feed(spark, archive, "sales"))

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aisleflow.operators.joins import salted_join
+from aisleflow.operators.joins import Lookup, salted_join
 from aisleflow.operators.survivors import top_per_key
 from aisleflow.session import materialize
 
@@ -24,29 +24,35 @@ def frequent_pairs(members: DataFrame, min_count: int, chunk_items: int = CHUNK_
 
     This is the prefix filter of set-similarity joins (Chaudhuri, Ganti and Kaushik, 2006). Each item sets aside its
     largest baskets, fewer than ``min_count`` of them. A frequent pair still meets in the smallest basket it shares,
-    so the rest yields all candidates, and the baskets set aside are merely probed for those.
+    so the rest yields all candidates, and the baskets set aside are merely probed for those. Leave out the items
+    that are too rare for any pair first, with :func:`frequent_members`.
     """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large_baskets = materialize(sizes.where(F.col("size") > chunk_items), "large-baskets")
-    small = members.join(large_baskets, "basket", "left_anti").groupBy("basket")
+    large_baskets = Lookup(sizes.where(F.col("size") > chunk_items))
+    small = large_baskets.join(members, ["basket"], "item", "left_anti").groupBy("basket")
     met = _ascending_pairs(small.agg(F.sort_array(F.collect_list("item")).alias("items"))).select("a", "b")
-    if large_baskets.isEmpty():
+    if large_baskets.rows.isEmpty():
         counts = met.groupBy("a", "b").agg(F.count("*").alias("together"))
     else:
-        largest_first = F.struct((-F.col("size")).alias("rank"), "basket")
-        large = members.join(large_baskets, "basket").select("item", largest_first.alias("basket"), "size")
+        largest_first = F.struct((-F.col("size")).alias("rank"), "basket").alias("basket")
+        large = large_baskets.join(members, ["basket"], "item").select("item", largest_first, "size")
         counts = _add_large_baskets(met, materialize(large, "large-members"), min_count, chunk_items)
     return counts.where(F.col("together") >= min_count)
 
 
+def frequent_members(members: DataFrame, min_count: int) -> tuple[DataFrame, Lookup]:
+    """The members whose item lies in at least ``min_count`` baskets, and those items with that ``count``."""
+    popular = Lookup(members.groupBy("item").count().where(F.col("count") >= min_count))
+    return materialize(popular.join(members, ["item"], "basket", "left_semi"), "frequent-members"), popular
+
+
 def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
     """All sorted arrays ``items`` of two or more that lie in at least ``min_count`` baskets, with ``together``.
 
     Sets grow by one item per step. A basket takes part once for each frequent prefix it holds, and only with the items
     that are frequent after that prefix. The arrays hold frequent items only: at most the rows over ``min_count``.
     """
-    popular = materialize(members.groupBy("item").count().where(F.col("count") >= min_count), "frequent-items")
-    members = materialize(members.join(popular, "item", "left_semi"), "frequent-members")
+    members, _ = frequent_members(members, min_count)
     pairs = frequent_pairs(members, min_count).select(F.array("a", "b").alias("items"), "together")
     levels = [materialize(pairs, "frequent-sets")]
     baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
@@ -82,14 +88,16 @@ def _add_large_baskets(met: DataFrame, large: DataFrame, min_count: int, chunk_i
     """Complete the counts of the pairs ``met`` in small baskets by the members of the ``large`` ones."""
     aside_count = min(min_count - 1, MOST_BASKETS_SET_ASIDE)
     aside = top_per_key(large, ["item"], ["basket"], aside_count, "place").groupBy("item")
-    aside = materialize(aside.agg(F.sort_array(F.collect_list("basket")).alias("aside")), "baskets-aside")
-    rest = large.join(aside, "item", "left").where(~F.array_contains("aside", F.col("basket")).eqNullSafe(True))
-    candidates = met.union(_pairs_by_chunk(rest, chunk_items)).groupBy("a", "b").agg(F.count("*").alias("together"))
-    candidates = (
-        materialize(candidates, "candidate-pairs")
-        .join(aside.toDF("a", "aside_a"), "a", "left")
-        .join(aside.toDF("b", "aside_b"), "b", "left")
-    )
+    aside = Lookup(aside.agg(F.sort_array(F.collect_list("basket")).alias("aside")))
+    is_aside = F.array_contains("aside", F.col("basket")).eqNullSafe(True)
+    rest = aside.join(large, ["item"], "basket", "left").where(~is_aside)
+    pairs = met.union(_pairs_by_chunk(rest, chunk_items)).groupBy("a", "b").agg(F.count("*").alias("together"))
+    for own, other in ("ab", "ba"):
+        pairs = aside.join(pairs, [own], other, "left", item=own, aside=f"aside_{own}")
+        # An item that has set nothing aside lies in no further basket, so the counts of its pairs are final.
+        pairs = pairs.where((F.col("together") >= min_count) | F.col(f"aside_{own}").isNotNull())
+    pairs, is_final = materialize(pairs, "candidate-pairs"), F.isnull("aside_a") | F.isnull("aside_b")
+    candidates = pairs.where(~is_final)
 
     def open_questions(own: str, other: str) -> Column:
         """The baskets that one item set aside and that are too small for the other to have done so."""
@@ -101,7 +109,8 @@ def _add_large_baskets(met: DataFrame, large: DataFrame, min_count: int, chunk_i
     known = candidates.select("a", "b", (F.col("together") + both_set_aside).alias("together"))
     probes = candidates.select("a", "b", F.inline(F.concat(open_questions("a", "b"), open_questions("b", "a"))))
     confirmed = probes.join(large, ["basket", "item"], "left_semi").select("a", "b", F.lit(1))
-    return known.union(confirmed).groupBy("a", "b").agg(F.sum("together").alias("together"))
+    completed = known.union(confirmed).groupBy("a", "b").agg(F.sum("together").alias("together"))
+    return completed.union(pairs.where(is_final).select("a", "b", "together"))
 
 
 def _pairs_by_chunk(members: DataFrame, chunk_items: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aisleflow.session import materialize
+from aisleflow.operators.joins import Lookup
 
 STAGES = 3
 COUNTERS_PER_STAGE = 8_192
@@ -28,10 +28,11 @@ def heavy_hitters(
     sketch = counted.groupBy(group, "cell").agg(F.sum(weight).alias("load"))
     group_weight = F.call_function("div", F.sum("load").over(Window.partitionBy(group)), F.lit(STAGES))
     loads = sketch.withColumn("group_weight", group_weight)
-    heavy_cells = materialize(loads.where(F.col("load") * one_in >= F.col("group_weight")), "heavy-cells")
+    heavy_cells = Lookup(loads.where(F.col("load") * one_in >= F.col("group_weight")))
 
-    candidates = rows.withColumn("cell", cell(0)).join(heavy_cells, [group, "cell"])
-    for stage in range(1, STAGES):
-        candidates = candidates.withColumn("cell", cell(stage)).join(heavy_cells, [group, "cell"], "left_semi")
+    candidates = rows.withColumn("spread", F.xxhash64(*rows.columns))
+    for stage in range(STAGES):
+        how = "left_semi" if stage else "inner"
+        candidates = heavy_cells.join(candidates.withColumn("cell", cell(stage)), [group, "cell"], "spread", how)
     totals = candidates.groupBy(group, item, "group_weight").agg(F.sum(weight).alias("item_weight"))
     return totals.where(F.col("item_weight") * one_in >= F.col("group_weight"))

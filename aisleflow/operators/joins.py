@@ -20,7 +20,7 @@ BYTES_PER_FIELD = 16
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", salts: int = SALTS
 ) -> DataFrame:
-    """An inner, left or semi join of many ``rows`` with a far shorter ``lookup``, which needn't fit in memory.
+    """An inner, left, semi or anti join of many ``rows`` with a far shorter ``lookup`` of any size.
 
     Each key's rows are spread over ``salts`` groups by the column ``spread_by``, and the lookup is repeated for each
     group. As both sides are shuffled afresh, adaptive execution can split a group further, which it can't do when
@@ -31,18 +31,30 @@ def salted_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Store and measure the lookup first. A small one is broadcast, and a larger one gets a :func:`salted_join`.
+class Lookup:
+    """A lookup that is stored and measured first. A small one is broadcast, and a larger one is salted.
 
     Adaptive execution would also find that a computed lookup is small, but only after it has shuffled all the rows.
     """
-    stored = materialize(lookup, "lookup")
-    if is_small(stored):
-        return rows.join(F.broadcast(stored), list(keys), how)
-    # Spark judges a stored table by its compressed size, and doesn't count the salts.
-    return salted_join(rows, stored.hint("merge"), keys, spread_by, how)
+
+    def __init__(self, lookup: DataFrame) -> None:
+        self.rows = materialize(lookup, "lookup")
+        self._is_small = is_small(self.rows)
+
+    def join(self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", **names: str) -> DataFrame:
+        """Join ``rows`` with the lookup, whose columns are first given any new ``names``."""
+        stored = self.rows.withColumnsRenamed(names)
+        if self._is_small:
+            return rows.join(F.broadcast(stored), list(keys), how)
+        # Spark judges a stored table by its compressed size, and doesn't count the salts.
+        return salted_join(rows, stored.hint("merge"), keys, spread_by, how)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows with a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup).join(rows, keys, spread_by, how)
 
 
 def measured(lookup: DataFrame) -> DataFrame:

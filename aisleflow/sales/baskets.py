@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.operators.components import connected_components
-from aisleflow.operators.cooccurrence import frequent_pairs, frequent_sets
+from aisleflow.operators.cooccurrence import frequent_members, frequent_pairs, frequent_sets
 from aisleflow.operators.joins import salted_join
 from aisleflow.session import materialize
 
@@ -28,7 +28,7 @@ def pair_affinity(sales: DataFrame, least_shared: int = LEAST_SHARED_BASKETS) ->
     members = _members(sales)
     confidence = F.col("together") / F.col("baskets_a")
     lift = confidence * members.agg(F.count_distinct("basket")).scalar() / F.col("baskets_b")
-    return _pairs(members, _popularity(members), least_shared).select(
+    return _pairs(members, least_shared).select(
         F.col("a").alias("sku_a"),
         F.col("b").alias("sku_b"),
         "together",
@@ -54,15 +54,14 @@ def frequent_sku_sets(sales: DataFrame, least_shared: int = LEAST_SHARED_BASKETS
 def affinity_groups(sales: DataFrame, least_shared: int = LEAST_SHARED_BASKETS, one_in: int = 10) -> DataFrame:
     """Group skus connected by chains of links. Linked skus share one in ``one_in`` of the baskets that hold either."""
     members = _members(sales)
-    popularity = _popularity(members)
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("together")
-    strong = _pairs(members, popularity, least_shared).where(F.col("together") * one_in >= either)
+    strong = _pairs(members, least_shared).where(F.col("together") * one_in >= either)
     links = materialize(strong.select("a", "b"), "links")
 
     roots = connected_components(links).toDF("sku", "group_sku")
     others = roots.groupBy("group_sku").agg(F.count("*").alias("others"))
     degrees = links.select(F.explode(F.array("a", "b")).alias("sku")).groupBy("sku").agg(F.count("*").alias("links"))
-    skus = popularity.select(F.col("item").alias("sku")).join(roots, "sku", "left").join(degrees, "sku", "left")
+    skus = members.select(F.col("item").alias("sku")).distinct().join(roots, "sku", "left").join(degrees, "sku", "left")
     grouped = skus.withColumn("group_sku", F.coalesce("group_sku", "sku"))
     sized = salted_join(grouped, others, ["group_sku"], "sku", "left")
     return sized.select(
@@ -74,10 +73,9 @@ def _members(sales: DataFrame) -> DataFrame:
     return materialize(sales.select(F.col("transaction_id").alias("basket"), F.col("sku").alias("item")), "members")
 
 
-def _popularity(members: DataFrame) -> DataFrame:
-    return materialize(members.groupBy("item").count(), "popularity")
-
-
-def _pairs(members: DataFrame, popularity: DataFrame, least_shared: int) -> DataFrame:
-    pairs = frequent_pairs(members, least_shared)
-    return pairs.join(popularity.toDF("a", "baskets_a"), "a").join(popularity.toDF("b", "baskets_b"), "b")
+def _pairs(members: DataFrame, least_shared: int) -> DataFrame:
+    common, popular = frequent_members(members, least_shared)
+    pairs = frequent_pairs(common, least_shared)
+    for own, other in ("ab", "ba"):
+        pairs = popular.join(pairs, [own], other, item=own, count=f"baskets_{own}")
+    return pairs

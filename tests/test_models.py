@@ -121,14 +121,17 @@ def test_planted_baskets_rank_first_where_they_are_unusual(spark):
         basket("quantity", [item(qty=40)]),
     ]
     raw = baskets(spark, *usual, *wholesale, *planted, *planted)
-    ranked = suspicious_baskets(raw, per_store=4).toArrow().to_pandas()
+    ranked = suspicious_baskets(raw).toArrow().to_pandas()
+    assert len(ranked) == len(usual + wholesale + planted)
+    ranked = ranked[ranked.store_rank <= 4]
     shop, depot = ranked[ranked.store_id == "s1"].set_index("transaction_id"), ranked[ranked.store_id == "depot"]
     assert shop.reason.to_dict() == {row["transaction_id"]: row["transaction_id"] for row in planted}
     assert shop.refund_value["refund"] == 2.0
     assert depot.score.max() < shop.score["quantity"] / 5
 
 
-def test_suspicious_baskets_are_ranked_on_odd_rows(spark, odd_archive):
+def test_suspicious_baskets_are_ranked_on_odd_rows(spark, odd_archive, tiny_blocks):
     ranked = queries.suspicious_baskets(spark, odd_archive).toArrow().to_pandas().sort_values("store_rank")
-    assert np.isfinite(ranked.score).all() and ranked.store_rank.max() == 20
+    assert np.isfinite(ranked.score).all() and (ranked.reason.isna() == (ranked.score == 0)).all()
+    assert (ranked.store_rank == ranked.groupby("store_id").cumcount() + 1).all() and ranked.store_rank.max() > 20
     assert ranked.groupby("store_id").score.is_monotonic_decreasing.all()
