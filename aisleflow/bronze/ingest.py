@@ -2,12 +2,18 @@
 
 A stream finds the new files and keeps the progress. Each micro-batch then reads its files as a plain batch, which
 lets the schema grow from batch to batch without a restart, and from the new files alone.
+
+Where a batch ends mustn't change any result. So the schema is inferred from all files that are waiting, not from the
+first batch of them. And the rows of a *delivery*, all files of one landing time, are shown together: those that a
+batch has read of an unfinished one stay hidden until the batch that completes it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import partial
+import json
+from collections.abc import Callable, Iterable
+from functools import lru_cache, partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +25,12 @@ from aisleflow.functions.lineage import INGEST_TS, IS_MALFORMED, LINEAGE_SCHEMA,
 from aisleflow.functions.schemas import column, leaf_fields, storable, widen
 from aisleflow.operators.spreading import computed_once
 from aisleflow.session import cached, run_side_by_side
-from aisleflow.sources.discovery import discover_files, files_of
+from aisleflow.sources.discovery import FileGroups, discover_files, list_files
 from aisleflow.sources.formats import reader_for
 from aisleflow.sources.formats.base import CORRUPT, LEFT_OVER, MALFORMED, PROBLEM, RAW_RECORD, BatchReader
 from aisleflow.sources.schema_store import SchemaStore
 from aisleflow.sources.spec import IngestSpec
+from aisleflow.streaming.progress import Progress
 from aisleflow.streaming.runner import BatchHook, start_stream
 from aisleflow.tables import AppendTable, BatchId, Warehouse
 
@@ -51,6 +58,9 @@ class Ingest:
         self.table = warehouse.append_table(spec.table)
         self.rejects = warehouse.append_table(f"{spec.table}_rejects", spec.reject_path) if spec.reject_path else None
         self.schemas = SchemaStore(warehouse.spark, spec.schema_location)
+        self._progress = Progress(warehouse.spark, spec.checkpoint_path)
+        # The last listing of the source, for as long as some of its files are waiting. Their schema is stored.
+        self._surveyed: DataFrame | None = None
         rescue_name = spec.rescue_column or RESCUED_DATA
         self._rescue = StructField(rescue_name, StringType(), metadata={"comment": RESCUE_COMMENT})
 
@@ -63,7 +73,7 @@ class Ingest:
 
     def start(self, after_batch: BatchHook | None = None) -> StreamingQuery:
         """Start in the background. Stopping the query keeps the progress of all finished batches."""
-        files = discover_files(self.table.spark, self.spec)
+        files, self._surveyed = discover_files(self.table.spark, self.spec), None
         declared = StructType.fromDDL(self.spec.record_schema) if self.spec.record_schema else StructType()
         added = [self._rescue, StructField(IS_MALFORMED, BooleanType()), *LINEAGE_SCHEMA]
         self.table.create(StructType([*self._columns_for(self.schemas.add(declared)), *added]))
@@ -78,32 +88,70 @@ class Ingest:
             after_batch=after_batch,
         )
 
-    def _ingest_batch(self, listing: DataFrame, batch: BatchId) -> None:
-        files = files_of(listing)
-        if not files:
-            return
-        reader = reader_for(listing.sparkSession, self.spec, files)
-        schema = self._evolve(reader)
-        columns = self._columns_for(schema)
-        mode = self.spec.evolution_mode
-        records = reader.parse(columns, rescue_unknown=mode == "rescue" or (mode != "none" and columns != schema))
-        records = stamp_run(records.withColumn(INGEST_TS, F.current_timestamp()), self.run_id)
-        self._store(records, columns, batch)
+    def stored_rows(self) -> DataFrame:
+        """The rows that this task has stored, without those of other tasks that share the table."""
+        return self.table.read_written_by(self._progress.writer())
 
-    def _evolve(self, reader: BatchReader) -> StructType:
-        stored = self.schemas.load()
-        if stored and self.spec.evolution_mode in ("rescue", "none"):
+    def _ingest_batch(self, listing: DataFrame, batch: BatchId) -> None:
+        spark = listing.sparkSession
+        # A reader remembers what it has learned about its files, which a single group of them then needs only once.
+        reader_of = lru_cache(maxsize=1)(partial(reader_for, spark, self.spec))
+        source = self._surveyed or list_files(spark, self.spec.source_path, self.spec.file_pattern)
+        waiting = self._waiting(source, listing)
+        files, backlog = FileGroups(listing), FileGroups(waiting)
+        unsurveyed = (files,) if self._surveyed else (files, backlog)
+        schema = self._evolve(lambda: (reader_of(tuple(group)) for group in chain(*unsurveyed)))
+        self._surveyed = source if backlog else None
+
+        parts = {batch: files}
+        if unfinished := self._unfinished_deliveries(listing, waiting if backlog else None, batch):
+            is_unfinished = F.unix_micros("modificationTime").isin(unfinished)
+            parts[batch] = FileGroups(listing.where(~is_unfinished))
+            parts[batch.next] = FileGroups(listing.where(is_unfinished))
+        if not parts[batch]:
+            self.table.postpone(batch)
+        for shown_with, groups in parts.items():
+            for number, group in enumerate(groups):
+                self._store(reader_of(tuple(group)), schema, shown_with, f"{batch.number}-{shown_with.number}-{number}")
+        self.table.release(batch)
+
+    def _waiting(self, source: DataFrame, listing: DataFrame) -> DataFrame:
+        """The files that later batches will bring. The stream goes by landing time, so it has skipped older ones."""
+        if not self.spec.latest_first:
+            newest = listing.agg(F.max("modificationTime")).scalar()
+            source = source.where(F.coalesce(F.col("modificationTime") >= newest, F.lit(True)))
+        return self._progress.unseen(source)
+
+    def _unfinished_deliveries(self, listing: DataFrame, waiting: DataFrame | None, batch: BatchId) -> list[int]:
+        """The landing times of this batch that waiting files have too. A replay gets the answer of the first try."""
+        record = f"unfinished/{batch.number}"
+        if not self._progress.folder.has(record):
+            times = []
+            if waiting is not None:
+                shared = listing.select("modificationTime").intersect(waiting.select("modificationTime"))
+                times = shared.agg(F.collect_list(F.unix_micros("modificationTime"))).first()[0]
+            self._progress.folder.make("unfinished")
+            self._progress.folder.create_text(record, json.dumps(times))
+        return json.loads(self._progress.folder.read_text(record))
+
+    def _evolve(self, readers: Callable[[], Iterable[BatchReader]]) -> StructType:
+        stored, first = self.schemas.load(), next(iter(readers()), None)
+        if first is None or (stored and self.spec.evolution_mode in ("rescue", "none")):
             return stored
-        seen = reader.infer(stored)
+        seen, *rare_shapes = first.infer(stored, readers)
         if stored and self.spec.evolution_mode == "failOnNewColumns":
             if new := leaf_fields(widen(stored, seen)).keys() - leaf_fields(stored).keys():
                 raise SchemaChanged(f"Files for {self.table.name} bring new fields: {', '.join(sorted(new))}")
-        return self.schemas.add(seen)
+        return self.schemas.add(seen, *rare_shapes)
 
     def _columns_for(self, schema: StructType) -> StructType:
         return storable(schema, reserved=(*RESERVED_NAMES, self._rescue.name))
 
-    def _store(self, records: DataFrame, columns: StructType, batch: BatchId) -> None:
+    def _store(self, reader: BatchReader, schema: StructType, batch: BatchId, part: str) -> None:
+        columns, mode = self._columns_for(schema), self.spec.evolution_mode
+        records = reader.parse(columns, rescue_unknown=mode == "rescue" or (mode != "none" and columns != schema))
+        records = stamp_run(records.withColumn(INGEST_TS, F.current_timestamp()), self.run_id)
+        stage = partial(self.table.stage, batch=batch, part=part)
         rescued = F.col(LEFT_OVER).alias(self._rescue.name, metadata=self._rescue.metadata)
         is_malformed = F.col(PROBLEM).eqNullSafe(MALFORMED)
         stored = [*map(column, columns.names), rescued, is_malformed.alias(IS_MALFORMED), *LINEAGE_SCHEMA.names]
@@ -112,17 +160,17 @@ class Ingest:
 
         if self.spec.parse_mode == "FAILFAST":
             message = F.format_string(f"{BAD_RECORD_ERROR}, %s, in %s: %s", PROBLEM, SOURCE_FILE, RAW_RECORD)
-            self.table.append(judged.where(F.assert_true(~is_bad, message).isNull()).select(*stored), batch)
+            stage(judged.where(F.assert_true(~is_bad, message).isNull()).select(*stored))
         elif self.rejects is not None:
             # One parse serves both outputs. Rejects go first, as only the table tells that a batch is done.
             with cached(records):
                 rejected = records.where(is_bad).select(PROBLEM, RAW_RECORD, *LINEAGE_SCHEMA.names)
-                self.rejects.append(rejected.toDF(*REJECT_SCHEMA.names), batch)
-                self.table.append(records.where(~is_bad).select(*stored), batch)
+                self.rejects.append(rejected.toDF(*REJECT_SCHEMA.names), BatchId(f"{batch.writer}-{part}", 0))
+                stage(records.where(~is_bad).select(*stored))
         elif self.spec.parse_mode == "DROPMALFORMED":
-            self.table.append(judged.where(~is_bad).select(*stored), batch)
+            stage(judged.where(~is_bad).select(*stored))
         else:
-            self.table.append(records.select(*stored), batch)
+            stage(records.select(*stored))
 
 
 def run_ingests(spark: SparkSession, ingests: Iterable[Ingest]) -> None:

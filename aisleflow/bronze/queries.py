@@ -16,7 +16,6 @@ from aisleflow.bronze.tasks import IngestTasks
 from aisleflow.functions.conform import conform
 from aisleflow.functions.lineage import IS_MALFORMED, JOB_RUN_ID, RESCUED_DATA, SOURCE_FILE
 from aisleflow.functions.numbers import sum_or_zero
-from aisleflow.functions.schemas import leaf_fields
 from aisleflow.sources.archive import FIRST_RUN, REPLAY_CUT_OFF, SECOND_RUN, THIRD_RUN, read_archive
 from aisleflow.sources.records import BASKET_RECORD, COUNT_RECORD, ENTITIES
 from aisleflow.sources.spec import DEFAULT_FILES_PER_BATCH, PARSE_MODES, IngestSpec, InvalidSpec
@@ -68,7 +67,7 @@ def bronze_ingest_by_spec(spark: SparkSession, archive: str) -> DataFrame:
         if isinstance(outcome, InvalidSpec):
             refused.append((task, outcome.refusal.value, None, None))
         else:
-            bronze = outcome.table.read()
+            bronze = outcome.stored_rows()
             counted.append(bronze.agg(F.lit(task), F.lit("ingested"), F.count("*"), F.lit(outcome.run_id)))
     report = spark.createDataFrame(refused, "task_name string, outcome string, row_count bigint, job_run_id string")
     return reduce(DataFrame.union, counted, report)
@@ -117,7 +116,7 @@ def infer_landing_schema(spark: SparkSession, archive: str) -> DataFrame:
     replay = Replay(spark, archive).land_feeds()
     feeds = {entity: replay.feed(entity) for entity in ENTITIES}
     run_ingests(spark, feeds.values())
-    fields = [(feed, *leaf) for feed, ingest in feeds.items() for leaf in leaf_fields(ingest.schemas.load()).items()]
+    fields = [(feed, *leaf) for feed, ingest in feeds.items() for leaf in ingest.schemas.leaves().items()]
     return spark.createDataFrame(fields, "feed string, field_path string, data_type string")
 
 

@@ -25,8 +25,8 @@ class Replay:
         self.landing = LandingFolder(spark)
         self.warehouse = Warehouse.scratch(spark)
 
-    def land_feeds(self) -> Replay:
-        self.landing.land_lines(first_versions(read_archive(self.spark, self.archive, "landing_lines")))
+    def land_feeds(self, lines_table: str = "landing_lines") -> Replay:
+        self.landing.land_lines(first_versions(read_archive(self.spark, self.archive, lines_table)))
         return self
 
     def land_other_files(self) -> Replay:

@@ -1,4 +1,4 @@
--- The sales files' records in the shape of raw_sales.
+-- The sales files' records in the shape of raw_sales, and two keys that only later files bring.
 SELECT record ->> 'transaction_id' AS transaction_id, record ->> 'customer_id' AS customer_id,
     record ->> 'store_id' AS store_id, record ->> 'timestamp' AS "timestamp",
     struct_pack(
@@ -12,6 +12,7 @@ SELECT record ->> 'transaction_id' AS transaction_id, record ->> 'customer_id' A
         ),
         payment_method := record ->> '$.payload.payment_method'
     ) AS payload,
-    file_path AS source_file, landed_at
+    file_path AS source_file, landed_at,
+    record ->> 'channel' AS channel, record ->> '$.payload.coupon_code' AS coupon_code
 FROM {{landed_records}}
 WHERE feed = 'sales'

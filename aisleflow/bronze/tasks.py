@@ -14,7 +14,10 @@ from aisleflow.bronze.ingest import Ingest, run_ingests
 from aisleflow.sources.records import check_entity
 from aisleflow.sources.spec import IngestSpec, InvalidSpec, resolve_path
 from aisleflow.tables import Warehouse
-from aisleflow.tables.files import read_text
+from aisleflow.tables.files import Folder, read_text
+from aisleflow.tables.table import digest
+
+OWNER_FILE = "_task"
 
 
 class UnknownTask(ValueError):
@@ -67,12 +70,29 @@ class IngestTasks:
             raise UnknownTask(f"There is no ingest task {task!r}; there are: {', '.join(sorted(self.specs))}")
         return IngestSpec.from_json(self.specs[task]).relative_to(self.landing)
 
+    def claim(self, spark: SparkSession, task: str) -> IngestSpec:
+        """The task's spec with a schema and progress of its own, even if other tasks name the same locations.
+
+        The first task to use a location keeps it, and every other one gets a folder inside.
+        """
+
+        def own_place(location: str) -> str:
+            folder = Folder(spark, location)
+            if not folder.has(OWNER_FILE):
+                folder.create_text(OWNER_FILE, task)
+            return location if folder.read_text(OWNER_FILE) == task else f"{location}/tasks/{digest(task)}"
+
+        spec = self.spec(task)
+        schema_location, checkpoint_path = map(own_place, (spec.schema_location, spec.checkpoint_path))
+        return replace(spec, schema_location=schema_location, checkpoint_path=checkpoint_path)
+
     def run_all(self, warehouse: Warehouse, run_id: str | None = None) -> dict[str, Ingest | InvalidSpec]:
         """Ingest the available files of all sound tasks side by side. A refused task writes and stops nothing."""
         outcomes: dict[str, Ingest | InvalidSpec] = {}
         for task in self.specs:
             try:
-                outcomes[task] = Ingest(warehouse, replace(self.spec(task), keep_running=False), run_id)
+                spec = self.claim(warehouse.spark, task)
+                outcomes[task] = Ingest(warehouse, replace(spec, keep_running=False), run_id)
             except InvalidSpec as refusal:
                 outcomes[task] = refusal
         run_ingests(warehouse.spark, (outcome for outcome in outcomes.values() if isinstance(outcome, Ingest)))

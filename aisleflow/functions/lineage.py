@@ -26,11 +26,15 @@ LINEAGE_SCHEMA = StructType(
 
 def file_origin() -> list[Column]:
     """Path and modification time of the file that a row is being read from."""
-    # Spark gives the path as a URI, where a plus sign stands for itself and not for a space.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = path_in_uri("_metadata.file_path")
     return [path.alias(SOURCE_FILE), F.col("_metadata.file_modification_time").alias(LANDED_AT)]
 
 
+def path_in_uri(uri: str) -> Column:
+    """Decode a column of URIs, in which a plus sign stands for itself and not for a space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def origin_of(rows: DataFrame) -> list[Column]:
     """The source file and landing time of rows, null where a frame doesn't carry them."""
     return [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,14 +39,26 @@ def struct_of(types: dict[str, DataType]) -> StructType:
 
 def widen(stored: StructType, seen: StructType) -> StructType:
     """Add the newly seen fields, at any depth. No stored field is dropped, moved or given another type."""
-    types = types_of(_merge(stored, seen, lambda kept, _: kept))
+    types = types_of(merge_types(stored, seen, lambda kept, _: kept))
     comments = {field.name: field.metadata for field in stored}
     return StructType([StructField(name, types[name], metadata=comments.get(name)) for name in types])
 
 
 def unify(first: StructType, second: StructType) -> StructType:
     """A schema that holds the values of both: mixed numbers widen, and other mixtures become text."""
-    return _merge(first, second, _common_type)
+    return merge_types(first, second, _common_type)
+
+
+def merge_types(first: DataType, second: DataType, settle: Callable[[DataType, DataType], DataType]) -> DataType:
+    """The fields of both types, at any depth. ``settle`` gives the type of one on which they disagree."""
+    if isinstance(first, StructType) and isinstance(second, StructType):
+        merged = types_of(first)
+        for name, data_type in types_of(second).items():
+            merged[name] = merge_types(merged.get(name, data_type), data_type, settle)
+        return struct_of(merged)
+    if isinstance(first, ArrayType) and isinstance(second, ArrayType):
+        return ArrayType(merge_types(first.elementType, second.elementType, settle))
+    return first if first == second else settle(first, second)
 
 
 def fits(seen: DataType, stored: DataType) -> bool:
@@ -67,16 +79,11 @@ def map_leaves(data_type: DataType, change: Callable[[DataType], DataType]) -> D
     return change(data_type)
 
 
-def leaf_fields(data_type: DataType, path: str = "") -> dict[str, str]:
-    """The type of every scalar field by its path, as in ``payload.items[].qty``."""
-    if isinstance(data_type, ArrayType):
-        return leaf_fields(data_type.elementType, f"{path}[]")
-    if not isinstance(data_type, StructType):
-        return {path: data_type.simpleString()}
-    leaves: dict[str, str] = {}
-    for field in data_type:
-        leaves |= leaf_fields(field.dataType, f"{path}.{field.name}" if path else field.name)
-    return leaves
+def leaf_fields(*shapes: StructType) -> dict[str, str]:
+    """The type of every field that is scalar in all shapes that have it, by a path such as ``payload.items[].qty``."""
+    fields = [field for shape in shapes for field in _fields_within(shape, "")]
+    containers = {path for path, data_type in fields if isinstance(data_type, (StructType, ArrayType))}
+    return {path: data_type.simpleString() for path, data_type in reversed(fields) if path not in containers}
 
 
 def storable(schema: StructType, reserved: Collection[str] = ()) -> StructType:
@@ -94,6 +101,15 @@ def storable(schema: StructType, reserved: Collection[str] = ()) -> StructType:
     return struct_of(kept)
 
 
+def _fields_within(data_type: DataType, path: str) -> Iterator[tuple[str, DataType]]:
+    inner = {f"{path}[]": data_type.elementType} if isinstance(data_type, ArrayType) else {}
+    if isinstance(data_type, StructType):
+        inner = {f"{path}.{name}" if path else name: own for name, own in types_of(data_type).items()}
+    for field in inner.items():
+        yield field
+        yield from _fields_within(field[1], field[0])
+
+
 def _storable_type(data_type: DataType) -> DataType | None:
     if isinstance(data_type, StructType):
         return storable(data_type) or None
@@ -103,17 +119,6 @@ def _storable_type(data_type: DataType) -> DataType | None:
     return StringType() if isinstance(data_type, NullType) else data_type
 
 
-def _merge(first: DataType, second: DataType, settle: Callable[[DataType, DataType], DataType]) -> DataType:
-    if isinstance(first, StructType) and isinstance(second, StructType):
-        merged = types_of(first)
-        for name, data_type in types_of(second).items():
-            merged[name] = _merge(merged.get(name, data_type), data_type, settle)
-        return struct_of(merged)
-    if isinstance(first, ArrayType) and isinstance(second, ArrayType):
-        return ArrayType(_merge(first.elementType, second.elementType, settle))
-    return first if first == second else settle(first, second)
-
-
 def _common_type(first: DataType, second: DataType) -> DataType:
     for family, widest in ((IntegralType, LongType()), (NumericType, DoubleType())):
         if isinstance(first, family) and isinstance(second, family):

@@ -27,6 +27,12 @@ def parse_instant(text: Column) -> Column:
     return readable.try_cast("timestamp")
 
 
+def complete_time(text: Column) -> Column:
+    """Give a bare ISO date the time of midnight, and a time that ends at the minute its seconds. Other text stays."""
+    timed = F.regexp_replace(text, r"\A(\d{4}-\d\d-\d\d)\z", "$1T00:00")
+    return F.regexp_replace(timed, rf"\A(\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d)({OFFSET}?)\z", "$1:00$2")
+
+
 def utc_day_number(instant: Column | str) -> Column:
     """Whole UTC days since 1970-01-01."""
     return F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int")

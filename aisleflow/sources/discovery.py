@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleflow.session import runs_on_one_machine
-from aisleflow.sources.spec import IngestSpec
+from aisleflow.sources.spec import DEFAULT_FILES_PER_BATCH, IngestSpec
 from aisleflow.tables.append import NEVER_FORGET_FILES
 from aisleflow.tables.files import Folder
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 LISTING_TASKS = 500
+MOST_GATHERED_FILES = DEFAULT_FILES_PER_BATCH
 
 
 class LandedFile(NamedTuple):
@@ -22,8 +24,27 @@ class LandedFile(NamedTuple):
     length: int
 
 
+class FileGroups:
+    """The files of a listing in hashed groups of about ``MOST_GATHERED_FILES`` at most, gathered one at a time."""
+
+    def __init__(self, listing: DataFrame) -> None:
+        self._listing = listing.select(*LandedFile._fields)
+        self._first = [LandedFile(*row) for row in self._listing.orderBy("path").take(MOST_GATHERED_FILES + 1)]
+        self._count = -(-listing.count() // MOST_GATHERED_FILES) if len(self._first) > MOST_GATHERED_FILES else 1
+
+    def __bool__(self) -> bool:
+        return bool(self._first)
+
+    def __iter__(self) -> Iterator[list[LandedFile]]:
+        return filter(None, [self._first] if self._count == 1 else map(self._group, range(self._count)))
+
+    def _group(self, number: int) -> list[LandedFile]:
+        own = self._listing.where(F.pmod(F.xxhash64("path"), F.lit(self._count)) == number)
+        return sorted(LandedFile(*row) for row in own.collect())
+
+
 def discover_files(spark: SparkSession, spec: IngestSpec) -> DataFrame:
-    """A stream of the ``path`` and ``length`` of the spec's non-empty files; no file is opened.
+    """A stream of the ``path``, ``modificationTime`` and ``length`` of the spec's non-empty files; no file is opened.
 
     The stream's checkpoint remembers each path, so a file is found once, even if it is overwritten later. Paths with
     a segment that starts with an underscore or a dot are skipped, which lets state lie inside the landing folder.
@@ -36,11 +57,10 @@ def discover_files(spark: SparkSession, spec: IngestSpec) -> DataFrame:
         "pathGlobFilter": spec.file_pattern,
         "cleanSource": "off",
     }
-    # Spark takes a limit on a batch's bytes or on its files, but not both.
-    if "maxbytespertrigger" not in map(str.lower, options):
+    if not spec.limits_bytes:
         options["maxFilesPerTrigger"] = spec.max_files_per_batch
     files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**options).load(spec.source_path)
-    return _without_hidden(files.select("path", "length"), spec.source_path)
+    return _without_hidden(files.drop("content"), spec.source_path)
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -49,11 +69,6 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return _without_hidden(files.drop("content"), folder)
 
 
-def files_of(batch: DataFrame) -> list[LandedFile]:
-    """The files of one micro-batch of :func:`discover_files`: at most the spec's ``max_files_per_batch``."""
-    return sorted(LandedFile(*row) for row in batch.collect())
-
-
 def _limit_listing_tasks(spark: SparkSession) -> None:
     """By default Spark starts a task for every file of a batch, only to ask for its size.
 

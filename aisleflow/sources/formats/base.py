@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial, reduce
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +35,11 @@ class Layout(NamedTuple):
 
     schema: StructType
     paths: list[str]
+    line_end: str | None = None
 
 
 class BatchReader(ABC):
-    """Reads the files of one micro-batch."""
+    """Reads a bounded group of files."""
 
     def __init__(self, spark: SparkSession, spec: IngestSpec, files: Sequence[LandedFile]) -> None:
         self.spark = spark
@@ -47,8 +48,11 @@ class BatchReader(ABC):
         self.paths = [file.path for file in files]
 
     @abstractmethod
-    def infer(self, stored: StructType) -> StructType:
-        """The fields of these files. Those that ``stored`` has as scalars needn't be looked into."""
+    def infer(self, stored: StructType, readers: Callable[[], Iterable[Self]]) -> list[StructType]:
+        """The schema of the files of all ``readers``, however they are grouped, followed by any rare shapes.
+
+        Fields that ``stored`` has as scalars needn't be looked into.
+        """
 
     @abstractmethod
     def parse(self, schema: StructType, rescue_unknown: bool) -> DataFrame:
@@ -72,6 +76,10 @@ class BatchReader(ABC):
             contents = self.load("binaryFile", small, BINARY_FILE_SCHEMA)
             alike = contents.groupBy(F.sha2(header, 256)).agg(F.sort_array(F.collect_list("path")).alias("paths"))
             groups += sorted(row.paths for row in alike.collect())
+        return self.layouts_of(groups, schema_of)
+
+    def layouts_of(self, groups: list[list[str]], schema_of: Callable[[str], StructType]) -> list[Layout]:
+        """The layouts of groups of files that are known to be alike."""
         schemas = run_side_by_side(self.spark, (partial(schema_of, paths[0]) for paths in groups))
         return gather(map(Layout, schemas, groups))
 
@@ -79,7 +87,7 @@ class BatchReader(ABC):
 def gather(layouts: Iterable[Layout]) -> list[Layout]:
     """Unite layouts with equal schemas."""
     united: dict[str, Layout] = {}
-    for schema, paths in layouts:
+    for schema, paths, _ in layouts:
         united.setdefault(schema.json(), Layout(schema, [])).paths.extend(paths)
     return list(united.values())
 

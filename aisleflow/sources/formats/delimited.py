@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable
 from functools import cached_property, reduce
 from itertools import compress
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from aisleflow.functions.lineage import file_origin
+from aisleflow.functions.lineage import SOURCE_FILE, file_origin
 from aisleflow.functions.numbers import number_in
 from aisleflow.functions.schemas import column, struct_of, types_of
 from aisleflow.functions.times import parse_instant
@@ -35,30 +37,32 @@ from aisleflow.sources.formats.base import (
     unify_all,
 )
 
-# Without a header the first record tells the number of columns. It is looked for in this many files.
-FILES_FOR_FIRST_RECORD = 8
 FIRST_LOOK_VALUES = 2_000
 
 
 class CsvReader(BatchReader):
     """A declared schema names the fields by position. Otherwise each file's header does, in its own order.
 
-    A record is malformed if it has too few or too many fields, or one that its type can't read.
+    Without a header the fields are numbered, and each file's first record tells how many that file has. A record is
+    malformed if it has too few or too many fields, or one that its type can't read.
     """
 
-    def infer(self, stored: StructType) -> StructType:
+    def infer(self, stored: StructType, readers: Callable[[], Iterable[Self]]) -> list[StructType]:
         """New columns get the first type that reads all their values, or else text.
 
         Spark's own inference reads all files in a single task if records may span lines.
         """
-        seen = types_of(unify_all(layout.schema for layout in self._layouts))
-        new = [name for name in seen if name not in stored.names]
-        if new and self.spec.infer_types:
-            values = self._values_of(new)
-            # Failing to read a value is slow. A first look rules out most types, and all values then decide.
-            readers = self._readers_of(values, self._readers_of(values.limit(FIRST_LOOK_VALUES), {}))
-            seen |= {name: types[0] for name, types in readers.items() if types}
-        return struct_of(seen)
+        seen: dict[str, DataType] = {}
+        possible: dict[str, list[DataType]] = {}
+        for reader in readers():
+            own = types_of(unify_all(layout.schema for layout in reader._layouts))
+            seen |= own
+            if self.spec.infer_types and (new := [name for name in own if name not in stored.names]):
+                values = reader._values_of(new)
+                # Failing to read a value is slow. A first look rules out most types, and all values then decide.
+                possible |= self._readers_of(values.limit(FIRST_LOOK_VALUES), possible)
+                possible |= self._readers_of(values, possible)
+        return [struct_of(seen | {name: types[0] for name, types in possible.items() if types})]
 
     def parse(self, schema: StructType, rescue_unknown: bool) -> DataFrame:
         return reduce(DataFrame.union, (self._parse(layout, schema, rescue_unknown) for layout in self._layouts))
@@ -68,7 +72,7 @@ class CsvReader(BatchReader):
         fields = {name: known.get(name, StringType()) for name in layout.schema.names}
         unknown = {name: column(name) for name in fields if rescue_unknown and name not in known}
         raw = F.regexp_replace(CORRUPT, r"\A[\r\n]+|[\r\n]+\z", "")
-        return self._scan(layout.paths, struct_of(fields | {CORRUPT: StringType()})).select(
+        return self._scan(layout.paths, struct_of(fields | {CORRUPT: StringType()}), layout.line_end).select(
             *((column(name) if name in fields else F.lit(None).cast(known[name])).alias(name) for name in known),
             *file_origin(),
             F.when(raw.isNotNull(), MALFORMED).alias(PROBLEM),
@@ -79,9 +83,10 @@ class CsvReader(BatchReader):
     def _values_of(self, names: list[str]) -> DataFrame:
         """A row of ``name`` and ``value`` for each filled field of the named columns."""
         scans = []
-        for header, paths in self._layouts:
+        for header, paths, line_end in self._layouts:
             if pairs := [part for name in header.names if name in names for part in (F.lit(name), column(name))]:
-                scans.append(self._scan(paths, header).select(F.explode(F.create_map(*pairs)).alias("name", "value")))
+                fields = F.explode(F.create_map(*pairs)).alias("name", "value")
+                scans.append(self._scan(paths, header, line_end).select(fields))
         return reduce(DataFrame.union, scans).dropna()
 
     def _readers_of(self, values: DataFrame, candidates: dict[str, list[DataType]]) -> dict[str, list[DataType]]:
@@ -108,10 +113,17 @@ class CsvReader(BatchReader):
 
     @cached_property
     def _layouts(self) -> list[Layout]:
+        line_ends, layouts = self._line_ends(), []
+        for schema, paths, _ in self._layouts_by_columns():
+            for line_end in dict.fromkeys(map(line_ends.get, paths)):
+                layouts.append(Layout(schema, [path for path in paths if line_ends.get(path) == line_end], line_end))
+        return layouts
+
+    def _layouts_by_columns(self) -> list[Layout]:
         if self.spec.record_schema:
             return [Layout(StructType.fromDDL(self.spec.record_schema), self.paths)]
         if not self.spec.reader_flag("header"):
-            return [Layout(self._scan(self.paths[:FILES_FOR_FIRST_RECORD]).schema, self.paths)]
+            return self._layouts_by_width()
         # Spark would take the first file's header for all files, and so mix up columns that stand elsewhere.
         separator, comment = self.spec.reader_option("lineSep"), self.spec.reader_option("comment")
         end = re.escape(separator) if separator else r"[\r\n]"
@@ -119,6 +131,39 @@ class CsvReader(BatchReader):
         header = F.regexp_extract(F.decode("content", "ISO-8859-1"), rf"(?s)\A(?:{skipped})*+(.*?)(?:{end}|\z)", 1)
         return self.layouts_by_header(header, lambda path: self._scan([path]).schema)
 
-    def _scan(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
-        zone = self.spec.reader_option("timeZone", "UTC")
-        return self.load("csv", paths, schema, inferSchema=False, timeZone=zone, columnNameOfCorruptRecord=CORRUPT)
+    def _layouts_by_width(self) -> list[Layout]:
+        """Take one file's width, let the executors find all files that have it, and go on with the others."""
+        layouts, rest = [], self.paths
+        while rest:
+            schema = self._scan(rest[:1]).schema or struct_of({"_c0": StringType()})
+            records = self._scan(rest, struct_of(types_of(schema) | {CORRUPT: StringType()}))
+            # Spark counts a record's fields only if all of them are asked for.
+            misfits = _first_records(records, F.struct("*")).where(F.col("first")[CORRUPT].isNotNull())
+            others = {path for (path,) in misfits.select(SOURCE_FILE).collect()} - {rest[0]}
+            layouts.append(Layout(schema, [path for path in rest if path not in others]))
+            rest = [path for path in rest if path in others]
+        return layouts
+
+    def _line_ends(self) -> dict[str, str]:
+        """The line end of each file that has another than LF, if quoted fields may span lines.
+
+        A parser that has to detect the line end turns it into LF everywhere, inside quotes too.
+        """
+        is_wide = re.match("(?i)UTF-?(16|32)", self.spec.reader_option("encoding", ""))
+        if is_wide or self.spec.reader_option("lineSep") or not self.spec.reader_flag("multiLine"):
+            return {}
+        lines = _first_records(self.load("text", self.paths, lineSep="\n"), F.col("value"))
+        unquoted = F.regexp_replace("first", '"[^"]*+(?:"|\\z)', "quoted")
+        line_end = F.when(unquoted.rlike(r"\r(?!\z)"), "\r").when(F.col("first").endswith("\r"), "\r\n")
+        return dict(lines.select(SOURCE_FILE, line_end.alias("line_end")).dropna().collect())
+
+    def _scan(self, paths: list[str], schema: StructType | None = None, line_end: str | None = None) -> DataFrame:
+        options = {"timeZone": self.spec.reader_option("timeZone", "UTC")} | ({"lineSep": line_end} if line_end else {})
+        return self.load("csv", paths, schema, inferSchema=False, columnNameOfCorruptRecord=CORRUPT, **options)
+
+
+def _first_records(scan: DataFrame, record: Column) -> DataFrame:
+    """The path and the ``first`` record of each scanned file that has any."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    records = scan.select(*file_origin(), record.alias("record"), place.alias("place"))
+    return records.groupBy(SOURCE_FILE).agg(F.min_by("record", "place").alias("first"))

@@ -7,22 +7,35 @@ ignore whatever follows an object.
 
 from __future__ import annotations
 
+import re
 from abc import abstractmethod
+from collections.abc import Callable, Iterable
 from functools import cached_property, reduce
 from operator import or_
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructField, StructType
 
 from aisleflow.functions.lineage import LANDED_AT, SOURCE_FILE, file_origin
 from aisleflow.functions.schemas import struct_of
 from aisleflow.sources.formats.base import CORRUPT, LEFT_OVER, MALFORMED, PROBLEM, RAW_RECORD, WRONG_TYPE, BatchReader
-from aisleflow.sources.formats.json_schema import elements_of, fields_of, infer_schema
+from aisleflow.sources.formats.json_schema import elements_of, fields_of, infer_shapes, leaves
 
 END_MARK = "aisleflow: end of the record"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-PARSER_DEFAULTS = {"allowsinglequotes": "false", "timezone": "UTC"}
+PARSER_DEFAULTS = {
+    "allowsinglequotes": "false",
+    "allownonnumericnumbers": "false",
+    "maxstringlen": str(2**31 - 1),
+    "timezone": "UTC",
+}
+# The start of a number, unless it is a short fraction that a double prints just as it was written.
+RESPELT_NUMBER = r"-?+(?!(?:[1-9]\d{0,6}|0(?!\.000))\.(?:\d{0,7}[1-9]|0)(?![\deE]))\d"
+# A shorter text always fits into a variant.
+SURELY_FITTING_BYTES = 8 * 1024 * 1024
+RECORD_TOO_LARGE = "A single JSON record is too large for Spark"
 
 
 class JsonReader(BatchReader):
@@ -36,12 +49,17 @@ class JsonReader(BatchReader):
     def as_object(self) -> Column:
         """One of the ``records`` as a variant; null unless it is exactly one object."""
 
-    def infer(self, stored: StructType) -> StructType:
-        seen = infer_schema(self.records, self.as_object, F.col("text"), stored)
-        return seen if self.spec.infer_types else struct_of(dict.fromkeys(seen.names, StringType()))
+    def infer(self, stored: StructType, readers: Callable[[], Iterable[Self]]) -> list[StructType]:
+        record = self.as_object.alias("record")
+        shapes = infer_shapes(lambda: (reader.records.select("text", record) for reader in readers()), stored)
+        return shapes if self.spec.infer_types else [struct_of(dict.fromkeys(shapes[0].names, StringType()))]
 
     def parse(self, schema: StructType, rescue_unknown: bool) -> DataFrame:
+        """A field that was inferred as a double may be an id. So a number that it wouldn't give back digit for digit
+        is left over as well, though its record has no problem.
+        """
         text, typed = F.col("text"), F.col("typed")
+        inferred = [] if self.spec.record_schema else schema.fields
         is_malformed, is_mistyped = ~F.col("is_sound") & F.col("object").isNull(), typed[CORRUPT].isNotNull()
 
         def is_left_over(key: Column, value: Column) -> Column:
@@ -50,11 +68,12 @@ class JsonReader(BatchReader):
                 if not isinstance(field.dataType, StringType):
                     misfit = is_mistyped & self._typed(text, [field])[CORRUPT].isNotNull()
                     unknown = _has_unknown_keys(value, field.dataType) if rescue_unknown else F.lit(False)
-                    verdict = verdict.when(key == field.name, misfit | unknown)
+                    respelt = _may_respell_number(text, [field] if field in inferred else [])
+                    verdict = verdict.when(key == field.name, misfit | unknown | respelt)
             return verdict.otherwise(False)
 
-        left_over = F.when(is_mistyped | rescue_unknown, F.map_filter(fields_of(F.col("object")), is_left_over))
-        records = self._parsed(schema, always_object=rescue_unknown).withColumn("left_over", left_over)
+        records = self._parsed(schema, needs_object=_may_respell_number(text, inferred) | rescue_unknown)
+        records = records.withColumn("left_over", F.map_filter(fields_of(F.col("object")), is_left_over))
         return records.select(
             *(F.when(~is_malformed, typed[name]).alias(name) for name in schema.names),
             SOURCE_FILE,
@@ -64,8 +83,8 @@ class JsonReader(BatchReader):
             F.when(is_malformed, text).when(F.size("left_over") > 0, F.to_json("left_over")).alias(LEFT_OVER),
         )
 
-    def _parsed(self, schema: StructType, always_object: bool) -> DataFrame:
-        """The records with the struct ``typed``, ``is_sound`` and, where that is false, the variant ``object``.
+    def _parsed(self, schema: StructType, needs_object: Column) -> DataFrame:
+        """The records with the struct ``typed``, ``is_sound`` and, if unsound or needed, the variant ``object``.
 
         A key is slipped in before a record's last brace. If the parser reaches it without complaint, the text is one
         object with fitting values. So most records are parsed once, and only the others are looked into.
@@ -77,23 +96,26 @@ class JsonReader(BatchReader):
             self.records.withColumn("marked", self._typed(F.when(text.endswith("}"), with_mark), fields))
             .withColumn("is_sound", marked[END_MARK].isNotNull() & marked[CORRUPT].isNull())
             .withColumn("typed", F.when(is_sound, marked).otherwise(self._typed(text, fields)))
-            .withColumn("object", F.when(~is_sound | always_object, self.as_object))
+            .withColumn("object", F.when(~is_sound | needs_object, self.as_object))
         )
 
     def _typed(self, text: Column, fields: list[StructField]) -> Column:
         """The text parsed into fields; one that doesn't fit its type is null and sets the corrupt-record field."""
         return F.from_json(text, StructType([*fields, StructField(CORRUPT, StringType())]), self._parser_options)
 
-    def _sole_value(self, text: Column, opening: str) -> Column:
-        """The text as a variant if it is exactly one JSON value, starting with a character of ``opening``."""
+    def _sole_value(self, text: Column, opening: str, kind: str = "variant") -> Column:
+        """The text as a ``kind``, or a list as an array of them, if it is exactly one value that starts so."""
+        is_list = opening == "["
+        mark = f'["{END_MARK}"]' if is_list else f'"{END_MARK}"'
 
         def ends_with_mark(values: Column) -> Column:
-            return (F.size(values) == 2) & (F.get(values, 1).try_cast("string") == END_MARK)
+            return (F.size(values) == 2) & F.get(values, 1).try_cast("string").contains(END_MARK)
 
         # Spark stops parsing after the first value. In a list with a known last element, nothing can hide behind it.
-        in_list = F.concat(F.lit("["), text, F.lit(f'\n,"{END_MARK}"]'))
-        whole = F.filter(F.array(F.from_json(in_list, "array<variant>", self._parser_options)), ends_with_mark)
-        return F.when(text.rlike(rf"\A\s*[{opening}]"), F.get(F.get(whole, 0), 0))
+        in_list = F.concat(F.lit("["), text, F.lit(f"\n,{mark}]"))
+        values = F.from_json(in_list, f"array<array<{kind}>>" if is_list else f"array<{kind}>", self._parser_options)
+        whole = F.filter(F.array(values), ends_with_mark)
+        return F.when(text.rlike(rf"\A\s*\{opening}"), F.get(F.get(whole, 0), 0))
 
     def _texts(self, whole_files: bool) -> DataFrame:
         """The lines or whole files that aren't blank."""
@@ -122,18 +144,29 @@ class JsonLinesReader(JsonReader):
 
 
 class JsonDocumentReader(JsonReader):
-    """A document that isn't valid as a whole is one malformed record, however much of its start is sound."""
+    """A document that isn't valid as a whole is one malformed record, however much of its start is sound.
+
+    One task reads a document, which can't exceed 2 GiB. Each element of a list is parsed by itself, and can't exceed
+    the 128 MiB of a variant. Beyond either size the run fails.
+    """
 
     @cached_property
     def records(self) -> DataFrame:
-        document, element = F.col("document"), F.col("element")
-        documents = self._texts(whole_files=True).withColumn("document", self._sole_value(F.col("text"), r"{\["))
+        text, parsed, element = F.col("text"), F.col("parsed"), F.col("element")
+
+        def elements_as(kind: str) -> Column:
+            sole = F.filter(F.array(F.array(self._sole_value(text, "{", kind))), lambda one: one[0].isNotNull())
+            return F.coalesce(self._sole_value(text, "[", kind), F.get(sole, 0))
+
+        is_too_large = (F.octet_length(text) > SURELY_FITTING_BYTES) & elements_as("string").isNotNull()
+        failure = F.raise_error(F.format_string(f"{RECORD_TOO_LARGE} in %s", SOURCE_FILE))
+        documents = self._texts(whole_files=True).withColumn("parsed", elements_as("variant"))
         elements = documents.select(
-            F.when(document.isNull(), F.col("text")).alias("broken"),
+            F.when(parsed.isNull(), F.when(is_too_large, failure).otherwise(text)).alias("broken"),
             SOURCE_FILE,
             LANDED_AT,
-            F.coalesce(elements_of(document), F.array(document)).alias("elements"),
-        ).withColumn("element", F.explode("elements"))
+            parsed,
+        ).withColumn("element", F.explode(F.coalesce(parsed, F.array(F.lit(None).cast("variant")))))
         return elements.select(F.coalesce("broken", F.to_json(element)).alias("text"), SOURCE_FILE, LANDED_AT, element)
 
     @property
@@ -141,6 +174,18 @@ class JsonDocumentReader(JsonReader):
         return F.when(fields_of(F.col("element")).isNotNull(), F.col("element"))
 
 
+def _may_respell_number(text: Column, fields: list[StructField]) -> Column:
+    """Rules out, without parsing it, a text whose numbers the doubles among these fields would all give back."""
+    keys = {path[-1] for path, leaf in leaves(StructType(fields)) if leaf == DoubleType()}
+    if not keys:
+        return F.lit(False)
+    anywhere = text.rlike(rf"[:,\[]\s*+{RESPELT_NUMBER}")
+    if not all(key and re.fullmatch(r"\w+", key, re.ASCII) for key in keys):
+        return anywhere
+    after_keys = [text.rlike(rf"""{key}["'\s]*+:\s*+{RESPELT_NUMBER}""") for key in sorted(keys)]
+    return reduce(or_, after_keys, text.contains("\\u00") & text.rlike(r"\\u00[3-7]") & anywhere)
+
+
 def _has_unknown_keys(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
         return F.exists(elements_of(value), lambda element: _has_unknown_keys(element, data_type.elementType))

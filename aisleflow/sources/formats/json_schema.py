@@ -1,15 +1,18 @@
 """Infer the schema of JSON records on the executors.
 
 Spark's own inference turns a field into text as soon as one record has a scalar where the others have an object, so
-a single odd line would flatten the payload of a whole feed. Here objects win over lists, and both over scalars.
+a single odd line would flatten the payload of a whole feed. Here a field gets the shape that most of its values have.
+In a tie, objects win over lists, and both over scalars.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +23,33 @@ from pyspark.sql.types import (
     DoubleType,
     FractionalType,
     LongType,
+    NullType,
+    NumericType,
     StringType,
     StructType,
     VariantType,
 )
 
-from aisleflow.functions.schemas import struct_of, types_of
+from aisleflow.functions.schemas import merge_types, struct_of, types_of
 
 # The way to a value: a key for each object and None for each list that it lies in.
 FieldPath = tuple[str | None, ...]
+# Gives the records anew for each pass, group by group: their ``text`` and, as a variant, the object ``record``.
+RecordGroups = Callable[[], Iterable[DataFrame]]
+
+# The kinds of value, in the order in which they win a tie.
+SCALAR, LIST, OBJECT = range(3)
+# Only so much of a description of types is gathered. More comes of objects that are keyed by ids.
+MOST_SCHEMA_CHARACTERS = 1_000_000
+TOO_MANY_KEYS = "The records have too many different keys for columns; declare a record_schema, with maps for those"
+
+
+class Shape(NamedTuple):
+    """How many values of a field are of one kind, and their common type."""
+
+    values: int
+    kind: int
+    data_type: DataType
 
 
 def fields_of(value: Column) -> Column:
@@ -41,20 +62,39 @@ def elements_of(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def infer_schema(records: DataFrame, record: Column, text: Column, stored: StructType) -> StructType:
-    """The schema of the variant objects ``record``, parsed from ``text``. All are read and only types are gathered.
+def infer_shapes(groups: RecordGroups, stored: StructType) -> list[StructType]:
+    """The schema of the records, and then one for each object or list that lost to another shape of its field.
 
-    One pass suffices unless fields are mixed. Then another looks for objects and lists in them, except where the
-    stored schema has already settled on a scalar.
+    All records are read and only types are gathered. One pass suffices unless fields are mixed. Then another looks for
+    objects and lists in them, except where the stored schema has settled on a scalar, and a third counts the scalars
+    where it found any.
     """
-    seen = _parse_type(records.agg(F.schema_of_variant_agg(record)).first()[0])
-    if not isinstance(seen, StructType):
-        return StructType()
-    settled = {path for path, _ in _leaves(stored)}
-    while mixed := [path for path, leaf in _leaves(seen) if isinstance(leaf, VariantType) and path not in settled]:
+    types = (_parse_type(group.agg(_type_of(F.col("record"))).first()[0]) for group in groups())
+    seen = reduce(_common_type, types, NullType())
+    shapes = [seen if isinstance(seen, StructType) else StructType()]
+    settled = {path for path, _ in leaves(stored)}
+    while mixed := [
+        path for shape in shapes for path, leaf in leaves(shape) if leaf == VariantType() and path not in settled
+    ]:
         settled.update(mixed)
-        seen = _substitute(seen, _containers_at(records.where(_may_hold_container(text, mixed)), record, mixed))
-    return _column_type(seen)
+        suspects = (group.where(_may_hold_container(F.col("text"), mixed)) for group in groups())
+        containers = _shapes_at(suspects, mixed, [LIST, OBJECT])
+        scalars = _shapes_at(groups(), list(containers), [SCALAR]) if containers else {}
+        for path, found in containers.items():
+            usual, *rare = sorted([*found, *scalars[path]], reverse=True)
+            shapes = [_substitute(shape, path, usual.data_type) for shape in shapes]
+            shapes += [_nested(path, shape.data_type) for shape in rare if shape.kind != SCALAR]
+    return [_column_type(shape) for shape in shapes]
+
+
+def leaves(data_type: DataType, path: FieldPath = ()) -> Iterator[tuple[FieldPath, DataType]]:
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from leaves(field.dataType, (*path, field.name))
+    elif isinstance(data_type, ArrayType):
+        yield from leaves(data_type.elementType, (*path, None))
+    else:
+        yield path, data_type
 
 
 def _may_hold_container(text: Column, paths: list[FieldPath]) -> Column:
@@ -67,20 +107,22 @@ def _may_hold_container(text: Column, paths: list[FieldPath]) -> Column:
     return reduce(or_, map(text.rlike, [*patterns, r"\\u00[3-7]"]))
 
 
-def _containers_at(records: DataFrame, record: Column, paths: list[FieldPath]) -> dict[FieldPath, DataType]:
+def _shapes_at(groups: Iterable[DataFrame], paths: list[FieldPath], kinds: list[int]) -> dict[FieldPath, list[Shape]]:
     value = F.col("value")
+    kind = F.when(fields_of(value).isNotNull(), OBJECT).when(elements_of(value).isNotNull(), LIST).otherwise(SCALAR)
     found = F.array(*(_values_at(F.col("record"), path) for path in paths))
-    shapes = (
-        records.select(record.alias("record"))
-        .select(F.posexplode(found).alias("path", "values"))
-        .select("path", F.explode("values").alias("value"))
-        .groupBy("path")
-        .agg(
-            F.schema_of_variant_agg(F.when(elements_of(value).isNotNull(), value)),
-            F.schema_of_variant_agg(F.when(fields_of(value).isNotNull(), value)),
-        )
-    )
-    return {paths[number]: _parse_type(text) for number, *texts in shapes.collect() for text in texts if text != "VOID"}
+    totals: dict[tuple[int, int], Shape] = {}
+    for group in groups:
+        at_paths = group.select(F.posexplode(found).alias("path", "values"))
+        values = at_paths.select("path", F.explode("values").alias("value")).withColumn("kind", kind)
+        wanted = values.where(value.isNotNull() & ~F.is_variant_null(value) & F.col("kind").isin(kinds))
+        for number, own, count, text in wanted.groupBy("path", "kind").agg(F.count("*"), _type_of(value)).collect():
+            before = totals.get((number, own), Shape(0, own, NullType()))
+            totals[number, own] = Shape(before.values + count, own, _common_type(before.data_type, _parse_type(text)))
+    shapes = defaultdict(list)
+    for (number, _), shape in sorted(totals.items()):
+        shapes[paths[number]].append(shape)
+    return shapes
 
 
 def _values_at(value: Column, path: FieldPath) -> Column:
@@ -91,28 +133,43 @@ def _values_at(value: Column, path: FieldPath) -> Column:
     return F.flatten(F.array_compact(F.transform(elements_of(value), lambda element: _values_at(element, path[1:]))))
 
 
+def _type_of(values: Column) -> Column:
+    described = F.schema_of_variant_agg(values)
+    return F.when(F.length(described) > MOST_SCHEMA_CHARACTERS, F.raise_error(TOO_MANY_KEYS)).otherwise(described)
+
+
 def _parse_type(text: str) -> DataType:
     """Spark describes variants in DDL, except that it calls a struct an object."""
     return DataType.fromDDL(re.sub(r"(`[^`]*`)|\bOBJECT<", lambda match: match[1] or "STRUCT<", text))
 
 
-def _leaves(data_type: DataType, path: FieldPath = ()) -> Iterator[tuple[FieldPath, DataType]]:
-    if isinstance(data_type, StructType):
-        for field in data_type:
-            yield from _leaves(field.dataType, (*path, field.name))
-    elif isinstance(data_type, ArrayType):
-        yield from _leaves(data_type.elementType, (*path, None))
-    else:
-        yield path, data_type
+def _common_type(first: DataType, second: DataType) -> DataType:
+    """Merge the types of two groups of values as Spark does within one."""
 
+    def settle(one: DataType, other: DataType) -> DataType:
+        if NullType() in (one, other):
+            return other if one == NullType() else one
+        return DoubleType() if isinstance(one, NumericType) and isinstance(other, NumericType) else VariantType()
 
-def _substitute(data_type: DataType, types: dict[FieldPath, DataType], path: FieldPath = ()) -> DataType:
-    if isinstance(data_type, StructType):
-        fields = types_of(data_type).items()
-        return struct_of({name: _substitute(inner, types, (*path, name)) for name, inner in fields})
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_substitute(data_type.elementType, types, (*path, None)))
-    return types.get(path, data_type)
+    return merge_types(first, second, settle)
+
+
+def _substitute(data_type: DataType, path: FieldPath, settled: DataType) -> DataType:
+    """Give the mixed field at a path its type, if this shape has it."""
+    if not path:
+        return settled if data_type == VariantType() else data_type
+    if isinstance(data_type, ArrayType) and path[0] is None:
+        return ArrayType(_substitute(data_type.elementType, path[1:], settled))
+    if isinstance(data_type, StructType) and path[0] in data_type.names:
+        return struct_of(types_of(data_type) | {path[0]: _substitute(data_type[path[0]].dataType, path[1:], settled)})
+    return data_type
+
+
+def _nested(path: FieldPath, data_type: DataType) -> DataType:
+    """A schema of nothing but the field at a path."""
+    for key in reversed(path):
+        data_type = ArrayType(data_type) if key is None else struct_of({key: data_type})
+    return data_type
 
 
 def _column_type(seen: DataType) -> DataType:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import cached_property, reduce
+from typing import Self
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow import parquet
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +25,9 @@ from aisleflow.sources.formats.base import (
     BatchReader,
     Layout,
     as_json,
-    gather,
     unify_all,
 )
+from aisleflow.sources.task_files import locate
 
 
 class TypedReader(BatchReader):
@@ -34,8 +38,8 @@ class TypedReader(BatchReader):
 
     file_format: str
 
-    def infer(self, stored: StructType) -> StructType:
-        return unify_all(layout.schema for layout in self.layouts)
+    def infer(self, stored: StructType, readers: Callable[[], Iterable[Self]]) -> list[StructType]:
+        return [unify_all(layout.schema for reader in readers() for layout in reader.layouts)]
 
     def parse(self, schema: StructType, rescue_unknown: bool) -> DataFrame:
         return reduce(DataFrame.union, (self._parse(layout, schema, rescue_unknown) for layout in self.layouts))
@@ -80,17 +84,21 @@ class ParquetReader(TypedReader):
 
     @cached_property
     def layouts(self) -> list[Layout]:
-        return gather(self._agreeing(self.paths))
-
-    def _agreeing(self, paths: list[str]) -> list[Layout]:
-        """Merge the files' footers on the executors, halving the list wherever a column's types clash."""
+        """Merge the files' footers on the executors. Where types clash, one more job sorts the files by their footers."""
         try:
-            return [Layout(self.load(self.file_format, paths, mergeSchema=True).schema, paths)]
+            return [Layout(self.load(self.file_format, self.paths, mergeSchema=True).schema, self.paths)]
         except (Py4JJavaError, AnalysisException) as error:
-            if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+            if "CANNOT_MERGE" not in str(error):
                 raise
-        middle = len(paths) // 2
-        return self._agreeing(paths[:middle]) + self._agreeing(paths[middle:])
+
+        @F.arrow_udf("string")
+        def columns_in_footer(paths: pa.Array) -> pa.Array:
+            footers = (parquet.read_metadata(path, filesystem=files) for files, path in map(locate, paths.to_pylist()))
+            return pa.array([repr(list(footer.schema)) for footer in footers], pa.string())
+
+        listing = self.spark.createDataFrame(pa.table({"path": self.paths}))
+        alike = listing.groupBy(columns_in_footer("path")).agg(F.sort_array(F.collect_list("path")).alias("paths"))
+        return self.layouts_of(sorted(row.paths for row in alike.select("paths").collect()), self._schema_of)
 
 
 class AvroReader(TypedReader):

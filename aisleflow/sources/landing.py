@@ -11,7 +11,6 @@ from datetime import datetime
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from aisleflow.functions.lineage import LANDED_AT, SOURCE_FILE
 from aisleflow.operators.joins import lookup_join
 from aisleflow.session import materialize, scratch_folder
+from aisleflow.sources.task_files import locate
 from aisleflow.tables.files import Folder
 
 # Tasks get this module's functions with the job, so executors needn't have the library installed.
@@ -96,7 +96,7 @@ def first_versions(lines: DataFrame) -> DataFrame:
 
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Stream sorted pieces into their files; a task holds one batch at a time, however long a file is."""
-    files, root = fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
+    files, root = locate(folder)
     pieces = (piece for batch in batches for piece in zip(*(values.to_pylist() for values in batch.columns)))
     for (file_path, micros), version in groupby(pieces, itemgetter(0, 1)):
         path = posixpath.normpath(posixpath.join(root, file_path))

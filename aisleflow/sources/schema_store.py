@@ -5,29 +5,40 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from aisleflow.functions.schemas import widen
+from aisleflow.functions.schemas import fits, leaf_fields, widen
 from aisleflow.tables.files import Folder, VersionedDocument
 
 
 class SchemaStore:
-    """Every change adds a numbered file at the location, which so also tells when each field first came."""
+    """Every change adds a numbered file at the location, which so also tells when each field first came.
+
+    Beside the schema of the columns it keeps the *rare shapes*: those that fields had in a minority of the records.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._document = VersionedDocument(Folder(spark, location))
 
     def load(self) -> StructType:
         """The stored schema; without fields if none is stored."""
-        return self._schema_in(self._document.load())
+        return self._shapes_in(self._document.load())[0]
+
+    def leaves(self) -> dict[str, str]:
+        """The types of the scalar fields of all shapes, by their paths."""
+        return leaf_fields(*self._shapes_in(self._document.load()))
 
-    def add(self, seen: StructType) -> StructType:
+    def add(self, seen: StructType, *rare_shapes: StructType) -> StructType:
         """Widen the stored schema by the fields that it lacks, and return it."""
         document = self._document.load()
-        stored = self._schema_in(document)
-        widened = widen(stored, seen)
-        if widened != stored:
-            self._document.save({"schema": widened.jsonValue()}, after=document)
-        return widened
+        stored = self._shapes_in(document)
+        shapes = [widen(stored[0], seen), *stored[1:]]
+        shapes += [rare for rare in rare_shapes if not any(fits(rare, known) for known in shapes)]
+        if shapes != stored:
+            schema, *rare = (shape.jsonValue() for shape in shapes)
+            self._document.save({"schema": schema, "rare_shapes": rare}, after=document)
+        return shapes[0]
 
     @staticmethod
-    def _schema_in(document: dict | None) -> StructType:
-        return StructType.fromJson(document["schema"]) if document else StructType()
+    def _shapes_in(document: dict | None) -> list[StructType]:
+        if document is None:
+            return [StructType()]
+        return [StructType.fromJson(shape) for shape in (document["schema"], *document.get("rare_shapes", ()))]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -11,6 +12,8 @@ from typing import Any
 
 from aisleflow.tables import InvalidName, check_name
 
+log = logging.getLogger(__name__)
+
 # The keys and values of a spec file.
 REQUIRED_FIELDS = (
     "source_file_path",
@@ -24,8 +27,10 @@ OPTION_FIELDS = ("reader_options", "autoloader_options", "write_options")
 FILE_TYPES = ("csv", "json", "parquet", "avro", "text", "binaryFile")
 PARSE_MODES = ("PERMISSIVE", "DROPMALFORMED", "FAILFAST")
 EVOLUTION_MODES = ("addNewColumns", "rescue", "failOnNewColumns", "none")
+TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
+FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
-# A batch's file names are gathered in one place, so a batch always has a limit.
+# A batch that fails starts over, so it always has a limit. The limit never changes what is stored.
 DEFAULT_FILES_PER_BATCH = 20_000
 
 
@@ -96,7 +101,11 @@ class IngestSpec:
 
     @classmethod
     def from_mapping(cls, document: Any) -> IngestSpec:
-        """Read the content of a spec file. Option names ignore case and any prefix up to a dot."""
+        """Read the content of a spec file. Option names ignore case and any prefix up to a dot.
+
+        Values of options ignore case too, except the output mode. One that makes no sense gives a warning and leaves
+        the default in force.
+        """
         if not isinstance(document, Mapping):
             raise InvalidSpec(Refusal.NOT_OBJECT, "a spec is a JSON object")
         if missing := [name for name in REQUIRED_FIELDS if document.get(name) in (None, "")]:
@@ -113,9 +122,9 @@ class IngestSpec:
             spec,
             keep_running=not writing.take_flag("trigger_available_now", True),
             infer_types=discovery.take_flag("inferColumnTypes", True),
-            evolution=discovery.take("schemaEvolutionMode"),
+            evolution=discovery.take_choice("schemaEvolutionMode", EVOLUTION_MODES),
             max_files_per_batch=discovery.take_count("maxFilesPerTrigger", DEFAULT_FILES_PER_BATCH),
-            parse_mode=str(reading.take("mode", "PERMISSIVE")).upper(),
+            parse_mode=reading.take_choice("mode", PARSE_MODES) or "PERMISSIVE",
             reject_path=reading.take("badRecordsPath"),
             rescue_column=reading.take("rescuedDataColumn"),
             reader_options=reading.rest,
@@ -126,6 +135,15 @@ class IngestSpec:
     def evolution_mode(self) -> str:
         return self.evolution or ("rescue" if self.record_schema else "addNewColumns")
 
+    @property
+    def limits_bytes(self) -> bool:
+        """Whether a batch is limited by its bytes. Spark then can't also limit its files."""
+        return _Options(self.discovery_options).take("maxBytesPerTrigger") is not None
+
+    @property
+    def latest_first(self) -> bool:
+        return _Options(self.discovery_options).take_flag("latestFirst", False)
+
     def reader_option(self, name: str, default: Any = None) -> Any:
         return _Options(self.reader_options).take(name, default)
 
@@ -160,16 +178,26 @@ class _Options:
         found = [self.rest.pop(name) for name in list(self.rest) if name.rpartition(".")[2].lower() == wanted.lower()]
         return found[-1] if found else default
 
+    def take_choice(self, wanted: str, choices: tuple[str, ...]) -> str | None:
+        text = self._take_matching(wanted, "|".join(choices))
+        return next((choice for choice in choices if choice.lower() == text), None)
+
     def take_flag(self, wanted: str, default: bool) -> bool:
-        text = str(self.take(wanted, default)).lower()
-        _check_choice(wanted, text, ("true", "false"))
-        return text == "true"
+        word = self.take_choice(wanted, TRUE_WORDS + FALSE_WORDS)
+        return default if word is None else word in TRUE_WORDS
 
     def take_count(self, wanted: str, default: int) -> int:
-        text = str(self.take(wanted, default))
-        if not re.fullmatch(r"[1-9][0-9]*", text):
-            raise InvalidSpec(Refusal.UNSUPPORTED, f"{wanted} must be a positive whole number, not {text!r}")
-        return int(text)
+        return int(self._take_matching(wanted, "[1-9][0-9]{0,8}") or default)
+
+    def _take_matching(self, wanted: str, pattern: str) -> str | None:
+        """The option's value in lower case; None if it is absent or doesn't match."""
+        value = self.take(wanted)
+        if value is None:
+            return None
+        if re.fullmatch(pattern.lower(), text := str(value).strip().lower()):
+            return text
+        log.warning("Ignoring the value %r of the option %s, which should match %s", value, wanted, pattern)
+        return None
 
 
 def _check_choice(what: str, value: Any, choices: tuple[str, ...]) -> None:

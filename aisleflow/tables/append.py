@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from aisleflow.functions.schemas import fits, types_of, widen
+from aisleflow.functions.times import utc_day_number
 from aisleflow.tables.files import escape_glob
 from aisleflow.tables.table import BatchId, Table, schema_in
 
 # By default a file stream forgets, and also skips, files that are a week older than the newest one.
 NEVER_FORGET_FILES = {"maxFileAge": "36500d"}
+STAGED = "_staged"
+DAY = "_day"
 
 
 class AppendTable(Table):
@@ -32,31 +37,54 @@ class AppendTable(Table):
     def holds(self, batch: BatchId) -> bool:
         return self.folder.has(self._batch_folder(batch))
 
-    def append(self, rows: DataFrame, batch: BatchId) -> None:
-        """Add a batch unless the table holds it. New columns and nested fields widen the table."""
-        if self.holds(batch):
-            return
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder.path}/{draft}")
-        self._widen(rows.schema)
-        self.folder.publish(draft, self._batch_folder(batch))
+    def append(self, rows: DataFrame, batch: BatchId, by_day: str | None = None) -> None:
+        """Add a batch unless the table holds it. New columns and nested fields widen the table.
+
+        With ``by_day``, each UTC day of that column gets a folder of its own, for :meth:`read_days`.
+        """
+        if not self.holds(batch):
+            self.folder.publish(self._draft(rows, by_day), self._batch_folder(batch))
+
+    def stage(self, rows: DataFrame, batch: BatchId, part: str) -> None:
+        """Store a named part of a batch, unless it is stored already, without showing it."""
+        if not self.folder.has(f"{self._staged(batch)}/{part}"):
+            self.folder.make(self._staged(batch))
+            self.folder.publish(self._draft(rows), f"{self._staged(batch)}/{part}")
+
+    def postpone(self, batch: BatchId) -> None:
+        """Leave the staged parts of a batch to the next one. This has to come before any part of that is staged."""
+        if self.folder.has(self._staged(batch)) and not self.folder.has(self._staged(batch.next)):
+            self.folder.publish(self._staged(batch), self._staged(batch.next))
+
+    def release(self, batch: BatchId) -> None:
+        """Show all staged parts of a batch at once. The table then holds the batch, even if it has no parts."""
+        self.folder.make(self._staged(batch))
+        self.folder.publish(self._staged(batch), self._batch_folder(batch))
 
     def read(self) -> DataFrame:
         """The batches that the table holds now."""
         return self._load(self.spark.read)
 
-    def read_stream(self, expected: StructType | None = None) -> DataFrame:
-        """The table as a stream. A micro-batch takes everything new, so it never splits an appended batch.
+    def read_stream(self, expected: StructType | None = None, batch_folders: Collection[str] = ()) -> DataFrame:
+        """The table, or some of its batches, as a stream. A micro-batch takes everything new and so splits no batch.
 
         A stream's schema is fixed at its start, so name as ``expected`` the fields that it mustn't miss if they only
         come later. Should one then come with another type, the run fails and the next one reads it.
         """
-        return self._load(self.spark.readStream.options(**NEVER_FORGET_FILES), expected=expected)
+        pattern = _any_of(batch_folders) if batch_folders else ""
+        return self._load(self.spark.readStream.options(**NEVER_FORGET_FILES), pattern, expected)
 
     def read_batch(self, batch: BatchId) -> DataFrame:
         """The rows of one batch that the table holds."""
         return self._load(self.spark.read, self._batch_folder(batch))
 
+    def read_written_by(self, writer: str) -> DataFrame:
+        return self._read_matching(f"batch-{writer}-*")
+
+    def read_days(self, days: Collection[int]) -> DataFrame:
+        """The rows of some days, counted from 1970, of the batches that were appended by day. No others are listed."""
+        return self._read_matching(f"batch-*/{DAY}={_any_of(days)}")
+
     def refresh(self) -> None:
         """Show new batches to SQL in this session, which keeps a table's list of files once it has read it.
 
@@ -68,14 +96,28 @@ class AppendTable(Table):
         """What failed writes have left behind, and the batch being written if a job is running."""
         return sorted(f"{self.folder.path}/_drafts/{name}" for name in self.folder.subfolders("_drafts", "*"))
 
+    def _draft(self, rows: DataFrame, by_day: str | None = None) -> str:
+        draft, writer = f"_drafts/{uuid.uuid4().hex}", rows.write
+        if by_day:
+            # Rebalancing gathers a small day in one file and spreads a large one over many tasks.
+            writer = rows.withColumn(DAY, utc_day_number(by_day)).hint("rebalance", DAY).write.partitionBy(DAY)
+        writer.parquet(f"{self.folder.path}/{draft}")
+        self._widen(rows.schema)
+        return draft
+
+    def _read_matching(self, pattern: str) -> DataFrame:
+        if self.folder.has_match(pattern):
+            return self._load(self.spark.read, pattern)
+        return self.spark.read.schema(schema_in(self._description.load())).parquet().limit(0)
+
     def _load(
-        self, reader: DataFrameReader | DataStreamReader, part: str = "", expected: StructType | None = None
+        self, reader: DataFrameReader | DataStreamReader, pattern: str = "", expected: StructType | None = None
     ) -> DataFrame:
         description = self._description.load()
         if description is None:
             return reader.table(self.name)
         schema = widen(schema_in(description), expected or StructType())
-        return reader.schema(schema).parquet(escape_glob(f"{self.folder.path}/{part}"), recursiveFileLookup=True)
+        return reader.schema(schema).parquet(f"{escape_glob(self.folder.path)}/{pattern}", recursiveFileLookup=True)
 
     def _widen(self, incoming: StructType) -> None:
         description = self._description.load()
@@ -94,3 +136,10 @@ class AppendTable(Table):
     @staticmethod
     def _batch_folder(batch: BatchId) -> str:
         return f"batch-{batch.writer}-{batch.number:010d}"
+
+    def _staged(self, batch: BatchId) -> str:
+        return f"{STAGED}/{self._batch_folder(batch)}"
+
+
+def _any_of(names: Collection[object]) -> str:
+    return "{" + ",".join(map(str, names)) + "}"

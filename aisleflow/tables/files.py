@@ -46,6 +46,13 @@ class Folder:
         found = self._files.globStatus(self._new_path(f"{escape_glob(f'{self.path}/{name}')}/{pattern}"))
         return [status.getPath().getName() for status in found or () if status.isDirectory()]
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")))
+
+    def size(self, name: str = "") -> int:
+        """The bytes of all files at or below a name."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its final name in one step. An existing one is never replaced."""
         if self.has(name) or not self._files.rename(self._at(draft), self._at(name)):

@@ -1,4 +1,4 @@
-"""What both kinds of table share: a folder that describes itself, and a name in the Spark catalog."""
+"""What the library's own tables share: a folder that describes itself, and a name in the Spark catalog."""
 
 from __future__ import annotations
 
@@ -24,6 +24,10 @@ class BatchId(NamedTuple):
     writer: str
     number: int
 
+    @property
+    def next(self) -> BatchId:
+        return BatchId(self.writer, self.number + 1)
+
 
 class Namespace(NamedTuple):
     """A schema in the catalog, and the folder that it gets if it has to be created."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
@@ -96,3 +97,7 @@ def write_file(path: Path, content: bytes | str) -> Path:
 
 def write_lines(path: Path, *records: dict | str) -> Path:
     return write_file(path, "".join(f"{as_line(record)}\n" for record in records))
+
+
+def landed_on(day: float, path: Path) -> None:
+    os.utime(path, (landing_time(day).timestamp(),) * 2)

@@ -16,7 +16,8 @@ from aisleflow.bronze.ingest import Ingest
 from aisleflow.bronze.queries import SHEET_DIALECT
 from aisleflow.bronze.tasks import spec_for
 from aisleflow.sources.formats import base, delimited
-from aisleflow.sources.formats.typed import AvroReader
+from aisleflow.sources.formats.json_records import RECORD_TOO_LARGE
+from aisleflow.sources.formats.typed import AvroReader, ParquetReader
 from tests.builders import frame, write_file
 from tests.support import assert_same_rows, rows_of
 
@@ -75,6 +76,23 @@ def test_csv_without_a_header_gets_numbered_columns(ingest, landing):
     assert rows_of(ingest("csv").run().read().select("_c0", "_c1")) == [("milk", 1.0), ("tea", 2.5)]
 
 
+@pytest.mark.parametrize("wide", [0, 9])
+def test_each_csv_file_without_a_header_has_its_own_width(ingest, landing, wide):
+    for number in range(10):
+        write_file(landing / f"{number}.csv", 'jam,3,"x,y"\n' if number == wide else "\nmilk,1\n")
+    write_file(landing / "blank.csv", "\n")
+    bronze = ingest("csv").run().read().select("_c0", "_c1", "_c2", "_malformed")
+    assert rows_of(bronze) == [("jam", 3, "x,y", False), *[("milk", 1, None, False)] * 9]
+
+
+def test_quoted_line_breaks_stay_as_they_are_in_any_kind_of_file(ingest, landing):
+    remark = "one\r\ntwo\nthree\rfour"
+    for number, end in enumerate(["\n", "\r\n", "\r"]):
+        write_file(landing / f"{number}.csv", end.join(["remark;level", f'"{remark}";1', "", "plain;2", ""]))
+    bronze = ingest("csv", record_schema="remark string, level bigint", reader_options=SHEET_DIALECT).run().read()
+    assert_same_rows(bronze.select("remark", "level"), [(remark, 1), ("plain", 2)] * 3)
+
+
 def test_csv_types_follow_every_value_and_the_given_formats(ingest, landing):
     sound = "7;1;1;TRUE;01.03.2025;01.03.2025 10:00:00;NA\n" * delimited.FIRST_LOOK_VALUES
     write_file(landing / "a.csv", f"whole;fraction;word;flag;day;time;void\n{sound}-8;0.5;many;false;NA;NA;NA\n")
@@ -97,6 +115,15 @@ def test_parquet_files_may_differ_in_columns_and_types(ingest, landing):
     ]
 
 
+def test_clashing_parquet_files_take_no_scan_each(ingest, landing, monkeypatch):
+    for number in range(40):
+        pq.write_table(pa.table({"level": [str(number) if number % 2 else number]}), landing / f"{number} %.parquet")
+    scans, load = [], ParquetReader.load
+    monkeypatch.setattr(ParquetReader, "load", lambda *given, **options: scans.append(1) or load(*given, **options))
+    assert_same_rows(ingest("parquet").run().read().select("level"), [(str(number),) for number in range(40)])
+    assert len(scans) == 5
+
+
 def test_avro_files_are_read_by_their_own_schemas(spark, ingest, landing):
     frame(spark, "sku level", [("a", 1), ("", None)]).write.format(AvroReader.file_format).save(str(landing / "one"))
     frame(spark, "by sku", [("night", "b")]).write.format(AvroReader.file_format).save(str(landing / "two"))
@@ -116,6 +143,20 @@ def test_a_json_document_may_start_with_a_byte_order_mark(ingest, landing):
     assert rows_of(ingest("json", reader_options={"multiLine": True}).run().read().select("id")) == [(1,), (2,)]
 
 
+def test_a_list_beyond_the_size_of_a_variant_gives_every_element(ingest, landing):
+    elements = (f'{{"id": {number}, "note": "{"x" * 100_000}"}}' for number in range(1_400))
+    write_file(landing / "a.json", f"[{','.join(elements)}]")
+    bronze = ingest("json", reader_options={"multiLine": True}).run().read()
+    assert_same_rows(bronze.select("id"), [(number,) for number in range(1_400)])
+
+
+def test_a_single_record_of_that_size_fails_the_run(ingest, landing):
+    notes = ",".join([f'"{"x" * 100_000}"'] * 1_400)
+    write_file(landing / "a.json", f'{{"notes": [{notes}]}}')
+    with pytest.raises(StreamingQueryException, match=f"{RECORD_TOO_LARGE} in .*a.json"):
+        ingest("json", reader_options={"multiLine": True}).run()
+
+
 def test_binary_files_are_stored_whole(ingest, landing):
     content = bytes(range(256)) * 1_000
     write_file(landing / "a.bin", content)

@@ -9,13 +9,18 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aisleflow.bronze import ingest as ingesting
 from aisleflow.bronze.ingest import BAD_RECORD_ERROR, Ingest, run_ingests
 from aisleflow.bronze.tasks import IngestTasks, spec_for
 from aisleflow.functions.conform import conform
 from aisleflow.functions.schemas import leaf_fields
+from aisleflow.silver.jobs import run_silver, sales_table, stock_table
+from aisleflow.sources import discovery
+from aisleflow.sources.formats import json_schema
+from aisleflow.sources.records import BASKET_RECORD, COUNT_RECORD
 from aisleflow.streaming.drills import stop_after_first_batch
 from aisleflow.streaming.runner import catch_up
-from tests.builders import at, write_file, write_lines
+from tests.builders import at, basket, count, item, landed_on, write_file, write_lines
 from tests.support import assert_same_rows, rows_of
 
 
@@ -66,7 +71,7 @@ def test_stray_and_empty_files_leave_an_empty_table(ingest, landing):
 
 def test_an_interrupted_run_resumes_without_loss_or_doubles(ingest, landing):
     for number in range(3):
-        write_lines(landing / f"{number}.jsonl", {"id": number})
+        landed_on(number, write_lines(landing / f"{number}.jsonl", {"id": number}))
     job = ingest(max_files_per_batch=2)
     stop_after_first_batch(job.start)
     assert job.table.read().count() == 2
@@ -88,7 +93,7 @@ def test_a_running_ingest_picks_up_files_and_keys_batch_by_batch(ingest, landing
     assert len(stored(ingest(), "id")) == 3
 
 
-def test_types_follow_all_values_and_containers_beat_scalars(ingest, landing):
+def test_types_follow_all_values_and_containers_win_ties(ingest, landing):
     write_lines(
         landing / "a.jsonl",
         {"flag": True, "count": 1, "price": 1, "mixed": 1, "void": None, "big": 2**70, "p": {"items": [{"qty": 1}, 5]}},
@@ -262,3 +267,105 @@ def test_batches_can_be_limited_by_bytes(ingest, landing):
 def test_two_tasks_cannot_share_their_progress(spark, ingest):
     with pytest.raises(ValueError, match="each needs its own"):
         run_ingests(spark, [ingest(), ingest(table="bronze_others")])
+
+
+def test_tasks_that_name_the_same_places_keep_their_own_progress_and_count_their_own_rows(warehouse, landing):
+    write_lines(landing / "feeds/till.jsonl", {"id": 1}, {"id": 2})
+    write_lines(landing / "feeds/web.jsonl", {"id": 3, "url": "/"})
+    shared = {"source_file_path": "feeds", "file_type": "json", "bronze_destination_table": "things"}
+    shared |= {"schema_location": "_state/schema", "checkpoint_path": "_state/progress"}
+    specs = {name: json.dumps(shared | {"source_file_pattern": f"{name}*"}) for name in ("none", "web", "till")}
+    IngestTasks({"till": specs["till"]}, str(landing)).run_all(warehouse)
+    outcomes = IngestTasks(specs, str(landing)).run_all(warehouse)
+    assert {name: job.stored_rows().count() for name, job in outcomes.items()} == {"none": 0, "web": 1, "till": 2}
+    assert outcomes["till"].schemas.load().names == ["id"] and outcomes["till"].table.read().count() == 3
+
+
+@pytest.mark.parametrize("limit", [{"max_files_per_batch": 1}, {"discovery_options": {"maxBytesPerTrigger": 1}}])
+def test_all_waiting_files_decide_the_types_whatever_a_batch_holds(ingest, landing, limit):
+    for day, record in enumerate([{"level": 1, "p": 1}, {"level": 2, "p": [1]}, {"level": "many", "p": [0.5]}]):
+        landed_on(day, write_lines(landing / f"day {day}+.jsonl", record))
+    job = ingest(**limit)
+    assert stored(job, "level") == [("1",), ("2",), ("many",)]
+    assert job.schemas.leaves() == {"level": "string", "p[]": "double"}
+
+
+def test_a_batch_that_is_limited_by_bytes_gathers_few_paths_at_a_time(ingest, landing, monkeypatch):
+    for number in range(12):
+        write_lines(landing / f"{number}.jsonl", {"id": number or 0.5, "p": {"a": 1} if number < 5 else [True]})
+    sizes, reader_for = [], ingesting.reader_for
+    monkeypatch.setattr(ingesting, "reader_for", lambda *given: sizes.append(len(given[2])) or reader_for(*given))
+    monkeypatch.setattr(discovery, "MOST_GATHERED_FILES", 4)
+    job = ingest(discovery_options={"maxBytesPerTrigger": 10**9})
+    assert len(stored(job, "id")) == 12 and max(sizes) < 12
+    assert leaf_fields(job.schemas.load()) == {"id": "double", "p[]": "boolean"}
+
+
+@pytest.mark.parametrize("limit", [1, 2, 3])
+def test_silver_sees_whole_deliveries_only(warehouse, ingest, landing, limit):
+    files = [(1, "tea", 5), (2, "milk", 20), (2, "milk", 3), (2, "milk", 30), (3, "jam", 7)]
+    for number, (day, sku, level) in enumerate(files):
+        landed_on(day, write_lines(landing / f"{number}.jsonl", count(level, sku=sku)))
+    landed_on(2, write_file(landing / "empty.jsonl", ""))
+    job, shown = ingest(table="bronze_inventory", max_files_per_batch=limit), set()
+
+    def follow_closely(_) -> None:
+        if (rows := job.table.read().count()) not in shown:
+            shown.add(rows)
+            run_silver(warehouse, "inventory")
+
+    stop_after_first_batch(job.start)
+    job.run(after_batch=follow_closely)
+    assert 5 in shown and shown <= {1, 4, 5}
+    assert rows_of(stock_table(warehouse).read().select("sku", "stock_level")) == [("jam", 7), ("milk", 3), ("tea", 5)]
+
+
+def test_a_batch_that_fails_after_holding_rows_back_loses_and_doubles_none(ingest, landing, monkeypatch):
+    for number, day in enumerate([1, 2, 2]):
+        landed_on(day, write_lines(landing / f"{number}.jsonl", {"id": number}))
+    failing = ingest(max_files_per_batch=2)
+    monkeypatch.setattr(failing.table, "release", lambda _: 1 / 0)
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        failing.run()
+    assert stored(ingest(max_files_per_batch=2), "id") == [(0,), (1,), (2,)]
+
+
+def test_one_odd_line_does_not_reshape_a_feed(ingest, landing):
+    sound = [{"id": number, "payload": {"items": [{"qty": 1, "sku": "A"}]}} for number in range(100)]
+    write_lines(landing / "a.jsonl", *sound, {"id": {"of": "till"}, "payload": {"items": {"sku": "A"}}})
+    job = ingest(parse_mode="DROPMALFORMED")
+    assert_same_rows(stored(job, "id", "payload.items.qty"), [(number, [1]) for number in range(100)])
+    usual = {"payload.items[].qty": "bigint", "payload.items[].sku": "string"}
+    assert job.schemas.leaves() == usual | {"payload.items.sku": "string", "id.of": "string"}
+
+
+def test_objects_keyed_by_ids_fail_the_run_instead_of_swamping_it(ingest, landing, monkeypatch):
+    monkeypatch.setattr(json_schema, "MOST_SCHEMA_CHARACTERS", 100)
+    write_lines(landing / "a.jsonl", *({"levels": {f"sku{number}": 1}} for number in range(20)))
+    with pytest.raises(StreamingQueryException, match="too many different keys"):
+        ingest().run()
+    assert len(stored(ingest(record_schema="levels map<string, int>"), "levels")) == 20
+
+
+def test_numeric_ids_keep_their_digits_next_to_fractions(warehouse, ingest, landing):
+    ids = [12345678901234567890, 12345678901234567891, 123, 0.25]
+    write_lines(landing / "a.jsonl", *(basket(number, [item(sku=number)]) for number in ids))
+    bronze = ingest(table="bronze_sales", parse_mode="FAILFAST").run().read()
+    assert bronze.where("_rescued_data IS NULL").count() == 1
+    run_silver(warehouse, "sales")
+    assert_same_rows(sales_table(warehouse).read().select("transaction_id", "sku"), [(str(n), str(n)) for n in ids])
+
+
+def test_large_levels_and_barcodes_stay_exact_next_to_fractions(ingest, landing):
+    write_lines(landing / "a.jsonl", count(9007199254740993, sku=4006381333931), count(1.5, sku=0.5))
+    bronze = ingest().run().read()
+    counts = bronze.select(*conform(bronze, COUNT_RECORD)).select("sku", "stock_level")
+    assert rows_of(counts) == [("0.5", None), ("4006381333931", 9007199254740993)]
+
+
+def test_nan_and_infinity_are_no_numbers(ingest, landing, tmp_path):
+    lines = [basket(items=[item(price="NaN")]), basket(total="Infinity"), basket(total=float("nan")), basket("sound")]
+    write_lines(landing / "a.jsonl", *lines)
+    job = ingest(record_schema=BASKET_RECORD, reject_path=str(tmp_path / "rejects"))
+    assert stored(job, "transaction_id") == [("sound",)]
+    assert rows_of(job.rejects.read().select("reason")) == [("malformed",), ("wrong_type",), ("wrong_type",)]

@@ -45,9 +45,6 @@ def test_required_fields_must_be_filled(field):
         ({"schema": 7, "file_type": "xlsx"}, "bad_name"),
         ({"file_type": "JSON"}, "unsupported"),
         ({"write_options": {"output_mode": "complete"}}, "unsupported"),
-        ({"write_options": {"trigger_available_now": "perhaps"}}, "unsupported"),
-        ({"reader_options": {"mode": "lenient"}}, "unsupported"),
-        ({"autoloader_options": {"maxFilesPerTrigger": 0}}, "unsupported"),
     ],
 )
 def test_the_first_failing_check_is_reported(changes, refusal):
@@ -67,6 +64,29 @@ def test_options_are_merged_with_defaults_and_booleans_may_be_text():
     assert (spec.reader_options, spec.discovery_options) == ({"multiLine": "TRUE"}, {"latestFirst": True})
 
 
+def test_values_are_read_leniently():
+    options = {
+        "autoloader_options": {"schemaEvolutionMode": "failonnewcolumns", "inferColumnTypes": 0},
+        "write_options": {"trigger_available_now": " No "},
+    }
+    spec = IngestSpec.from_mapping(SOUND | options)
+    assert (spec.evolution_mode, spec.infer_types, spec.keep_running) == ("failOnNewColumns", False, True)
+    assert not IngestSpec.from_mapping(SOUND | {"write_options": {"trigger_available_now": "yes"}}).keep_running
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"write_options": {"trigger_available_now": "perhaps"}},
+        {"reader_options": {"mode": "lenient"}},
+        {"autoloader_options": {"maxFilesPerTrigger": 0}},
+    ],
+)
+def test_a_senseless_value_warns_and_leaves_the_default(changes, caplog):
+    assert IngestSpec.from_mapping(SOUND | changes) == IngestSpec.from_mapping(SOUND)
+    assert "Ignoring the value" in caplog.text
+
+
 def test_only_relative_paths_are_moved_into_the_landing_folder():
     spec = IngestTasks({"things": json.dumps(SOUND)}, "/landing/").spec("things")
     assert spec.source_path == "/landing/feeds"
