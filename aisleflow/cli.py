@@ -15,10 +15,10 @@ from aisleflow.bronze.ingest import Ingest
 from aisleflow.bronze.tasks import IngestTasks, UnknownTask, feed_spec, spec_for
 from aisleflow.gold.jobs import publish, rebuild_by_business_day, run_gold, start_incremental_sales
 from aisleflow.gold.measures import LOW_STOCK_THRESHOLD
-from aisleflow.plans.layers import run_layers
+from aisleflow.plans.layers import UNITS, run_layers
 from aisleflow.plans.reports import REPORTS, run_report
 from aisleflow.quality.landing_audit import file_audit
-from aisleflow.quality.quarantine import start_quarantine
+from aisleflow.quality.quarantine import start_count_replay, start_quarantine
 from aisleflow.session import build_session
 from aisleflow.silver.jobs import start_silver
 from aisleflow.sources.records import ENTITIES
@@ -36,6 +36,8 @@ LIVE_JOBS = {
     "sales_after_stockout": alerts.start_stockout_sales,
     "customer_visits": visits.start_visits,
 }
+ADOPTABLE_TABLES = tuple(UNITS)
+ADOPT_HELP = "use an existing table of the catalog as this silver or gold table; may be repeated"
 TASKS_HELP = "JSON file with a spec, or the path of one, for each task name"
 LANDING_HELP = "folder in which the specs' relative paths lie"
 
@@ -50,7 +52,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        options.run(Warehouse(spark or build_session(), options.warehouse, options.schema, options.catalog), options)
+        place = options.warehouse, options.schema, options.catalog
+        options.run(Warehouse(spark or build_session(), *place, adopted=dict(options.adopt)), options)
     except (InvalidName, InvalidSpec, UnknownTask, Refused) as refusal:
         print(refusal, file=sys.stderr)
         return 2
@@ -64,7 +67,7 @@ def _bronze(warehouse: Warehouse, options: argparse.Namespace) -> None:
         return
     tasks = IngestTasks.from_file(warehouse.spark, options.tasks, options.landing)
     if options.task:
-        Ingest(warehouse, tasks.spec(options.task), options.run_id).run()
+        Ingest(warehouse, tasks.claim(warehouse.spark, options.task), options.run_id).run()
         return
     outcomes = tasks.run_all(warehouse, options.run_id)
     if refused := [f"{task}: {outcome}" for task, outcome in outcomes.items() if isinstance(outcome, InvalidSpec)]:
@@ -83,8 +86,8 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _silver(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    entity, checkpoint = options.entity, options.checkpoint
-    start_silver(warehouse, entity, checkpoint, options.run_id, keep_running=options.keep_running).awaitTermination()
+    choices = {"short_times": options.short_times, "keep_running": options.keep_running}
+    start_silver(warehouse, options.entity, options.checkpoint, options.run_id, **choices).awaitTermination()
 
 
 def _gold(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -108,6 +111,10 @@ def _quarantine(warehouse: Warehouse, options: argparse.Namespace) -> None:
     start_quarantine(warehouse, options.entity, options.run_id, keep_running=options.keep_running).awaitTermination()
 
 
+def _replay_counts(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    start_count_replay(warehouse, options.run_id, keep_running=options.keep_running).awaitTermination()
+
+
 def _live(warehouse: Warehouse, options: argparse.Namespace) -> None:
     LIVE_JOBS[options.name](warehouse, keep_running=options.keep_running).awaitTermination()
 
@@ -131,7 +138,7 @@ def _specs(warehouse: Warehouse, options: argparse.Namespace) -> list[IngestSpec
     if options.source:
         return [feed_spec(warehouse, entity, options.source) for entity in ENTITIES]
     tasks = IngestTasks.from_file(warehouse.spark, options.tasks, options.landing)
-    return [tasks.spec(task) for task in tasks.specs]
+    return [tasks.claim(warehouse.spark, task) for task in tasks.specs]
 
 
 def _show(table: SnapshotTable) -> None:
@@ -139,11 +146,19 @@ def _show(table: SnapshotTable) -> None:
     table.read().show(truncate=False)
 
 
+def _adoption(text: str) -> tuple[str, str]:
+    own, _, theirs = text.partition("=")
+    if own not in ADOPTABLE_TABLES:
+        raise argparse.ArgumentTypeError(f"{own!r} isn't one of {', '.join(ADOPTABLE_TABLES)}")
+    return own, theirs
+
+
 def _parser() -> argparse.ArgumentParser:
     place, stamped, entity, streaming, resumable, feeds = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     place.add_argument("--warehouse", required=True, help="root folder of the tables")
     place.add_argument("--catalog", default=SESSION_CATALOG)
     place.add_argument("--schema", default=DEFAULT_SCHEMA)
+    place.add_argument("--adopt", action="append", default=[], type=_adoption, metavar="TABLE=NAME", help=ADOPT_HELP)
     stamped.add_argument("--run-id", help="stamped as _job_run_id on the rows that this run writes")
     entity.add_argument("entity", choices=ENTITIES)
     streaming.add_argument("--keep-running", action="store_true", help="wait for more input instead of stopping")
@@ -177,7 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--pattern", default="*", help="glob for the files' names")
     ingest.add_argument("--schema-location", help="where the schema is kept; by default inside the warehouse")
 
-    command("silver", _silver, "clean new bronze rows", stamped, entity, streaming, resumable)
+    silver = command("silver", _silver, "clean new bronze rows", stamped, entity, streaming, resumable)
+    silver.add_argument("--short-times", action="store_true", help="also read times without seconds, and bare dates")
 
     gold = command("gold", _gold, "rebuild daily sales or the low-stock alerts", stamped, entity)
     gold.add_argument("--threshold", type=int, default=LOW_STOCK_THRESHOLD, help="shelves with fewer units alert")
@@ -185,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("gold-increment", _gold_increment, "add only the new silver lines to daily sales", stamped, streaming)
     command("quarantine", _quarantine, "store the new bronze rows that silver rejects", stamped, entity, streaming)
+    command("replay-counts", _replay_counts, "recover quarantined counts with short times", stamped, streaming)
     command("live", _live, "bring a live table up to date", streaming).add_argument("name", choices=LIVE_JOBS)
 
     report = command("report", _report, "rebuild a report as the table gold_<name>", stamped)

@@ -1,12 +1,14 @@
-"""What the serving tables hold, as functions of the silver tables."""
+"""What the serving tables hold, as functions of the tables before them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aisleflow.functions.times import local_date, utc_date
+from aisleflow.functions.conform import conform
+from aisleflow.functions.times import local_date, utc_date, week_start
 from aisleflow.silver.inventory import SHELF, STOCK_COLUMNS
+from aisleflow.silver.sales import surviving_lines
 
 # A shelf alerts when it holds fewer units than this.
 LOW_STOCK_THRESHOLD = 10
@@ -28,6 +30,18 @@ def business_day_sales(sales: DataFrame, zone: str) -> DataFrame:
     return days.agg(*_totals(), F.count_distinct("transaction_id").alias("transactions"))
 
 
+def channel_sales(raw: DataFrame) -> DataFrame:
+    """Revenue, units and distinct transactions per UTC week, channel and coupon. Nulls form groups like any value.
+
+    Silver lacks those two keys, so this takes raw baskets and counts exactly the lines that silver keeps.
+    """
+    channel, payload = conform(raw, "channel string, payload struct<coupon_code: string>")
+    lines = surviving_lines(raw, channel=channel, coupon_code=payload["coupon_code"])
+    weeks = lines.groupBy(week_start(utc_date("sale_timestamp")).alias("week_start"), "channel", "coupon_code")
+    totals = weeks.agg(*_totals(), F.count_distinct("transaction_id").alias("transactions"))
+    return totals.withColumnsRenamed({"total_revenue": "revenue", "units_sold": "units"})
+
+
 def low_stock_alerts(stock: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
     """The shelves whose current count is below the threshold, whatever their status says."""
     return stock.select(*STOCK_COLUMNS).where(is_low("stock_level", threshold))

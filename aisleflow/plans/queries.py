@@ -1,17 +1,38 @@
-"""All layers run on an archive's landed files, in a new warehouse."""
+"""Jobs that span several layers, run on an archive in a new warehouse."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleflow.bronze.replay import Replay
-from aisleflow.functions.lineage import JOB_RUN_ID
-from aisleflow.gold.jobs import DAILY_SALES, LOW_STOCK_ALERTS
-from aisleflow.plans.layers import rows_by_run, run_layers
-from aisleflow.silver.inventory import COUNTED_AT
-from aisleflow.sources.archive import FIRST_RUN, REPLAY_CUT_OFF, SECOND_RUN, THIRD_RUN
+from aisleflow.functions.lineage import JOB_RUN_ID, stamp_run
+from aisleflow.gold.jobs import DAILY_SALES, LOW_STOCK_ALERTS, publish
+from aisleflow.gold.measures import channel_sales, daily_sales, low_stock_alerts
+from aisleflow.plans.layers import UNITS, rows_by_run, run_gold_layer, run_layers, run_silver_layer
+from aisleflow.quality.quarantine import start_count_replay, start_quarantine
+from aisleflow.session import run_side_by_side
+from aisleflow.silver.inventory import COUNTED_AT, SHELF, STOCK_COLUMNS
+from aisleflow.silver.jobs import bronze_table, run_silver, stock_table
+from aisleflow.silver.sales import clean_sales
+from aisleflow.sources.archive import (
+    FIRST_RUN,
+    REPLAY_CUT_OFF,
+    SECOND_RUN,
+    THIRD_RUN,
+    deliver,
+    read_archive,
+    read_feed,
+    split_at_cut_off,
+)
 from aisleflow.sources.records import ENTITIES
+from aisleflow.tables import Warehouse
+from aisleflow.tables.table import sql_text
+
+LEGACY_RUN = "legacy"
 
 
 def run_all_layers(spark: SparkSession, archive: str) -> DataFrame:
@@ -33,3 +54,71 @@ def rerun_all_layers(spark: SparkSession, archive: str) -> DataFrame:
         replay.landing.land_lines(wave)
         run_layers(replay.warehouse, map(replay.feed_spec, ENTITIES), run_id)
     return rows_by_run(replay.warehouse)
+
+
+def channel_coupon_sales(spark: SparkSession, archive: str) -> DataFrame:
+    """Ingest the sales files, and serve weekly sales by two keys that silver's fixed columns leave behind."""
+    replay = Replay(spark, archive).land_feeds()
+    weekly = channel_sales(replay.feed("sales").run().read())
+    return publish(replay.warehouse, "gold_channel_coupon_sales", weekly, FIRST_RUN).read().drop(JOB_RUN_ID)
+
+
+def replay_rejected_counts(spark: SparkSession, archive: str) -> DataFrame:
+    """Build current stock from the hand scanners' files, then recover from quarantine the counts with short times.
+
+    Each shelf comes with the level that it had before the replay.
+    """
+    replay = Replay(spark, archive).land_feeds("scanner_lines")
+    warehouse = replay.warehouse
+    replay.files("bronze_inventory", "json", "feeds/scanner_raw*.jsonl").run()
+    quarantining = start_quarantine(warehouse, "inventory", FIRST_RUN)
+    run_silver(warehouse, "inventory", run_id=FIRST_RUN)
+    quarantining.awaitTermination()
+    before = stock_table(warehouse).read().select(*SHELF, F.col("stock_level").alias("previous_level"))
+    start_count_replay(warehouse, SECOND_RUN).awaitTermination()
+    after = stock_table(warehouse).read()
+    return after.join(before, list(SHELF), "left").select(*STOCK_COLUMNS, "previous_level", JOB_RUN_ID)
+
+
+def adopt_catalog_tables(spark: SparkSession, archive: str) -> DataFrame:
+    """Rehearse a take-over: continue four ordinary catalog tables that hold the archive's earlier state.
+
+    The result tells for each table and store what each run has left there, and whether the table still has the
+    column ``note`` of the former gold tables.
+    """
+    warehouse = Warehouse.scratch(spark)
+    early, late = split_at_cut_off(read_feed(spark, archive, "sales"))
+    opening = read_archive(spark, archive, "opening_stock").select(*STOCK_COLUMNS)
+    adopted, *_ = run_side_by_side(
+        spark,
+        [
+            partial(_store_legacy_tables, warehouse, clean_sales(early), opening),
+            partial(deliver, bronze_table(warehouse, "sales"), late),
+            partial(deliver, bronze_table(warehouse, "inventory"), read_feed(spark, archive, "inventory")),
+        ],
+    )
+    for run_layer in (run_silver_layer, run_gold_layer):
+        run_layer(replace(warehouse, adopted=adopted), FIRST_RUN)
+
+    def summary(table: str) -> DataFrame:
+        rows = spark.table(adopted[table])
+        runs = rows.groupBy(F.lit(table).alias("table_name"), "store_id", JOB_RUN_ID)
+        totals = runs.agg(F.count("*").alias("row_count"), F.sum(UNITS[table]).alias("units"))
+        return totals.withColumn("has_note", F.lit("note" in rows.columns))
+
+    return reduce(DataFrame.union, map(summary, adopted))
+
+
+def _store_legacy_tables(warehouse: Warehouse, sales: DataFrame, stock: DataFrame) -> dict[str, str]:
+    """Save silver and gold with Spark alone, in a new schema, and return the tables' names."""
+    spark, schema = warehouse.spark, f"{warehouse.prefix}{LEGACY_RUN}"
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION {sql_text(f'{warehouse.root}/{LEGACY_RUN}')}")
+    names = {table: f"{schema}.{table}" for table in UNITS}
+    for silver, rows, gold, measure in (
+        ("silver_sales", sales, DAILY_SALES, daily_sales),
+        ("silver_inventory", stock, LOW_STOCK_ALERTS, low_stock_alerts),
+    ):
+        stamp_run(rows, LEGACY_RUN).write.saveAsTable(names[silver], "parquet")
+        served = stamp_run(measure(spark.table(names[silver])), LEGACY_RUN)
+        served.withColumn("note", F.lit("before the take-over")).write.saveAsTable(names[gold], "parquet")
+    return names

@@ -9,6 +9,7 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame
 
 from aisleflow.gold.jobs import publish
+from aisleflow.gold.measures import channel_sales
 from aisleflow.models import demand, loss_prevention, recommendations, segments, stock_risk
 from aisleflow.plans.layers import rows_by_run
 from aisleflow.quality import feed_health, lateness, sales_checks, spellings
@@ -81,6 +82,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "shelf_availability": lambda given: availability.weekly_availability(given.counts),
     "phantom_stock": lambda given: availability.phantom_stock(given.stock, given.lines),
     "inventory_turnover": lambda given: movements.turnover(given.sales, given.counts),
+    "channel_coupon_sales": lambda given: channel_sales(given.raw_sales),
     "sales_cube": lambda given: stores.sales_cube(given.lines),
     "top_skus_per_store": lambda given: stores.top_skus(given.lines),
     "store_revenue_trend": lambda given: stores.revenue_trend(given.lines),

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aisleflow.functions.conform import conform
-from aisleflow.functions.lineage import SOURCE_FILE, stamp_run
-from aisleflow.silver.inventory import count_rules, typed_counts
-from aisleflow.silver.jobs import bronze_stream
+from aisleflow.functions.lineage import LANDED_AT, SOURCE_FILE, stamp_run
+from aisleflow.silver.inventory import count_rules, latest_inventory, typed_counts
+from aisleflow.silver.jobs import bronze_feed, stock_table
 from aisleflow.silver.sales import line_rules, sales_lines
+from aisleflow.silver.short_times import with_short_times
 from aisleflow.sources.records import check_entity
-from aisleflow.streaming.runner import RunOptions, append_stream
-from aisleflow.tables import AppendTable, Warehouse
+from aisleflow.streaming.feed import Feed
+from aisleflow.streaming.runner import RunOptions, append_stream, follow
+from aisleflow.tables import AppendTable, BatchId, Warehouse
 
 
 def broken_rule(rules: Mapping[str, Column]) -> Column:
@@ -38,7 +40,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     return lines.where(F.col("reason").isNotNull())
 
 
-def rejected_counts(raw: DataFrame) -> DataFrame:
+def rejected_counts(raw: DataFrame, *further: str) -> DataFrame:
     as_delivered = F.struct(*conform(raw, "snapshot_time string, stock_level bigint")).alias("raw")
     counts = typed_counts(raw, as_delivered).select(
         F.col(SOURCE_FILE).alias("source_file"),
@@ -48,6 +50,7 @@ def rejected_counts(raw: DataFrame) -> DataFrame:
         "raw.stock_level",
         "status",
         broken_rule(count_rules()).alias("reason"),
+        *further,
     )
     return counts.where(F.col("reason").isNotNull())
 
@@ -60,8 +63,23 @@ def start_quarantine(
     warehouse: Warehouse, entity: str, run_id: str | None = None, **options: Unpack[RunOptions]
 ) -> StreamingQuery:
     """Append the rejects among the new rows of ``bronze_<entity>`` to ``quarantine_<entity>``, each once."""
-    table = quarantine_table(warehouse, entity)
-    bronze = bronze_stream(warehouse, entity)
-    rejects = rejected_lines(bronze) if entity == "sales" else rejected_counts(bronze)
-    checkpoint = warehouse.checkpoint(f"quarantine_{entity}")
-    return append_stream(stamp_run(rejects, run_id), table, checkpoint, **options)
+
+    def rejects(raw: DataFrame) -> DataFrame:
+        # A replay needs a count's landing time, by which it wins or loses against others of its instant.
+        return stamp_run(rejected_lines(raw) if entity == "sales" else rejected_counts(raw, LANDED_AT), run_id)
+
+    table, checkpoint = quarantine_table(warehouse, entity), warehouse.checkpoint(f"quarantine_{entity}")
+    return append_stream(bronze_feed(warehouse, entity).transform(rejects), table, checkpoint, **options)
+
+
+def start_count_replay(warehouse: Warehouse, run_id: str | None = None, **options: Unpack[RunOptions]) -> StreamingQuery:
+    """Merge into current stock the quarantined counts that are valid once short times are read.
+
+    Each quarantined row is tried once. The quarantine stays as it is, as the record of what silver dropped.
+    """
+
+    def recover(rejects: DataFrame, batch: BatchId) -> None:
+        stock.upsert(stamp_run(latest_inventory(with_short_times(rejects, "inventory")), run_id), batch)
+
+    stock, rejected = stock_table(warehouse), Feed.of(quarantine_table(warehouse, "inventory"))
+    return follow(rejected, stock, recover, warehouse.checkpoint("quarantine_inventory_replay"), **options)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aisleflow.functions.conform import conform
 from aisleflow.functions.lineage import LANDED_AT, origin_of
-from aisleflow.operators.merge import ACTION, merge_newer
+from aisleflow.operators.merge import merge_newer
 from aisleflow.operators.spreading import computed_once
 from aisleflow.operators.survivors import first_per_key
 
@@ -60,11 +60,6 @@ def latest_inventory(raw: DataFrame) -> DataFrame:
     return winning_counts(raw, SHELF).drop(LANDED_AT)
 
 
-def updated_stock(stock: DataFrame, counts: DataFrame) -> DataFrame:
-    """Current stock after one count per shelf. A late count never replaces a newer one, and a repeat is harmless."""
-    return merge_newer(stock, counts, SHELF, COUNTED_AT).drop(ACTION)
-
-
-def update_actions(stock: DataFrame, counts: DataFrame) -> DataFrame:
-    """The ``action`` that :func:`updated_stock` takes for each shelf."""
-    return merge_newer(stock, counts, SHELF, COUNTED_AT).select(*SHELF, ACTION)
+def merged_stock(stock: DataFrame, counts: DataFrame) -> DataFrame:
+    """Current stock after one count per shelf, with the ``action`` taken. A late count never replaces a newer one."""
+    return merge_newer(stock, counts, SHELF, COUNTED_AT)

@@ -9,34 +9,31 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from aisleflow.functions.lineage import LANDED_AT, stamp_run
-from aisleflow.silver.inventory import latest_inventory, updated_stock
-from aisleflow.silver.sales import marked_lines, new_survivors
+from aisleflow.silver.inventory import COUNTED_AT, SHELF, latest_inventory
+from aisleflow.silver.sales import surviving_lines
+from aisleflow.silver.short_times import with_short_times
 from aisleflow.sources.records import RECORDS, check_entity
-from aisleflow.streaming.runner import RunOptions, append_stream, merge_stream
-from aisleflow.tables import AppendTable, SnapshotTable, Warehouse
-
-# Session setting: into how many slices a new current-stock table divides the stores.
-STORE_SLICES_SETTING = "spark.aisleflow.storeSlices"
-STORE_SLICES = 8
+from aisleflow.streaming.feed import Feed
+from aisleflow.streaming.runner import RunOptions, follow
+from aisleflow.tables import AppendTable, BatchId, UpsertTable, Warehouse
 
 
 def bronze_table(warehouse: Warehouse, entity: str) -> AppendTable:
     return warehouse.append_table(f"bronze_{check_entity(entity)}")
 
 
-def bronze_stream(warehouse: Warehouse, entity: str) -> DataFrame:
+def bronze_feed(warehouse: Warehouse, entity: str) -> Feed:
     """A feed's bronze rows, with all fields of its record even if no file has brought them yet."""
-    return bronze_table(warehouse, entity).read_stream(StructType.fromDDL(RECORDS[entity]))
+    return Feed.of(bronze_table(warehouse, entity), StructType.fromDDL(RECORDS[entity]))
 
 
 def sales_table(warehouse: Warehouse) -> AppendTable:
     return warehouse.append_table("silver_sales")
 
 
-def stock_table(warehouse: Warehouse, name: str = "silver_inventory") -> SnapshotTable:
-    """A current-stock table. It is sliced by store, so a delivery from a few stores leaves the others' files alone."""
-    slices = int(warehouse.spark.conf.get(STORE_SLICES_SETTING, str(STORE_SLICES)))
-    return warehouse.snapshot_table(name, slice_by=f"pmod(xxhash64(store_id), {slices})")
+def stock_table(warehouse: Warehouse, name: str = "silver_inventory") -> UpsertTable:
+    """A table of each shelf's newest count. A late count never replaces a newer one, and a repeat is harmless."""
+    return warehouse.upsert_table(name, SHELF, COUNTED_AT)
 
 
 def start_silver(
@@ -44,31 +41,21 @@ def start_silver(
     entity: str,
     checkpoint: str | None = None,
     run_id: str | None = None,
+    *,
+    short_times: bool = False,
     **options: Unpack[RunOptions],
 ) -> StreamingQuery:
     """Start to bring the rows of ``bronze_<entity>`` that no earlier run has seen into ``silver_<entity>``.
 
-    Sales lines are appended, each key once ever. Shelf counts are merged into the current stock.
+    Sales lines are appended, each key once ever. Shelf counts are merged into the current stock. With
+    ``short_times``, times without seconds and bare dates are read too.
     """
-    bronze = bronze_stream(warehouse, entity)
+    bronze = bronze_feed(warehouse, entity)
+    if short_times:
+        bronze = bronze.transform(lambda raw: with_short_times(raw, entity))
     checkpoint = checkpoint or warehouse.checkpoint(f"silver_{entity}")
-    if entity == "sales":
-        return append_stream(
-            marked_lines(bronze),
-            sales_table(warehouse),
-            checkpoint,
-            prepare=lambda lines: stamp_run(new_survivors(lines).drop(LANDED_AT), run_id),
-            output_mode="update",
-            **options,
-        )
-    return merge_stream(
-        bronze,
-        stock_table(warehouse),
-        lambda counts: stamp_run(latest_inventory(counts), run_id),
-        updated_stock,
-        checkpoint,
-        **options,
-    )
+    start = _start_sales if entity == "sales" else _start_stock
+    return start(warehouse, bronze, checkpoint, run_id, **options)
 
 
 def run_silver(warehouse: Warehouse, entity: str, checkpoint: str | None = None, run_id: str | None = None) -> None:
@@ -76,3 +63,28 @@ def run_silver(warehouse: Warehouse, entity: str, checkpoint: str | None = None,
     start_silver(warehouse, entity, checkpoint, run_id).awaitTermination()
     if entity == "sales":
         sales_table(warehouse).refresh()
+
+
+def _start_sales(
+    warehouse: Warehouse, bronze: Feed, checkpoint: str, run_id: str | None, **options: Unpack[RunOptions]
+) -> StreamingQuery:
+    lines = bronze.transform(lambda raw: stamp_run(surviving_lines(raw).drop(LANDED_AT), run_id))
+    table = sales_table(warehouse)
+    table.create(lines.stream().schema)
+
+    def append(rows: DataFrame, batch: BatchId) -> None:
+        # Each partition of the state would otherwise leave a file, however small the batch.
+        table.append(rows.hint("rebalance"), batch)
+
+    return follow(lines, table, append, checkpoint, output_mode="update", **options)
+
+
+def _start_stock(
+    warehouse: Warehouse, bronze: Feed, checkpoint: str, run_id: str | None, **options: Unpack[RunOptions]
+) -> StreamingQuery:
+    def newest(counts: DataFrame) -> DataFrame:
+        return stamp_run(latest_inventory(counts), run_id)
+
+    table = stock_table(warehouse)
+    table.create(newest(bronze.stream()).schema)
+    return follow(bronze, table, lambda counts, batch: table.upsert(newest(counts), batch), checkpoint, **options)

@@ -22,7 +22,7 @@ from aisleflow.sources.archive import (
     split_at_cut_off,
 )
 from aisleflow.streaming.drills import stop_after_first_batch
-from aisleflow.tables import SnapshotTable, Warehouse
+from aisleflow.tables import UpsertTable, Warehouse
 
 
 def unnest_sales_items(spark: SparkSession, archive: str) -> DataFrame:
@@ -58,11 +58,10 @@ def latest_inventory(spark: SparkSession, archive: str) -> DataFrame:
 def merge_inventory_batch(spark: SparkSession, archive: str) -> DataFrame:
     """Merge the newest counts into the stored opening stock; return that table with what happened to each row."""
     table = _opening_stock(Warehouse.scratch(spark), archive)
-    before = table.read()
-    counts = stamp_run(materialize(latest_inventory(spark, archive), "counts"), FIRST_RUN)
-    table.merge(counts, inventory.updated_stock)
-    actions = inventory.update_actions(before, counts)
-    return table.read().join(actions, list(inventory.SHELF)).select(*before.columns, ACTION)
+    counts = stamp_run(latest_inventory(spark, archive), FIRST_RUN)
+    merged = materialize(inventory.merged_stock(table.read(), counts), "merged")
+    table.replace(merged.drop(ACTION))
+    return merged
 
 
 def silver_sales_stream(spark: SparkSession, archive: str) -> DataFrame:
@@ -94,7 +93,7 @@ def silver_inventory_restart(spark: SparkSession, archive: str) -> DataFrame:
     return table.read()
 
 
-def _opening_stock(warehouse: Warehouse, archive: str) -> SnapshotTable:
+def _opening_stock(warehouse: Warehouse, archive: str) -> UpsertTable:
     table = stock_table(warehouse)
     table.replace(read_archive(warehouse.spark, archive, "opening_stock").select(*inventory.STOCK_COLUMNS, JOB_RUN_ID))
     return table

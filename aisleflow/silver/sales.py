@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from aisleflow.functions.conform import conform
 from aisleflow.functions.lineage import LANDED_AT, origin_of
 from aisleflow.functions.numbers import is_finite
+from aisleflow.functions.schemas import column
 from aisleflow.functions.times import utc_date
 from aisleflow.operators.spreading import computed_once
 from aisleflow.operators.survivors import first_per_key
 from aisleflow.sources.records import PAYLOAD
-from aisleflow.streaming.dedupe import distinct_keys, first_of_new_keys, mark_new_keys
+from aisleflow.streaming.dedupe import distinct_keys, first_of_new_keys
 
 TYPED_BASKET = f"transaction_id string, customer_id string, store_id string, timestamp timestamp, payload {PAYLOAD}"
 # The columns of the silver sales table, before its lineage.
@@ -36,9 +38,10 @@ LINE_VALUES = ("sales_qty", "unit_price", "sale_timestamp", "store_id", "custome
 SURVIVOR_ORDER = (LANDED_AT, *LINE_VALUES)
 
 
-def typed_baskets(raw: DataFrame) -> DataFrame:
-    """Raw or bronze baskets in one fixed shape, with their source file and landing time."""
-    return raw.select(*conform(raw, TYPED_BASKET), *origin_of(raw)).withColumnRenamed("timestamp", "sale_timestamp")
+def typed_baskets(raw: DataFrame, *carried: Column) -> DataFrame:
+    """Raw or bronze baskets in one fixed shape, with their source file, landing time and any ``carried`` columns."""
+    baskets = raw.select(*conform(raw, TYPED_BASKET), *origin_of(raw), *carried)
+    return baskets.withColumnRenamed("timestamp", "sale_timestamp")
 
 
 def timed_baskets(raw: DataFrame) -> DataFrame:
@@ -47,20 +50,27 @@ def timed_baskets(raw: DataFrame) -> DataFrame:
     return baskets.where(F.col("sale_timestamp").isNotNull())
 
 
-def sales_lines(raw: DataFrame) -> DataFrame:
+def sales_lines(raw: DataFrame, *carried: Column) -> DataFrame:
     """All lines with the silver columns, their origin, the raw ``qty`` and their ``position`` in the basket.
 
     A basket without items gives one line of nulls, so that none goes unaccounted for.
     """
-    baskets = typed_baskets(raw).select("*", "payload.payment_method", "payload.items").drop("payload")
+    baskets = typed_baskets(raw, *carried).select("*", "payload.payment_method", "payload.items").drop("payload")
     lines = baskets.select("*", F.posexplode_outer("items").alias("position", "item"))
     measures = {"sales_qty": F.col("item.qty").try_cast("int"), "unit_price": F.col("item.price")}
     return _with_retail(lines.withColumns(measures).select("*", "item.sku", "item.qty").drop("item", "items"))
 
 
-def unnest_sales_items(raw: DataFrame) -> DataFrame:
-    """Flatten baskets into typed lines, filtering and merging nothing. Works on batches and streams."""
-    return sales_lines(raw).select(*SALES_COLUMNS)
+def unnest_sales_items(raw: DataFrame, keep_others: bool = False) -> DataFrame:
+    """Flatten baskets into typed lines, filtering and merging nothing. Works on batches and streams.
+
+    With ``keep_others``, every input column that isn't named like a silver one follows, unchanged. That includes the
+    whole ``payload``, so select from it what is needed before storing the lines.
+    """
+    if not keep_others:
+        return sales_lines(raw).select(*SALES_COLUMNS)
+    others = F.struct(*(column(name) for name in raw.columns if name.lower() not in SALES_COLUMNS)).alias("others")
+    return sales_lines(raw, others).select(*SALES_COLUMNS, "others.*")
 
 
 def line_rules() -> dict[str, Column]:
@@ -77,33 +87,33 @@ def line_rules() -> dict[str, Column]:
     }
 
 
-def valid_lines(raw: DataFrame) -> DataFrame:
+def valid_lines(raw: DataFrame, *carried: Column) -> DataFrame:
     """The :func:`sales_lines` that meet all rules, copies included."""
-    return sales_lines(raw).where(reduce(and_, line_rules().values()))
+    return sales_lines(raw, *carried).where(reduce(and_, line_rules().values()))
+
 
+def surviving_lines(raw: DataFrame, **carried: Column) -> DataFrame:
+    """One valid line per transaction and sku, with its landing time and values ``carried`` from its own basket.
 
-def surviving_lines(raw: DataFrame) -> DataFrame:
-    """One valid line per transaction and sku of a batch, with its landing time."""
-    return _as_silver(first_per_key(_contenders(raw), LINE_KEY, _survivor_first()))
+    Those values settle the last ties, in the order given. A stream remembers every key for ever and gives its line
+    once, in output mode ``update``.
+    """
+    order = [*SURVIVOR_ORDER, *carried]
+    lines = valid_lines(raw, *(value.alias(name) for name, value in carried.items())).select(*LINE_KEY, *order)
+    if raw.isStreaming:
+        return _as_silver(first_of_new_keys(lines, LINE_KEY, order), list(carried))
+    return _as_silver(first_per_key(lines, LINE_KEY, [F.asc_nulls_last(name) for name in order]), list(carried))
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The rows of the silver sales table.
 
-    On a stream, any of a key's copies in its first micro-batch survives. :func:`marked_lines` settles that too.
+    A stream suits output mode ``append``, but any of a key's copies in its first micro-batch survives.
+    :func:`surviving_lines` settles that too.
     """
-    survivors = _as_silver(distinct_keys(_contenders(raw), LINE_KEY)) if raw.isStreaming else surviving_lines(raw)
-    return survivors.drop(LANDED_AT)
-
-
-def marked_lines(raw_stream: DataFrame) -> DataFrame:
-    """A stream that remembers every key for ever, for output mode ``update`` and :func:`new_survivors`."""
-    return mark_new_keys(_contenders(raw_stream), LINE_KEY)
-
-
-def new_survivors(batch: DataFrame) -> DataFrame:
-    """The :func:`surviving_lines` of a micro-batch of :func:`marked_lines`, except those that came before."""
-    return _as_silver(first_of_new_keys(batch, LINE_KEY, _survivor_first()))
+    if not raw.isStreaming:
+        return surviving_lines(raw).drop(LANDED_AT)
+    return distinct_keys(valid_lines(raw).select(*SALES_COLUMNS), LINE_KEY)
 
 
 def reportable_lines(sales: DataFrame) -> DataFrame:
@@ -112,16 +122,8 @@ def reportable_lines(sales: DataFrame) -> DataFrame:
     return sales.where(placed & is_finite("unit_price")).withColumn("sale_date", utc_date("sale_timestamp"))
 
 
-def _contenders(raw: DataFrame) -> DataFrame:
-    return valid_lines(raw).select(*LINE_KEY, *SURVIVOR_ORDER)
-
-
-def _survivor_first() -> list[Column]:
-    return [F.asc_nulls_last(name) for name in SURVIVOR_ORDER]
-
-
-def _as_silver(survivors: DataFrame) -> DataFrame:
-    return _with_retail(survivors).select(*SALES_COLUMNS, LANDED_AT)
+def _as_silver(survivors: DataFrame, carried: Sequence[str]) -> DataFrame:
+    return _with_retail(survivors).select(*SALES_COLUMNS, LANDED_AT, *carried)
 
 
 def _with_retail(lines: DataFrame) -> DataFrame:

@@ -13,14 +13,15 @@ from pyspark.sql.types import StructType
 from aisleflow.functions.lineage import LANDED_AT
 from aisleflow.functions.times import micros_between
 from aisleflow.gold.measures import LOW_STOCK_THRESHOLD, is_low
-from aisleflow.operators.joins import salted_join
+from aisleflow.operators.joins import lookup_join
 from aisleflow.operators.ordered import greatest, ordered
 from aisleflow.operators.survivors import first_per_key
-from aisleflow.session import cached
-from aisleflow.silver.inventory import COUNTED_AT, SHELF, STOCK_COLUMNS, updated_stock, valid_counts, winning_counts
-from aisleflow.silver.jobs import bronze_stream, sales_table, stock_table
-from aisleflow.streaming.dedupe import distinct_keys
-from aisleflow.streaming.runner import RunOptions, append_stream, start_stream
+from aisleflow.session import cached, temporary_tables
+from aisleflow.silver.inventory import COUNTED_AT, SHELF, STOCK_COLUMNS, valid_counts, winning_counts
+from aisleflow.silver.jobs import bronze_feed, sales_table, stock_table
+from aisleflow.streaming.days import days_near
+from aisleflow.streaming.feed import Feed
+from aisleflow.streaming.runner import RunOptions, follow
 from aisleflow.tables import BatchId, Warehouse
 
 TRANSITIONS = "low_stock_transitions"
@@ -28,6 +29,9 @@ TRANSITION_SCHEMA = f"""
     store_id string, sku string, landed_at timestamp, event string, {COUNTED_AT} timestamp, stock_level int
 """
 STOCKOUT_SALES = "sales_after_stockout"
+STOCKOUT = (*SHELF, "stockout_at")
+SOLD_LINE = ("transaction_id", *SHELF, "sale_timestamp", "sales_qty")
+SOON_AFTER = timedelta(hours=24)
 
 
 def transitions(stock: DataFrame, deliveries: DataFrame, threshold: int = LOW_STOCK_THRESHOLD) -> DataFrame:
@@ -52,39 +56,65 @@ def start_transitions(
 
     The job keeps a current-stock table of its own as its state, so it doesn't depend on how far silver has got.
     """
-    bronze = bronze_stream(warehouse, "inventory")
+    bronze = bronze_feed(warehouse, "inventory")
     events, stock = warehouse.append_table(TRANSITIONS), stock_table(warehouse, f"{TRANSITIONS}_stock")
     events.create(StructType.fromDDL(TRANSITION_SCHEMA))
-    stock.create(valid_counts(bronze).select(*STOCK_COLUMNS).schema)
+    stock.create(valid_counts(bronze.stream()).select(*STOCK_COLUMNS).schema)
 
     def write(raw: DataFrame, batch: BatchId) -> None:
         with cached(winning_counts(raw, [*SHELF, LANDED_AT])) as deliveries:
-            known = stock.read().join(deliveries, list(SHELF), "left_semi")
-            events.append(transitions(known, deliveries, threshold), batch)
+            with cached(stock.read().join(deliveries, list(SHELF), "left_semi")) as known:
+                events.append(transitions(known, deliveries, threshold), batch)
             newest = first_per_key(deliveries, SHELF, [F.desc(COUNTED_AT), F.desc(LANDED_AT)])
-            stock.merge(newest.drop(LANDED_AT), updated_stock, batch)
+            stock.upsert(newest.drop(LANDED_AT), batch)
 
-    return start_stream(bronze, stock, write, warehouse.checkpoint(TRANSITIONS), **options)
+    return follow(bronze, stock, write, warehouse.checkpoint(TRANSITIONS), **options)
 
 
-def sales_after_stockout(sales: DataFrame, raw_counts: DataFrame, within: timedelta = timedelta(hours=24)) -> DataFrame:
-    """Match each sales line with the counts of zero on its shelf shortly before it. Works on batches and streams."""
+def stockouts_in(raw_counts: DataFrame) -> DataFrame:
+    """The shelf and instant of each valid count of zero, copies included. Works on batches and streams."""
+    return valid_counts(raw_counts).where(F.col("stock_level") == 0).select(*SHELF, COUNTED_AT).toDF(*STOCKOUT)
+
+
+def sales_after_stockout(sales: DataFrame, stockouts: DataFrame, within: timedelta = SOON_AFTER) -> DataFrame:
+    """Match each sales line with the distinct ``stockouts`` of its shelf shortly before it."""
     span = within // timedelta(microseconds=1)
-    empty = valid_counts(raw_counts).where(F.col("stock_level") == 0).select(*SHELF, COUNTED_AT)
-    stockouts = distinct_keys(empty, empty.columns).withColumnRenamed(COUNTED_AT, "stockout_at")
     # With the period in the key, a line is compared with the stock-outs of two periods and not of all time.
     first_period = F.floor(F.unix_micros("stockout_at") / span)
-    stockouts = stockouts.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-    lines = sales.select("transaction_id", *SHELF, "sale_timestamp", "sales_qty").withColumn(
-        "period", F.floor(F.unix_micros("sale_timestamp") / span)
-    )
-    matches = salted_join(lines, stockouts, [*SHELF, "period"], "transaction_id")
+    reaching = stockouts.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+    lines = sales.select(*SOLD_LINE, F.floor(F.unix_micros("sale_timestamp") / span).alias("period"))
+    matches = lookup_join(lines, reaching, [*SHELF, "period"], "transaction_id")
     in_time = matches.where(micros_between("stockout_at", "sale_timestamp").between(1, span))
     return in_time.select("transaction_id", "sku", "store_id", "sale_timestamp", "stockout_at", "sales_qty")
 
 
-def start_stockout_sales(warehouse: Warehouse, **options: Unpack[RunOptions]) -> StreamingQuery:
-    """Append the :func:`sales_after_stockout` of two live feeds. Either may be any amount late, so state is kept."""
-    matches = sales_after_stockout(sales_table(warehouse).read_stream(), bronze_stream(warehouse, "inventory"))
-    table, checkpoint = warehouse.append_table(STOCKOUT_SALES), warehouse.checkpoint(STOCKOUT_SALES)
-    return append_stream(matches, table, checkpoint, **options)
+def start_stockout_sales(
+    warehouse: Warehouse, within: timedelta = SOON_AFTER, **options: Unpack[RunOptions]
+) -> StreamingQuery:
+    """Append the :func:`sales_after_stockout` of two live feeds, either of which may be any amount late.
+
+    Both sides are stored by day, once. The new rows of each are matched with the nearby days of the other.
+    """
+    sold = Feed.of(sales_table(warehouse)).transform(lambda sales: sales.select(*SOLD_LINE))
+    feed = sold.union(bronze_feed(warehouse, "inventory").transform(stockouts_in))
+    matches, lines, stockouts = (warehouse.append_table(STOCKOUT_SALES + part) for part in ("", "_lines", "_zeros"))
+    rows = feed.stream()
+    matches.create(rows.select("transaction_id", "sku", "store_id", "sale_timestamp", "stockout_at", "sales_qty").schema)
+    lines.create(rows.select(*SOLD_LINE).schema)
+    stockouts.create(rows.select(*STOCKOUT).schema)
+
+    def write(both: DataFrame, batch: BatchId) -> None:
+        with cached(both):
+            lines.append(both.select(*SOLD_LINE).dropna(), batch, by_day="sale_timestamp")
+            empty = both.select(*STOCKOUT).dropna()
+            unknown = empty.distinct().join(stockouts.read_days(days_near(empty, "stockout_at")), list(STOCKOUT), "anti")
+            stockouts.append(unknown, batch, by_day="stockout_at")
+        new_lines, new_stockouts = lines.read_batch(batch), stockouts.read_batch(batch)
+        any_lines = lines.read_days(days_near(new_stockouts, "stockout_at", after=within))
+        any_stockouts = stockouts.read_days(days_near(new_lines, "sale_timestamp", before=within))
+        old_stockouts = any_stockouts.join(new_stockouts, list(STOCKOUT), "anti")
+        with temporary_tables(warehouse.spark):
+            found = sales_after_stockout(any_lines, new_stockouts, within)
+            matches.append(found.union(sales_after_stockout(new_lines, old_stockouts, within)), batch)
+
+    return follow(feed, matches, write, warehouse.checkpoint(STOCKOUT_SALES), **options)

@@ -1,38 +1,30 @@
-"""Stateful deduplication of streams. State holds keys only, and copies of a hot key are thinned out task by task."""
+"""Stateful deduplication of streams, in which a stated order and not chance picks among a key's copies."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-IS_NEW = "_is_new"
+SALTS = 64
 
 
-def mark_new_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows, and a marker row for each key that no earlier micro-batch brought; for output mode ``update``.
+def first_of_new_keys(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For output mode ``update``: of each key that no earlier micro-batch brought, its least values by ``order``.
 
-    :func:`first_of_new_keys` then picks from each micro-batch. ``dropDuplicates`` would do both steps at once, but
-    keeps whichever copy it meets first and sends all copies of a key through one task.
+    Nulls come last. This is one aggregate, so the stream is read and shuffled once, and each task sends only one row
+    of a hot key. ``dropDuplicates`` would keep whichever copy it meets first, and send all copies through one task.
     """
+    sortable = [part for name in order for part in (F.isnull(name).alias(f"_no_{name}"), F.col(name))]
     # On a stream this is the time of the micro-batch, and it stays the same when the batch is replayed.
     batches = stream.withColumn("_batch", F.current_timestamp()).groupBy(*keys)
-    markers = batches.agg((F.min("_batch") == F.max("_batch")).alias(IS_NEW)).where(IS_NEW)
-    return stream.unionByName(markers, allowMissingColumns=True)
+    is_new = F.min("_batch") == F.max("_batch")
+    firsts = batches.agg(F.min(F.struct(*sortable)).alias("_first"), is_new.alias("_is_new")).where("_is_new")
+    return firsts.select(*keys, *(F.col("_first")[name].alias(name) for name in order))
 
 
-def first_of_new_keys(batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Of a micro-batch from :func:`mark_new_keys`, the first row by ``order`` of each key that has a marker."""
-    marker_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(IS_NEW), *order)
-    so_far = marker_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = batch.withColumns({"_place": F.row_number().over(so_far), "_marked": F.first(IS_NEW).over(so_far)})
-    return placed.where((F.col("_place") == 2) & F.col("_marked")).drop("_place", "_marked", IS_NEW)
-
-
-def distinct_keys(stream: DataFrame, keys: Sequence[str], within_watermark: bool = False) -> DataFrame:
-    """Emit any one row of each key. With ``within_watermark``, a key is forgotten once the watermark has passed it."""
-    rows = stream.withColumn("_task", F.spark_partition_id())
-    for columns in ([*keys, "_task"], list(keys)):
-        rows = rows.dropDuplicatesWithinWatermark(columns) if within_watermark else rows.dropDuplicates(columns)
-    return rows.drop("_task")
+def distinct_keys(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For output mode ``append``: any one row of each key. Copies that differ are first thinned out in many tasks."""
+    rows = stream.withColumn("_salt", F.pmod(F.xxhash64(*stream.columns), F.lit(SALTS)))
+    return rows.dropDuplicates([*keys, "_salt"]).dropDuplicates(list(keys)).drop("_salt")

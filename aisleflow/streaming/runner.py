@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import TypedDict, Unpack
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aisleflow.session import FILE_SETTINGS, default_settings, runs_on_one_machine
-from aisleflow.tables import AppendTable, BatchId, SnapshotTable
+from aisleflow.streaming.feed import Feed
+from aisleflow.streaming.progress import Progress
+from aisleflow.tables import AdoptedTable, AppendTable, BatchId, SnapshotTable
 from aisleflow.tables.files import Folder
 from aisleflow.tables.snapshot import Combine
 
@@ -31,13 +33,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state would take a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # A join of two streams keeps one store per partition instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 STREAM_SETTINGS = {
     **FILE_SETTINGS,
-    # No stream here holds output back for a watermark, so a batch without data would write nothing.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # With a class loader of its own, every run would compile its generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     # An idle stream would otherwise list its whole source a hundred times per second.
@@ -65,7 +63,7 @@ class RunOptions(TypedDict, total=False):
 
 def start_stream(
     stream: DataFrame,
-    table: AppendTable | SnapshotTable,
+    table: AppendTable | SnapshotTable | AdoptedTable,
     write: BatchWriter,
     checkpoint: str,
     *,
@@ -80,10 +78,10 @@ def start_stream(
     that batch.
     """
     spark = stream.sparkSession
-    progress = Folder(spark, checkpoint)
+    progress = Progress(spark, checkpoint)
 
     def handle(rows: DataFrame, number: int) -> None:
-        batch = BatchId(json.loads(progress.read_text("metadata"))["id"], number)
+        batch = BatchId(progress.writer(), number)
         if table.holds(batch):
             # Stateful operators save their state only if the batch is computed.
             rows.write.format("noop").mode("append").save()
@@ -98,30 +96,49 @@ def start_stream(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if not keep_running:
         writer = writer.trigger(availableNow=True)
-    with _starting, default_settings(spark, _settings_for(spark, progress)):
+    with _starting, default_settings(spark, _settings_for(spark, progress.folder)):
         return writer.foreachBatch(handle).start()
 
 
-def append_stream(
-    stream: DataFrame,
-    table: AppendTable,
+def follow(
+    feed: Feed,
+    table: AppendTable | SnapshotTable | AdoptedTable,
+    write: BatchWriter,
     checkpoint: str,
     *,
-    prepare: BatchStep = lambda rows: rows,
     output_mode: str = "append",
-    **options: Unpack[RunOptions],
+    keep_running: bool = False,
+    after_batch: BatchHook | None = None,
 ) -> StreamingQuery:
-    """``prepare`` each micro-batch and append it to a table, created if it is absent."""
+    """Like :func:`start_stream`, but a large backlog is first worked off in steps of whole batches.
 
-    def append(rows: DataFrame, batch: BatchId) -> None:
-        table.append(prepare(rows), batch)
+    So this returns only when the last step has begun, or an earlier one has failed; its query then holds the error.
+    """
 
-    table.create(prepare(stream).schema)
-    return start_stream(stream, table, append, checkpoint, output_mode=output_mode, **options)
+    def start(stream: DataFrame, goes_on: bool) -> StreamingQuery:
+        options = RunOptions(keep_running=goes_on, after_batch=after_batch)
+        return start_stream(stream, table, write, checkpoint, output_mode=output_mode, **options)
+
+    for step in feed.early_steps(Progress(feed.spark, checkpoint)):
+        query = start(feed.stream(step), goes_on=False)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            return query
+    return start(feed.stream(), keep_running)
+
+
+def append_stream(
+    source: Feed | DataFrame, table: AppendTable, checkpoint: str, **options: Unpack[RunOptions]
+) -> StreamingQuery:
+    """Append each micro-batch of a feed, or of any other stream, to a table, created if it is absent."""
+    is_feed = isinstance(source, Feed)
+    table.create((source.stream() if is_feed else source).schema)
+    return (follow if is_feed else start_stream)(source, table, table.append, checkpoint, **options)
 
 
 def merge_stream(
-    stream: DataFrame,
+    feed: Feed,
     table: SnapshotTable,
     summarize: BatchStep,
     combine: Combine,
@@ -135,8 +152,8 @@ def merge_stream(
     def merge(rows: DataFrame, batch: BatchId) -> None:
         table.merge(summarize(rows), combine, batch)
 
-    table.create(summarize(stream).schema)
-    return start_stream(stream, table, merge, checkpoint, output_mode=output_mode, **options)
+    table.create(summarize(feed.stream()).schema)
+    return follow(feed, table, merge, checkpoint, output_mode=output_mode, **options)
 
 
 def catch_up(query: StreamingQuery) -> None:

@@ -14,11 +14,14 @@ from aisleflow.functions.lineage import LANDED_AT
 from aisleflow.gold.jobs import BY_SALE_WEEK
 from aisleflow.gold.measures import STORE_DAY, daily_sales
 from aisleflow.operators.merge import merge_totals
-from aisleflow.silver.jobs import bronze_stream, sales_table
-from aisleflow.silver.sales import LINE_KEY, marked_lines, new_survivors, valid_lines
-from aisleflow.streaming.dedupe import distinct_keys
-from aisleflow.streaming.runner import RunOptions, append_stream, merge_stream
-from aisleflow.tables import Warehouse
+from aisleflow.operators.survivors import first_per_key
+from aisleflow.session import cached
+from aisleflow.silver.jobs import bronze_feed, sales_table
+from aisleflow.silver.sales import LINE_KEY, surviving_lines, valid_lines
+from aisleflow.streaming.days import days_near, shifted
+from aisleflow.streaming.feed import Feed
+from aisleflow.streaming.runner import RunOptions, follow, merge_stream
+from aisleflow.tables import BatchId, Warehouse
 from aisleflow.tables.snapshot import by_week
 
 LIVE_DAILY_SALES = "live_daily_sales"
@@ -29,9 +32,9 @@ RECENT_LINES = "silver_sales_bounded"
 def start_daily_sales(warehouse: Warehouse, **options: Unpack[RunOptions]) -> StreamingQuery:
     """Keep daily sales current straight from bronze, counting exactly the lines that silver keeps."""
     return merge_stream(
-        marked_lines(bronze_stream(warehouse, "sales")),
+        bronze_feed(warehouse, "sales").transform(surviving_lines),
         warehouse.snapshot_table(LIVE_DAILY_SALES, slice_by=BY_SALE_WEEK),
-        lambda lines: daily_sales(new_survivors(lines), F.max(LANDED_AT).alias("last_landed_at")),
+        lambda lines: daily_sales(lines, F.max(LANDED_AT).alias("last_landed_at")),
         partial(merge_totals, keys=STORE_DAY, greatest=["last_landed_at"]),
         warehouse.checkpoint(LIVE_DAILY_SALES),
         output_mode="update",
@@ -52,7 +55,7 @@ def demand_windows(sales: DataFrame, length: str = "24 hours", step: str = "6 ho
 def start_demand_windows(warehouse: Warehouse, **options: Unpack[RunOptions]) -> StreamingQuery:
     """Keep the :func:`demand_windows` of the silver sales table current."""
     return merge_stream(
-        sales_table(warehouse).read_stream().select("sku", "sale_timestamp", "sales_qty"),
+        Feed.of(sales_table(warehouse)).transform(lambda sales: sales.select("sku", "sale_timestamp", "sales_qty")),
         warehouse.snapshot_table(DEMAND_WINDOWS, slice_by=by_week("window_start")),
         demand_windows,
         partial(merge_totals, keys=["sku", "window_start"]),
@@ -66,16 +69,22 @@ def start_bounded_dedupe(
 ) -> StreamingQuery:
     """Append valid lines, suppressing the copies that land within ``horizon`` of a written one.
 
-    Keys are forgotten after that, so state stays bounded and a much later copy is written again. Bronze must come in
-    landing order, give or take the horizon.
+    The table, kept by day of landing, is the job's only state. A batch is compared with the days within the horizon
+    of its own and with no others, so a much later copy is written again. No line is too old to be written.
     """
-    lines = valid_lines(bronze_stream(warehouse, "sales")).select(
-        *LINE_KEY, F.col(LANDED_AT).alias("landed_at"), "sale_timestamp", "store_id", "sales_qty", "unit_price"
-    )
-    recent = lines.withWatermark("landed_at", f"{int(horizon.total_seconds())} seconds")
-    return append_stream(
-        distinct_keys(recent, LINE_KEY, within_watermark=True),
-        warehouse.append_table(RECENT_LINES),
-        warehouse.checkpoint(RECENT_LINES),
-        **options,
+    values = ["landed_at", "sale_timestamp", "store_id", "sales_qty", "unit_price"]
+    feed = bronze_feed(warehouse, "sales").transform(
+        lambda raw: valid_lines(raw).withColumnRenamed(LANDED_AT, "landed_at").select(*LINE_KEY, *values)
     )
+    table = warehouse.append_table(RECENT_LINES)
+    table.create(feed.stream().schema)
+
+    def write(lines: DataFrame, batch: BatchId) -> None:
+        with cached(first_per_key(lines, LINE_KEY, values)) as firsts:
+            written = table.read_days(days_near(firsts, "landed_at", horizon, horizon))
+            same_key = [firsts[name] == written[name] for name in LINE_KEY]
+            after, before = (shifted(written.landed_at, offset) for offset in (-horizon, horizon))
+            new = firsts.join(written, [*same_key, after < firsts.landed_at, firsts.landed_at < before], "anti")
+            table.append(new, batch, by_day="landed_at")
+
+    return follow(feed, table, write, warehouse.checkpoint(RECENT_LINES), **options)

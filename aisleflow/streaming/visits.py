@@ -1,12 +1,16 @@
 """Group a customer's baskets in a store into visits as they stream in.
 
 Spark's session windows need a watermark, which would drop late baskets and hold back the newest visits. Here each
-batch reopens just the stored visits that its baskets can reach, and works them out again.
+batch reopens just the stored visits that its baskets can reach, and works them out again. The baskets are kept
+by day, so a late one costs only the days around it.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import Unpack
 
 from pyspark.sql import DataFrame
@@ -14,20 +18,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from aisleflow.functions.times import micros_between
+from aisleflow.functions.times import SECONDS_PER_DAY, micros_between, utc_day_number
 from aisleflow.operators.joins import salted_join
 from aisleflow.operators.ordered import nearest, ordered
 from aisleflow.session import cached
-from aisleflow.silver.jobs import bronze_stream
+from aisleflow.silver.jobs import bronze_feed
 from aisleflow.silver.sales import timed_baskets
-from aisleflow.streaming.runner import RunOptions, start_stream
-from aisleflow.tables import BatchId, Warehouse
+from aisleflow.streaming.days import days_in, each_day, shifted
+from aisleflow.streaming.runner import RunOptions, follow
+from aisleflow.tables import AppendTable, BatchId, Warehouse
 from aisleflow.tables.snapshot import by_week
 
 VISITS = "customer_visits"
 VISITOR = ["customer_id", "store_id"]
 VISIT_SCHEMA = "customer_id string, store_id string, visit_start timestamp, visit_end timestamp, transactions bigint"
 LONGEST_PAUSE = timedelta(minutes=30)
+# The stored visits are filtered by so many ranges of days at most.
+MOST_DAY_RANGES = 16
 
 
 def visits_of(baskets: DataFrame, longest_pause: timedelta = LONGEST_PAUSE) -> DataFrame:
@@ -49,35 +56,66 @@ def start_visits(
     warehouse: Warehouse, longest_pause: timedelta = LONGEST_PAUSE, **options: Unpack[RunOptions]
 ) -> StreamingQuery:
     """Keep the table of visits current. A late basket takes its place, and may unite two visits."""
-    bronze = bronze_stream(warehouse, "sales")
-    stream = timed_baskets(bronze).select(*VISITOR, "sale_timestamp", "transaction_id").dropna()
+    feed = bronze_feed(warehouse, "sales").transform(
+        lambda raw: timed_baskets(raw).select(*VISITOR, "sale_timestamp", "transaction_id").dropna()
+    )
     seen = warehouse.append_table(f"{VISITS}_baskets")
     visits = warehouse.snapshot_table(VISITS, slice_by=by_week("visit_start"))
     visits.create(StructType.fromDDL(VISIT_SCHEMA))
-    pause = longest_pause // timedelta(microseconds=1)
 
     def write(baskets: DataFrame, batch: BatchId) -> None:
-        seen.append(baskets, batch)
-        reach = seen.read_batch(batch).groupBy(*VISITOR)
-        reach = reach.agg(
-            F.timestamp_micros(F.unix_micros(F.min("sale_timestamp")) - pause).alias("earliest"),
-            F.timestamp_micros(F.unix_micros(F.max("sale_timestamp")) + pause).alias("latest"),
-        )
-        with cached(reach), cached(_overlapping(visits.read(), "visit_start", "visit_end", reach)) as reopened:
-            spans = reach.union(reopened.select(*VISITOR, "visit_start", "visit_end")).groupBy(*VISITOR)
-            spans = spans.agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
-            with cached(_overlapping(seen.read(), "sale_timestamp", "sale_timestamp", spans).distinct()) as affected:
-                renewed = visits_of(affected, longest_pause).withColumn("is_new", F.lit(True))
-                visits.merge(renewed.unionByName(reopened.withColumn("is_new", F.lit(False))), _exchange, batch)
-
-    return start_stream(stream, visits, write, warehouse.checkpoint(VISITS), **options)
+        seen.append(baskets, batch, by_day="sale_timestamp")
+        with (
+            cached(_reach_of(seen.read_batch(batch), longest_pause)) as reach,
+            cached(_visits_within(visits.read(), reach)) as reopened,
+            cached(_baskets_within(seen, reach.union(_spans(reopened, "visit_start", "visit_end")))) as affected,
+        ):
+            renewed = visits_of(affected, longest_pause).withColumn("is_new", F.lit(True))
+            visits.merge(renewed.unionByName(reopened.withColumn("is_new", F.lit(False))), _exchange, batch)
+
+    return follow(feed, visits, write, warehouse.checkpoint(VISITS), **options)
+
+
+def _spans(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Each row's period as a visitor's span from ``earliest`` to ``latest``, under every ``day`` that it touches."""
+    return rows.select(*VISITOR, each_day(start, end), start, end).toDF(*VISITOR, "day", "earliest", "latest")
+
+
+def _reach_of(baskets: DataFrame, pause: timedelta) -> DataFrame:
+    """One span per visitor and day that covers everything within a pause of their baskets."""
+    around = baskets.withColumns({"from": shifted("sale_timestamp", -pause), "to": shifted("sale_timestamp", pause)})
+    days = _spans(around, "from", "to").groupBy(*VISITOR, "day")
+    return days.agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+
+
+def _visits_within(visits: DataFrame, spans: DataFrame) -> DataFrame:
+    """The visits that overlap a span. The filter on the spans' days lets the scan skip the files of other weeks."""
+    touches = [
+        (F.col("visit_end") >= F.timestamp_seconds(F.lit(first * SECONDS_PER_DAY)))
+        & (F.col("visit_start") < F.timestamp_seconds(F.lit((last + 1) * SECONDS_PER_DAY)))
+        for first, last in _day_ranges(days_in(spans))
+    ]
+    near = visits.where(reduce(or_, touches, F.lit(False))).withColumn("day", each_day("visit_start", "visit_end"))
+    return _overlapping(near, "visit_start", "visit_end", spans)
+
+
+def _baskets_within(seen: AppendTable, spans: DataFrame) -> DataFrame:
+    near = seen.read_days(days_in(spans)).withColumn("day", utc_day_number("sale_timestamp"))
+    return _overlapping(near, "sale_timestamp", "sale_timestamp", spans)
+
+
+def _day_ranges(days: list[int]) -> list[tuple[int, int]]:
+    """Cover sorted days by a few ranges, which leave out the widest gaps."""
+    gaps = sorted((gap for gap in pairwise(days) if gap[1] - gap[0] > 1), key=lambda gap: gap[0] - gap[1])
+    ends = sorted([*days[:1], *days[-1:], *(day for gap in gaps[: MOST_DAY_RANGES - 1] for day in gap)])
+    return list(zip(ends[::2], ends[1::2]))
 
 
 def _overlapping(rows: DataFrame, start: str, end: str, spans: DataFrame) -> DataFrame:
-    """The rows that overlap their visitor's span. The earliest of all spans lets the scan skip older files."""
-    horizon = F.timestamp_micros(F.lit(spans.agg(F.unix_micros(F.min("earliest"))).first()[0]).cast("bigint"))
-    matched = salted_join(rows.where(F.col(end) >= horizon), spans, VISITOR, start, salts=4)
-    return matched.where((F.col(end) >= F.col("earliest")) & (F.col(start) <= F.col("latest"))).select(*rows.columns)
+    """The distinct rows, without their ``day``, that overlap a span of their visitor on that day."""
+    matched = salted_join(rows, spans, [*VISITOR, "day"], start, salts=4)
+    overlaps = (F.col(end) >= F.col("earliest")) & (F.col(start) <= F.col("latest"))
+    return matched.where(overlaps).select(*rows.columns).drop("day").distinct()
 
 
 def _exchange(stored: DataFrame, changes: DataFrame) -> DataFrame:

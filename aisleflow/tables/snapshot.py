@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,7 @@ class SnapshotTable(Table):
     def replace(self, rows: DataFrame) -> None:
         """Replace all rows and the schema."""
         description = self._description.load()
-        slice_by = description["slice_by"] if description else self._slice_by
-        self._commit(description, rows.schema, self._write(rows, slice_by), batch=None)
+        self._commit(description, rows.schema, self._write(rows, self._layout(description)["slice_by"]), batch=None)
 
     def merge(self, changes: DataFrame, combine: Combine, batch: BatchId | None = None) -> None:
         """Replace the slices that ``changes`` touch by ``combine(their stored rows, changes)``.
@@ -119,19 +119,30 @@ class SnapshotTable(Table):
         if folders:
             added = (f"PARTITION (_folder = {name}) LOCATION {location}" for name, location in folders.items())
             self.spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {' '.join(added)}")
-        columns, current = ", ".join(map(quoted, schema.names)), ", ".join(folders) or "NULL"
+        current = self._current_rows(parts, ", ".join(folders) or "''")
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name} {self._properties(description)} "
-            f"AS SELECT {columns} FROM {parts} WHERE _folder IN ({current})"
+            f"AS SELECT {', '.join(map(quoted, schema.names))} FROM {current}"
         )
+        partitions = self.spark.sql(f"SHOW PARTITIONS {parts}").collect() if listed else []
+        if superseded := {sql_text(unquote(name.partition("=")[2])) for (name,) in partitions} - folders.keys():
+            dropped = ", ".join(f"PARTITION (_folder = {name})" for name in superseded)
+            self.spark.sql(f"ALTER TABLE {parts} DROP IF EXISTS {dropped}")
+
+    def _current_rows(self, parts: str, folders: str) -> str:
+        """What the view selects from, given the table of all partitions and the current ones as SQL."""
+        return f"{parts} WHERE _folder IN ({folders})"
 
     def _location(self, name: str) -> str:
         self.folder.make(name)
         return f"{self.folder.path}/{name}"
 
     def _read(self, description: Description, slices: Collection[str]) -> DataFrame:
-        folders = [f"{self.folder.path}/{folder}" for name, folder in description["slices"].items() if name in slices]
-        rows = self.spark.read.schema(schema_in(description)).parquet(*map(escape_glob, folders))
+        return self._scan(description, [folder for name, folder in description["slices"].items() if name in slices])
+
+    def _scan(self, description: Description, folders: Collection[str]) -> DataFrame:
+        paths = [escape_glob(f"{self.folder.path}/{folder}") for folder in folders]
+        rows = self.spark.read.schema(schema_in(description)).parquet(*paths)
         # A limit of 0 tells the optimizer that there is nothing to join or unite with.
         return rows if folders else rows.limit(0)
 
@@ -149,9 +160,12 @@ class SnapshotTable(Table):
     def _commit(
         self, previous: Description | None, schema: StructType, slices: dict[str, str], batch: BatchId | None
     ) -> None:
-        slice_by = previous["slice_by"] if previous else self._slice_by
         batches = (previous["batches"] if previous else {}) | ({batch.writer: batch.number} if batch else {})
-        self._describe(schema, after=previous, slice_by=slice_by, slices=slices, batches=batches)
+        self._describe(schema, after=previous, slices=slices, batches=batches, **self._layout(previous))
+
+    def _layout(self, previous: Description | None) -> Description:
+        """How the rows are arranged, as the description records it."""
+        return {"slice_by": previous["slice_by"] if previous else self._slice_by}
 
     @staticmethod
     def _slice_of(slice_by: str) -> Column:

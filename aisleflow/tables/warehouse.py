@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
 from aisleflow.session import scratch_folder
+from aisleflow.tables.adopted import AdoptedTable
 from aisleflow.tables.append import AppendTable
 from aisleflow.tables.files import Folder, VersionedDocument
 from aisleflow.tables.snapshot import SnapshotTable
 from aisleflow.tables.table import VERSIONS, Namespace
+from aisleflow.tables.upsert import UpsertTable
 
 # The names that are allowed for a catalog, a schema or a table.
 NAME_PATTERN = "[A-Za-z_][A-Za-z0-9_]*"
@@ -33,7 +36,8 @@ def check_name(kind: str, name: object) -> None:
 class Warehouse:
     """Tables named ``catalog.schema.table`` and stored under ``root/catalog/schema/table``.
 
-    A ``prefix`` goes before every schema's name in SQL, so that several warehouses can share a catalog.
+    A ``prefix`` goes before every schema's name in SQL, so that several warehouses can share a catalog. ``adopted``
+    gives, by the library's name for a silver or gold table, an existing table of the catalog that takes its place.
     """
 
     spark: SparkSession
@@ -41,11 +45,14 @@ class Warehouse:
     schema: str = DEFAULT_SCHEMA
     catalog: str = SESSION_CATALOG
     prefix: str = ""
+    adopted: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         check_name("catalog", self.catalog)
         check_name("schema", self.schema)
         check_name("schema", self.prefix + self.schema)
+        for part in (part for name in self.adopted.values() for part in name.split(".")):
+            check_name("table", part)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -63,20 +70,25 @@ class Warehouse:
             return f"{self.catalog}.{self.prefix}{self.schema}"
         return f"{SESSION_CATALOG}.{self.prefix}{self.catalog}__{self.schema}"
 
-    def append_table(self, name: str, path: str | None = None) -> AppendTable:
-        check_name("table", name)
-        return AppendTable(self.spark, self._namespace(), name, path or self._path(name))
+    def append_table(self, name: str, path: str | None = None) -> AppendTable | AdoptedTable:
+        return self._adopted(name) or AppendTable(self.spark, self._namespace(), name, path or self._path(name))
 
-    def snapshot_table(self, name: str, slice_by: str | None = None) -> SnapshotTable:
-        check_name("table", name)
-        return SnapshotTable(self.spark, self._namespace(), name, self._path(name), slice_by)
+    def snapshot_table(self, name: str, slice_by: str | None = None) -> SnapshotTable | AdoptedTable:
+        return self._adopted(name) or SnapshotTable(self.spark, self._namespace(), name, self._path(name), slice_by)
+
+    def upsert_table(self, name: str, keys: Sequence[str], version: str) -> UpsertTable | AdoptedTable:
+        adopted = self._adopted(name, keys, version)
+        return adopted or UpsertTable(self.spark, self._namespace(), name, self._path(name), keys, version)
 
     def tables(self) -> list[AppendTable | SnapshotTable]:
         """The tables stored under this catalog and schema, whether or not the session knows them."""
-        folder, found = Folder(self.spark, self._path("")), []
+        own, folder, found = replace(self, adopted={}), Folder(self.spark, self._path("")), []
         for name in sorted(folder.subfolders("", "*")):
-            if description := VersionedDocument(folder.child(f"{name}/{VERSIONS}")).load():
-                found.append(self.snapshot_table(name) if "slices" in description else self.append_table(name))
+            description = VersionedDocument(folder.child(f"{name}/{VERSIONS}")).load() or {}
+            if "keys" in description:
+                found.append(own.upsert_table(name, description["keys"], description["version_column"]))
+            elif description:
+                found.append(own.snapshot_table(name) if "slices" in description else own.append_table(name))
         return found
 
     def register_tables(self) -> None:
@@ -92,6 +104,13 @@ class Warehouse:
         """The usual place for the stored schema of the feed that a bronze table holds."""
         return self._path(f"_state/schemas/{table}")
 
+    def _adopted(self, name: str, keys: Sequence[str] = (), version: str = "") -> AdoptedTable | None:
+        """Check a table's name, and give the table that takes its place, if any."""
+        check_name("table", name)
+        if name not in self.adopted:
+            return None
+        return AdoptedTable(self.spark, self.adopted[name], self._path(f"_state/adopted/{name}"), keys, version)
+
     def _namespace(self) -> Namespace:
         # Dropping a schema deletes its location, so that mustn't be the folder that holds the tables.
         return Namespace(self.namespace, self._path("_state/managed"))

@@ -46,6 +46,7 @@ def write_odd_archive(folder: Path, seed: int = 1) -> str:
         "landing_lines": pa.Table.from_pylist(_landing_lines(chance)),
         "landing_files": pa.Table.from_pylist(_landing_files(chance)),
         "ingest_specs": pa.table({"task_name": list(specs := _ingest_specs()), "spec": list(specs.values())}),
+        "scanner_lines": pa.Table.from_pylist(_scanner_lines(chance)),
     }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
@@ -148,6 +149,21 @@ def _landing_lines(chance: random.Random) -> list[dict]:
     return chance.sample(rows, len(rows))
 
 
+def _scanner_lines(chance: random.Random) -> list[dict]:
+    """Few instants, in full and short spellings, some of which are impossible on purpose."""
+    times = ["02T00:00:00", "02", "02T00:00", "02 01:00+01:00", "01T23:00Z", "01T10:00:00", "30", "01T24:00", "01T10"]
+
+    def line(day: int) -> str:
+        level = chance.choice([*range(-1, 9), *(["4", 2.5, {"value": 3}] if day > 28 else [])])
+        return as_line(_count(chance) | {"snapshot_time": f"2025-02-{chance.choice(times)}", "stock_level": level})
+
+    return [
+        {"file_path": f"feeds/{name}.jsonl", "landed_at": landing_time(day), "line_no": number, "line_text": text}
+        for name, day in (("scanner_raw_a", 7), ("scanner_raw_a", 14), ("hub/scanner_raw_b", 35), ("other", 7))
+        for number, text in enumerate([line(day) for _ in range(40)] + BAD_LINES, start=1)
+    ]
+
+
 def _landing_files(chance: random.Random) -> list[dict]:
     exported = [json.loads(_sales_line(chance, is_late=False)) for _ in range(3)]
     listed = json.dumps([*exported, exported[0], None], indent=2)

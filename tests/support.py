@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from aisleflow.definitions import definition, expand
 from aisleflow.operators.ordered import MIN_BLOCK_ROWS_SETTING
 
-ARCHIVE_TABLES = ("raw_sales", "raw_inventory", "opening_stock", "landing_lines", "landing_files", "ingest_specs")
+ARCHIVE_TABLES = (
+    "raw_sales",
+    "raw_inventory",
+    "opening_stock",
+    "landing_lines",
+    "scanner_lines",
+    "landing_files",
+    "ingest_specs",
+)
 # Groups of a few rows count as too large for one task.
 TINY_BLOCKS = {MIN_BLOCK_ROWS_SETTING: "3"}
 

@@ -17,12 +17,12 @@ from aisleflow.operators.ordered import ordered, total
 from aisleflow.plans.reports import REPORTS, Inputs
 from aisleflow.session import default_settings, materialize
 from aisleflow.silver.inventory import latest_inventory
-from aisleflow.silver.jobs import bronze_table, run_silver
-from aisleflow.silver.sales import LINE_KEY, clean_sales, new_survivors, valid_lines
+from aisleflow.silver.jobs import bronze_table, run_silver, start_silver
+from aisleflow.silver.sales import clean_sales
 from aisleflow.sources.archive import deliver, read_feed
 from aisleflow.sources.records import ENTITIES
-from aisleflow.streaming.dedupe import IS_NEW
 from aisleflow.tables import Warehouse
+from tests.builders import basket, baskets
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -60,8 +60,7 @@ def one_hot_key(spark) -> DataFrame:
 
 
 def test_cleaning_shuffles_once_and_thins_out_copies_first(tables):
-    marked = valid_lines(tables.raw_sales).withColumn(IS_NEW, F.when(F.col("position") == 0, True))
-    for rows in (clean_sales(tables.raw_sales), latest_inventory(tables.raw_counts), new_survivors(marked)):
+    for rows in (clean_sales(tables.raw_sales), latest_inventory(tables.raw_counts)):
         plan = plan_of(rows)
         assert len(re.findall(r"\) Exchange", plan)) == 1
         assert re.search(r"row_number\(\), \d, Partial", plan)
@@ -83,10 +82,17 @@ def test_reorder_points_scan_only_their_period(tables):
     assert "GreaterThanOrEqual(sale_timestamp" in plan_of(REPORTS["reorder_points"](tables))
 
 
-def test_the_sales_stream_remembers_keys_and_no_values(spark, tables):
-    state = spark.read.format("statestore").load(tables.warehouse.checkpoint("silver_sales")).schema
-    assert state["key"].dataType.names == list(LINE_KEY)
-    assert {field.dataType.simpleString() for field in state["value"].dataType} == {"timestamp"}
+def test_the_sales_stream_reads_its_rows_once_and_thins_out_a_hot_key_before_its_state(spark, warehouse):
+    deliver(bronze_table(warehouse, "sales"), baskets(spark, *(basket("hot", store=str(n)) for n in range(500))))
+    query = start_silver(warehouse, "sales")
+    query.awaitTermination()
+    [progress] = query.recentProgress
+    [state] = progress.stateOperators
+    assert (progress.numInputRows, state.numRowsUpdated) == (500, 1)
+    with redirect_stdout(io.StringIO()) as printed:
+        query.explain()
+    _, before_shuffle = printed.getvalue().split("Exchange")
+    assert "partial_min" in before_shuffle and before_shuffle.count("FileScan") == 1
 
 
 def test_a_small_batch_of_the_sales_stream_is_one_file(tables):

@@ -44,6 +44,27 @@ def test_unnesting_works_on_a_stream(spark, warehouse):
     assert_same_rows(lines.read(), unnest_sales_items(raw))
 
 
+def test_unnesting_can_keep_all_other_columns_in_batches_and_streams(spark, warehouse):
+    others = {"channel": F.lit("web"), "position": F.lit("till 2"), "a.b": F.lit(1), "SKU": F.lit("theirs")}
+    raw = baskets(spark, basket(items=[item(), item("tea")])).withColumns(others)
+    bronze, streamed = warehouse.append_table("bronze_sales"), warehouse.append_table("lines")
+    deliver(bronze, raw)
+    stream = unnest_sales_items(bronze.read_stream(), keep_others=True)
+    append_stream(stream, streamed, warehouse.checkpoint("lines")).awaitTermination()
+    for lines in (unnest_sales_items(raw, keep_others=True), streamed.read()):
+        kept = lines.select("sku", "channel", "position", "`a.b`", "payload.payment_method", "_source_file")
+        assert rows_of(kept) == [(sku, "web", "till 2", 1, "card", "sales.jsonl") for sku in ("milk", "tea")]
+
+
+@pytest.mark.parametrize("short_times", [False, True])
+def test_short_times_are_read_only_on_request(spark, warehouse, short_times):
+    times = ["2025-02-01T10:00:00", "2025-02-01T10:00", "2025-02-01 11:00+01:00", "2025-02-01", "2025-02-30", "2025"]
+    deliver(warehouse.append_table("bronze_inventory"), counts(spark, *(count(1, time, sku=time) for time in times)))
+    start_silver(warehouse, "inventory", short_times=short_times).awaitTermination()
+    expected = zip(times, [TEN, TEN, TEN, at("2025-02-01")] if short_times else [TEN])
+    assert_same_rows(stock_table(warehouse).read().select("sku", "latest_snapshot_time"), list(expected))
+
+
 def test_cleaning_works_on_any_stream(spark, warehouse):
     bronze, lines = warehouse.append_table("bronze_sales"), warehouse.append_table("lines")
     for _ in deliver_in_turn(bronze, *(baskets(spark, basket("a"), basket(other)) for other in "ab")):

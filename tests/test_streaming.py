@@ -5,11 +5,14 @@ from __future__ import annotations
 from datetime import date, timedelta
 from functools import partial
 
-from aisleflow.silver.jobs import sales_table
+from aisleflow.session import default_settings
+from aisleflow.silver.jobs import sales_table, start_silver
 from aisleflow.silver.sales import clean_sales
 from aisleflow.sources.archive import deliver, deliver_in_turn
 from aisleflow.streaming import alerts, queries, sales, visits
 from aisleflow.streaming.drills import stop_after_first_batch
+from aisleflow.streaming.feed import STEP_BYTES_SETTING
+from aisleflow.tables import AppendTable
 from tests.builders import at, basket, baskets, count, counts, item, landing_time
 from tests.support import assert_same_rows, rows_of, sql
 
@@ -97,6 +100,7 @@ def test_stockouts_match_whichever_side_comes_first(spark, warehouse):
         alerts.start_stockout_sales(warehouse).awaitTermination()
     matches = warehouse.append_table(alerts.STOCKOUT_SALES).read().select("transaction_id", "sku")
     assert rows_of(matches) == [("day", "milk"), ("day", "tea"), ("soon", "milk"), ("soon", "tea")]
+    assert warehouse.append_table(f"{alerts.STOCKOUT_SALES}_zeros").read().count() == 2
 
 
 def test_a_late_basket_unites_two_visits_across_a_slice_boundary(spark, warehouse):
@@ -121,3 +125,45 @@ def test_a_late_basket_unites_two_visits_across_a_slice_boundary(spark, warehous
         ("c1", "s1", at("2025-02-06 01:00:01"), at("2025-02-06 01:00:01"), 1),
         ("c1", "s2", at("2025-02-06 00:00"), at("2025-02-06 00:00"), 1),
     ]
+
+
+def test_a_late_basket_reads_only_the_days_near_it(spark, warehouse, monkeypatch):
+    def bought(name: str, day: int, time: str = "12:00") -> dict:
+        return basket(name, None, f"2025-02-{day:02d}T{time}:00")
+
+    bronze = warehouse.append_table("bronze_sales")
+    overnight = [bought("eve", 3, "23:50"), bought("night", 4, "00:10")]
+    deliver(bronze, baskets(spark, *(bought(str(day), day) for day in range(1, 28)), *overnight))
+    visits.start_visits(warehouse).awaitTermination()
+    scans, read_days = [], AppendTable.read_days
+    monkeypatch.setattr(AppendTable, "read_days", lambda *given: scans.append(read_days(*given)) or scans[-1])
+    deliver(bronze, baskets(spark, bought("late", 3, "23:25"), bought("later", 4, "18:00"), bought("new", 28)), 1)
+    visits.start_visits(warehouse).awaitTermination()
+    [scan] = scans
+    assert {row.transaction_id for row in scan.collect()} == {"3", "4", "eve", "night", "late", "later", "new"}
+    sizes = warehouse.snapshot_table(visits.VISITS).read().groupBy("transactions").count()
+    assert rows_of(sizes) == [(1, 29), (3, 1)]
+
+
+def test_bounded_dedupe_writes_a_new_key_however_old_its_file_is(spark, warehouse):
+    run_with_replays(
+        partial(sales.start_bounded_dedupe, warehouse),
+        warehouse.append_table("bronze_sales"),
+        baskets(spark, basket("a", landed=0), basket("b", landed=0), basket("c", landed=100)),
+        baskets(spark, basket("old", landed=-50), basket("a", landed=6.99), basket("b", landed=7)),
+    )
+    written = warehouse.append_table(sales.RECENT_LINES).read().select("transaction_id")
+    assert rows_of(written) == [("a",), ("b",), ("b",), ("c",), ("old",)]
+
+
+def test_a_backlog_runs_in_steps_of_whole_batches(spark, warehouse):
+    copies = [basket(str(n % 6), [item(qty=20 - n)], landed=n // 4) for n in range(16)]
+    bronze, batches = warehouse.append_table("bronze_sales"), []
+    for number in range(4):
+        deliver(bronze, baskets(spark, *copies[4 * number : 4 * number + 4]).repartition(3), number)
+    with default_settings(spark, {STEP_BYTES_SETTING: "1"}):
+        stop_after_first_batch(partial(start_silver, warehouse, "sales"))
+        assert sales_table(warehouse).read().count() == 4
+        start_silver(warehouse, "sales", after_batch=batches.append).awaitTermination()
+    assert [batch.number for batch in batches] == [0, 1, 2, 3]
+    assert_same_rows(sales_table(warehouse).read().drop("_job_run_id"), clean_sales(baskets(spark, *copies)))

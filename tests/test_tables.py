@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aisleflow.operators.merge import merge_totals
-from aisleflow.session import materialize, shared_folder
+from aisleflow.session import materialize, shared_folder, temporary_tables
 from aisleflow.tables import BatchId, InvalidName, Warehouse
 from aisleflow.tables.files import Folder, VersionedDocument
 from tests.builders import frame
@@ -171,3 +171,79 @@ def test_unused_folders_hold_exactly_the_files_of_earlier_versions(spark, wareho
         table.merge(frame(spark, "day units", [(day, 1) for day in days]), add_up)
     assert len(table.unused_folders()) == 2
     assert files_in(*table.unused_folders()) == files_in(table.folder.path) - files_in(*table.folders_in_use())
+
+
+def test_superseded_partitions_leave_the_catalog(spark, warehouse):
+    table = warehouse.snapshot_table("totals", slice_by="day")
+    for days in ([1, 2], [2], [2]):
+        table.merge(frame(spark, "day units", [(day, 1) for day in days]), add_up)
+    [parts] = spark.sql(f"SHOW TABLES IN {warehouse.namespace} LIKE 'totals__*'").collect()
+    assert spark.sql(f"SHOW PARTITIONS {warehouse.namespace}.{parts.tableName}").count() == 2
+
+
+def test_a_small_upsert_writes_in_proportion_to_its_size(spark, warehouse):
+    table = warehouse.upsert_table("stock", ["id"], "version")
+    shelves = spark.range(100_000).select("id", F.lit(5).alias("version"), F.xxhash64("id").alias("level"))
+    table.upsert(shelves)
+    for number in range(8):
+        table.upsert(shelves.where("id % 1000 = 0").withColumn("level", F.lit(number)), BatchId("a", number))
+    ever_written = spark.read.parquet(f"{table.folder.path}/data-*").count()
+    assert ever_written <= 100_000 + 8 * 2 * 100 and 2 <= len(table.folders_in_use()) <= 3
+    assert table.read().count() == 100_000 and table.read().where("level = 7").count() == 100
+
+
+def test_layers_read_as_one_table_in_sql_too_and_survive_replays_and_failures(spark, warehouse):
+    table = warehouse.upsert_table("stock", ["day"], "units")
+    table.upsert(spark.range(20_000).selectExpr("id AS day", "5L AS units", "'old' AS note"), BatchId("a", 0))
+    for note in ("new", "replayed"):
+        changes = [(0, 4, note), (1, 5, note), (2, 6, note), (-1, 0, note)]
+        table.upsert(frame(spark, "day units note", changes), BatchId("a", 1))
+    with pytest.raises(Exception, match="lost executor"):
+        table.upsert(failing_rows(spark), BatchId("a", 2))
+    spark.sql(f"DROP SCHEMA {warehouse.namespace} CASCADE")
+    warehouse.register_tables()
+    assert len(table.folders_in_use()) == 2
+    for rows in (table.read(), spark.table(table.name)):
+        assert rows_of(rows.where("day < 3")) == [(-1, 0, "new"), (0, 5, "old"), (1, 5, "new"), (2, 6, "new")]
+
+
+def test_an_adopted_table_takes_a_batch_once_even_if_the_first_try_was_cut_short(spark, warehouse, monkeypatch):
+    name = f"{warehouse.namespace}.theirs"
+    spark.sql(f"CREATE SCHEMA {warehouse.namespace}")
+    frame(spark, "note units day", [("kept", 1, 1)]).write.saveAsTable(name, "orc", partitionBy="day")
+    table = replace(warehouse, adopted={"events": name}).append_table("events")
+    rows, create_text = frame(spark, "day units", [(1, 1), (2, 2), (2, 2)]), Folder.create_text
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "create_text", lambda *note: 1 / 0 if "finished" in note[1] else create_text(*note))
+        table.append(rows, BatchId("a", 0))
+    for _ in range(2):
+        table.append(rows, BatchId("a", 0))
+    assert rows_of(spark.table(name)) == [("kept", 1, 1), (None, 1, 1), (None, 2, 2), (None, 2, 2)]
+    with pytest.raises(TypeError, match="lacks the columns price"):
+        table.create(frame(spark, "day price", [(1, 1)]).schema)
+
+
+def test_an_adopted_table_is_replaced_in_its_format_and_place_or_not_at_all(spark, warehouse, tmp_path):
+    name = f"{warehouse.namespace}.theirs"
+    spark.sql(f"CREATE SCHEMA {warehouse.namespace}")
+    frame(spark, "note", [("old",)]).write.saveAsTable(name, "orc", path=str(tmp_path / "theirs"))
+    table = replace(warehouse, adopted={"totals": name}).snapshot_table("totals")
+    with pytest.raises(Exception, match="lost executor"):
+        table.replace(failing_rows(spark))
+    assert rows_of(table.read()) == [("old",)]
+    table.replace(frame(spark, "day units", [(1, 2)]))
+    assert rows_of(spark.table(name)) == rows_of(spark.read.orc(str(tmp_path / "theirs"))) == [(1, 2)]
+
+
+def test_temporary_tables_go_with_their_block_unless_they_are_kept(spark):
+    def exists(rows) -> bool:
+        return Path(rows.inputFiles()[0].removeprefix("file:")).exists()
+
+    earlier = materialize(spark.range(1), "earlier")
+    with temporary_tables(spark) as keep:
+        with temporary_tables(spark) as keep_for_outer:
+            inner = materialize(earlier, "inner")
+            outer = keep_for_outer(inner, "outer")
+        assert (exists(inner), exists(outer)) == (False, True)
+        result = keep(outer, "result")
+    assert (exists(earlier), exists(outer), rows_of(result)) == (True, False, [(0,)])
