@@ -6,10 +6,8 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_FRAMING = 16 + zlib.MAX_WBITS
@@ -36,11 +34,6 @@ class Record:
     block: bytes
 
 
-def locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
-
-
 class Archive:
     def __init__(self, file: pa.NativeFile, name: str) -> None:
         self._file, self._name, self._size = file, name, file.size()

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aisleflow.llm.columns import unwrapped, wrapped
-from aisleflow.llm.warc.members import BLANK_LINE, Archive, Record, locate
+from aisleflow.llm.warc.members import BLANK_LINE, Archive, Record
 from aisleflow.operators.joins import lookup_join
+from aisleflow.sources.task_files import locate
 
 LEAST_RANGE_BYTES, MOST_RANGE_BYTES = 1024 * 1024, 64 * 1024 * 1024
 RANGES_PER_CORE = 4

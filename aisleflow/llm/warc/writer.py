@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aisleflow.llm.columns import let, text_or_empty
-from aisleflow.llm.warc.members import GZIP_FRAMING, locate
+from aisleflow.llm.warc.members import GZIP_FRAMING
 from aisleflow.operators.joins import lookup_join
 from aisleflow.session import temporary_tables
+from aisleflow.sources.task_files import locate
 from aisleflow.tables.files import Folder
 
 # The header that holds a record's page id, as the reader names it.
