@@ -1,6 +1,7 @@
 """Statistics of whole texts that tell prose from junk in any language that separates its words by spaces.
 
 Sizes are taken as logarithms and shares as the angles of their square roots, which makes both roughly Gaussian.
+The length of lines and ordinary punctuation are left out, so that re-wrapped text and transcripts don't look unusual.
 """
 
 from __future__ import annotations
@@ -18,13 +19,11 @@ from aisleflow.llm.chunks import filled_parts, pieces_of, preceding, split_words
 CHARACTER_CLASSES = {
     "capitals": string.ascii_uppercase,
     "digits": string.digits,
-    "stops": ".,;:",
     "symbols": "!#$%&*<=>?[\\]^`{|}~",
 }
 STATISTICS = (
     "size",
     "word_length",
-    "line_length",
     *CHARACTER_CLASSES,
     "repeated_words",
     "stuttered_words",
@@ -56,7 +55,7 @@ def _measure(texts: pa.Array) -> np.ndarray:
     classes = [histogram[:, list(members.encode())].sum(axis=1) for members in CHARACTER_CLASSES.values()]
 
     word_length = (n_bytes + PRIOR_WORDS * USUAL_WORD_BYTES) / (n_words + PRIOR_WORDS)
-    sizes = [n_bytes + PRIOR_BYTES, word_length, (n_words + PRIOR_WORDS) / (n_lines + 1)]
+    sizes = [n_bytes + PRIOR_BYTES, word_length]
     shares = [
         *(count / (n_bytes + PRIOR_BYTES) for count in classes),
         *(count / (n_words + PRIOR_WORDS) for count in (n_words - distinct_words, stuttered, commonest_word)),
