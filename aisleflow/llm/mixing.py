@@ -19,7 +19,7 @@ from aisleflow.session import materialize, temporary_tables
 
 MOST_REPEATS = 3
 # A source with few documents can miss its target by chance. It then takes the first of so many draws that is close.
-DRAWS = 16
+DRAWS = 128
 CLOSE_ENOUGH = 0.02
 
 # Adds a ``weight`` to a table with a row for each ``source`` and its ``source_size``.
@@ -104,14 +104,17 @@ def _capped_shares(sources: DataFrame, budget: float, ceiling: Column) -> Column
 
 def _with_seeds(rates: DataFrame, sizes: DataFrame, seed: int, draws: int) -> DataFrame:
     """Give each source the seed of its first draw that comes close to the target, or else of the closest."""
-    seeds = [F.xxhash64(F.lit(seed), F.lit(draw)) for draw in range(draws)]
-    rows = lookup_join(_keyed(sizes).drop("source"), _keyed(rates), ["key"], "doc_id")
-    taken = F.array(*(F.sum(F.col("size") * _copies(seed)) for seed in seeds))
-    drawn = rows.groupBy(*rates.columns).agg(taken.alias("taken"))
-    target = F.col("target")
-    misses = F.transform("taken", lambda tokens: F.greatest(F.abs(tokens - target), CLOSE_ENOUGH * target))
-    best = F.array_position(misses, F.array_min(misses)).cast("int")
-    return drawn.select(*rates.columns, F.element_at(F.array(*seeds), best).alias("seed"))
+
+    def best_draws(sources: DataFrame, tries: int) -> DataFrame:
+        rows = lookup_join(_keyed(sizes).drop("source"), _keyed(sources.select(*rates.columns)), ["key"], "doc_id")
+        tried = rows.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(tries))))
+        seeded = tried.withColumn("seed", F.xxhash64(F.lit(seed), "draw")).groupBy(*rates.columns, "draw", "seed")
+        taken = seeded.agg(F.sum(F.col("size") * _copies()).alias("taken"))
+        miss = F.greatest(F.abs(F.col("taken") - F.col("target")) - CLOSE_ENOUGH * F.col("target"), F.lit(0.0))
+        return taken.groupBy(*rates.columns).agg(F.min(F.struct(miss.alias("miss"), "draw", "seed")).alias("best"))
+
+    first, is_close = materialize(best_draws(rates, 1), "first-draws"), F.col("best.miss") == 0
+    return first.where(is_close).union(best_draws(first.where(~is_close), draws)).select(*rates.columns, "best.seed")
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
@@ -122,10 +125,11 @@ def _keyed(rows: DataFrame) -> DataFrame:
 def _planned(documents: DataFrame, plan: DataFrame) -> DataFrame:
     rows = wrapped(documents, doc_id=F.col("doc_id"), key=F.struct("source"))
     planned = lookup_join(rows, _keyed(plan), ["key"], "doc_id", "left")
-    return planned.withColumn("copies", F.coalesce(_copies(F.col("seed")), F.lit(0)))
+    return planned.withColumn("copies", F.coalesce(_copies(), F.lit(0)))
 
 
-def _copies(seed: Column) -> Column:
-    uniform = F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 11) / 2**53
+def _copies() -> Column:
+    """How often a ``doc_id`` is taken at its source's ``rate`` and ``seed``."""
+    uniform = F.shiftrightunsigned(F.xxhash64("seed", "doc_id"), 11) / 2**53
     whole = F.floor("rate")
     return (whole + (uniform < F.col("rate") - whole).cast("int")).cast("int")
