@@ -54,7 +54,8 @@ def _answer(questions: pa.Table) -> pa.Table:
     _, places = np.unique(keys, return_inverse=True)
     totals = np.bincount(places, weights=counts).astype(np.int64)
     n_keys = np.zeros(len(questions), np.int64)
-    n_keys[0] = np.count_nonzero(totals)
+    # The questions arrive in any order, but a task that is run again has to tell the same chunk.
+    n_keys[np.argmin(questions["chunk"])] = np.count_nonzero(totals)
     answers = {"totals": to_binaries(totals[places], lengths), "n_keys": n_keys}
     return pa.table({"chunk": questions["chunk"], "bucket": questions["bucket"], **answers})
 
