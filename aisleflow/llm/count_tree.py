@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations_with_replacement, product
+from typing import Any
 
 import numpy as np
 
@@ -22,6 +23,11 @@ CHILDREN = 4
 LEAST_GROUPS, MOST_GROUPS = 64, 2_048
 
 
+def is_similar(overlap: Any, summed_sizes: Any, threshold: Fraction) -> Any:
+    """Whether two sets with this overlap reach the threshold, in whole numbers. Takes numbers, arrays or columns."""
+    return overlap * threshold.denominator >= (summed_sizes - overlap) * threshold.numerator
+
+
 @dataclass(frozen=True)
 class Box:
     members: np.ndarray
@@ -53,7 +59,7 @@ class CountTree:
         for left, right in self._surviving_pairs(self._root, self._root, labels):
             if labels[left] != labels[right]:
                 overlap = len(np.intersect1d(self._sets[left], self._sets[right], assume_unique=True))
-                if self._suffices(overlap, self._sizes[left] + self._sizes[right]):
+                if is_similar(overlap, self._sizes[left] + self._sizes[right], self._threshold):
                     yield left, right, overlap
 
     def _pack(self, members: np.ndarray) -> Box:
@@ -71,7 +77,7 @@ class CountTree:
         if (labels[left.members] == label).all() and (labels[right.members] == label).all():
             return
         bound = np.minimum(left.upper_corner, right.upper_corner).sum()
-        if not self._suffices(bound, left.least_size + right.least_size):
+        if not is_similar(bound, left.least_size + right.least_size, self._threshold):
             return
         if not left.children and not right.children:
             yield from self._surviving_points(left, right)
@@ -82,9 +88,6 @@ class CountTree:
 
     def _surviving_points(self, left: Box, right: Box) -> Iterator[tuple[int, int]]:
         bounds = np.minimum(self._points[left.members, None], self._points[right.members]).sum(axis=2)
-        survives = self._suffices(bounds, self._sizes[left.members, None] + self._sizes[right.members])
+        survives = is_similar(bounds, self._sizes[left.members, None] + self._sizes[right.members], self._threshold)
         rows, columns = np.nonzero(np.triu(survives, 1) if left is right else survives)
         return zip(left.members[rows].tolist(), right.members[columns].tolist())
-
-    def _suffices(self, overlap: np.ndarray | int, summed_sizes: np.ndarray | int) -> np.ndarray | bool:
-        return overlap * self._threshold.denominator >= (summed_sizes - overlap) * self._threshold.numerator

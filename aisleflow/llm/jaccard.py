@@ -2,8 +2,8 @@
 
 One tree can't hold a corpus, so Spark first deals the sets into *neighbourhoods* such that every similar pair meets in
 one of them. Similar sets share a shingle among their rarest few (the prefix principle of Chaudhuri and others, 2006),
-and all sets with such a shingle go to the least of them, its *anchor*. A task then builds the tree of one *tile* of a
-neighbourhood, which is bounded in size. The tree yields the pairs that its bounds can't rule out, and verifies them.
+and all sets with such a shingle go to the most typical of them, its *anchor*. A task then builds the tree of one *tile*
+of a neighbourhood, which is bounded in size. The tree finds the pairs that its bounds allow, and verifies them.
 
 A document's set holds its distinct runs of ``shingle_words`` words, or its whole sequence if that is shorter. Words are
 separated by ASCII white space, with A to Z lower-cased. Shingles are compared by 64-bit hashes. Documents with equal
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from aisleflow.llm.arrays import distinct_pairs, from_binaries, offsets_of, owners_of, sums_of, to_binaries
 from aisleflow.llm.chunks import Chunk, map_chunks, ngram_hashes, store_chunks
 from aisleflow.llm.columns import unwrapped, wrapped
-from aisleflow.llm.count_tree import CountTree
+from aisleflow.llm.count_tree import CountTree, is_similar
 from aisleflow.llm.counting import corpus_totals
 from aisleflow.operators.components import connected_components
 from aisleflow.operators.joins import lookup_join, measured, with_group_totals
@@ -37,7 +37,10 @@ THRESHOLD = 0.75
 TILE_WEIGHT_SETTING = "spark.aisleflow.llm.tileShingles"
 TILE_WEIGHT = 1_000_000
 SET_WEIGHT = 2_000
-SETS = "doc_id long, n_shingles long, digest binary, shared binary, prefix array<long>, n_leading long, reach long"
+SETS = """
+    doc_id long, n_shingles long, digest binary,
+    shared binary, prefix array<long>, n_leading long, reach long, typicality double
+"""
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ def jaccard_join(documents: DataFrame, threshold: float = THRESHOLD, shingle_wor
         sets = _shingle_sets(documents, ratio, shingle_words)
         nodes = _nodes(sets)
         own, other = F.col("own"), F.col("other")
-        dealt = _neighbourhoods(nodes).select("*", _tile_of("tiles").alias("own"), _each_tile("tiles").alias("other"))
+        dealt = _neighbourhoods(nodes, ratio).withColumns({"own": _tile_of("tiles"), "other": _each_tile("tiles")})
         # Where two tiles meet, the sets of each share a label, so that only pairs across them are looked for.
         label = F.when(own == other, F.col("node")).otherwise(own)
         tiles = dealt.withColumns({"tile": F.array(F.least(own, other), F.greatest(own, other)), "label": label})
@@ -146,7 +149,8 @@ def _describe_sets(chunk: Chunk, threshold: Fraction, shingle_words: int) -> dic
     - ``shared``: those shingles;
     - ``prefix``: the rarest of them, so many that any similar set has one;
     - ``n_leading``: how many of the prefix suffice for a similar set that isn't smaller;
-    - ``reach``: how many documents have the prefix's most common shingle.
+    - ``reach``: how many documents have the prefix's most common shingle;
+    - ``typicality``: the mean logarithm of how many documents have each of its shingles.
     """
     shingles, owners, places = _distinct_shingles(chunk, shingle_words)
     hashes, holders = shingles[places], chunk.unpacked("totals")[places]
@@ -172,6 +176,7 @@ def _describe_sets(chunk: Chunk, threshold: Fraction, shingle_words: int) -> dic
         "prefix": pa.ListArray.from_arrays(offsets_of(n_prefix), hashes[prefix].view(np.int64)),
         "n_leading": n_leading,
         "reach": reach,
+        "typicality": sums_of(np.log(holders[kept]), n_shared) / np.maximum(sizes, 1),
     }
 
 
@@ -181,20 +186,33 @@ def _linkable(sets: DataFrame) -> DataFrame:
 
 def _nodes(sets: DataFrame) -> DataFrame:
     """One row for each distinct set whose prefix reaches beyond its own copies."""
-    same_in_all = [F.first(name).alias(name) for name in ("n_shingles", "shared", "prefix", "n_leading", "reach")]
+    same_in_all = [F.first(name).alias(name) for name in sets.drop("doc_id", "digest").columns]
     copies = _linkable(sets).where(F.col("reach") > 1).groupBy("digest")
     nodes = copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *same_in_all)
-    weight = F.octet_length("shared") / 8 + SET_WEIGHT
-    return materialize(nodes.where(F.col("reach") > F.col("copies")).withColumn("weight", weight), "nodes")
+    n_shared = F.expr("octet_length(shared) div 8")
+    return materialize(nodes.where(F.col("reach") > F.col("copies")).withColumn("n_shared", n_shared), "nodes")
+
 
+def _neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``node`` under every ``anchor`` that it may have a partner under, with that anchor's number of ``tiles``.
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
-    """Each ``node`` under every ``anchor`` that it may have a partner under, with that anchor's number of ``tiles``."""
+    The rarest shingle of a similar pair is among the leading ones of the smaller set. And from that shingle on, the
+    larger set still has enough shingles to link with the smallest set that leads with it (Xiao and others, 2008).
+    So a passage that many documents share brings together only those that it can make similar.
+    """
     tile_weight = int(nodes.sparkSession.conf.get(TILE_WEIGHT_SETTING, str(TILE_WEIGHT)))
-    postings = nodes.select("node", "weight", "n_leading", F.posexplode("prefix").alias("rank", "shingle"))
-    leader = F.when(F.col("rank") < F.col("n_leading"), F.col("node"))
-    anchored = with_group_totals(postings, ["shingle"], "node", anchor=(F.min, leader), holders=(F.sum, F.lit(1)))
-    members = anchored.where("anchor IS NOT NULL AND holders > 1").select("anchor", "node", "weight").distinct()
+    postings, leads = nodes.select("*", F.posexplode("prefix").alias("rank", "shingle")), F.expr("rank < n_leading")
+    anchored = with_group_totals(
+        postings,
+        ["shingle"],
+        "node",
+        holders=(F.sum, F.lit(1)),
+        least_size=(F.min, F.when(leads, F.col("n_shingles"))),
+        most_typical=(F.max, F.when(leads, F.struct("typicality", F.col("node").alias("anchor")))),
+    )
+    overlap, sizes = F.col("n_shared") - F.col("rank"), F.col("n_shingles") + F.col("least_size")
+    hopeful = anchored.where((F.col("holders") > 1) & is_similar(overlap, sizes, threshold))
+    members = hopeful.select("most_typical.anchor", "node", (F.col("n_shared") + SET_WEIGHT).alias("weight")).distinct()
     weighed = with_group_totals(materialize(members, "members"), ["anchor"], "node", total=(F.sum, F.col("weight")))
     return materialize(weighed.withColumn("tiles", F.ceil(F.col("total") / tile_weight)), "neighbourhoods")
 
@@ -202,17 +220,19 @@ def _neighbourhoods(nodes: DataFrame) -> DataFrame:
 def _connect(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``root`` of each ``node`` that is linked, through any others, with a lesser one.
 
-    A neighbourhood of several tiles is first dealt out in two independent ways, which ties a large group of near
-    copies together in linear time. Whatever that leaves outside its largest group then meets every tile.
+    A neighbourhood of several tiles is first dealt out in two independent ways, with its anchor in every tile. That
+    ties a large group together in linear time, whether its members resemble each other or only their original.
+    Whatever is left outside the neighbourhood's largest group then meets every tile.
     """
 
     def links_in(tiles: DataFrame) -> DataFrame:
         return _trees(tiles, nodes).applyInArrow(lambda tile: _spanning_links(tile, threshold), "a long, b long")
 
-    members = _neighbourhoods(nodes)
+    members = _neighbourhoods(nodes, threshold)
     deals = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("tiles", F.lit(2)))))
-    tile = F.array("deal", _tile_of("tiles", "deal"))
-    roots = connected_components(links_in(deals.withColumns({"tile": tile, "label": F.col("node")})))
+    own_tile, every_tile = F.array(_tile_of("tiles", "deal")), F.sequence(F.lit(0), F.col("tiles") - 1)
+    dealt = deals.withColumn("number", F.explode(F.when(F.expr("node = anchor"), every_tile).otherwise(own_tile)))
+    roots = connected_components(links_in(dealt.withColumns({"tile": F.array("deal", "number"), "label": F.col("node")})))
     large = members.where(F.col("tiles") > 1)
     if large.isEmpty():
         return roots

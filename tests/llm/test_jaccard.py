@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from aisleflow.llm import queries
+from aisleflow.llm import jaccard, queries
 from aisleflow.llm.count_tree import CountTree
 from aisleflow.llm.definitions import NEAR_DUPLICATES_SQL
 from aisleflow.llm.jaccard import drop_near_duplicates, jaccard_join, near_duplicate_groups
@@ -88,6 +88,17 @@ def test_groups_that_span_many_tiles_are_exact(spark, as_if_large):
     assert_same_rows(near_duplicate_groups(documents(spark, texts)), list(expected))
 
 
+def test_documents_that_resemble_only_their_template_take_linear_work(spark, as_if_large, monkeypatch):
+    template = prose(0, 104)
+    # With up to 23 words of its own a text links with the shortest, but with no other.
+    texts = [f"{template} {prose(seed, 20 + seed % 8, 10**9)}" for seed in range(1, 401)] + [f"{template} {prose(-1, 10)}"]
+    dealt, trees = [], jaccard._trees
+    monkeypatch.setattr(jaccard, "_trees", lambda tiles, nodes: dealt.append(tiles.count()) or trees(tiles, nodes))
+    groups = near_duplicate_groups(documents(spark, texts)).groupBy("component_id").count()
+    assert_same_rows(groups.where("count > 1"), [(0, 201)])
+    assert sum(dealt) < 3 * 201
+
+
 def test_the_join_has_every_link_between_different_sets(spark, as_if_large):
     texts = tangled_texts()
     sets = [shingles_of(words_in(text), 3) for text in texts]
