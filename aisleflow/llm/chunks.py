@@ -108,7 +108,7 @@ def filled_parts(parts: pa.ListArray) -> tuple[pa.DictionaryArray, np.ndarray]:
     return strings.filter(filled).dictionary_encode(), sums_of(filled, parts.value_lengths().to_numpy())
 
 
-def preceding(values: np.ndarray, lengths: np.ndarray, at_start: int) -> np.ndarray:
+def preceding(values: np.ndarray, lengths: np.ndarray, at_start: np.ndarray | int) -> np.ndarray:
     """For each position the value of the one before it, or ``at_start`` where a document begins."""
     shifted = np.roll(values, 1)
     shifted[offsets_of(lengths)[:-1][lengths > 0]] = at_start

@@ -58,7 +58,7 @@ class Tokens:
         return np.unique(ngram_hashes(self.hashes, self.lengths, order), return_inverse=True)
 
 
-def score_texts(documents: DataFrame, held_out: Column, order: int = 3) -> DataFrame:
+def score_texts(documents: DataFrame, held_out: Column, order: int = 3, deleted: bool = False) -> DataFrame:
     """Learn from the documents that aren't ``held_out``, and score all. To score new texts, add them as held out.
 
     Tokens are a text's words, with A to Z lower-cased, and one end token. Each input row gives one row with:
@@ -68,9 +68,11 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3) -> DataF
     - ``base_score``: its log10 probability under a unigram model with additive smoothing, as a yardstick;
     - ``score``: its log10 probability under the interpolated model, and the ``perplexity`` per token.
 
-    A training text is predicted in part from itself, so compare scores within either kind only. A null text is empty,
-    and a null ``held_out`` is true. Repeated rows count each time, and ids may be null. Without any training text
-    every token is the one unknown token, and all scores are 0.
+    A training text is predicted in part from itself, and so scores far better than a held-out one. To rank a whole
+    corpus, ask for ``deleted`` counts: each text is then scored without its own n-grams.
+
+    A null text is empty, and a null ``held_out`` is true. Repeated rows count each time, and ids may be null. Without
+    any training text every token is the one unknown token, and all scores are 0.
     """
     if not 1 <= order <= MOST_ORDERS:
         raise ValueError(f"The order has to lie between 1 and {MOST_ORDERS}")
@@ -82,8 +84,8 @@ def score_texts(documents: DataFrame, held_out: Column, order: int = 3) -> DataF
         size = _training_size(chunks, unigram_totals=totals[0])
         for n, table in enumerate(totals, start=1):
             chunks = chunks.join(table.select("chunk", F.col("totals").alias(f"totals_{n}")), "chunk", "left")
-        weights = _learn_weights(chunks, order, size)
-        scores = keep(map_chunks(chunks, partial(_score, order=order, size=size, weights=weights), SCORES), "scores")
+        score = partial(_score, order=order, size=size, weights=_learn_weights(chunks, order, size), deleted=deleted)
+        scores = keep(map_chunks(chunks, score, SCORES), "scores")
     train_tokens = F.lit(size.tokens).cast("bigint").alias("train_tokens")
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", perplexity)
@@ -115,19 +117,32 @@ def _training_size(chunks: DataFrame, unigram_totals: DataFrame) -> TrainingSize
     return TrainingSize(documents, tokens or 0, unigram_totals.agg(F.sum("n_keys")).first()[0] or 0)
 
 
+def _counts(chunk: Chunk, tokens: Tokens, order: int, deleted: bool) -> list[np.ndarray]:
+    """For each order, the training count of the n-gram at each token; if ``deleted``, without its own document."""
+    owners, counts = owners_of(tokens.lengths), []
+    for n in range(1, order + 1):
+        _, places = tokens.ngrams(n)
+        counts.append(chunk.unpacked(f"totals_{n}")[places])
+        if deleted:
+            _, in_document, own = np.unique(owners << 32 | places, return_inverse=True, return_counts=True)
+            counts[-1] -= own[in_document] * tokens.is_training
+    return counts
+
+
 def _estimates(
-    counts: list[np.ndarray], lengths: np.ndarray, documents: int, tokens: np.ndarray | int, vocabulary: int
+    counts: list[np.ndarray], tokens: Tokens, size: TrainingSize, deleted: bool
 ) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """Each token's bucket and, for the uniform share and each order, its estimate and whether there is one.
 
     As the end is a token, every n-gram before it is a context exactly as often as it occurs.
     """
-    ones = np.ones_like(counts[0])
-    histories = [preceding(count, lengths, documents) for count in counts[:-1]]
+    ones, is_deleted = np.ones_like(counts[0]), sums_of(tokens.is_training & deleted, tokens.lengths) > 0
+    histories = [preceding(count, tokens.lengths, size.documents - is_deleted) for count in counts[:-1]]
     buckets = np.zeros_like(ones)
     for history in histories:
         buckets = buckets * CONTEXT_LEVELS + (np.frexp(history)[1] + 1) // 2
-    contexts = [ones * (vocabulary + 1), ones * tokens, *histories]
+    all_tokens = np.repeat(size.tokens - is_deleted * tokens.lengths, tokens.lengths)
+    contexts = [ones * (size.vocabulary + 1), all_tokens, *histories]
     estimates = [count / np.maximum(context, 1) for count, context in zip([ones, *counts], contexts)]
     return buckets, estimates, [context > 0 for context in contexts]
 
@@ -135,14 +150,8 @@ def _estimates(
 def _held_out_cells(chunk: Chunk, order: int, size: TrainingSize) -> dict:
     """Count the training tokens by their estimates from all other documents, and sum those estimates."""
     tokens = Tokens.of(chunk)
-    owners, counts = owners_of(tokens.lengths), []
-    for n in range(1, order + 1):
-        _, places = tokens.ngrams(n)
-        _, in_document, own = np.unique(owners << 32 | places, return_inverse=True, return_counts=True)
-        counts.append((chunk.unpacked(f"totals_{n}")[places] - own[in_document])[tokens.is_training])
-    lengths = sums_of(tokens.is_training, tokens.lengths)
-    other_tokens = size.tokens - np.repeat(lengths, lengths)
-    cells, estimates, _ = _estimates(counts, lengths, size.documents - 1, other_tokens, size.vocabulary)
+    buckets, estimates, _ = _estimates(_counts(chunk, tokens, order, deleted=True), tokens, size, deleted=True)
+    cells, estimates = buckets[tokens.is_training], [estimate[tokens.is_training] for estimate in estimates]
     for estimate in estimates[1:]:
         cells = cells * ESTIMATE_LEVELS + np.where(estimate > 0, 2 - np.frexp(estimate)[1], 0)
     cells, places, seen = np.unique(cells, return_inverse=True, return_counts=True)
@@ -169,10 +178,10 @@ def _learn_weights(chunks: DataFrame, order: int, size: TrainingSize) -> np.ndar
     return weights
 
 
-def _score(chunk: Chunk, order: int, size: TrainingSize, weights: np.ndarray) -> dict:
+def _score(chunk: Chunk, order: int, size: TrainingSize, weights: np.ndarray, deleted: bool) -> dict:
     tokens = Tokens.of(chunk)
-    counts = [chunk.unpacked(f"totals_{n}")[tokens.ngrams(n)[1]] for n in range(1, order + 1)]
-    buckets, estimates, exist = _estimates(counts, tokens.lengths, size.documents, size.tokens, size.vocabulary)
+    counts = _counts(chunk, tokens, order, deleted)
+    buckets, estimates, exist = _estimates(counts, tokens, size, deleted)
     # An order whose context is unseen passes its weight to the others, so the probabilities still add up to 1.
     shares = [weights[:, n][buckets] * exists for n, exists in enumerate(exist)]
     mixed = sum(share * estimate for share, estimate in zip(shares, estimates)) / sum(shares)
