@@ -44,7 +44,8 @@ class BloomCascade:
 
     def levels_passed(self, key: Column) -> Column:
         def advance(passed: Column, level: Column) -> Column:
-            passes = F.forall(_probes(level["shape"]), lambda probe: let(_bit(key, level["shape"], probe), self._is_set))
+            shape = level["shape"]
+            passes = F.forall(_probes(shape), lambda probe: let(_bit(key, shape, probe), self._is_set))
             return F.when((passed == level["number"]) & passes, passed + 1).otherwise(passed)
 
         levels = [

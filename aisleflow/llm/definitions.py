@@ -11,6 +11,7 @@ SHINGLES_SQL = """
     ))
 """
 ASCII_LOWER_SQL = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+LOWER_TEXT_SQL = ASCII_LOWER_SQL.format("coalesce(text, '')")
 
 BENCHMARK_CONTAMINATION_SQL = rf"""
 WITH items AS (
@@ -31,7 +32,7 @@ NEAR_DUPLICATES_SQL = rf"""
 WITH RECURSIVE sets AS (
     SELECT doc_id, {SHINGLES_SQL} AS shingles, len(shingles) AS n_shingles
     FROM (
-        SELECT doc_id, regexp_extract_all({ASCII_LOWER_SQL.format("coalesce(text, '')")}, '[^\x20\x09-\x0D]+') AS words
+        SELECT doc_id, regexp_extract_all({LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+') AS words
         FROM documents
     )
 ), postings AS (
@@ -71,7 +72,7 @@ WITH names (label, phrase) AS (
            ('cc-by', ['cc', 'by']), ('mit', ['mit', 'license'])
 ), texts AS (
     SELECT doc_id,
-           regexp_extract_all({ASCII_LOWER_SQL.format("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+           regexp_extract_all({LOWER_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents
 ), places AS (
     SELECT doc_id, label, place

@@ -105,7 +105,8 @@ def drop_near_duplicates(
     Of rows that repeat an id the first by their values stays. Rows without an id or words are groups of their own.
     """
     groups = near_duplicate_groups(documents, threshold, shingle_words)
-    ids = groups.groupBy("doc_id").agg((F.min("component_id") == F.col("doc_id")).alias("stays"), F.count("*").alias("n"))
+    stays = F.min("component_id") == F.col("doc_id")
+    ids = groups.groupBy("doc_id").agg(stays.alias("stays"), F.count("*").alias("n"))
     rows = wrapped(documents, doc_id=F.col("doc_id"))
     single = rows.join(measured(ids.where("NOT stays OR n > 1").select("doc_id")), "doc_id", "anti")
     repeated = rows.join(measured(ids.where("stays AND n > 1").select("doc_id")), "doc_id", "semi")
@@ -232,7 +233,8 @@ def _connect(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     deals = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least("tiles", F.lit(2)))))
     own_tile, every_tile = F.array(_tile_of("tiles", "deal")), F.sequence(F.lit(0), F.col("tiles") - 1)
     dealt = deals.withColumn("number", F.explode(F.when(F.expr("node = anchor"), every_tile).otherwise(own_tile)))
-    roots = connected_components(links_in(dealt.withColumns({"tile": F.array("deal", "number"), "label": F.col("node")})))
+    tiles = dealt.withColumns({"tile": F.array("deal", "number"), "label": F.col("node")})
+    roots = connected_components(links_in(tiles))
     large = members.where(F.col("tiles") > 1)
     if large.isEmpty():
         return roots

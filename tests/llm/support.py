@@ -116,7 +116,8 @@ def write_odd_corpus(folder: Path) -> str:
         "CC BY cc-by cc by-sa; the MIT license, (Apache)License gnu general public\nlicense",
     ]
     ids = [(number - 7) ** 3 for number in range(len(texts))]
-    sources = [(None, "", "b", "B", "é", "\N{REPLACEMENT CHARACTER}", "😀")[number % 7] for number in range(len(texts))]
+    names = [None, "", "b", "B", "é", "\N{REPLACEMENT CHARACTER}", "😀"]
+    sources = [names[number % len(names)] for number in range(len(texts))]
     addresses = [
         None,
         "",

@@ -35,7 +35,8 @@ def paragraphs_in(text: str | None) -> set[str]:
 def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
     draw = random.Random(0)
     pairs = [tuple(lines(draw.sample(range(200), draw.randrange(150))) for _ in "ab") for _ in range(60)]
-    pairs += [*zip(ODD_TEXTS, ODD_TEXTS[1:]), (None, None), (None, None), (lines(range(9_000)), lines(range(3_000, 9_900)))]
+    pairs += [*zip(ODD_TEXTS, ODD_TEXTS[1:]), (None, None), (None, None)]
+    pairs.append((lines(range(9_000)), lines(range(3_000, 9_900))))
     compared = compare_versions(with_clashing_columns(spark.createDataFrame(pairs, "a string, b string")), "a", "b")
     rows = compared.collect()
     for row in rows:

@@ -47,12 +47,14 @@ def tangled_texts() -> list[str]:
     first, second = (f"{passage} {prose(seed, 16)}" for seed in (1, 2))
     groups = [mutated(text, seed, seed % 5) for text in (first, second) for seed in range(45)]
     chain = [" ".join(prose(3, 400).split()[start : start + 100]) for start in range(0, 300, 10)]
-    return [*chain[::2], *groups, *chain[1::2], *[chain[4]] * 30, *(f"{passage} {prose(n, n)}" for n in range(4, 60, 4))]
+    extended = [f"{passage} {prose(words, words)}" for words in range(4, 60, 4)]
+    return [*chain[::2], *groups, *chain[1::2], *[chain[4]] * 30, *extended]
 
 
 def tree_of(sets: list[set[int]], threshold: Fraction) -> CountTree:
     sizes = np.array([len(tokens) for tokens in sets])
-    return CountTree(np.array([token for tokens in sets for token in sorted(tokens)], np.uint64), sizes, sizes, threshold)
+    runs = np.array([token for tokens in sets for token in sorted(tokens)], np.uint64)
+    return CountTree(runs, sizes, sizes, threshold)
 
 
 @settings(deadline=None, max_examples=60)
@@ -62,7 +64,8 @@ def tree_of(sets: list[set[int]], threshold: Fraction) -> CountTree:
 )
 def test_the_tree_finds_each_similar_pair_once(sets, threshold):
     found = tree_of(sets, threshold).similar_pairs(np.arange(len(sets)))
-    assert sorted((tuple(sorted(pair)), overlap) for *pair, overlap in found) == list(similar_pairs(sets, threshold).items())
+    in_order = sorted((tuple(sorted(pair)), overlap) for *pair, overlap in found)
+    assert in_order == list(similar_pairs(sets, threshold).items())
 
 
 def test_the_tree_verifies_few_pairs_of_unrelated_sets_or_of_connected_copies(monkeypatch):
@@ -91,7 +94,8 @@ def test_groups_that_span_many_tiles_are_exact(spark, as_if_large):
 def test_documents_that_resemble_only_their_template_take_linear_work(spark, as_if_large, monkeypatch):
     template = prose(0, 104)
     # With up to 23 words of its own a text links with the shortest, but with no other.
-    texts = [f"{template} {prose(seed, 20 + seed % 8, 10**9)}" for seed in range(1, 401)] + [f"{template} {prose(-1, 10)}"]
+    texts = [f"{template} {prose(seed, 20 + seed % 8, 10**9)}" for seed in range(1, 401)]
+    texts.append(f"{template} {prose(-1, 10)}")
     dealt, trees = [], jaccard._trees
     monkeypatch.setattr(jaccard, "_trees", lambda tiles, nodes: dealt.append(tiles.count()) or trees(tiles, nodes))
     groups = near_duplicate_groups(documents(spark, texts)).groupBy("component_id").count()
@@ -111,7 +115,8 @@ def test_the_join_has_every_link_between_different_sets(spark, as_if_large):
 
 def test_exactly_three_quarters_link_and_odd_rows_have_their_own_results(spark):
     seven, other = "a b c d e f g", "k l m n o p"
-    rows = [(5, seven), (3, f"{seven} h"), (5, seven), (None, seven), (7, other), (8, f"{other} q"), (1, None), (2, None)]
+    rows = [(5, seven), (3, f"{seven} h"), (5, seven), (None, seven), (7, other), (8, f"{other} q")]
+    rows += [(1, None), (2, None)]
     expected = [(5, 3, 3), (3, 4, 3), (5, 3, 3), (None, 3, None), (7, 2, 7), (8, 3, 8), (1, 0, 1), (2, 0, 2)]
     assert_same_rows(near_duplicate_groups(frame(spark, rows)), expected)
 

@@ -30,7 +30,7 @@ def treacherous_members() -> list[bytes]:
     """Records whose stored bytes hold the gzip magic, a plain gzip file, and whole archives both short and long."""
     noise = random.Random(0).randbytes
     long_archive = b"".join(member(noise(3_000)) for _ in range(50))
-    blocks = [b"", GZIP_MAGIC * 50, gzip.compress(b"no record"), member(b"inner") * 3, noise(20_000), long_archive, b"z"]
+    blocks = [b"", GZIP_MAGIC * 50, gzip.compress(b"plain"), member(b"inner") * 3, noise(20_000), long_archive, b"z"]
     return [member(block, level) for block in blocks for level in (0, 6)]
 
 
