@@ -7,11 +7,13 @@ documents give no documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aisleflow.llm import decontamination, jaccard, mixing, quality, sharding
 from aisleflow.llm.queries import SHARDS, SOURCE_WEIGHTS, read_table, training_labels
-from aisleflow.session import temporary_tables
+from aisleflow.session import build_session, temporary_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with temporary_tables(spark) as keep:
             docs = keep(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into shuffled training shards.")
+    parser.add_argument("corpus", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("shards", help="new folder for the shards")
+    options = parser.parse_args()
+    sharding.write_shards(run(build_session(), options.corpus), options.shards)
+
+
+if __name__ == "__main__":
+    main()
