@@ -1,3 +1,3 @@
 """Layered retail tables on Spark: landed files to bronze, silver and gold, and the reports on top."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

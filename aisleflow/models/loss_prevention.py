@@ -63,9 +63,10 @@ def suspicious_baskets(raw: DataFrame) -> DataFrame:
     judged = lookup_join(baskets, _learn_surprises(baskets), ["store_id"], "transaction_id")
     surprises = [F.col("surprises")[_cell(number, name)] for number, name in enumerate(SIGNALS.values())]
     reasons = [F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in zip(SIGNALS, surprises)]
-    scored = judged.select(*baskets.columns, F.round(sum(surprises), 6).alias("score"), F.greatest(*reasons).alias("main"))
-    scored = materialize(scored, "scored-baskets").withColumn("usualness", -F.col("score"))
-    ranked = ordered(scored, ["store_id"], ["usualness", "transaction_id"]).before(ahead=total(F.lit(1))).rows
+    score, main = F.round(sum(surprises), 6).alias("score"), F.greatest(*reasons).alias("main")
+    scored = materialize(judged.select(*baskets.columns, score, main), "scored-baskets")
+    in_order = ordered(scored.withColumn("usualness", -F.col("score")), ["store_id"], ["usualness", "transaction_id"])
+    ranked = in_order.before(ahead=total(F.lit(1))).rows
     rank = (F.zeroifnull("ahead") + 1).alias("store_rank")
     reason = F.when(F.col("score") > 0, F.col("main.name")).alias("reason")
     return ranked.select("store_id", rank, "transaction_id", "score", reason, *SIGNALS.values())

@@ -72,7 +72,9 @@ def start_quarantine(
     return append_stream(bronze_feed(warehouse, entity).transform(rejects), table, checkpoint, **options)
 
 
-def start_count_replay(warehouse: Warehouse, run_id: str | None = None, **options: Unpack[RunOptions]) -> StreamingQuery:
+def start_count_replay(
+    warehouse: Warehouse, run_id: str | None = None, **options: Unpack[RunOptions]
+) -> StreamingQuery:
     """Merge into current stock the quarantined counts that are valid once short times are read.
 
     Each quarantined row is tried once. The quarantine stays as it is, as the record of what silver dropped.

@@ -84,7 +84,7 @@ class ParquetReader(TypedReader):
 
     @cached_property
     def layouts(self) -> list[Layout]:
-        """Merge the files' footers on the executors. Where types clash, one more job sorts the files by their footers."""
+        """Merge the files' footers on the executors. Where types clash, one more job sorts the files by them."""
         try:
             return [Layout(self.load(self.file_format, self.paths, mergeSchema=True).schema, self.paths)]
         except (Py4JJavaError, AnalysisException) as error:

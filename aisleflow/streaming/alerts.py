@@ -31,6 +31,7 @@ TRANSITION_SCHEMA = f"""
 STOCKOUT_SALES = "sales_after_stockout"
 STOCKOUT = (*SHELF, "stockout_at")
 SOLD_LINE = ("transaction_id", *SHELF, "sale_timestamp", "sales_qty")
+MATCH = ("transaction_id", "sku", "store_id", "sale_timestamp", "stockout_at", "sales_qty")
 SOON_AFTER = timedelta(hours=24)
 
 
@@ -85,7 +86,7 @@ def sales_after_stockout(sales: DataFrame, stockouts: DataFrame, within: timedel
     lines = sales.select(*SOLD_LINE, F.floor(F.unix_micros("sale_timestamp") / span).alias("period"))
     matches = lookup_join(lines, reaching, [*SHELF, "period"], "transaction_id")
     in_time = matches.where(micros_between("stockout_at", "sale_timestamp").between(1, span))
-    return in_time.select("transaction_id", "sku", "store_id", "sale_timestamp", "stockout_at", "sales_qty")
+    return in_time.select(*MATCH)
 
 
 def start_stockout_sales(
@@ -99,7 +100,7 @@ def start_stockout_sales(
     feed = sold.union(bronze_feed(warehouse, "inventory").transform(stockouts_in))
     matches, lines, stockouts = (warehouse.append_table(STOCKOUT_SALES + part) for part in ("", "_lines", "_zeros"))
     rows = feed.stream()
-    matches.create(rows.select("transaction_id", "sku", "store_id", "sale_timestamp", "stockout_at", "sales_qty").schema)
+    matches.create(rows.select(*MATCH).schema)
     lines.create(rows.select(*SOLD_LINE).schema)
     stockouts.create(rows.select(*STOCKOUT).schema)
 
@@ -107,8 +108,8 @@ def start_stockout_sales(
         with cached(both):
             lines.append(both.select(*SOLD_LINE).dropna(), batch, by_day="sale_timestamp")
             empty = both.select(*STOCKOUT).dropna()
-            unknown = empty.distinct().join(stockouts.read_days(days_near(empty, "stockout_at")), list(STOCKOUT), "anti")
-            stockouts.append(unknown, batch, by_day="stockout_at")
+            known = stockouts.read_days(days_near(empty, "stockout_at"))
+            stockouts.append(empty.distinct().join(known, list(STOCKOUT), "anti"), batch, by_day="stockout_at")
         new_lines, new_stockouts = lines.read_batch(batch), stockouts.read_batch(batch)
         any_lines = lines.read_days(days_near(new_stockouts, "stockout_at", after=within))
         any_stockouts = stockouts.read_days(days_near(new_lines, "sale_timestamp", before=within))

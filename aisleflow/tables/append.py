@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, DataFrameReader
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 

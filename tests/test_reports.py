@@ -49,14 +49,15 @@ def report(spark):
         raw_sales = baskets(spark, *(row for row in rows if "payload" in row))
         raw_counts = counts(spark, *(row for row in rows if "payload" not in row))
         sales, stock = clean_sales(raw_sales), latest_inventory(raw_counts)
-        cleaned = {"sales": sales, "lines": reportable_lines(sales), "stock": stock, "counts": clean_inventory(raw_counts)}
-        return REPORTS[name](SimpleNamespace(raw_sales=raw_sales, raw_counts=raw_counts, **cleaned))
+        cleaned = {"lines": reportable_lines(sales), "stock": stock, "counts": clean_inventory(raw_counts)}
+        return REPORTS[name](SimpleNamespace(raw_sales=raw_sales, raw_counts=raw_counts, sales=sales, **cleaned))
 
     return run
 
 
 def test_a_line_is_quarantined_for_the_first_rule_that_it_breaks(spark):
-    items = [item("a", 0, -1.0), item("b", 2**31), item("c", 2**31 - 1, 0.0), item("d", 1, -0.01), item("", 1, math.nan)]
+    items = [item("a", 0, -1.0), item("b", 2**31), item("c", 2**31 - 1, 0.0), item("d", 1, -0.01)]
+    items.append(item("", 1, math.nan))
     raw = baskets(spark, basket("t", items), basket(None, customer=None), basket("u", customer=None), basket("v", []))
     expected = [("a", "bad_qty"), ("b", "bad_qty"), ("d", "bad_price"), (None, "no_sku")]
     expected += [("milk", "no_transaction"), ("milk", "no_customer")]
@@ -88,7 +89,8 @@ def test_a_total_may_be_off_by_half_a_cent(report):
     items = [item(qty=3), item(None, -1)]
     rows = [basket(name, items, total=total) for name, total in (("near", 4.004), ("off", 3.994), ("none", None))]
     unchecked = basket("open", [item(), item(qty=None)], total=9.0)
-    assert_same_rows(report("basket_total_mismatches", *rows, unchecked), [("sales.jsonl", "off", "s1", 3.994, 4.0, -0.01)])
+    found = report("basket_total_mismatches", *rows, unchecked)
+    assert_same_rows(found, [("sales.jsonl", "off", "s1", 3.994, 4.0, -0.01)])
 
 
 def test_a_profile_tells_null_from_empty_and_starts_its_week_on_monday(report):
@@ -166,7 +168,8 @@ def test_demand_while_empty_follows_the_rate_while_stocked(report):
 
 
 def test_reorder_points_look_back_exactly_28_dates(report):
-    rows = counted(noon(1), 23), counted(noon(1), 0, sku="tea"), sale(noon(0), 99), sale(noon(1), 14), sale(noon(28), 14)
+    stock = counted(noon(1), 23), counted(noon(1), 0, sku="tea")
+    rows = *stock, sale(noon(0), 99), sale(noon(1), 14), sale(noon(28), 14)
     spread = math.sqrt((2 * 13**2 + 26) / 27)
     milk = ("s1", "milk", 23, 1.0, spread, 23.0, 7 + 1.65 * spread * math.sqrt(7), True)
     assert_same_rows(report("reorder_points", *rows), [milk, ("s1", "tea", 0, 0.0, 0.0, None, 0.0, False)])
@@ -211,8 +214,8 @@ def test_three_silent_days_betray_a_daily_seller_but_two_do_not(report):
 def test_the_cube_keeps_a_null_payment_apart_from_its_subtotal(report):
     rows = sale(noon(3), name="a", payment=None), sale(noon(9), 2, sku="tea", name="a"), sale(noon(3), store=None)
     found = report("sales_cube", *rows).where("total_level IN (0, 1, 7)")
-    weekly = [(0, "s1", day(3), None, 2.0, 1, 1), (0, "s1", day(3), "card", 4.0, 2, 1), (1, "s1", day(3), None, 6.0, 3, 1)]
-    assert_same_rows(found, [*weekly, (7, None, None, None, 6.0, 3, 1)])
+    weekly = [(0, "s1", day(3), None, 2.0, 1, 1), (0, "s1", day(3), "card", 4.0, 2, 1)]
+    assert_same_rows(found, [*weekly, (1, "s1", day(3), None, 6.0, 3, 1), (7, None, None, None, 6.0, 3, 1)])
 
 
 def test_ties_among_best_sellers_go_by_code_point_and_shares_cover_all(report):
@@ -236,7 +239,8 @@ def test_a_sale_moves_to_the_previous_week_on_its_eighth_date(report):
 
 def test_a_day_exactly_five_spreads_away_is_usual_and_13_dates_are_too_few(report):
     units = [9, 30, *[18, 22] * 6]
-    rows = [sale(noon(n), qty, store=store) for store, days in (("s1", 14), ("s2", 13)) for n, qty in enumerate(units[:days])]
+    rows = [sale(noon(number), qty) for number, qty in enumerate(units)]
+    rows += [sale(noon(number), qty, store="s2") for number, qty in enumerate(units[:13])]
     assert_same_rows(report("store_day_anomalies", *rows), [("s1", day(0), 9, 20.0, 2.0, -5.5)])
 
 
