@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from aisleflow.session import materialize
 
 SALTS = 16
-GROUP_PARTS = 4_096
 # Session setting: the largest measured size of a lookup that is sent to all executors.
 BROADCAST_BYTES_SETTING = "spark.aisleflow.broadcastBytes"
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -74,11 +73,12 @@ def with_group_totals(
 ) -> DataFrame:
     """Give each row totals over its group, such as ``size=(F.sum, F.lit(1))``. Rows with a null key are left out.
 
-    A window would send a whole group through one task. Here each group is reduced in up to ``GROUP_PARTS`` parts, and
-    only the parts meet. So a function has to hold for its own results, as sum, min and max do. Only parts that exist
-    are joined back, so small groups pay nothing for the salt. The rows are read twice.
+    A window would send a whole group through one task. Here each group is reduced in as many parts as there are
+    shuffle partitions, and only the parts meet. So a function has to hold for its own results, as sum, min and max do.
+    Only parts that exist are joined back, so small groups pay nothing for the salt. The rows are read twice.
     """
-    spread = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(GROUP_PARTS)))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(partitions)))
     parts = spread.groupBy(*keys, "_part").agg(*(reduce(value).alias(name) for name, (reduce, value) in totals.items()))
     group = Window.partitionBy(*keys)
     wholes = parts.withColumns({name: reduce(F.col(name)).over(group) for name, (reduce, _) in totals.items()})
