@@ -3,6 +3,9 @@
 Each chunk counts its own keys and sends them, cut by hash range, to the buckets. A bucket adds up what it got and
 answers with the totals alone, in the order in which it was asked. So no key travels back, and a very common one costs
 one entry per chunk. The number of buckets grows with the corpus, which keeps the size of each about the same.
+
+A bucket stands for its keys' upper bits, so only the lower 48 are sent. That confuses about one key in 300 million
+with another, until the corpus is so large that the 64-bit hashes themselves collide more often.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from aisleflow.session import materialize
 # Session setting: about how many entries one task adds up at a time.
 BUCKET_KEYS_SETTING = "spark.aisleflow.llm.bucketKeys"
 BUCKET_KEYS = 1_000_000
+# Of the four 16-bit quarters of a key.
+SENT_QUARTERS = 3
 
 Tally = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
 
@@ -38,7 +43,7 @@ def corpus_totals(chunks: DataFrame, tally: Tally, expected_keys: int) -> DataFr
         return {
             "chunk": pa.repeat(chunk.row["chunk"][0], len(asked)),
             "bucket": asked.astype(np.int64),
-            "keys": to_binaries(keys, lengths),
+            "keys": to_binaries(_quarters(keys)[:, :SENT_QUARTERS].ravel(), SENT_QUARTERS * lengths),
             "counts": to_binaries(counts.astype(np.int32), lengths),
         }
 
@@ -48,9 +53,15 @@ def corpus_totals(chunks: DataFrame, tally: Tally, expected_keys: int) -> DataFr
     return materialize(totals, "totals")
 
 
+def _quarters(keys: np.ndarray) -> np.ndarray:
+    """A view with a row for each key, lowest quarter first."""
+    return keys.view(np.uint16).reshape(-1, 4)
+
+
 def _answer(questions: pa.Table) -> pa.Table:
-    keys, lengths = from_binaries(questions["keys"], np.uint64)
-    counts, _ = from_binaries(questions["counts"], np.int32)
+    counts, lengths = from_binaries(questions["counts"], np.int32)
+    keys = np.zeros(len(counts), np.uint64)
+    _quarters(keys)[:, :SENT_QUARTERS] = from_binaries(questions["keys"], np.uint16)[0].reshape(-1, SENT_QUARTERS)
     _, places = np.unique(keys, return_inverse=True)
     totals = np.bincount(places, weights=counts).astype(np.int64)
     n_keys = np.zeros(len(questions), np.int64)
