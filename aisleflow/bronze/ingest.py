@@ -10,7 +10,6 @@ batch has read of an unfinished one stay hidden until the batch that completes i
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterable
 from functools import lru_cache, partial
 from itertools import chain
@@ -20,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from aisleflow.bronze.backlog import Backlog
 from aisleflow.functions.conform import RESCUE_COMMENT
 from aisleflow.functions.lineage import INGEST_TS, IS_MALFORMED, LINEAGE_SCHEMA, RESCUED_DATA, SOURCE_FILE, stamp_run
 from aisleflow.functions.schemas import column, leaf_fields, storable, widen
 from aisleflow.operators.spreading import computed_once
 from aisleflow.session import cached, run_side_by_side
-from aisleflow.sources.discovery import FileGroups, discover_files, list_files
+from aisleflow.sources.discovery import FileGroups, discover_files
 from aisleflow.sources.formats import reader_for
 from aisleflow.sources.formats.base import CORRUPT, LEFT_OVER, MALFORMED, PROBLEM, RAW_RECORD, BatchReader
 from aisleflow.sources.schema_store import SchemaStore
@@ -59,8 +59,7 @@ class Ingest:
         self.rejects = warehouse.append_table(f"{spec.table}_rejects", spec.reject_path) if spec.reject_path else None
         self.schemas = SchemaStore(warehouse.spark, spec.schema_location)
         self._progress = Progress(warehouse.spark, spec.checkpoint_path)
-        # The last listing of the source, for as long as some of its files are waiting. Their schema is stored.
-        self._surveyed: DataFrame | None = None
+        self._backlog: Backlog | None = None
         rescue_name = spec.rescue_column or RESCUED_DATA
         self._rescue = StructField(rescue_name, StringType(), metadata={"comment": RESCUE_COMMENT})
 
@@ -73,7 +72,7 @@ class Ingest:
 
     def start(self, after_batch: BatchHook | None = None) -> StreamingQuery:
         """Start in the background. Stopping the query keeps the progress of all finished batches."""
-        files, self._surveyed = discover_files(self.table.spark, self.spec), None
+        files, self._backlog = discover_files(self.table.spark, self.spec), None
         declared = StructType.fromDDL(self.spec.record_schema) if self.spec.record_schema else StructType()
         added = [self._rescue, StructField(IS_MALFORMED, BooleanType()), *LINEAGE_SCHEMA]
         self.table.create(StructType([*self._columns_for(self.schemas.add(declared)), *added]))
@@ -93,47 +92,23 @@ class Ingest:
         return self.table.read_written_by(self._progress.writer())
 
     def _ingest_batch(self, listing: DataFrame, batch: BatchId) -> None:
-        spark = listing.sparkSession
         # A reader remembers what it has learned about its files, which a single group of them then needs only once.
-        reader_of = lru_cache(maxsize=1)(partial(reader_for, spark, self.spec))
-        source = self._surveyed or list_files(spark, self.spec.source_path, self.spec.file_pattern)
-        waiting = self._waiting(source, listing)
-        files, backlog = FileGroups(listing), FileGroups(waiting)
-        unsurveyed = (files,) if self._surveyed else (files, backlog)
-        schema = self._evolve(lambda: (reader_of(tuple(group)) for group in chain(*unsurveyed)))
-        self._surveyed = source if backlog else None
+        reader_of = lru_cache(maxsize=1)(partial(reader_for, listing.sparkSession, self.spec))
+        files = FileGroups(listing)
+        backlog = self._backlog = Backlog(self.spec, self._progress, listing, self._backlog)
+        unknown = (files, backlog.files) if backlog.is_new else (files,)
+        schema = self._evolve(lambda: map(reader_of, chain(*unknown)))
 
         parts = {batch: files}
-        if unfinished := self._unfinished_deliveries(listing, waiting if backlog else None, batch):
-            is_unfinished = F.unix_micros("modificationTime").isin(unfinished)
-            parts[batch] = FileGroups(listing.where(~is_unfinished))
-            parts[batch.next] = FileGroups(listing.where(is_unfinished))
+        if split := backlog.split_batch(batch.number):
+            parts = dict(zip((batch, batch.next), map(FileGroups, split)))
         if not parts[batch]:
             self.table.postpone(batch)
         for shown_with, groups in parts.items():
             for number, group in enumerate(groups):
-                self._store(reader_of(tuple(group)), schema, shown_with, f"{batch.number}-{shown_with.number}-{number}")
+                self._store(reader_of(group), schema, shown_with, f"{batch.number}-{shown_with.number}-{number}")
         self.table.release(batch)
 
-    def _waiting(self, source: DataFrame, listing: DataFrame) -> DataFrame:
-        """The files that later batches will bring. The stream goes by landing time, so it has skipped older ones."""
-        if not self.spec.latest_first:
-            newest = listing.agg(F.max("modificationTime")).scalar()
-            source = source.where(F.coalesce(F.col("modificationTime") >= newest, F.lit(True)))
-        return self._progress.unseen(source)
-
-    def _unfinished_deliveries(self, listing: DataFrame, waiting: DataFrame | None, batch: BatchId) -> list[int]:
-        """The landing times of this batch that waiting files have too. A replay gets the answer of the first try."""
-        record = f"unfinished/{batch.number}"
-        if not self._progress.folder.has(record):
-            times = []
-            if waiting is not None:
-                shared = listing.select("modificationTime").intersect(waiting.select("modificationTime"))
-                times = shared.agg(F.collect_list(F.unix_micros("modificationTime"))).first()[0]
-            self._progress.folder.make("unfinished")
-            self._progress.folder.create_text(record, json.dumps(times))
-        return json.loads(self._progress.folder.read_text(record))
-
     def _evolve(self, readers: Callable[[], Iterable[BatchReader]]) -> StructType:
         stored, first = self.schemas.load(), next(iter(readers()), None)
         if first is None or (stored and self.spec.evolution_mode in ("rescue", "none")):

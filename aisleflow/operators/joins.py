@@ -38,12 +38,12 @@ class Lookup:
 
     def __init__(self, lookup: DataFrame) -> None:
         self.rows = materialize(lookup, "lookup")
-        self._is_small = is_small(self.rows)
+        self.is_small = is_small(self.rows)
 
     def join(self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner", **names: str) -> DataFrame:
         """Join ``rows`` with the lookup, whose columns are first given any new ``names``."""
         stored = self.rows.withColumnsRenamed(names)
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(stored), list(keys), how)
         # Spark judges a stored table by its compressed size, and doesn't count the salts.
         return salted_join(rows, stored.hint("merge"), keys, spread_by, how)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aisleflow.bronze.replay import Replay
-from aisleflow.functions.lineage import JOB_RUN_ID, SOURCE_FILE
+from aisleflow.functions.lineage import JOB_RUN_ID, LANDED_AT, SOURCE_FILE
 from aisleflow.plans.layers import run_bronze_layer
 from aisleflow.quality import feed_health, landing_audit, lateness, sales_checks, spellings
 from aisleflow.quality.quarantine import quarantine_table, start_quarantine
@@ -89,4 +89,4 @@ def _quarantined(spark: SparkSession, archive: str, entity: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     deliver(bronze_table(warehouse, entity), read_feed(spark, archive, entity))
     start_quarantine(warehouse, entity, FIRST_RUN).awaitTermination()
-    return quarantine_table(warehouse, entity).read().drop(JOB_RUN_ID)
+    return quarantine_table(warehouse, entity).read().drop(JOB_RUN_ID, LANDED_AT)

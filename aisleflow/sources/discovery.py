@@ -29,18 +29,18 @@ class FileGroups:
 
     def __init__(self, listing: DataFrame) -> None:
         self._listing = listing.select(*LandedFile._fields)
-        self._first = [LandedFile(*row) for row in self._listing.orderBy("path").take(MOST_GATHERED_FILES + 1)]
+        self._first = tuple(LandedFile(*row) for row in self._listing.orderBy("path").take(MOST_GATHERED_FILES + 1))
         self._count = -(-listing.count() // MOST_GATHERED_FILES) if len(self._first) > MOST_GATHERED_FILES else 1
 
     def __bool__(self) -> bool:
         return bool(self._first)
 
-    def __iter__(self) -> Iterator[list[LandedFile]]:
+    def __iter__(self) -> Iterator[tuple[LandedFile, ...]]:
         return filter(None, [self._first] if self._count == 1 else map(self._group, range(self._count)))
 
-    def _group(self, number: int) -> list[LandedFile]:
+    def _group(self, number: int) -> tuple[LandedFile, ...]:
         own = self._listing.where(F.pmod(F.xxhash64("path"), F.lit(self._count)) == number)
-        return sorted(LandedFile(*row) for row in own.collect())
+        return tuple(sorted(LandedFile(*row) for row in own.collect()))
 
 
 def discover_files(spark: SparkSession, spec: IngestSpec) -> DataFrame:

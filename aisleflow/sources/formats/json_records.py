@@ -31,8 +31,7 @@ PARSER_DEFAULTS = {
     "maxstringlen": str(2**31 - 1),
     "timezone": "UTC",
 }
-# The start of a number, unless it is a short fraction that a double prints just as it was written.
-RESPELT_NUMBER = r"-?+(?!(?:[1-9]\d{0,6}|0(?!\.000))\.(?:\d{0,7}[1-9]|0)(?![\deE]))\d"
+WHOLE_NUMBER = r"-?\d++(?![.eE])"
 # A shorter text always fits into a variant.
 SURELY_FITTING_BYTES = 8 * 1024 * 1024
 RECORD_TOO_LARGE = "A single JSON record is too large for Spark"
@@ -55,8 +54,9 @@ class JsonReader(BatchReader):
         return shapes if self.spec.infer_types else [struct_of(dict.fromkeys(shapes[0].names, StringType()))]
 
     def parse(self, schema: StructType, rescue_unknown: bool) -> DataFrame:
-        """A field that was inferred as a double may be an id. So a number that it wouldn't give back digit for digit
-        is left over as well, though its record has no problem.
+        """A field that was inferred as a double may hold ids, whose digits a double wouldn't give back.
+
+        So a whole number in such a field is left over as well, though its record has no problem.
         """
         text, typed = F.col("text"), F.col("typed")
         inferred = [] if self.spec.record_schema else schema.fields
@@ -68,11 +68,11 @@ class JsonReader(BatchReader):
                 if not isinstance(field.dataType, StringType):
                     misfit = is_mistyped & self._typed(text, [field])[CORRUPT].isNotNull()
                     unknown = _has_unknown_keys(value, field.dataType) if rescue_unknown else F.lit(False)
-                    respelt = _may_respell_number(text, [field] if field in inferred else [])
-                    verdict = verdict.when(key == field.name, misfit | unknown | respelt)
+                    whole = _may_hold_whole_number(text, [field] if field in inferred else [])
+                    verdict = verdict.when(key == field.name, misfit | unknown | whole)
             return verdict.otherwise(False)
 
-        records = self._parsed(schema, needs_object=_may_respell_number(text, inferred) | rescue_unknown)
+        records = self._parsed(schema, needs_object=_may_hold_whole_number(text, inferred) | rescue_unknown)
         records = records.withColumn("left_over", F.map_filter(fields_of(F.col("object")), is_left_over))
         return records.select(
             *(F.when(~is_malformed, typed[name]).alias(name) for name in schema.names),
@@ -174,15 +174,15 @@ class JsonDocumentReader(JsonReader):
         return F.when(fields_of(F.col("element")).isNotNull(), F.col("element"))
 
 
-def _may_respell_number(text: Column, fields: list[StructField]) -> Column:
-    """Rules out, without parsing it, a text whose numbers the doubles among these fields would all give back."""
+def _may_hold_whole_number(text: Column, fields: list[StructField]) -> Column:
+    """Rules out, without parsing it, a text that has no whole number for any double among these fields."""
     keys = {path[-1] for path, leaf in leaves(StructType(fields)) if leaf == DoubleType()}
     if not keys:
         return F.lit(False)
-    anywhere = text.rlike(rf"[:,\[]\s*+{RESPELT_NUMBER}")
+    anywhere = text.rlike(rf"[:,\[]\s*+{WHOLE_NUMBER}")
     if not all(key and re.fullmatch(r"\w+", key, re.ASCII) for key in keys):
         return anywhere
-    after_keys = [text.rlike(rf"""{key}["'\s]*+:\s*+{RESPELT_NUMBER}""") for key in sorted(keys)]
+    after_keys = [text.rlike(rf"""{key}["'\s]*+:\s*+{WHOLE_NUMBER}""") for key in sorted(keys)]
     return reduce(or_, after_keys, text.contains("\\u00") & text.rlike(r"\\u00[3-7]") & anywhere)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +44,10 @@ class UpsertTable(SnapshotTable):
             newest = [self._write(self._winners(description, newest), None)[WHOLE]]
         self._commit(description, schema, {folder: folder for folder in layers + newest}, batch)
 
-    def read(self) -> DataFrame:
-        """The current version. Filters and semi-joins on the keys reach the scans."""
-        description = self._description.load()
-        if description is None or len(description["slices"]) < 2:
-            return super().read()
-        return self._winners(description, list(description["slices"].values()))
+    def _read(self, description: Description, slices: Collection[str]) -> DataFrame:
+        """Filters and semi-joins on the keys reach the scans, and a single layer needs no shuffle."""
+        folders = [folder for name, folder in description["slices"].items() if name in slices]
+        return self._winners(description, folders) if len(folders) > 1 else self._scan(description, folders)
 
     def _winners(self, description: Description, folders: list[str]) -> DataFrame:
         layers = [self._scan(description, [folder]).withColumn("_layer", F.lit(n)) for n, folder in enumerate(folders)]

@@ -45,7 +45,7 @@ class Warehouse:
     schema: str = DEFAULT_SCHEMA
     catalog: str = SESSION_CATALOG
     prefix: str = ""
-    adopted: Mapping[str, str] = field(default_factory=dict)
+    adopted: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
         check_name("catalog", self.catalog)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from aisleflow.cli import main
+from aisleflow.functions.lineage import stamp_run
 from aisleflow.plans.reports import REPORTS, Inputs
 from aisleflow.silver.inventory import latest_inventory
 from aisleflow.silver.jobs import sales_table, stock_table
@@ -47,6 +48,26 @@ def test_each_layer_runs_alone(run, warehouse, landing, feeds, tmp_path):
     assert warehouse.append_table("bronze_count_sheets").read().count() == 1
 
 
+def test_existing_catalog_tables_are_continued_and_a_rerun_doubles_nothing(spark, run, warehouse, feeds):
+    spark.sql(f"CREATE SCHEMA {warehouse.namespace}")
+    lines, daily = f"{warehouse.namespace}.their_lines", f"{warehouse.namespace}.their_days"
+    stamp_run(clean_sales(baskets(spark, basket("old"))), "legacy").write.saveAsTable(lines, "orc")
+    spark.range(3).write.saveAsTable(daily)
+    adopt = "--adopt", f"silver_sales={lines}", "--adopt", f"gold_daily_sales={daily}"
+    for run_id in ("first", "second"):
+        assert run("layers", "--source", feeds, "--run-id", run_id, *adopt) == 0
+    assert rows_of(spark.table(lines).select("transaction_id", "_job_run_id")) == [("a", "first"), ("old", "legacy")]
+    assert rows_of(spark.table(daily)) == [("s1", date(2025, 2, 1), 8.0, 4, "second")]
+
+
+def test_quarantined_counts_with_short_times_are_replayed_once(run, warehouse):
+    scans = count(1), count(2, "2025-02-01T10:00"), count(3, "2025-02-30"), count(-4, "2025-03-01")
+    deliver(warehouse.append_table("bronze_inventory"), counts(spark, *scans))
+    assert run("silver", "inventory") == run("quarantine", "inventory") == 0
+    assert run("replay-counts", "--run-id", "first") == run("replay-counts", "--run-id", "second") == 0
+    assert rows_of(stock_table(warehouse).read().select("stock_level", "_job_run_id")) == [(2, "first")]
+
+
 def test_all_layers_and_the_jobs_on_top(run, warehouse, feeds):
     assert run("layers", "--source", feeds) == 0
     for command in (["quarantine", "sales"], ["gold-increment"], ["live", "demand_windows"]):
