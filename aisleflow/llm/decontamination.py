@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aisleflow.llm.columns import unwrapped, words_from, words_of, wrapped
-from aisleflow.operators.joins import lookup_join, measured
+from aisleflow.operators.joins import Lookup, lookup_join, measured
 from aisleflow.operators.spreading import computed_once
 from aisleflow.session import materialize
 
@@ -28,6 +28,8 @@ WORD = r"[\p{L}\p{N}]+"
 PARTITION_RATIO = 1.2
 # A shingle that more items have, such as part of a common instruction, would make all of them candidates.
 STOCK_PHRASE_ITEMS = 8
+# The 64-bit words of the filter that stands in for signatures too large to broadcast.
+FILTER_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -69,11 +71,12 @@ def find_benchmark_items(
     null is an id like any other. If either table is empty, so is the result.
     """
     items = _items(benchmark, search)
-    signatures = materialize(_item_signatures(items), "signatures")
-    least_shared = signatures.agg(F.min("least_shared")).first()[0] or 1
+    signatures = Lookup(_item_signatures(items))
+    least_shared = signatures.rows.agg(F.min("least_shared")).first()[0] or 1
     texts = documents.select(F.struct("doc_id").alias("document"), "text")
 
-    hits = lookup_join(_document_signatures(texts, search, least_shared), signatures, ["hash"], "document")
+    hashes = _document_signatures(texts, search, least_shared)
+    hits = signatures.join(hashes if signatures.is_small else _sieved(hashes, signatures.rows), ["hash"], "document")
     within_depth = F.col("rank") < search.depth(F.col("most_shingles"), F.col("least_shared"))
     candidates = materialize(hits.where(within_depth).select("document", "item").distinct(), "candidates")
 
@@ -143,3 +146,11 @@ def _document_signatures(texts: DataFrame, search: ContainmentSearch, least_shar
     sized = hashed.withColumn("most_shingles", _partition_bound(F.size("hashes"), F.ceil))
     signature = F.slice(F.sort_array("hashes"), 1, search.depth(F.col("most_shingles"), F.lit(least_shared)))
     return sized.select("document", "most_shingles", F.posexplode(signature).alias("rank", "hash"))
+
+
+def _sieved(hashes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most rows whose ``hash`` isn't wanted before they are shuffled, by a Bloom filter of fixed size."""
+    word = F.pmod("hash", F.lit(FILTER_WORDS)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {start}) & 63))" for start in (24, 30, 36)))
+    words = F.broadcast(wanted.groupBy(word).agg(F.bit_or(bits).alias("set_bits")))
+    return hashes.select("*", word).join(words, "word").where(F.col("set_bits").bitwiseAND(bits) == bits)
