@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from aisleflow.llm.arrays import distinct_pairs, from_binaries, owners_of, sums_of
+from aisleflow.llm.arrays import distinct_pairs, from_binaries, offsets_of, owners_of, sums_of
 from aisleflow.llm.chunks import filled_parts, pieces_of, preceding, split_words
 
 # The ASCII characters whose shares of a text are measured.
@@ -28,6 +28,7 @@ STATISTICS = (
     "repeated_words",
     "stuttered_words",
     "commonest_word",
+    "bare_marks",
     "repeated_lines",
 )
 # Added to the wholes, so that one odd word doesn't make a very short text look like junk.
@@ -51,19 +52,26 @@ def _measure(texts: pa.Array) -> np.ndarray:
     distinct_words, commonest_word = _variety(word_codes, n_words)
     distinct_lines, _ = _variety(lines.indices.to_numpy(), n_lines)
     stuttered = sums_of(word_codes == preceding(word_codes, n_words, -1), n_words)
-    histogram = np.bincount(owners_of(n_bytes) << 8 | characters, minlength=len(texts) << 8).reshape(-1, 256)
-    classes = [histogram[:, list(members.encode())].sum(axis=1) for members in CHARACTER_CLASSES.values()]
+    is_bare_mark = pc.match_substring_regex(words.dictionary, r"\A[^\pL\pN]+\z").to_numpy(zero_copy_only=False)
+    odd_words = n_words - distinct_words, stuttered, commonest_word, sums_of(is_bare_mark[word_codes], n_words)
+    classes = [_count_of(members, characters, n_bytes) for members in CHARACTER_CLASSES.values()]
 
     word_length = (n_bytes + PRIOR_WORDS * USUAL_WORD_BYTES) / (n_words + PRIOR_WORDS)
     sizes = [n_bytes + PRIOR_BYTES, word_length]
     shares = [
         *(count / (n_bytes + PRIOR_BYTES) for count in classes),
-        *(count / (n_words + PRIOR_WORDS) for count in (n_words - distinct_words, stuttered, commonest_word)),
+        *(count / (n_words + PRIOR_WORDS) for count in odd_words),
         (n_lines - distinct_lines) / (n_lines + PRIOR_LINES),
     ]
     return np.column_stack([*np.log(sizes), *np.arcsin(np.sqrt(shares))])
 
 
+def _count_of(members: str, characters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How many of each text's bytes are among the members."""
+    marks = characters.tobytes().translate(bytes(code in members.encode() for code in range(256)))
+    return np.diff(np.searchsorted(np.flatnonzero(np.frombuffer(marks, bool)), offsets_of(lengths)))
+
+
 def _variety(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each of consecutive runs: its number of distinct codes, and the count of the commonest."""
     owners, _, counts = distinct_pairs(owners_of(lengths), codes)
