@@ -23,6 +23,10 @@ MOST_BYTES = 32 * 1024 * 1024
 FALSE_POSITIVE_RATE = 1 / 16
 
 
+class CascadeTooLarge(ValueError):
+    """A list has too many keys for its cascade to be sent to every task."""
+
+
 @dataclass(frozen=True)
 class Level:
     first_bit: int
@@ -63,7 +67,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, most_bytes: int = MOST
     """The cascade that tells the ``key`` values of ``listed`` from all others of ``universe``.
 
     Keys may repeat, and nulls are ignored. The universe is scanned twice, and only what passes the first level is
-    shuffled. A list that needs more than ``most_bytes`` is refused; split it and ask one cascade after the other.
+    shuffled. A list that needs more than ``most_bytes`` is refused before its bits are gathered.
     """
     with temporary_tables(listed.sparkSession):
         listed = materialize(listed.select("key").dropna().distinct(), "listed")
@@ -89,7 +93,7 @@ def _with_level(cascade: BloomCascade, keys: DataFrame, n_keys: int, rate: float
     n_hashes = math.ceil(-math.log2(rate))
     n_bytes = 8 * math.ceil(n_keys * n_hashes / math.log(2) / 64)
     if len(cascade.bits) + n_bytes > most_bytes:
-        raise ValueError(f"The cascade needs more than {most_bytes} bytes")
+        raise CascadeTooLarge(f"The cascade needs more than {most_bytes} bytes")
     level = Level(8 * len(cascade.bits), 8 * n_bytes, n_hashes)
     probes = keys.select("key", F.explode(_probes(level.as_column())).alias("probe"))
     set_bits = probes.select(_bit(F.col("key"), level.as_column(), F.col("probe")).alias("bit"))

@@ -2,7 +2,7 @@
 
 A rule names a host and the start of a path. Each URL has a few *keys* that could be rules: an end of its host followed
 by a start of its path. One Bloom filter cascade, built over the keys of all pages, tells exactly which are rules. A
-second tells which rules block.
+second tells which rules block. Only a list too long for a cascade is joined instead, with the same verdicts.
 """
 
 from __future__ import annotations
@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aisleflow.llm.bloom_cascade import MOST_BYTES, build_cascade
+from aisleflow.llm.bloom_cascade import MOST_BYTES, CascadeTooLarge, build_cascade
 from aisleflow.llm.columns import ascii_lower, let, text_or_empty, unwrapped, wrapped
+from aisleflow.operators.joins import salted_join
 from aisleflow.operators.spreading import computed_once
-from aisleflow.session import materialize, temporary_tables
+from aisleflow.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -41,19 +42,35 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, most_by
     url = text_or_empty("url")
     parsed = wrapped(pages, url=F.struct(host_of(url).alias("host"), path_of(url).alias("path")))
     parsed = parsed.select("row", F.inline(F.array("url")))
-    with temporary_tables(pages.sparkSession):
-        rules = materialize(_usable(rules), "rules")
-        if default not in (ALLOW, BLOCK) or not rules.where(~F.col("verdict").isin(ALLOW, BLOCK)).isEmpty():
-            raise ValueError(f"A verdict has to be {ALLOW!r} or {BLOCK!r}")
-        keys = _keys(_shapes(rules))
-        listed = build_cascade(rules, parsed.select(F.inline(keys)), most_bytes)
-        blocking = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, most_bytes)
-
+    rules = materialize(_usable(rules), "rules")
+    if default not in (ALLOW, BLOCK) or not rules.where(~F.col("verdict").isin(ALLOW, BLOCK)).isEmpty():
+        raise ValueError(f"A verdict has to be {ALLOW!r} or {BLOCK!r}")
+    keys = _keys(_shapes(rules))
+    try:
+        matched = _match_by_cascades(parsed, rules, keys, most_bytes)
+    except CascadeTooLarge:
+        matched = _match_by_join(parsed, rules, keys)
+    verdict = F.when(F.isnull("rule"), default).when(F.col("blocks"), BLOCK).otherwise(ALLOW)
+    return unwrapped(matched.withColumn("verdict", verdict), "host", "path", "rule", "verdict")
+
+
+def _match_by_cascades(urls: DataFrame, rules: DataFrame, keys: Column, most_bytes: int) -> DataFrame:
+    """Add each URL's ``rule``, and whether that ``blocks``."""
+    listed = build_cascade(rules, urls.select(F.inline(keys)), most_bytes)
+    blocking = build_cascade(rules.where(F.col("verdict") == BLOCK), rules, most_bytes)
     best = F.array_max(F.filter(keys, lambda candidate: listed.contains(candidate["key"])))
-    rule = F.col("rule")
-    verdict = F.when(rule.isNull(), default).when(blocking.contains(rule), BLOCK).otherwise(ALLOW)
-    judged = parsed.withColumn("rule", computed_once(best["key"])).withColumn("verdict", verdict)
-    return unwrapped(judged, "host", "path", "rule", "verdict")
+    return urls.withColumn("rule", computed_once(best["key"])).withColumn("blocks", blocking.contains(F.col("rule")))
+
+
+def _match_by_join(urls: DataFrame, rules: DataFrame, keys: Column) -> DataFrame:
+    """The same for any number of rules. Both a key and a whole address may be hot, so both joins are salted."""
+    address = F.struct("host", "path").alias("address")
+    candidates = urls.select("host", "path").distinct().select(address, F.inline(keys))
+    blocks = rules.groupBy("key").agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocks"))
+    fitting = salted_join(candidates, blocks, ["key"], "address").groupBy("address")
+    best = fitting.agg(F.max(F.struct("length", "host_rank", F.col("key").alias("rule"), "blocks")).alias("best"))
+    spread = urls.select("*", address, F.xxhash64(F.col("row").cast("string")).alias("spread"))
+    return salted_join(spread, best.select("address", "best.rule", "best.blocks"), ["address"], "spread", "left")
 
 
 def _usable(rules: DataFrame) -> DataFrame:

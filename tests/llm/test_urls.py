@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aisleflow.llm import queries
-from aisleflow.llm.bloom_cascade import build_cascade
+from aisleflow.llm.bloom_cascade import MOST_BYTES, build_cascade
 from aisleflow.llm.definitions import URL_VERDICTS_SQL
 from aisleflow.llm.urls import judge_urls
 from tests.llm.support import (
@@ -45,7 +45,8 @@ def test_a_cascade_is_exact_over_its_universe_and_small(spark):
         build_cascade(universe.where(is_listed), universe, most_bytes=100)
 
 
-def test_many_rules_decide_as_plain_matching_does(spark):
+@pytest.mark.parametrize("most_bytes", [MOST_BYTES, 100])
+def test_many_rules_decide_as_plain_matching_does_with_or_without_a_cascade(spark, most_bytes):
     draw = random.Random(0)
 
     def address() -> tuple[str, str]:
@@ -61,7 +62,8 @@ def test_many_rules_decide_as_plain_matching_does(spark):
         return ("".join(best), rules[best]) if best else (None, "block")
 
     listed = frame(spark, [(*rule, verdict) for rule, verdict in rules.items()], RULE)
-    judged = judge_urls(pages(spark, [f"http://{host}{path}" for host, path in urls]), listed, default="block")
+    judged = judge_urls(pages(spark, [f"http://{host}{path}" for host, path in urls]), listed, "block", most_bytes)
+    assert ("Join" in plan_of(judged)) == (most_bytes < MOST_BYTES)
     assert_same_rows(judged.select("page_id", "rule", "verdict"), [(n, *expected(*url)) for n, url in enumerate(urls)])
 
 
