@@ -213,7 +213,9 @@ def _neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     )
     overlap, sizes = F.col("n_shared") - F.col("rank"), F.col("n_shingles") + F.col("least_size")
     hopeful = anchored.where((F.col("holders") > 1) & is_similar(overlap, sizes, threshold))
-    members = hopeful.select("most_typical.anchor", "node", (F.col("n_shared") + SET_WEIGHT).alias("weight")).distinct()
+    # Two sets have to meet in one task however large they are, so more tiles wouldn't help them.
+    weight = F.least(F.col("n_shared") + SET_WEIGHT, F.lit(tile_weight / 2))
+    members = hopeful.select("most_typical.anchor", "node", weight.alias("weight")).distinct()
     weighed = with_group_totals(materialize(members, "members"), ["anchor"], "node", total=(F.sum, F.col("weight")))
     return materialize(weighed.withColumn("tiles", F.ceil(F.col("total") / tile_weight)), "neighbourhoods")
 

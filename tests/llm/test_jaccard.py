@@ -131,5 +131,6 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
+    assert jaccard_join(documents(spark, [])).links.collect() == []
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_groups(documents(spark, []), threshold=0)
