@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from aisleflow.llm.arrays import offsets_of, pack, sums_of, unpack
 from aisleflow.llm.columns import text_or_empty
-from aisleflow.session import default_settings, materialize
+from aisleflow.session import materialize
 
 # Session setting: the bytes of text in a chunk. A chunk exceeds them by at most one document.
 CHUNK_BYTES_SETTING = "spark.aisleflow.llm.chunkBytes"
 CHUNK_BYTES = 3 * 1024 * 1024
-# On its way to Python a batch is copied several times, outside the heap. By default it may have 64 MiB.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "8m"
 # Arbitrary hashes for what comes before and after a text.
 TEXT_START, TEXT_END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -54,6 +54,15 @@ class Chunk:
         return np.zeros(0, np.int64) if packed is None else unpack(packed)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand Python smaller batches than Spark's 64 MiB, as each is copied several times outside the heap.
+
+    Plans read the setting only when they run, so it stays set. One that the session's owner has made is left alone.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def store_chunks(documents: DataFrame, carried: Sequence[str]) -> tuple[DataFrame, int]:
     """The stored chunks, numbered as ``chunk``, and their number of words. A null text has no words.
 
@@ -70,8 +79,8 @@ def store_chunks(documents: DataFrame, carried: Sequence[str]) -> tuple[DataFram
 
     fields = ", ".join([*(f"{name} {kind}" for name, kind in texts.dtypes[:-1]), "n_words long"])
     schema = f"chunk long, documents array<struct<{fields}>>, n_words long, vocabulary binary, codes binary"
-    with default_settings(documents.sparkSession, SMALL_BATCHES):
-        stored = materialize(texts.mapInArrow(split, schema), "chunks")
+    limit_batches(documents.sparkSession)
+    stored = materialize(texts.mapInArrow(split, schema), "chunks")
     return stored, stored.agg(F.sum("n_words")).first()[0] or 0
 
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aisleflow.llm.chunks import limit_batches
 from aisleflow.llm.columns import unwrapped, wrapped
 from aisleflow.llm.text_statistics import STATISTICS, text_statistics
 from aisleflow.operators.joins import is_small
@@ -83,12 +84,14 @@ def fit_quality_model(
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add to every row its text's ``score``, and as ``predicted`` 1 if that reaches the threshold, or else 0."""
+    limit_batches(documents.sparkSession)
     scored = wrapped(documents, score=model.score(F.col("text")))
     return unwrapped(scored.withColumn("predicted", (F.col("score") >= threshold).cast("int")), "score", "predicted")
 
 
 def keep_good(documents: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, whose text's score reaches the threshold."""
+    limit_batches(documents.sparkSession)
     return documents.where(model.score(F.col("text")) >= threshold)
 
 
@@ -118,24 +121,26 @@ def _mean_and_covariance(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``quality`` and ``point`` of each labelled document. No text is shuffled to find them."""
+    """The ``quality`` of each labelled document with its ``text`` or, if that would need a shuffle, its ``point``."""
 
     @F.arrow_udf("array<double>")
     def point_of(texts: pa.Array) -> pa.Array:
         points = text_statistics(texts)
         return pa.ListArray.from_arrays(np.arange(len(points) + 1) * len(STATISTICS), points.ravel())
 
+    limit_batches(documents.sparkSession)
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
     known = materialize(known.distinct(), "labels")
-    texts, point = documents.select("doc_id", "text"), point_of("text").alias("point")
     if is_small(known):
-        return texts.join(F.broadcast(known), "doc_id").select("quality", point)
-    return texts.select("doc_id", point).join(known.hint("merge"), "doc_id").select("quality", "point")
+        return documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("quality", "text")
+    points = documents.select("doc_id", point_of("text").alias("point"))
+    return points.join(known.hint("merge"), "doc_id").select("quality", "point")
 
 
 def _sum_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts are measured here and not in a step before, because each step of a task takes a Python process."""
     moments = np.zeros(2 * (len(STATISTICS) + 1) ** 2)
     for batch in batches:
-        points = batch["point"].flatten().to_numpy().reshape(-1, len(STATISTICS))
-        moments += class_moments(points, batch["quality"].to_numpy()).ravel()
+        points = text_statistics(batch["text"]) if "text" in batch.column_names else batch["point"].flatten().to_numpy()
+        moments += class_moments(points.reshape(-1, len(STATISTICS)), batch["quality"].to_numpy()).ravel()
     yield pa.record_batch({"place": np.arange(len(moments)), "value": moments})
