@@ -22,7 +22,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from aisleflow.bronze.backlog import Backlog
 from aisleflow.functions.conform import RESCUE_COMMENT
 from aisleflow.functions.lineage import INGEST_TS, IS_MALFORMED, LINEAGE_SCHEMA, RESCUED_DATA, SOURCE_FILE, stamp_run
-from aisleflow.functions.schemas import column, leaf_fields, storable, widen
+from aisleflow.functions.schemas import column, leaf_fields, merge_types, storable, struct_of, types_of, widen
 from aisleflow.operators.spreading import computed_once
 from aisleflow.session import cached, run_side_by_side
 from aisleflow.sources.discovery import FileGroups, discover_files
@@ -120,7 +120,10 @@ class Ingest:
         return self.schemas.add(seen, *rare_shapes)
 
     def _columns_for(self, schema: StructType) -> StructType:
-        return storable(schema, reserved=(*RESERVED_NAMES, self._rescue.name))
+        """The part of a schema that becomes columns. Where another task has given one its type, that holds."""
+        own = storable(schema, reserved=(*RESERVED_NAMES, self._rescue.name))
+        types = types_of(merge_types(own, self.table.schema(), lambda _, stored: stored))
+        return struct_of({name: types[name] for name in own.names})
 
     def _store(self, reader: BatchReader, schema: StructType, batch: BatchId, part: str) -> None:
         columns, mode = self._columns_for(schema), self.spec.evolution_mode

@@ -107,7 +107,7 @@ class AppendTable(Table):
     def _read_matching(self, pattern: str) -> DataFrame:
         if self.folder.has_match(pattern):
             return self._load(self.spark.read, pattern)
-        return self.spark.read.schema(schema_in(self._description.load())).parquet().limit(0)
+        return self.spark.read.schema(self.schema()).parquet().limit(0)
 
     def _load(
         self, reader: DataFrameReader | DataStreamReader, pattern: str = "", expected: StructType | None = None

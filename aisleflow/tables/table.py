@@ -61,6 +61,11 @@ class Table:
     def exists(self) -> bool:
         return self._description.load() is not None
 
+    def schema(self) -> StructType:
+        """The stored columns; none if the table doesn't exist."""
+        description = self._description.load()
+        return schema_in(description) if description else StructType()
+
     def register(self) -> None:
         """Bring the catalog's entry up to date with the folder, as a new session without a metastore needs."""
         if description := self._description.load():

@@ -271,7 +271,7 @@ def test_two_tasks_cannot_share_their_progress(spark, ingest):
 
 def test_tasks_that_name_the_same_places_keep_their_own_progress_and_count_their_own_rows(warehouse, landing):
     write_lines(landing / "feeds/till.jsonl", {"id": 1}, {"id": 2})
-    write_lines(landing / "feeds/web.jsonl", {"id": 3, "url": "/"})
+    write_lines(landing / "feeds/web.jsonl", {"id": "w3", "url": "/"})
     shared = {"source_file_path": "feeds", "file_type": "json", "bronze_destination_table": "things"}
     shared |= {"schema_location": "_state/schema", "checkpoint_path": "_state/progress"}
     specs = {name: json.dumps(shared | {"source_file_pattern": f"{name}*"}) for name in ("none", "web", "till")}
