@@ -199,19 +199,23 @@ def _neighbourhoods(nodes: DataFrame, threshold: Fraction) -> DataFrame:
 
     The rarest shingle of a similar pair is among the leading ones of the smaller set. And from that shingle on, the
     larger set still has enough shingles to link with the smallest set that leads with it (Xiao and others, 2008).
-    So a passage that many documents share brings together only those that it can make similar.
+    So a passage that many documents share brings together only those that it can make similar. A pair meets in the
+    size class of its smaller set, which keeps a long compilation away from all the short texts that it quotes.
     """
     tile_weight = int(nodes.sparkSession.conf.get(TILE_WEIGHT_SETTING, str(TILE_WEIGHT)))
-    postings, leads = nodes.select("*", F.posexplode("prefix").alias("rank", "shingle")), F.expr("rank < n_leading")
+    size = F.col("n_shingles")
+    smallest_partner = F.call_function("div", size * threshold.numerator, F.lit(threshold.denominator))
+    classed = nodes.withColumn("size_class", F.explode(F.sequence(_size_class(smallest_partner), _size_class(size))))
+    leads = (F.col("rank") < F.col("n_leading")) & (F.col("size_class") == _size_class(size))
     anchored = with_group_totals(
-        postings,
-        ["shingle"],
+        classed.select("*", F.posexplode("prefix").alias("rank", "shingle")),
+        ["shingle", "size_class"],
         "node",
         holders=(F.sum, F.lit(1)),
-        least_size=(F.min, F.when(leads, F.col("n_shingles"))),
+        least_size=(F.min, F.when(leads, size)),
         most_typical=(F.max, F.when(leads, F.struct("typicality", F.col("node").alias("anchor")))),
     )
-    overlap, sizes = F.col("n_shared") - F.col("rank"), F.col("n_shingles") + F.col("least_size")
+    overlap, sizes = F.col("n_shared") - F.col("rank"), size + F.col("least_size")
     hopeful = anchored.where((F.col("holders") > 1) & is_similar(overlap, sizes, threshold))
     # Two sets have to meet in one task however large they are, so more tiles wouldn't help them.
     weight = F.least(F.col("n_shared") + SET_WEIGHT, F.lit(tile_weight / 2))
@@ -260,6 +264,11 @@ def _outsiders_against_all(members: DataFrame, roots: DataFrame) -> DataFrame:
     return meetings.withColumn("tile", F.array("visiting", "visited"))
 
 
+def _size_class(size: Column) -> Column:
+    """Rises by one with each factor of four."""
+    return F.shiftright(F.length(F.bin(size)), 1)
+
+
 def _tile_of(tiles: str, *seeds: str) -> Column:
     return F.pmod(F.xxhash64("node", "anchor", *seeds), F.col(tiles))
 

@@ -103,6 +103,15 @@ def test_documents_that_resemble_only_their_template_take_linear_work(spark, as_
     assert sum(dealt) < 3 * 201
 
 
+def test_a_compilation_is_not_sent_to_every_text_that_it_quotes(spark, monkeypatch):
+    quoted = [mutated(prose(seed // 3, 100), seed, 1) for seed in range(90)]
+    dealt, trees = [], jaccard._trees
+    monkeypatch.setattr(jaccard, "_trees", lambda tiles, nodes: dealt.extend(tiles.collect()) or trees(tiles, nodes))
+    groups = near_duplicate_groups(documents(spark, [" ".join(quoted), " ".join(quoted[1:]), *quoted]))
+    assert groups.select("component_id").distinct().count() == 1 + 30
+    assert sum(row.node < 2 for row in dealt) <= 4
+
+
 def test_the_join_has_every_link_between_different_sets(spark, as_if_large):
     texts = tangled_texts()
     sets = [shingles_of(words_in(text), 3) for text in texts]
