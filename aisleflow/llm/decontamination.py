@@ -28,7 +28,7 @@ WORD = r"[\p{L}\p{N}]+"
 PARTITION_RATIO = 1.2
 # A shingle that more items have, such as part of a common instruction, would make all of them candidates.
 STOCK_PHRASE_ITEMS = 8
-# The 64-bit words of the filter that stands in for signatures too large to broadcast.
+# The 64-bit words of the Bloom filter that is broadcast in place of a benchmark of any size.
 FILTER_WORDS = 2**20
 
 
@@ -79,12 +79,8 @@ def find_benchmark_items(
     hits = signatures.join(hashes if signatures.is_small else _sieved(hashes, signatures.rows), ["hash"], "document")
     within_depth = F.col("rank") < search.depth(F.col("most_shingles"), F.col("least_shared"))
     candidates = materialize(hits.where(within_depth).select("document", "item").distinct(), "candidates")
-
-    suspects = _with_words(texts.join(measured(candidates.select("document").distinct()), "document", "semi"))
-    shingled = suspects.select("document", computed_once(search.shingles(_spelled)).alias("own_shingles"))
-    pairs = shingled.join(measured(lookup_join(candidates, items.drop("hashes"), ["item"], "document")), "document")
-    shared = F.size(F.array_intersect("own_shingles", "shingles")).cast("bigint")
-    verified = pairs.withColumn("n_shared", computed_once(shared)).where(F.col("n_shared") >= F.col("needed"))
+    shared = _count_shared(texts, candidates, items, search)
+    verified = shared.where(F.col("n_shared") >= F.col("needed"))
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
     return verified.select("document.doc_id", "item_id", "n_shingles", "n_shared", containment).distinct()
 
@@ -148,6 +144,21 @@ def _document_signatures(texts: DataFrame, search: ContainmentSearch, least_shar
     return sized.select("document", "most_shingles", F.posexplode(signature).alias("rank", "hash"))
 
 
+def _count_shared(texts: DataFrame, candidates: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """For each candidate pair, how many of the item's shingles the text has, word for word.
+
+    This is a join on the shingles, so a long document is gone through once, however many items it may hold.
+    """
+    item_shingles = items.select("item", "item_id", "n_shingles", "needed", F.explode("shingles").alias("shingle"))
+    wanted = lookup_join(candidates, item_shingles, ["item"], "document")
+    suspects = _with_words(texts.join(measured(candidates.select("document").distinct()), "document", "semi"))
+    versions = suspects.select("document", "words", computed_once(F.xxhash64("text")).alias("version"))
+    own = versions.select("document", "version", F.explode(search.shingles(_spelled)).alias("shingle"))
+    plausible = _sieved(*(rows.withColumn("hash", F.xxhash64("shingle")) for rows in (own, item_shingles)))
+    pairs = plausible.join(wanted.hint("merge"), ["document", "shingle"])
+    return pairs.groupBy("version", *wanted.drop("shingle").columns).agg(F.count_distinct("shingle").alias("n_shared"))
+
+
 def _sieved(hashes: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop most rows whose ``hash`` isn't wanted before they are shuffled, by a Bloom filter of fixed size."""
     word = F.pmod("hash", F.lit(FILTER_WORDS)).alias("word")
