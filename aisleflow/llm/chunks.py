@@ -76,6 +76,8 @@ def store_chunks(documents: DataFrame, carried: Sequence[str]) -> tuple[DataFram
         for batch in batches:
             for piece in pieces_of(batch["text"], chunk_bytes):
                 yield _chunk_row(next(numbers), batch[piece])
+        # The process goes on to steps that allocate through NumPy, which can't reuse what Arrow holds.
+        pa.default_memory_pool().release_unused()
 
     fields = ", ".join([*(f"{name} {kind}" for name, kind in texts.dtypes[:-1]), "n_words long"])
     schema = f"chunk long, documents array<struct<{fields}>>, n_words long, vocabulary binary, codes binary"
