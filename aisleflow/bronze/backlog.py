@@ -20,11 +20,11 @@ class Backlog:
 
     def __init__(self, spec: IngestSpec, progress: Progress, batch: DataFrame, earlier: Backlog | None) -> None:
         self.is_new = earlier is None or not earlier.files
-        spark = batch.sparkSession
-        self._source = list_files(spark, spec.source_path, spec.file_pattern) if self.is_new else earlier._source
+        place = spec.source_path, spec.file_pattern, spec.discovery_flag("recursiveFileLookup", True)
+        self._source = list_files(batch.sparkSession, *place) if self.is_new else earlier._source
         self._progress, self._batch = progress, batch
         ahead = self._source
-        if not spec.latest_first:
+        if not spec.discovery_flag("latestFirst", False):
             # The stream goes by landing time, so unseen files that are older than its batch aren't in line.
             newest = batch.agg(F.max(LANDING_TIME)).scalar()
             ahead = ahead.where(F.coalesce(F.col(LANDING_TIME) >= newest, F.lit(True)))

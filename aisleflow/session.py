@@ -83,15 +83,14 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
-    """Remove, when the block ends, the tables that it materialized.
+    """Remove, when the block ends, the tables that it materialized. The shuffle files behind each go at once.
 
     The block gets a function like :func:`materialize` for the results that have to outlast it.
     """
     keep, made = partial(_store, _temporary_folders.get()), []
     outer = _temporary_folders.set(made)
     try:
-        with default_settings(spark, PROMPT_SHUFFLE_CLEANUP):
-            yield keep
+        yield keep
     finally:
         _temporary_folders.reset(outer)
         settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -102,7 +101,8 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str],
 def _store(made: list[str] | None, frame: DataFrame, label: str) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark, label)
-    frame.write.parquet(folder)
+    with default_settings(spark, {} if made is None else PROMPT_SHUFFLE_CLEANUP):
+        frame.write.parquet(folder)
     if made is not None:
         made.append(folder)
     return spark.read.schema(frame.schema).parquet(folder)

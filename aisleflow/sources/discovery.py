@@ -63,9 +63,10 @@ def discover_files(spark: SparkSession, spec: IngestSpec) -> DataFrame:
     return _without_hidden(files.drop("content"), spec.source_path)
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+def list_files(spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = True) -> DataFrame:
     """The ``path``, ``modificationTime`` and ``length`` of the files that :func:`discover_files` would find now."""
-    files = spark.read.load(folder, "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=pattern)
+    reader = spark.read.options(recursiveFileLookup=recursive, pathGlobFilter=pattern)
+    files = reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA)
     return _without_hidden(files.drop("content"), folder)
 
 

@@ -140,9 +140,8 @@ class IngestSpec:
         """Whether a batch is limited by its bytes. Spark then can't also limit its files."""
         return _Options(self.discovery_options).take("maxBytesPerTrigger") is not None
 
-    @property
-    def latest_first(self) -> bool:
-        return _Options(self.discovery_options).take_flag("latestFirst", False)
+    def discovery_flag(self, name: str, default: bool) -> bool:
+        return _Options(self.discovery_options).take_flag(name, default)
 
     def reader_option(self, name: str, default: Any = None) -> Any:
         return _Options(self.reader_options).take(name, default)

@@ -60,7 +60,7 @@ def test_existing_catalog_tables_are_continued_and_a_rerun_doubles_nothing(spark
     assert rows_of(spark.table(daily)) == [("s1", date(2025, 2, 1), 8.0, 4, "second")]
 
 
-def test_quarantined_counts_with_short_times_are_replayed_once(run, warehouse):
+def test_quarantined_counts_with_short_times_are_replayed_once(spark, run, warehouse):
     scans = count(1), count(2, "2025-02-01T10:00"), count(3, "2025-02-30"), count(-4, "2025-03-01")
     deliver(warehouse.append_table("bronze_inventory"), counts(spark, *scans))
     assert run("silver", "inventory") == run("quarantine", "inventory") == 0
