@@ -2,7 +2,8 @@
 
 Each chunk counts its own keys and sends them, cut by hash range, to the buckets. A bucket adds up what it got and
 answers with the totals alone, in the order in which it was asked. So no key travels back, and a very common one costs
-one entry per chunk. The number of buckets grows with the corpus, which keeps the size of each about the same.
+one entry per chunk. The number of buckets grows with the corpus, which keeps the size of each about the same. Where
+even one entry per chunk is too much for a task, *teams* of chunks first merge their questions and then ask as one.
 
 A bucket stands for its keys' upper bits, so only the lower 48 are sent. That confuses about one key in 300 million
 with another, until the corpus is so large that the 64-bit hashes themselves collide more often.
@@ -15,6 +16,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aisleflow.llm.arrays import from_binaries, pack, to_binaries
 from aisleflow.llm.chunks import Chunk, map_chunks
@@ -23,8 +25,12 @@ from aisleflow.session import materialize
 # Session setting: about how many entries one task adds up at a time.
 BUCKET_KEYS_SETTING = "spark.aisleflow.llm.bucketKeys"
 BUCKET_KEYS = 1_000_000
+# A question takes as much room as so many entries, even if it has only one.
+QUESTION_ENTRIES = 8
 # Of the four 16-bit quarters of a key.
 SENT_QUARTERS = 3
+QUESTIONS = "asker long, bucket long, keys binary, counts binary"
+ANSWERS = "asker long, bucket long, totals binary, n_keys long"
 
 Tally = Callable[[Chunk], tuple[np.ndarray, np.ndarray]]
 
@@ -35,43 +41,74 @@ def corpus_totals(chunks: DataFrame, tally: Tally, expected_keys: int) -> DataFr
     ``tally`` gives a chunk's distinct 64-bit hashes in ascending order, and its count of each, which may be 0.
     The column ``n_keys`` adds up to the number of distinct keys whose total is positive.
     """
-    buckets = 1 + expected_keys // int(chunks.sparkSession.conf.get(BUCKET_KEYS_SETTING, str(BUCKET_KEYS)))
+    bucket_keys = int(chunks.sparkSession.conf.get(BUCKET_KEYS_SETTING, str(BUCKET_KEYS)))
+    buckets = 1 + expected_keys // bucket_keys
 
     def ask(chunk: Chunk) -> dict:
         keys, counts = tally(chunk)
         asked, lengths = np.unique((keys >> 32) * buckets >> 32, return_counts=True)
-        return {
-            "chunk": pa.repeat(chunk.row["chunk"][0], len(asked)),
-            "bucket": asked.astype(np.int64),
-            "keys": to_binaries(_quarters(keys)[:, :SENT_QUARTERS].ravel(), SENT_QUARTERS * lengths),
-            "counts": to_binaries(counts.astype(np.int32), lengths),
-        }
-
-    questions = map_chunks(chunks, ask, "chunk long, bucket long, keys binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(_answer, "chunk long, bucket long, totals binary, n_keys long")
-    totals = answers.groupBy("chunk").applyInArrow(_line_up, "chunk long, totals binary, n_keys long")
+        asking = {"asker": pa.repeat(chunk.row["chunk"][0], len(asked)), "bucket": asked.astype(np.int64)}
+        return asking | _entries(keys, counts.astype(np.int32), lengths)
+
+    most_askers = max(bucket_keys // QUESTION_ENTRIES, 2)
+    answers = _answers(map_chunks(chunks, ask, QUESTIONS), np.int32, chunks.count(), most_askers)
+    totals = answers.groupBy("asker").applyInArrow(_line_up, "chunk long, totals binary, n_keys long")
     return materialize(totals, "totals")
 
 
+def _answers(questions: DataFrame, count_type: type, askers: int, most_askers: int) -> DataFrame:
+    """Answer all questions, through as many levels of teams as it takes for no task to hear too many askers."""
+
+    def answer(asked: pa.Table) -> pa.Table:
+        _, totals, places, lengths = _add_up(asked, count_type)
+        return _reply(asked, totals[places], lengths, np.count_nonzero(totals))
+
+    def merge(asked: pa.Table) -> pa.Table:
+        keys, sums, _, _ = _add_up(asked, count_type)
+        asking = {"asker": asked["team"][:1], "bucket": asked["bucket"][:1]}
+        return pa.table(asking | _entries(keys, sums, np.array([len(keys)])))
+
+    def relay(asked: pa.Table, told: pa.Table) -> pa.Table:
+        _, _, places, lengths = _add_up(asked, count_type)
+        totals, _ = from_binaries(told["totals"], np.int64)
+        return _reply(asked, totals[places], lengths, told["n_keys"][0].as_py())
+
+    if askers <= most_askers:
+        return questions.groupBy("bucket").applyInArrow(answer, ANSWERS)
+    n_teams = -(-askers // most_askers)
+    teams = questions.withColumn("team", F.pmod(F.xxhash64("asker"), F.lit(n_teams))).groupBy("bucket", "team")
+    for_teams = _answers(teams.applyInArrow(merge, QUESTIONS), np.int64, n_teams, most_askers)
+    return teams.cogroup(materialize(for_teams, "answers").groupBy("bucket", "asker")).applyInArrow(relay, ANSWERS)
+
+
 def _quarters(keys: np.ndarray) -> np.ndarray:
     """A view with a row for each key, lowest quarter first."""
     return keys.view(np.uint16).reshape(-1, 4)
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    counts, lengths = from_binaries(questions["counts"], np.int32)
+def _entries(keys: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> dict:
+    sent = _quarters(keys)[:, :SENT_QUARTERS].ravel()
+    return {"keys": to_binaries(sent, SENT_QUARTERS * lengths), "counts": to_binaries(counts, lengths)}
+
+
+def _add_up(questions: pa.Table, count_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, their sums, each entry's place among them, and how many entries each question has."""
+    counts, lengths = from_binaries(questions["counts"], count_type)
     keys = np.zeros(len(counts), np.uint64)
     _quarters(keys)[:, :SENT_QUARTERS] = from_binaries(questions["keys"], np.uint16)[0].reshape(-1, SENT_QUARTERS)
-    _, places = np.unique(keys, return_inverse=True)
-    totals = np.bincount(places, weights=counts).astype(np.int64)
-    n_keys = np.zeros(len(questions), np.int64)
-    # The questions arrive in any order, but a task that is run again has to tell the same chunk.
-    n_keys[np.argmin(questions["chunk"])] = np.count_nonzero(totals)
-    answers = {"totals": to_binaries(totals[places], lengths), "n_keys": n_keys}
-    return pa.table({"chunk": questions["chunk"], "bucket": questions["bucket"], **answers})
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, weights=counts).astype(np.int64), places, lengths
+
+
+def _reply(questions: pa.Table, totals: np.ndarray, lengths: np.ndarray, n_keys: int) -> pa.Table:
+    told = np.zeros(len(questions), np.int64)
+    # The questions arrive in any order, but a task that is run again has to tell the same asker.
+    told[np.argmin(questions["asker"])] = n_keys
+    asking = {"asker": questions["asker"], "bucket": questions["bucket"]}
+    return pa.table(asking | {"totals": to_binaries(totals, lengths), "n_keys": told})
 
 
 def _line_up(answers: pa.Table) -> pa.Table:
     totals, _ = from_binaries(answers.sort_by("bucket")["totals"], np.int64)
     n_keys = answers["n_keys"].to_numpy().sum()
-    return pa.table({"chunk": answers["chunk"][:1], "totals": [pack(totals)], "n_keys": [n_keys]})
+    return pa.table({"chunk": answers["asker"][:1], "totals": [pack(totals)], "n_keys": [n_keys]})
