@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from aisleflow.llm.arrays import owners_of, sums_of
 from aisleflow.llm.chunks import TEXT_END, Chunk, map_chunks, ngram_hashes, preceding, store_chunks
 from aisleflow.llm.counting import corpus_totals
-from aisleflow.session import temporary_tables
+from aisleflow.session import materialize, temporary_tables
 
 MOST_ORDERS = 3
 BASE_PSEUDO_COUNT = 0.1
@@ -172,8 +172,10 @@ def _learn_weights(chunks: DataFrame, order: int, size: TrainingSize) -> np.ndar
         return pa.table({"bucket": bucket["bucket"][:1], "weights": [fit_mixture(means, seen)]})
 
     buckets = merged.withColumn("bucket", F.expr(f"cell div {ESTIMATE_LEVELS**order}")).groupBy("bucket")
+    # Storing the result frees the shuffled chunks behind it before scoring shuffles them again.
+    fitted = materialize(buckets.applyInArrow(fit, "bucket long, weights array<double>"), "weights")
     weights = np.ones((CONTEXT_LEVELS ** (order - 1), order + 1))
-    for bucket, learned in buckets.applyInArrow(fit, "bucket long, weights array<double>").collect():
+    for bucket, learned in fitted.collect():
         weights[bucket] = learned
     return weights
 
