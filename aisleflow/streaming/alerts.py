@@ -64,7 +64,7 @@ def start_transitions(
 
     def write(raw: DataFrame, batch: BatchId) -> None:
         with cached(winning_counts(raw, [*SHELF, LANDED_AT])) as deliveries:
-            with cached(stock.read().join(deliveries, list(SHELF), "left_semi")) as known:
+            with cached(stock.read_keys(deliveries)) as known:
                 events.append(transitions(known, deliveries, threshold), batch)
             newest = first_per_key(deliveries, SHELF, [F.desc(COUNTED_AT), F.desc(LANDED_AT)])
             stock.upsert(newest.drop(LANDED_AT), batch)

@@ -44,15 +44,23 @@ class UpsertTable(SnapshotTable):
             newest = [self._write(self._winners(description, newest), None)[WHOLE]]
         self._commit(description, schema, {folder: folder for folder in layers + newest}, batch)
 
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the keys that ``wanted`` has. Other keys are dropped before the layers are compared."""
+        description = self._description.load()
+        folders = list(description["slices"].values())
+        return self._winners(description, folders, wanted) if folders else self.read()
+
     def _read(self, description: Description, slices: Collection[str]) -> DataFrame:
-        """Filters and semi-joins on the keys reach the scans, and a single layer needs no shuffle."""
+        """A single layer needs no shuffle."""
         folders = [folder for name, folder in description["slices"].items() if name in slices]
         return self._winners(description, folders) if len(folders) > 1 else self._scan(description, folders)
 
-    def _winners(self, description: Description, folders: list[str]) -> DataFrame:
+    def _winners(self, description: Description, folders: list[str], wanted: DataFrame | None = None) -> DataFrame:
         layers = [self._scan(description, [folder]).withColumn("_layer", F.lit(n)) for n, folder in enumerate(folders)]
-        newest_first = [F.desc(self._version), F.desc("_layer")]
-        return first_per_key(reduce(DataFrame.union, layers), self._keys, newest_first).drop("_layer")
+        rows = reduce(DataFrame.union, layers)
+        if wanted is not None:
+            rows = rows.join(wanted, self._keys, "left_semi").select(*rows.columns)
+        return first_per_key(rows, self._keys, [F.desc(self._version), F.desc("_layer")]).drop("_layer")
 
     def _layout(self, previous: Description | None) -> Description:
         return {"slice_by": None, "keys": self._keys, "version_column": self._version}

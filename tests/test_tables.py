@@ -205,6 +205,9 @@ def test_layers_read_as_one_table_in_sql_too_and_survive_replays_and_failures(sp
     assert len(table.folders_in_use()) == 2
     for rows in (table.read(), spark.table(table.name)):
         assert rows_of(rows.where("day < 3")) == [(-1, 0, "new"), (0, 5, "old"), (1, 5, "new"), (2, 6, "new")]
+    some = table.read_keys(frame(spark, "day", [(0,), (1,), (1,)]))
+    plan = some._jdf.queryExecution().optimizedPlan().toString()
+    assert rows_of(some) == [(0, 5, "old"), (1, 5, "new")] and plan.rindex("Window") < plan.index("LeftSemi")
 
 
 def test_an_adopted_table_takes_a_batch_once_even_if_the_first_try_was_cut_short(spark, warehouse, monkeypatch):
