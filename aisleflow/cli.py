@@ -7,7 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,9 @@ from aisleflow.bronze.ingest import Ingest
 from aisleflow.bronze.tasks import IngestTasks, UnknownTask, feed_spec, spec_for
 from aisleflow.gold.jobs import publish, rebuild_by_business_day, run_gold, start_incremental_sales
 from aisleflow.gold.measures import LOW_STOCK_THRESHOLD
+from aisleflow.maintenance.retention import erase_lapsed
+from aisleflow.maintenance.retraction import came_in, landed_on, retract
+from aisleflow.maintenance.rewrite import NotRewritable
 from aisleflow.plans.layers import UNITS, run_layers
 from aisleflow.plans.reports import REPORTS, run_report
 from aisleflow.quality.landing_audit import file_audit
@@ -54,7 +57,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         place = options.warehouse, options.schema, options.catalog
         options.run(Warehouse(spark or build_session(), *place, adopted=dict(options.adopt)), options)
-    except (InvalidName, InvalidSpec, UnknownTask, Refused) as refusal:
+    except (InvalidName, InvalidSpec, UnknownTask, NotRewritable, Refused) as refusal:
         print(refusal, file=sys.stderr)
         return 2
     return 0
@@ -128,6 +131,20 @@ def _audit(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _show(publish(warehouse, "gold_landing_file_audit", files, options.run_id))
 
 
+def _retract(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    withdrawn = came_in(options.file) if options.file else landed_on(options.day)
+    choices = {"threshold": options.threshold, "short_times": options.short_times}
+    entities = [options.only] if options.only else ENTITIES
+    retract(warehouse, withdrawn, options.run_id, entities=entities, **choices).show(truncate=False)
+
+
+def _erase(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    if options.days < 0:
+        raise Refused("A retention period can't be negative")
+    for folder in erase_lapsed(warehouse, timedelta(days=options.days)):
+        print(folder)
+
+
 def _tables(warehouse: Warehouse, options: argparse.Namespace) -> None:
     for table in warehouse.tables():
         for line in table.unused_folders() if options.unused else [f"{table.name}\t{table.folder.path}"]:
@@ -210,6 +227,17 @@ def _parser() -> argparse.ArgumentParser:
 
     command("audit", _audit, "tell for every landed file whether bronze has its content", stamped, feeds)
 
+    retraction = command("retract", _retract, "withdraw faulty deliveries and repair silver and gold", stamped)
+    source = retraction.add_mutually_exclusive_group(required=True)
+    source.add_argument("--day", type=date.fromisoformat, help="withdraw all that landed on this UTC day")
+    source.add_argument("--file", action="append", help="withdraw the rows with this _source_file; may be repeated")
+    retraction.add_argument("--only", choices=ENTITIES, help="leave the other feed alone")
+    retraction.add_argument("--threshold", type=int, default=LOW_STOCK_THRESHOLD, help="as given to gold")
+    retraction.add_argument("--short-times", action="store_true", help="as given to silver")
+
+    erasure = command("erase", _erase, "erase lapsed customers' ids, and list the old folders that still have them")
+    erasure.add_argument("--days", type=int, required=True, help="how long an id is kept after its last basket landed")
+
     tables = command("tables", _tables, "list the stored tables")
     tables.add_argument("--unused", action="store_true", help="list the folders that no current table needs instead")
     return parser

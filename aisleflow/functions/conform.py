@@ -36,11 +36,7 @@ def conform(rows: DataFrame, wanted: StructType | str) -> list[Column]:
     wanted = StructType.fromDDL(wanted) if isinstance(wanted, str) else wanted
     stored = types_of(rows.schema)
     is_sound = ~F.col(IS_MALFORMED) if IS_MALFORMED in stored else F.lit(True)
-    rescued = [
-        F.from_json(F.when(is_sound, column(field.name)), _one_level_of_text(wanted))
-        for field in rows.schema
-        if field.name == RESCUED_DATA or field.metadata.get("comment") == RESCUE_COMMENT
-    ]
+    rescued = [F.from_json(F.when(is_sound, column(name)), _one_level_of_text(wanted)) for name in rescue_columns(rows)]
     columns = []
     for name, data_type in types_of(wanted).items():
         originals = [convert(values[name], StringType(), data_type) for values in rescued]
@@ -48,6 +44,12 @@ def conform(rows: DataFrame, wanted: StructType | str) -> list[Column]:
     return columns
 
 
+def rescue_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns that hold what didn't fit the others."""
+    comments = {field.name: field.metadata.get("comment") for field in rows.schema}
+    return [name for name, comment in comments.items() if name == RESCUED_DATA or comment == RESCUE_COMMENT]
+
+
 def convert(value: Column, have: DataType | None, want: DataType) -> Column:
     """Turn a value of one type into another, matching struct fields by name. ``have`` is None if it is absent."""
     absent = F.lit(None).cast(want)

@@ -93,9 +93,16 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str],
         yield keep
     finally:
         _temporary_folders.reset(outer)
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
-            folder.getFileSystem(settings).delete(folder, True)
+        remove_scratch(spark, made)
+
+
+def remove_scratch(spark: SparkSession, made: Iterable[str]) -> None:
+    """Remove folders that the caller has made at or below a :func:`scratch_folder` of this application."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+        if f"/aisleflow/{spark.sparkContext.applicationId}/" not in folder.toString():
+            raise ValueError(f"{folder} wasn't made by this application")
+        folder.getFileSystem(settings).delete(folder, True)
 
 
 def _store(made: list[str] | None, frame: DataFrame, label: str) -> DataFrame:

@@ -44,10 +44,14 @@ def valid_counts(raw: DataFrame) -> DataFrame:
     return typed_counts(raw).where(reduce(and_, count_rules().values()))
 
 
+def count_order() -> list[Column]:
+    """Puts the newest count first. At one instant a later delivery corrects an earlier one."""
+    return [F.desc(COUNTED_AT), F.desc(LANDED_AT), F.asc("stock_level"), F.asc_nulls_last("status")]
+
+
 def winning_counts(raw: DataFrame, per: Sequence[str]) -> DataFrame:
-    """The newest valid count of each group. At one instant a later delivery corrects an earlier one."""
-    order = [F.desc(COUNTED_AT), F.desc(LANDED_AT), F.asc("stock_level"), F.asc_nulls_last("status")]
-    return first_per_key(valid_counts(raw).select(*STOCK_COLUMNS, LANDED_AT), per, order)
+    """The first valid count of each group by :func:`count_order`."""
+    return first_per_key(valid_counts(raw).select(*STOCK_COLUMNS, LANDED_AT), per, count_order())
 
 
 def clean_inventory(raw: DataFrame) -> DataFrame:

@@ -5,17 +5,22 @@ from __future__ import annotations
 from typing import Unpack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from aisleflow.functions.lineage import LANDED_AT, stamp_run
+from aisleflow.functions.lineage import LANDED_AT, SOURCE_FILE, stamp_run
+from aisleflow.operators.joins import Lookup
+from aisleflow.operators.spreading import computed_once
 from aisleflow.silver.inventory import COUNTED_AT, SHELF, latest_inventory
-from aisleflow.silver.sales import surviving_lines
+from aisleflow.silver.sales import LINE_KEY, first_lines, valid_lines
 from aisleflow.silver.short_times import with_short_times
 from aisleflow.sources.records import RECORDS, check_entity
 from aisleflow.streaming.feed import Feed
 from aisleflow.streaming.runner import RunOptions, follow
-from aisleflow.tables import AppendTable, BatchId, UpsertTable, Warehouse
+from aisleflow.tables import AppendTable, BatchId, SnapshotTable, UpsertTable, Warehouse
+
+RELEASES = "releases"
 
 
 def bronze_table(warehouse: Warehouse, entity: str) -> AppendTable:
@@ -31,6 +36,14 @@ def sales_table(warehouse: Warehouse) -> AppendTable:
     return warehouse.append_table("silver_sales")
 
 
+def released_keys_table(warehouse: Warehouse) -> SnapshotTable:
+    """How often each sales key has lost its line to a retraction, with no copy left to take its place.
+
+    The stream remembers a key together with this number, and so takes a released key for a new one.
+    """
+    return warehouse.snapshot_table("silver_sales_released")
+
+
 def stock_table(warehouse: Warehouse, name: str = "silver_inventory") -> UpsertTable:
     """A table of each shelf's newest count. A late count never replaces a newer one, and a repeat is harmless."""
     return warehouse.upsert_table(name, SHELF, COUNTED_AT)
@@ -68,8 +81,18 @@ def run_silver(warehouse: Warehouse, entity: str, checkpoint: str | None = None,
 def _start_sales(
     warehouse: Warehouse, bronze: Feed, checkpoint: str, run_id: str | None, **options: Unpack[RunOptions]
 ) -> StreamingQuery:
-    lines = bronze.transform(lambda raw: stamp_run(surviving_lines(raw).drop(LANDED_AT), run_id))
-    table = sales_table(warehouse)
+    released = released_keys_table(warehouse)
+    releases = Lookup(released.read()) if released.exists() else None
+
+    def new_lines(raw: DataFrame) -> DataFrame:
+        valid, times = valid_lines(raw), F.lit(0).cast("bigint")
+        if releases:
+            valid, times = releases.join(valid, LINE_KEY, SOURCE_FILE, "left"), F.coalesce(RELEASES, times)
+        # Spark would drop a plain constant from the key of the state, which could then never take another value.
+        counted = valid.withColumn(RELEASES, computed_once(times))
+        return stamp_run(first_lines(counted, [*LINE_KEY, RELEASES]).drop(LANDED_AT), run_id)
+
+    lines, table = bronze.transform(new_lines), sales_table(warehouse)
     table.create(lines.stream().schema)
 
     def append(rows: DataFrame, batch: BatchId) -> None:

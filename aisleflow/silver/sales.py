@@ -98,11 +98,17 @@ def surviving_lines(raw: DataFrame, **carried: Column) -> DataFrame:
     Those values settle the last ties, in the order given. A stream remembers every key for ever and gives its line
     once, in output mode ``update``.
     """
+    lines = valid_lines(raw, *(value.alias(name) for name, value in carried.items()))
+    return first_lines(lines, LINE_KEY, list(carried))
+
+
+def first_lines(valid: DataFrame, per: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """The survivor of each group of :func:`valid_lines`, as :func:`surviving_lines` describes it."""
     order = [*SURVIVOR_ORDER, *carried]
-    lines = valid_lines(raw, *(value.alias(name) for name, value in carried.items())).select(*LINE_KEY, *order)
-    if raw.isStreaming:
-        return _as_silver(first_of_new_keys(lines, LINE_KEY, order), list(carried))
-    return _as_silver(first_per_key(lines, LINE_KEY, [F.asc_nulls_last(name) for name in order]), list(carried))
+    lines = valid.select(*per, *order)
+    if lines.isStreaming:
+        return _as_silver(first_of_new_keys(lines, per, order), carried)
+    return _as_silver(first_per_key(lines, per, [F.asc_nulls_last(name) for name in order]), carried)
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:

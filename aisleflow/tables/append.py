@@ -16,7 +16,9 @@ from aisleflow.tables.table import BatchId, Table, schema_in
 
 # By default a file stream forgets, and also skips, files that are a week older than the newest one.
 NEVER_FORGET_FILES = {"maxFileAge": "36500d"}
+DRAFTS = "_drafts"
 STAGED = "_staged"
+SUPERSEDED = "_superseded"
 DAY = "_day"
 
 
@@ -92,11 +94,12 @@ class AppendTable(Table):
         self.spark.catalog.refreshTable(self.name)
 
     def unused_folders(self) -> list[str]:
-        """What failed writes have left behind, and the batch being written if a job is running."""
-        return sorted(f"{self.folder.path}/_drafts/{name}" for name in self.folder.subfolders("_drafts", "*"))
+        """Files that were rewritten, what failed writes have left, and the batch being written if a job is running."""
+        unused = (f"{kind}/{name}" for kind in (DRAFTS, SUPERSEDED) for name in self.folder.subfolders(kind, "*"))
+        return sorted(f"{self.folder.path}/{name}" for name in unused)
 
     def _draft(self, rows: DataFrame, by_day: str | None = None) -> str:
-        draft, writer = f"_drafts/{uuid.uuid4().hex}", rows.write
+        draft, writer = f"{DRAFTS}/{uuid.uuid4().hex}", rows.write
         if by_day:
             # Rebalancing gathers a small day in one file and spreads a large one over many tasks.
             writer = rows.withColumn(DAY, utc_day_number(by_day)).hint("rebalance", DAY).write.partitionBy(DAY)

@@ -43,8 +43,14 @@ class Folder:
 
     def subfolders(self, name: str, pattern: str) -> list[str]:
         """The names of the folders directly inside ``name`` that match a glob."""
-        found = self._files.globStatus(self._new_path(f"{escape_glob(f'{self.path}/{name}')}/{pattern}"))
-        return [status.getPath().getName() for status in found or () if status.isDirectory()]
+        return [status.getPath().getName() for status in self._inside(name, pattern) if status.isDirectory()]
+
+    def files(self, name: str, pattern: str) -> list[str]:
+        """The names of the files directly inside ``name`` that match a glob."""
+        return [status.getPath().getName() for status in self._inside(name, pattern) if status.isFile()]
+
+    def _inside(self, name: str, pattern: str) -> Any:
+        return self._files.globStatus(self._new_path(f"{escape_glob(f'{self.path}/{name}')}/{pattern}")) or ()
 
     def has_match(self, pattern: str) -> bool:
         return bool(self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}")))

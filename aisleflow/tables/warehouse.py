@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
-from aisleflow.session import scratch_folder
+from aisleflow.session import remove_scratch, scratch_folder
 from aisleflow.tables.adopted import AdoptedTable
 from aisleflow.tables.append import AppendTable
 from aisleflow.tables.files import Folder, VersionedDocument
@@ -59,6 +60,14 @@ class Warehouse:
         """An empty warehouse in the shared folder, with names that collide with no other."""
         return cls(spark, scratch_folder(spark, "warehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
+    @classmethod
+    @contextmanager
+    def scratch_without_history(cls, spark: SparkSession) -> Iterator[Warehouse]:
+        """A :meth:`scratch` warehouse of whose tables only the current files are left when the block ends."""
+        warehouse = cls.scratch(spark)
+        yield warehouse
+        remove_scratch(spark, [folder for table in warehouse.tables() for folder in table.unused_folders()])
+
     def within(self, catalog: str | None, schema: str | None) -> Warehouse:
         """The same root under another catalog or schema, where one is given."""
         return replace(self, catalog=catalog or self.catalog, schema=schema or self.schema)
