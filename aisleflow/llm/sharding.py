@@ -22,10 +22,13 @@ from pyspark.sql import functions as F
 from aisleflow.llm.arrays import owners_of
 from aisleflow.llm.columns import unwrapped, wrapped
 from aisleflow.llm.hypergeometric import matrix_rows
+from aisleflow.session import materialize
 
 PARTITION_ROWS = 2_048
 # Their counts are collected. Beyond this number the partitions grow instead, and Spark's sorts spill if they have to.
 MOST_PARTITIONS = 2**18
+# A source with more than so many times the usual rows holds a hot key, and is dealt out over all sources.
+CROWDING = 4
 
 
 def shuffle_into_shards(
@@ -34,19 +37,16 @@ def shuffle_into_shards(
     """Add a ``shard`` and, counting from 0 without gaps in each, a ``slot``. Every arrangement is equally likely.
 
     The shards' sizes differ by at most one row; the first are the larger ones. Rows with null or repeated ``keys``
-    are placed independently like any others, but start from the same partition, so the keys should be nearly unique.
-    The rows are read three times, twice for their keys only. No rows give no rows.
+    are placed independently like any others, and spread over all tasks however many they are. Without such a hot key
+    the rows are read three times, twice for their keys only. No rows give no rows.
     """
     if shards < 1 or seed < 0:
         raise ValueError("There has to be a shard, and the seed can't be negative")
     total = rows.count()
     sources = min(total // partition_rows + 1, MOST_PARTITIONS)
     pieces = -(-sources // shards)
-    key = F.xxhash64(*keys)
-    sourced = wrapped(rows, key=key, source=F.pmod(key, F.lit(sources)))
-    supply = np.zeros(sources, np.int64)
-    for source, count in sourced.groupBy("source").count().collect():
-        supply[source] = count
+    most_rows = CROWDING * max(partition_rows, total // sources)
+    sourced, supply = deal_into_sources(wrapped(rows, key=F.xxhash64(*keys)), sources, most_rows)
     shard_rows = (total + shards - 1 - np.arange(shards)) // shards
     demand = np.diff(np.outer(shard_rows, np.arange(pieces + 1)) // pieces).ravel()
 
@@ -69,6 +69,38 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def deal_into_sources(keyed: DataFrame, sources: int, most_rows: int) -> tuple[DataFrame, np.ndarray]:
+    """Give each ``row`` a ``source`` by its ``key``, and count each source. The rows of crowded ones get new keys."""
+    source = F.pmod("key", F.lit(sources)).alias("source")
+
+    def counted(rows: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        supply = np.zeros(sources, np.int64)
+        for number, count in rows.groupBy(source).count().collect():
+            supply[number] = count
+        return rows.select("row", "key", source), supply
+
+    sourced, supply = counted(keyed)
+    if supply.max() <= most_rows:
+        return sourced, supply
+    is_crowded = F.expr(f"source IN ({', '.join(map(str, np.flatnonzero(supply > most_rows)))})")
+    return counted(sourced.where(~is_crowded).drop("source").union(_with_own_keys(sourced.where(is_crowded))))
+
+
+def _with_own_keys(rows: DataFrame) -> DataFrame:
+    """Key each row by its values and its number among equal rows. Which of those gets which number doesn't matter.
+
+    Equal rows are numbered within the partitions that they came in, and only the counts of these meet. The rows are
+    stored first, so that a task that is run again finds them in the same partitions.
+    """
+    values, part = F.xxhash64(F.col("row").cast("string")).alias("values"), F.spark_partition_id().alias("part")
+    stored = materialize(rows.select("row", values, part), "crowded")
+    earlier = F.sum("count").over(Window.partitionBy("values").orderBy("part")) - F.col("count")
+    parts = stored.groupBy("values", "part").count().withColumn("earlier", earlier)
+    numbered = stored.withColumn("number", F.row_number().over(Window.partitionBy("values", "part").orderBy("part")))
+    key = F.xxhash64("values", F.col("earlier") + F.col("number"))
+    return numbered.join(parts.hint("merge"), ["values", "part"]).select("row", key.alias("key"))
+
+
 def _routes(spark: SparkSession, supply: np.ndarray, demand: np.ndarray, seed: int) -> DataFrame:
     """For each ``source``, as its ``route``, the pieces that its rows go to, in a random order."""
 

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from aisleflow.llm import hypergeometric, queries
+from aisleflow.llm.columns import wrapped
 from aisleflow.llm.hypergeometric import draw_white, matrix_rows
-from aisleflow.llm.sharding import shuffle_into_shards, write_shards
+from aisleflow.llm.sharding import deal_into_sources, shuffle_into_shards, write_shards
 from tests.llm.support import assert_keeps_clashing_columns, documents, frame, table_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -67,6 +68,17 @@ def test_repeated_and_null_rows_are_scattered_with_their_columns(spark, tmp_path
     assert_keeps_clashing_columns(written)
 
 
+def test_a_hot_id_is_spread_over_all_sources_whatever_the_partitioning(spark):
+    given = [(1, "same")] * 1_000 + [(None, f"text {n}") for n in range(1_000)] + [(n, "") for n in range(1_000)]
+    rows = with_clashing_columns(frame(spark, given))
+    _, supply = deal_into_sources(wrapped(rows, key=F.xxhash64("doc_id")), sources=30, most_rows=400)
+    assert supply.sum() == 3_000 and supply.max() < 150
+    sharded = shuffle_into_shards(rows, 3, partition_rows=100).toArrow()
+    assert_same_rows(sharded.select(["shard", "slot"]), all_places(3_000, 3))
+    assert_same_rows(sharded.drop_columns(["shard", "slot"]), rows)
+    assert_same_rows(sharded, shuffle_into_shards(rows.repartition(5), 3, partition_rows=100))
+
+
 def test_fewer_rows_than_shards(spark):
     assert_same_rows(shuffle_into_shards(documents(spark, "ab"), 8).select("shard", "slot"), all_places(2, 8))
     assert shuffle_into_shards(documents(spark, []), 8).collect() == []
