@@ -105,12 +105,16 @@ def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, corpus: str) -> DataFrame:
-    """How many words the mixture has ``taken`` from each document, when the sources take turns at the weights."""
-    sizes = mixing.measure_documents(read_table(spark, corpus, "documents"))
+    """How many words the mixture has ``taken`` from each document, when the sources take turns at the weights.
+
+    A row counts only its own copies, also if its id is null or repeated.
+    """
+    measured = mixing.measure_documents(read_table(spark, corpus, "documents"))
+    sizes = materialize(measured.withColumn("number", F.monotonically_increasing_id()), "numbered")
     plan = mixing.plan_mixture(sizes, mixing.cycling_weights(SOURCE_WEIGHTS))
-    emitted = mixing.mix_sources(sizes, plan).groupBy("doc_id").agg(F.sum("size").alias("taken"))
+    emitted = mixing.mix_sources(sizes, plan).groupBy("number").agg(F.sum("size").alias("taken"))
     taken = F.coalesce("taken", F.lit(0)).alias("taken")
-    rows = mixing.with_copies(sizes, plan).join(emitted, "doc_id", "left")
+    rows = mixing.with_copies(sizes, plan).join(emitted, "number", "left")
     return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
