@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -13,6 +13,8 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_FRAMING = 16 + zlib.MAX_WBITS
 SIGNATURE = b"WARC/"
 BLANK_LINE = b"\r\n\r\n"
+# The type, and the header with the reason, of a stretch of bytes that is reported in place of a record.
+DAMAGE = "damage"
 READ_BYTES = 4 * 1024 * 1024
 INFLATE_BYTES = 16 * 1024
 # Deflate keeps incompressible bytes as they are, in blocks of at most this size. So the records of an archive that is
@@ -39,27 +41,31 @@ class Archive:
         self._file, self._name, self._size = file, name, file.size()
         self._buffer, self._buffered_from = b"", 0
 
-    def records(self, start: int, end: int) -> Iterator[Record]:
-        """The records that start in the range, wherever they end."""
-        offset = self._first_record(start, end) if start else 0
+    def records(self, start: int, end: int, report_damage: bool = False) -> Iterator[Record]:
+        """The records that start in the range, wherever they end.
+
+        Damage just ahead makes the next task take its first records for false ones, so those are read here as well.
+        """
+        offset = self._first_member(start, end, self._follow_chain) if start else 0
         if offset is None:
             return
-        while offset < end:
-            record = self._decode(offset)
+        while offset < end or not _passes(self._follow_chain, offset):
+            try:
+                record = self._decode(offset)
+            except DamagedArchive as damage:
+                if not report_damage:
+                    raise
+                resumed = self._first_member(offset + 1, self._size, self._decode) or self._size
+                record = Record(offset, resumed, {"warc-type": DAMAGE, DAMAGE: str(damage)}, b"")
             yield record
             offset = record.end
-        # Damage just ahead would make the next task take its first records for false ones and skip them silently.
-        self._follow_chain(offset)
 
-    def _first_record(self, start: int, end: int) -> int | None:
+    def _first_member(self, start: int, end: int, check: Callable[[int], object]) -> int | None:
         for base in range(start, end, INFLATE_BYTES):
             piece = self._read(base, min(INFLATE_BYTES, end - base) + len(GZIP_MAGIC) - 1)
             for candidate in re.finditer(GZIP_MAGIC, piece):
-                try:
-                    self._follow_chain(base + candidate.start())
-                except DamagedArchive:
-                    continue
-                return base + candidate.start()
+                if _passes(check, base + candidate.start()):
+                    return base + candidate.start()
         return None
 
     def _follow_chain(self, offset: int) -> None:
@@ -100,3 +106,11 @@ class Archive:
 
     def _damage(self, offset: int, reason: str) -> DamagedArchive:
         return DamagedArchive(f"{self._name} at byte {offset}: {reason}")
+
+
+def _passes(check: Callable[[int], object], offset: int) -> bool:
+    try:
+        check(offset)
+    except DamagedArchive:
+        return False
+    return True

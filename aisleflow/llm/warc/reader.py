@@ -7,6 +7,7 @@ followed by more of them, and owns the records that start inside the range.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ RECORDS = pa.schema(
 )
 
 
-def read_warc(spark: SparkSession, path: str, range_bytes: int | None = None) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, range_bytes: int | None = None, report_damage: bool = False) -> DataFrame:
     """One row for each record of the ``*.warc.gz`` files at or below a path.
 
     ``archive``, ``offset`` and ``length`` tell where it lies. ``headers`` has all its headers by their lower-case
@@ -50,6 +51,9 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int | None = None) ->
     keeps any transfer encoding; any other block is all payload. A damaged archive, or one that was compressed as a
     whole, fails the job and is named with the offset. No files, or empty ones, give no rows.
 
+    With ``report_damage`` the job goes on at the next member that decodes. The bytes before it become a row of the
+    type ``damage``, with the reason in the header of that name, so that every byte still belongs to exactly one row.
+
     Tasks open the files through Arrow, so the store has to be one that Arrow knows, such as HDFS, S3 or a shared disk.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True).load(path)
@@ -60,7 +64,8 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int | None = None) ->
     range_bytes = range_bytes or task_bytes
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
     ranges = files.withColumn("start", starts).withColumn("end", F.least(F.col("start") + range_bytes, "length"))
-    return ranges.repartition(total // task_bytes + 1).mapInArrow(_read_ranges, from_arrow_schema(RECORDS))
+    read = partial(_read_ranges, report_damage=report_damage)
+    return ranges.repartition(total // task_bytes + 1).mapInArrow(read, from_arrow_schema(RECORDS))
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
@@ -77,12 +82,13 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return unwrapped(joined.withColumn("original", original), "original")
 
 
-def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_ranges(batches: Iterator[pa.RecordBatch], report_damage: bool) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for byte_range in (row for batch in batches for row in batch.to_pylist()):
         files, path = locate(byte_range["path"])
         with files.open_input_file(path) as file:
-            for record in Archive(file, byte_range["path"]).records(byte_range["start"], byte_range["end"]):
+            archive = Archive(file, byte_range["path"])
+            for record in archive.records(byte_range["start"], byte_range["end"], report_damage):
                 rows.append(_as_row(byte_range["path"], record))
                 size += HEADER_BYTES + len(record.block)
                 if size >= BATCH_BYTES:
