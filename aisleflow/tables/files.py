@@ -64,6 +64,9 @@ class Folder:
         if self.has(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"Can't publish {self.path}/{name}; is another run writing there?")
 
+    def modified(self, name: str) -> int:
+        return self._files.getFileStatus(self._at(name)).getModificationTime()
+
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._files.setTimes(self._at(name), epoch_millis, -1)
 

@@ -57,9 +57,10 @@ def layers(spark, warehouse) -> Warehouse:
     return warehouse
 
 
-def files_of(warehouse: Warehouse) -> dict[Path, int]:
+def files_of(warehouse: Warehouse) -> dict[Path, tuple[int, bytes]]:
+    """Each file's time in milliseconds, and its content."""
     root = Path(warehouse.root.removeprefix("file:"))
-    return {path: path.stat().st_mtime_ns for path in root.rglob("*") if path.is_file()}
+    return {path: (path.stat().st_mtime_ns // 10**6, path.read_bytes()) for path in root.rglob("*") if path.is_file()}
 
 
 def assert_built_from_sound_rows(warehouse: Warehouse) -> None:
@@ -139,12 +140,13 @@ def test_only_affected_files_are_rewritten_and_the_old_ones_are_kept(spark, ware
     warehouse = replace(warehouse, root=f"{warehouse.root} a+b 100%")
     table = warehouse.append_table("numbers")
     deliver(table, spark.range(0, 8, numPartitions=4))
-    before = {path: time for path, time in files_of(warehouse).items() if path.suffix == ".parquet"}
+    before = {path: state for path, state in files_of(warehouse).items() if path.suffix == ".parquet"}
     unwanted = F.col("id").isin(0, 1, 2, 4)
     rewrite(table, located_rows(table).where(unwanted), lambda rows: rows.where(~unwanted), files_per_step=2)
     assert rows_of(table.read()) == [(3,), (5,), (6,), (7,)]
-    after = {path: time for path, time in files_of(warehouse).items() if path.suffix == ".parquet"}
+    after = {path: state for path, state in files_of(warehouse).items() if path.suffix == ".parquet"}
     assert after.keys() < before.keys() and len(after.items() & before.items()) == 1
+    assert all(time == before[path][0] for path, (time, _) in after.items())
     kept = [path for folder in table.unused_folders() for path in Path(folder.removeprefix("file:")).glob("*.old")]
     assert sorted(row["id"] for path in kept for row in pq.ParquetFile(path).read().to_pylist()) == list(range(6))
 
