@@ -31,6 +31,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 MOST_JOBS_AT_ONCE = 8
+# The stored bytes for one task. Un-nested and held for a sort, Parquet's rows take some thirty times as much.
+TASK_BYTES = 8 * 1024 * 1024
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # Shuffle files otherwise stay on the executors until the application happens to collect its garbage.
 PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -47,6 +50,10 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def tasks_for(stored_bytes: int) -> int:
+    return -(-stored_bytes // TASK_BYTES)
+
+
 def run_side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs at once and return their results. A failure is raised when all of them have ended."""
     with ThreadPoolExecutor(MOST_JOBS_AT_ONCE) as pool:

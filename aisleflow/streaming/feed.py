@@ -42,6 +42,9 @@ class Feed:
     def spark(self) -> SparkSession:
         return self.sources[0][0].spark
 
+    def stored_bytes(self) -> int:
+        return sum(_stored_bytes(table) for table, _ in self.sources)
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Feed:
         return replace(self, combine=lambda *streams: change(self.combine(*streams)))
 
@@ -70,10 +73,14 @@ class Feed:
         return (step for step, _ in pairwise(steps()))
 
 
+def _stored_bytes(table: AppendTable) -> int:
+    return table.folder.size() if isinstance(table, AppendTable) and table.exists() else 0
+
+
 def _backlog(table: AppendTable, progress: Progress) -> Iterator[list[str]]:
     """The folders of a table's unseen batches, oldest first and step by step; nothing if the whole table is small."""
     step_bytes = int(table.spark.conf.get(STEP_BYTES_SETTING, str(STEP_BYTES)))
-    if not isinstance(table, AppendTable) or not table.exists() or table.folder.size() <= step_bytes:
+    if _stored_bytes(table) <= step_bytes:
         return
     folder = F.split("path", "/")[table.folder.path.count("/") + 1].alias("folder")
     batches = progress.unseen(list_files(table.spark, table.folder.path)).groupBy(folder)

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from aisleflow.session import FILE_SETTINGS, default_settings, runs_on_one_machine
+from aisleflow.session import FILE_SETTINGS, SHUFFLE_PARTITIONS, default_settings, runs_on_one_machine, tasks_for
 from aisleflow.streaming.feed import Feed
 from aisleflow.streaming.progress import Progress
 from aisleflow.tables import AdoptedTable, AppendTable, BatchId, SnapshotTable
@@ -27,10 +27,10 @@ BatchHook = Callable[[BatchId], None]
 
 ADAPTIVE = "spark.sql.adaptive.enabled"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# State grows with the keys seen, so it belongs on disk and is checkpointed as changes only.
+CHANGES_ONLY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+# State grows with the keys seen, so it belongs on disk.
 STATE_SETTINGS = {
     STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in state would take a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -70,12 +70,14 @@ def start_stream(
     output_mode: str = "append",
     keep_running: bool = False,
     after_batch: BatchHook | None = None,
+    least_partitions: int = 1,
 ) -> StreamingQuery:
     """Pass each micro-batch that ``table`` doesn't hold yet to ``write``, which must store it there last of all.
 
     The query stops when the input available at its start is done, unless ``keep_running``. ``after_batch`` is called
     once a batch is stored and before Spark records it as done; if it raises, the run stops and the next one replays
-    that batch.
+    that batch. A new checkpoint divides its state into the session's shuffle partitions, or ``least_partitions`` if
+    those are more.
     """
     spark = stream.sparkSession
     progress = Progress(spark, checkpoint)
@@ -96,7 +98,11 @@ def start_stream(
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if not keep_running:
         writer = writer.trigger(availableNow=True)
-    with _starting, default_settings(spark, _settings_for(spark, progress.folder)):
+    with (
+        _starting,
+        default_settings(spark, _settings_for(spark, progress.folder, keep_running)),
+        _partitions_at_least(spark, least_partitions),
+    ):
         return writer.foreachBatch(handle).start()
 
 
@@ -113,11 +119,15 @@ def follow(
     """Like :func:`start_stream`, but a large backlog is first worked off in steps of whole batches.
 
     So this returns only when the last step has begun, or an earlier one has failed; its query then holds the error.
+    The state gets enough partitions for the size that the feed's tables have at the first run.
     """
+    tasks = tasks_for(feed.stored_bytes())
 
     def start(stream: DataFrame, goes_on: bool) -> StreamingQuery:
         options = RunOptions(keep_running=goes_on, after_batch=after_batch)
-        return start_stream(stream, table, write, checkpoint, output_mode=output_mode, **options)
+        return start_stream(
+            stream, table, write, checkpoint, output_mode=output_mode, least_partitions=tasks, **options
+        )
 
     for step in feed.early_steps(Progress(feed.spark, checkpoint)):
         query = start(feed.stream(step), goes_on=False)
@@ -174,10 +184,26 @@ def _adaptive_as_in(owner: SparkSession, stream_session: SparkSession) -> Iterat
         stream_session.conf.set(ADAPTIVE, own)
 
 
-def _settings_for(spark: SparkSession, progress: Folder) -> dict[str, str]:
+@contextmanager
+def _partitions_at_least(spark: SparkSession, count: int) -> Iterator[None]:
+    if int(spark.conf.get(SHUFFLE_PARTITIONS)) >= count:
+        yield
+        return
+    own = spark.conf.get(SHUFFLE_PARTITIONS)
+    with default_settings(spark, {SHUFFLE_PARTITIONS: own}):
+        spark.conf.set(SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, own)
+
+
+def _settings_for(spark: SparkSession, progress: Folder, keep_running: bool) -> dict[str, str]:
     settings = dict(STREAM_SETTINGS)
     if spark.conf.get(STATE_STORE, None) in (None, STATE_SETTINGS[STATE_STORE]):
-        settings |= STATE_SETTINGS
+        # A run that ends is gone before Spark saves a snapshot in the background. If it left only its changes, every
+        # later run would have to put all keys ever seen into the store again, one by one.
+        settings |= STATE_SETTINGS | {CHANGES_ONLY: str(keep_running).lower()}
     if progress.path.startswith("file:"):
         settings |= MOUNTED_CHECKPOINT_SETTINGS
     if runs_on_one_machine(spark):

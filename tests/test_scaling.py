@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aisleflow import session
 from aisleflow.gold.measures import daily_sales, low_stock_alerts
 from aisleflow.operators.joins import lookup_join, salted_join
 from aisleflow.operators.ordered import ordered, total
 from aisleflow.plans.reports import REPORTS, Inputs
 from aisleflow.session import default_settings, materialize
 from aisleflow.silver.inventory import latest_inventory
-from aisleflow.silver.jobs import bronze_table, run_silver, start_silver
+from aisleflow.silver.jobs import bronze_table, run_silver, sales_table, start_silver
 from aisleflow.silver.sales import clean_sales
 from aisleflow.sources.archive import deliver, read_feed
 from aisleflow.sources.records import ENTITIES
@@ -95,6 +96,21 @@ def test_the_sales_stream_reads_its_rows_once_and_thins_out_a_hot_key_before_its
     assert "partial_min" in before_shuffle and before_shuffle.count("FileScan") == 1
 
 
+def test_a_finished_run_leaves_its_state_as_snapshots_in_partitions_that_fit_the_table(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    bronze, checkpoint = bronze_table(warehouse, "sales"), tmp_path / "progress"
+    deliver(bronze, baskets(spark, *(basket(str(number)) for number in range(50))))
+    monkeypatch.setattr(session, "TASK_BYTES", bronze.folder.size() // 11 + 1)
+    run_silver(warehouse, "sales", str(checkpoint))
+    assert len(list(checkpoint.glob("state/0/*/1.zip"))) == 11
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+    deliver(bronze, baskets(spark, *(basket(str(number), landed=5) for number in range(60))), instalment=1)
+    run_silver(warehouse, "sales", str(checkpoint))
+    assert sales_table(warehouse).read().count() == 60
+
+
 def test_a_small_batch_of_the_sales_stream_is_one_file(tables):
     assert len(tables.sales.inputFiles()) == 1
 
