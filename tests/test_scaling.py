@@ -23,6 +23,7 @@ from aisleflow.silver.sales import clean_sales
 from aisleflow.sources.archive import deliver, read_feed
 from aisleflow.sources.records import ENTITIES
 from aisleflow.tables import Warehouse
+from aisleflow.tables.append import ROW_GROUPS
 from tests.builders import basket, baskets
 
 
@@ -53,6 +54,29 @@ def nothing_is_small(spark):
         yield
 
 
+@pytest.fixture
+def tiny_tasks(spark, monkeypatch):
+    """A few kilobytes count as a task's share of a table."""
+    monkeypatch.setattr(session, "TASK_BYTES", 4_096)
+    monkeypatch.setitem(ROW_GROUPS, "parquet.block.size", "4096")
+    merged_up_to = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+
+    def reset() -> None:
+        spark.conf.unset(session.SPLIT_BYTES)
+        spark.conf.unset(session.FIRST_PARTITIONS)
+        spark.conf.set(session.OPEN_COST, session.FILE_SETTINGS[session.OPEN_COST])
+
+    reset()
+    with default_settings(spark, {f"spark.sql.adaptive.{name}": "4096" for name in merged_up_to}):
+        yield
+    reset()
+
+
+@pytest.fixture(scope="module")
+def many_baskets(spark) -> DataFrame:
+    return baskets(spark, *(basket(str(number)) for number in range(6_000))).coalesce(1)
+
+
 @pytest.fixture(scope="module")
 def one_hot_key(spark) -> DataFrame:
     """Half of the rows have the key 0."""
@@ -111,6 +135,20 @@ def test_a_finished_run_leaves_its_state_as_snapshots_in_partitions_that_fit_the
     assert sales_table(warehouse).read().count() == 60
 
 
+def test_a_large_table_is_scanned_and_shuffled_in_small_tasks(warehouse, many_baskets, tiny_tasks):
+    bronze = bronze_table(warehouse, "sales")
+    deliver(bronze, many_baskets)
+    assert largest_task_share(bronze.read(), "transaction_id") < 0.1
+    assert largest_task_share(clean_sales(bronze.read()), "sales_qty") < 0.1
+
+
+def test_small_files_still_share_tasks_after_a_large_table_was_read(spark, landing, tiny_tasks):
+    for number in range(200):
+        (landing / f"{number}.txt").write_text("x")
+    session.fit_tasks(spark, 10 * session.TASK_BYTES)
+    assert spark.read.text(str(landing)).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_a_small_batch_of_the_sales_stream_is_one_file(tables):
     assert len(tables.sales.inputFiles()) == 1
 
