@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aisleflow.sources.discovery import FileGroups, list_files
+from aisleflow.sources.discovery import FileGroups, in_few_tasks, list_files
 from aisleflow.sources.spec import IngestSpec
 from aisleflow.streaming.progress import Progress
 
@@ -23,7 +23,7 @@ class Backlog:
         place = spec.source_path, spec.file_pattern, spec.discovery_flag("recursiveFileLookup", True)
         self._source = list_files(batch.sparkSession, *place) if self.is_new else earlier._source
         self._progress, self._batch = progress, batch
-        ahead = self._source
+        ahead = in_few_tasks(self._source)
         if not spec.discovery_flag("latestFirst", False):
             # The stream goes by landing time, so unseen files that are older than its batch aren't in line.
             newest = batch.agg(F.max(LANDING_TIME)).scalar()

@@ -25,7 +25,7 @@ from aisleflow.functions.lineage import INGEST_TS, IS_MALFORMED, LINEAGE_SCHEMA,
 from aisleflow.functions.schemas import column, leaf_fields, merge_types, storable, struct_of, types_of, widen
 from aisleflow.operators.spreading import computed_once
 from aisleflow.session import cached, run_side_by_side
-from aisleflow.sources.discovery import FileGroups, discover_files
+from aisleflow.sources.discovery import FileGroups, discover_files, in_few_tasks
 from aisleflow.sources.formats import reader_for
 from aisleflow.sources.formats.base import CORRUPT, LEFT_OVER, MALFORMED, PROBLEM, RAW_RECORD, BatchReader
 from aisleflow.sources.schema_store import SchemaStore
@@ -94,6 +94,7 @@ class Ingest:
     def _ingest_batch(self, listing: DataFrame, batch: BatchId) -> None:
         # A reader remembers what it has learned about its files, which a single group of them then needs only once.
         reader_of = lru_cache(maxsize=1)(partial(reader_for, listing.sparkSession, self.spec))
+        listing = in_few_tasks(listing)
         files = FileGroups(listing)
         backlog = self._backlog = Backlog(self.spec, self._progress, listing, self._backlog)
         unknown = (files, backlog.files) if backlog.is_new else (files,)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +26,24 @@ class LandedFile(NamedTuple):
 
 
 class FileGroups:
-    """The files of a listing in hashed groups of about ``MOST_GATHERED_FILES`` at most, gathered one at a time."""
+    """The files of a listing in hashed groups of about ``MOST_GATHERED_FILES`` at most, gathered one at a time.
+
+    The files are only counted until a group is asked for.
+    """
 
     def __init__(self, listing: DataFrame) -> None:
         self._listing = listing.select(*LandedFile._fields)
-        self._first = tuple(LandedFile(*row) for row in self._listing.orderBy("path").take(MOST_GATHERED_FILES + 1))
-        self._count = -(-listing.count() // MOST_GATHERED_FILES) if len(self._first) > MOST_GATHERED_FILES else 1
+        self._count = -(-listing.count() // MOST_GATHERED_FILES)
 
     def __bool__(self) -> bool:
-        return bool(self._first)
+        return self._count > 0
 
     def __iter__(self) -> Iterator[tuple[LandedFile, ...]]:
-        return filter(None, [self._first] if self._count == 1 else map(self._group, range(self._count)))
+        return filter(None, [self._only] if self._count == 1 else map(self._group, range(self._count)))
+
+    @cached_property
+    def _only(self) -> tuple[LandedFile, ...]:
+        return self._group(0)
 
     def _group(self, number: int) -> tuple[LandedFile, ...]:
         own = self._listing.where(F.pmod(F.xxhash64("path"), F.lit(self._count)) == number)
@@ -70,6 +77,11 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*", recursive:
     return _without_hidden(files.drop("content"), folder)
 
 
+def in_few_tasks(listing: DataFrame) -> DataFrame:
+    """Spark plans a listing's tasks as if they had to read the files, though they open none."""
+    return listing.coalesce(listing.sparkSession.sparkContext.defaultParallelism)
+
+
 def _limit_listing_tasks(spark: SparkSession) -> None:
     """By default Spark starts a task for every file of a batch, only to ask for its size.
 

@@ -28,4 +28,5 @@ class Progress:
             return files
         logs = files.sparkSession.read.json(f"{escape_glob(self.folder.path)}/{SOURCE_LOGS}", "path string")
         seen = logs.select(F.regexp_replace(path_in_uri("path"), r"\A(\w+):///", "$1:/").alias("path"))
-        return files.join(seen, "path", "anti")
+        # A broadcast would gather all paths ever seen again for every batch.
+        return files.join(seen.hint("merge"), "path", "anti")

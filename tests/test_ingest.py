@@ -369,3 +369,17 @@ def test_nan_and_infinity_are_no_numbers(ingest, landing, tmp_path):
     job = ingest(record_schema=BASKET_RECORD, reject_path=str(tmp_path / "rejects"))
     assert stored(job, "transaction_id") == [("sound",)]
     assert rows_of(job.rejects.read().select("reason")) == [("malformed",), ("wrong_type",), ("wrong_type",)]
+
+
+def test_waiting_paths_are_not_gathered_again_for_every_batch(ingest, landing, monkeypatch):
+    for number in range(8):
+        landed_on(number, write_lines(landing / f"{number}.jsonl", {"id": number}))
+    gathered = []
+
+    class CountedFile(discovery.LandedFile):
+        def __init__(self, path: str, length: int) -> None:
+            gathered.append(path)
+
+    monkeypatch.setattr(discovery, "LandedFile", CountedFile)
+    assert stored(ingest(max_files_per_batch=2), "id") == [(number,) for number in range(8)]
+    assert max(map(gathered.count, gathered)) == 2
