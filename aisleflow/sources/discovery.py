@@ -18,6 +18,9 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 LISTING_TASKS = 500
 MOST_GATHERED_FILES = DEFAULT_FILES_PER_BATCH
+DIRECT_LISTING_SETTING = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+# With room for a hashed group that comes out larger than planned.
+MOST_LISTED_DIRECTLY = 2 * MOST_GATHERED_FILES
 
 
 class LandedFile(NamedTuple):
@@ -57,6 +60,7 @@ def discover_files(spark: SparkSession, spec: IngestSpec) -> DataFrame:
     a segment that starts with an underscore or a dot are skipped, which lets state lie inside the landing folder.
     """
     _limit_listing_tasks(spark)
+    _list_mounted_files_directly(spark, spec.source_path)
     options = {
         "recursiveFileLookup": True,
         **NEVER_FORGET_FILES,
@@ -92,6 +96,20 @@ def _limit_listing_tasks(spark: SparkSession) -> None:
         spark.conf.set(LISTING_TASKS_SETTING, tasks)
 
 
+def _list_mounted_files_directly(spark: SparkSession, folder: str) -> None:
+    """Each scan of a batch's files starts a job that sends back the status of every one, several times per batch.
+
+    That pays where each request is slow. On a mounted file system, asking costs no more than Spark's own check that
+    the paths exist. This setting stays too, until a source of another kind is read.
+    """
+    current, raised = spark.conf.get(DIRECT_LISTING_SETTING, None), str(MOST_LISTED_DIRECTLY)
+    is_mounted = Folder(spark, folder).path.startswith("file:")
+    if is_mounted and current is None:
+        spark.conf.set(DIRECT_LISTING_SETTING, raised)
+    elif not is_mounted and current == raised:
+        spark.conf.unset(DIRECT_LISTING_SETTING)
+
+
 def _without_hidden(files: DataFrame, folder: str) -> DataFrame:
     """Spark hides most names with a leading underscore by itself, but not ``_metadata`` or those with ``=``."""
     depth = Folder(files.sparkSession, folder).path.count("/")

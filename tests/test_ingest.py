@@ -383,3 +383,16 @@ def test_waiting_paths_are_not_gathered_again_for_every_batch(ingest, landing, m
     monkeypatch.setattr(discovery, "LandedFile", CountedFile)
     assert stored(ingest(max_files_per_batch=2), "id") == [(number,) for number in range(8)]
     assert max(map(gathered.count, gathered)) == 2
+
+
+def test_no_job_is_started_only_to_ask_for_the_sizes_of_mounted_files(spark, ingest, landing):
+    paths = [write_lines(landing / f"{number}.jsonl", {"id": number}) for number in range(40)]
+    job, context = ingest(), spark.sparkContext
+    assert len(stored(job, "id")) == 40
+    context.setLocalProperty("spark.jobGroup.id", str(landing))
+    try:
+        scan = ingesting.reader_for(spark, job.spec, [discovery.LandedFile(str(path), 1) for path in paths]).records
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(scan.inputFiles()) == 40
+    assert not context.statusTracker().getJobIdsForGroup(str(landing))
