@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aisleflow import session
 from aisleflow.gold.measures import daily_sales, low_stock_alerts
+from aisleflow.maintenance.retention import ERASED, erase_customers
 from aisleflow.operators.joins import lookup_join, salted_join
 from aisleflow.operators.ordered import ordered, total
 from aisleflow.plans.reports import REPORTS, Inputs
@@ -149,6 +150,13 @@ def test_small_files_still_share_tasks_after_a_large_table_was_read(spark, landi
     assert spark.read.text(str(landing)).rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
 
 
+def test_an_erased_table_is_still_scanned_in_small_tasks(spark, warehouse, many_baskets, tiny_tasks):
+    bronze = bronze_table(warehouse, "sales")
+    deliver(bronze, many_baskets)
+    erase_customers(warehouse, many_baskets.select("customer_id"))
+    assert largest_task_share(bronze.read().where(F.col("customer_id") == ERASED), "transaction_id") < 0.1
+
+
 def test_a_small_batch_of_the_sales_stream_is_one_file(tables):
     assert len(tables.sales.inputFiles()) == 1
 
