@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aisleflow.functions.lineage import JOB_RUN_ID, LANDED_AT, SOURCE_FILE
+from aisleflow.session import in_fitting_tasks
 from aisleflow.sources.records import check_entity
 from aisleflow.tables import AppendTable, BatchId
 
@@ -29,7 +30,7 @@ def read_archive(spark: SparkSession, archive: str, table: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, archive: str, entity: str) -> DataFrame:
     """The archived ``sales`` or ``inventory`` records, as they were delivered."""
-    return read_archive(spark, archive, f"raw_{check_entity(entity)}")
+    return in_fitting_tasks(read_archive(spark, archive, f"raw_{check_entity(entity)}"))
 
 
 def split_at_cut_off(rows: DataFrame, cut_off: datetime = REPLAY_CUT_OFF) -> tuple[DataFrame, DataFrame]:

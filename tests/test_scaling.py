@@ -17,6 +17,7 @@ from aisleflow.maintenance.retention import ERASED, erase_customers
 from aisleflow.operators.joins import lookup_join, salted_join
 from aisleflow.operators.ordered import ordered, total
 from aisleflow.plans.reports import REPORTS, Inputs
+from aisleflow.quality.sales_checks import conflicting_copies
 from aisleflow.session import default_settings, materialize
 from aisleflow.silver.inventory import latest_inventory
 from aisleflow.silver.jobs import bronze_table, run_silver, sales_table, start_silver
@@ -157,6 +158,14 @@ def test_an_erased_table_is_still_scanned_in_small_tasks(spark, warehouse, many_
     assert largest_task_share(bronze.read().where(F.col("customer_id") == ERASED), "transaction_id") < 0.1
 
 
+def test_copies_in_a_large_archive_are_compared_in_small_tasks(spark, tmp_path, many_baskets, tiny_tasks):
+    copies = many_baskets.union(many_baskets.withColumn("store_id", F.lit("other"))).coalesce(1)
+    copies.write.options(**ROW_GROUPS).parquet(str(tmp_path / "raw_sales.parquet"))
+    raw = read_feed(spark, str(tmp_path), "sales")
+    assert largest_task_share(raw, "transaction_id") < 0.1
+    assert largest_task_share(conflicting_copies(raw), "copies") < 0.1
+
+
 def test_a_small_batch_of_the_sales_stream_is_one_file(tables):
     assert len(tables.sales.inputFiles()) == 1
 
