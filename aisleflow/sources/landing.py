@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aisleflow.functions.lineage import LANDED_AT, SOURCE_FILE
 from aisleflow.operators.joins import lookup_join
-from aisleflow.session import materialize, scratch_folder
+from aisleflow.session import default_settings, materialize, scratch_folder
 from aisleflow.sources.task_files import locate
 from aisleflow.tables.files import Folder
 
@@ -28,6 +28,8 @@ from aisleflow.tables.files import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINES_PER_BLOCK = 1_024
+# A row is a block of lines or a whole file, so batches of the usual size would hold much of a task's input at once.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024)}
 
 
 class LandingFolder:
@@ -64,12 +66,13 @@ class LandingFolder:
         in_order = pieces.repartition("file_path").sortWithinPartitions("file_path", LANDED_AT, "position")
         versions = in_order.select("file_path", F.unix_micros(LANDED_AT), "content")
         written = versions.mapInArrow(partial(_write_files, folder=self.path), "file_path string, micros bigint")
-        if not self.path.startswith("file:"):
-            # Outside a mounted file system only Hadoop's client can set a file's time.
-            written = materialize(written, "landed")
-            for file_path, micros in written.groupBy("file_path").max("micros").toLocalIterator():
-                self._folder.set_modified(file_path, micros // 1000)
-        return written.count()
+        with default_settings(pieces.sparkSession, SMALL_BATCHES):
+            if not self.path.startswith("file:"):
+                # Outside a mounted file system only Hadoop's client can set a file's time.
+                written = materialize(written, "landed")
+                for file_path, micros in written.groupBy("file_path").max("micros").toLocalIterator():
+                    self._folder.set_modified(file_path, micros // 1000)
+            return written.count()
 
 
 def landing_waves(lines: DataFrame, *cut_offs: datetime) -> list[DataFrame]:
@@ -97,7 +100,11 @@ def first_versions(lines: DataFrame) -> DataFrame:
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Stream sorted pieces into their files; a task holds one batch at a time, however long a file is."""
     files, root = locate(folder)
-    pieces = (piece for batch in batches for piece in zip(*(values.to_pylist() for values in batch.columns)))
+    pieces = (
+        (file_path.as_py(), micros.as_py(), content.as_buffer())
+        for batch in batches
+        for file_path, micros, content in zip(*batch.columns)
+    )
     for (file_path, micros), version in groupby(pieces, itemgetter(0, 1)):
         path = posixpath.normpath(posixpath.join(root, file_path))
         if not path.startswith(f"{root}/"):
@@ -106,7 +113,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         yield pa.record_batch({"file_path": [file_path], "micros": [micros]})
 
 
-def _write_file(files: fs.FileSystem, path: str, micros: int, contents: Iterable[bytes]) -> None:
+def _write_file(files: fs.FileSystem, path: str, micros: int, contents: Iterable[pa.Buffer]) -> None:
     """Write under a hidden name first, so that neither a running ingest nor a retried task sees half a file."""
     parent = posixpath.dirname(path)
     draft = f"{parent}/.draft-{uuid.uuid4().hex}"

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aisleflow.bronze import queries
+from aisleflow.sources import landing as restoring
 from aisleflow.sources.landing import LINES_PER_BLOCK, LandingFolder
 from tests.avro_files import avro_records
 from tests.builders import frame, landing_time
@@ -142,3 +143,21 @@ def test_an_archived_path_cannot_leave_the_landing_folder(spark):
     escaping = frame(spark, "file_path _landed_at content", [("feeds/../../outside", landing_time(0), b"x")])
     with pytest.raises(Exception, match="leaves the landing folder"):
         LandingFolder(spark).land_files(escaping)
+
+
+def test_a_long_file_reaches_its_writer_in_small_batches(spark, monkeypatch):
+    write_files, lines = restoring._write_files, 64 * LINES_PER_BLOCK
+
+    def write_small_batches(batches, folder):
+        def small(batch):
+            if batch.nbytes > 4 * 1024 * 1024:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            return batch
+
+        return write_files(map(small, batches), folder)
+
+    monkeypatch.setattr(restoring, "_write_files", write_small_batches)
+    rows = spark.range(lines).select(F.lit("a.jsonl"), F.lit(landing_time(0)), "id", F.lit("x" * 255))
+    folder = LandingFolder(spark)
+    assert folder.land_lines(rows.toDF("file_path", "_landed_at", "line_no", "line_text")) == 1
+    assert Path(folder.path.removeprefix("file:"), "a.jsonl").stat().st_size == 256 * lines
