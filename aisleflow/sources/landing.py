@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aisleflow.functions.lineage import LANDED_AT, SOURCE_FILE
 from aisleflow.operators.joins import lookup_join
-from aisleflow.session import default_settings, materialize, scratch_folder
+from aisleflow.session import forced_settings, materialize, scratch_folder
 from aisleflow.sources.task_files import locate
 from aisleflow.tables.files import Folder
 
@@ -66,7 +66,7 @@ class LandingFolder:
         in_order = pieces.repartition("file_path").sortWithinPartitions("file_path", LANDED_AT, "position")
         versions = in_order.select("file_path", F.unix_micros(LANDED_AT), "content")
         written = versions.mapInArrow(partial(_write_files, folder=self.path), "file_path string, micros bigint")
-        with default_settings(pieces.sparkSession, SMALL_BATCHES):
+        with forced_settings(pieces.sparkSession, SMALL_BATCHES):
             if not self.path.startswith("file:"):
                 # Outside a mounted file system only Hadoop's client can set a file's time.
                 written = materialize(written, "landed")

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aisleflow.bronze import queries
+from aisleflow.session import forced_settings
 from aisleflow.sources import landing as restoring
 from aisleflow.sources.landing import LINES_PER_BLOCK, LandingFolder
 from tests.avro_files import avro_records
@@ -159,5 +160,8 @@ def test_a_long_file_reaches_its_writer_in_small_batches(spark, monkeypatch):
     monkeypatch.setattr(restoring, "_write_files", write_small_batches)
     rows = spark.range(lines).select(F.lit("a.jsonl"), F.lit(landing_time(0)), "id", F.lit("x" * 255))
     folder = LandingFolder(spark)
-    assert folder.land_lines(rows.toDF("file_path", "_landed_at", "line_no", "line_text")) == 1
+    [setting] = restoring.SMALL_BATCHES
+    with forced_settings(spark, {setting: "64m"}):
+        assert folder.land_lines(rows.toDF("file_path", "_landed_at", "line_no", "line_text")) == 1
+        assert spark.conf.get(setting) == "64m"
     assert Path(folder.path.removeprefix("file:"), "a.jsonl").stat().st_size == 256 * lines
