@@ -28,7 +28,9 @@ from aisleflow.tables.files import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LINES_PER_BLOCK = 1_024
-# A row is a block of lines or a whole file, so batches of the usual size would hold much of a task's input at once.
+# A batch can't end inside a row, so blocks of long lines and large files reach Python in slices of this size.
+SLICE_BYTES = 512 * 1024
+# With rows that large, batches of the usual size would hold much of a task's input at once.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 1024 * 1024)}
 
 
@@ -64,7 +66,7 @@ class LandingFolder:
 
     def _land(self, pieces: DataFrame) -> int:
         in_order = pieces.repartition("file_path").sortWithinPartitions("file_path", LANDED_AT, "position")
-        versions = in_order.select("file_path", F.unix_micros(LANDED_AT), "content")
+        versions = _in_slices(in_order).select("file_path", F.unix_micros(LANDED_AT), "content")
         written = versions.mapInArrow(partial(_write_files, folder=self.path), "file_path string, micros bigint")
         with forced_settings(pieces.sparkSession, SMALL_BATCHES):
             if not self.path.startswith("file:"):
@@ -97,6 +99,13 @@ def first_versions(lines: DataFrame) -> DataFrame:
     return landing_waves(lines)[0]
 
 
+def _in_slices(pieces: DataFrame) -> DataFrame:
+    """Cut each ``content`` into consecutive rows of ``SLICE_BYTES`` at most. An empty one keeps its row."""
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length("content"), F.lit(1)), F.lit(SLICE_BYTES))
+    sliced = pieces.withColumn("_start", F.explode(starts))
+    return sliced.withColumn("content", F.substr("content", "_start", F.lit(SLICE_BYTES))).drop("_start")
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     """Stream sorted pieces into their files; a task holds one batch at a time, however long a file is."""
     files, root = locate(folder)

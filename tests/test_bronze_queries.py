@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import random
 from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import datetime
@@ -165,3 +166,37 @@ def test_a_long_file_reaches_its_writer_in_small_batches(spark, monkeypatch):
         assert folder.land_lines(rows.toDF("file_path", "_landed_at", "line_no", "line_text")) == 1
         assert spark.conf.get(setting) == "64m"
     assert Path(folder.path.removeprefix("file:"), "a.jsonl").stat().st_size == 256 * lines
+
+
+@pytest.fixture
+def writer_of_small_batches(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Restoring fails if a Python worker is handed more than 3 MiB at once."""
+    write_files = restoring._write_files
+
+    def small(batch):
+        if batch.nbytes > 3 * 1024 * 1024:
+            raise MemoryError(f"A batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(restoring, "_write_files", lambda batches, folder: write_files(map(small, batches), folder))
+
+
+def test_long_lines_reach_their_writer_in_small_batches(spark, writer_of_small_batches):
+    texts = [f"{number}{'€' * 2_000}" for number in range(LINES_PER_BLOCK + 200)]
+    lines = [("a.jsonl", landing_time(0), number, text) for number, text in enumerate(texts)]
+    folder = LandingFolder(spark)
+    assert folder.land_lines(frame(spark, "file_path _landed_at line_no line_text", lines).repartition(3)) == 1
+    restored = Path(folder.path.removeprefix("file:"), "a.jsonl").read_text("utf-8")
+    assert restored.split("\n") == [*texts, ""]
+
+
+def test_files_of_any_size_are_restored_whole_from_small_batches(spark, writer_of_small_batches):
+    sizes = (0, 1, 2**20 - 1, 2**20, 2**20 + 1, 7 * 2**20 + 3)
+    contents = {f"{size}.bin": random.Random(size).randbytes(size) for size in sizes}
+    archived = [(name, landing_time(0), content) for name, content in contents.items()]
+    folder = LandingFolder(spark)
+    assert folder.land_files(frame(spark, "file_path _landed_at content", archived)) == len(sizes)
+    for name, content in contents.items():
+        restored = Path(folder.path.removeprefix("file:"), name)
+        assert restored.read_bytes() == content
+        assert restored.stat().st_mtime == landing_time(0).timestamp()
