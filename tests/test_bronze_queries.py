@@ -200,3 +200,18 @@ def test_files_of_any_size_are_restored_whole_from_small_batches(spark, writer_o
         restored = Path(folder.path.removeprefix("file:"), name)
         assert restored.read_bytes() == content
         assert restored.stat().st_mtime == landing_time(0).timestamp()
+
+
+def test_long_sales_lines_are_accepted_or_rejected_whole(spark, tmp_path, writer_of_small_batches):
+    # Made-up receipts; the second has a mistyped total and the third is cut off on purpose.
+    receipt, path = "ü" * 2**20, "feeds/hub-1/sales_raw_1.jsonl"
+    sound = json.dumps({"receipt": receipt, "transaction_id": "t1"}, ensure_ascii=False)
+    mistyped = json.dumps({"receipt": receipt, "payload": {"total": "much"}}, ensure_ascii=False)
+    lines = [(path, landing_time(0), number, text) for number, text in enumerate([sound, mistyped, sound[:-9]])]
+    archived = frame(spark, "file_path landed_at line_no line_text", lines)
+    archived.write.parquet(str(tmp_path / "landing_lines.parquet"))
+    assert rows_of(queries.ingest_reject_split(spark, str(tmp_path))) == [
+        ("accepted", "t1", None, path),
+        ("malformed", None, sound[:-9], path),
+        ("wrong_type", None, mistyped, path),
+    ]
