@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from aisleflow.functions.lineage import LANDED_AT
-from aisleflow.functions.times import micros_between
+from aisleflow.functions.times import micros_between, utc_day_number
 from aisleflow.gold.measures import LOW_STOCK_THRESHOLD, is_low
 from aisleflow.operators.joins import lookup_join
 from aisleflow.operators.ordered import greatest, ordered
@@ -19,7 +19,7 @@ from aisleflow.operators.survivors import first_per_key
 from aisleflow.session import cached, temporary_tables
 from aisleflow.silver.inventory import COUNTED_AT, SHELF, STOCK_COLUMNS, valid_counts, winning_counts
 from aisleflow.silver.jobs import bronze_feed, sales_table, stock_table
-from aisleflow.streaming.days import days_near
+from aisleflow.streaming.days import days_around, days_near
 from aisleflow.streaming.feed import Feed
 from aisleflow.streaming.runner import RunOptions, follow
 from aisleflow.tables import BatchId, Warehouse
@@ -94,7 +94,8 @@ def start_stockout_sales(
 ) -> StreamingQuery:
     """Append the :func:`sales_after_stockout` of two live feeds, either of which may be any amount late.
 
-    Both sides are stored by day, once. The new rows of each are matched with the nearby days of the other.
+    Both sides are stored by day, once. The new rows of each are matched with the nearby days of the other. A batch's
+    own lines are matched as they came, and only those of earlier batches are read from their table.
     """
     sold = Feed.of(sales_table(warehouse)).transform(lambda sales: sales.select(*SOLD_LINE))
     feed = sold.union(bronze_feed(warehouse, "inventory").transform(stockouts_in))
@@ -105,17 +106,18 @@ def start_stockout_sales(
     stockouts.create(rows.select(*STOCKOUT).schema)
 
     def write(both: DataFrame, batch: BatchId) -> None:
-        with cached(both):
-            lines.append(both.select(*SOLD_LINE).dropna(), batch, by_day="sale_timestamp")
-            empty = both.select(*STOCKOUT).dropna()
+        with cached(both), temporary_tables(warehouse.spark):
+            new_lines, empty = both.select(*SOLD_LINE).dropna(), both.select(*STOCKOUT).dropna()
+            lines.append(new_lines, batch, by_day="sale_timestamp")
             known = stockouts.read_days(days_near(empty, "stockout_at"))
             stockouts.append(empty.distinct().join(known, list(STOCKOUT), "anti"), batch, by_day="stockout_at")
-        new_lines, new_stockouts = lines.read_batch(batch), stockouts.read_batch(batch)
-        any_lines = lines.read_days(days_near(new_stockouts, "stockout_at", after=within))
-        any_stockouts = stockouts.read_days(days_near(new_lines, "sale_timestamp", before=within))
-        old_stockouts = any_stockouts.join(new_stockouts, list(STOCKOUT), "anti")
-        with temporary_tables(warehouse.spark):
-            found = sales_after_stockout(any_lines, new_stockouts, within)
+
+            sale_days = days_around(stockouts.days_of(batch), after=within)
+            stockout_days = days_around(lines.days_of(batch), before=within)
+            old_lines = lines.read_days(sale_days).where(~lines.came_with(batch))
+            old_stockouts = stockouts.read_days(stockout_days).where(~stockouts.came_with(batch))
+            any_lines = old_lines.unionByName(new_lines.where(utc_day_number("sale_timestamp").isin(sale_days)))
+            found = sales_after_stockout(any_lines, stockouts.read_batch(batch), within)
             matches.append(found.union(sales_after_stockout(new_lines, old_stockouts, within)), batch)
 
     return follow(feed, matches, write, warehouse.checkpoint(STOCKOUT_SALES), **options)

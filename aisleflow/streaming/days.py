@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from aisleflow.functions.times import utc_day_number
 
 NO_TIME = timedelta(0)
+ONE_DAY = timedelta(days=1)
 
 
 def shifted(instant: Column | str, by: timedelta) -> Column:
@@ -27,6 +30,12 @@ def days_near(rows: DataFrame, instant: str, before: timedelta = NO_TIME, after:
     return days_in(rows.select(each_day(shifted(instant, -before), shifted(instant, after)).alias("day")))
 
 
+def days_around(days: Iterable[int], before: timedelta = NO_TIME, after: timedelta = NO_TIME) -> list[int]:
+    """The days within reach of any instant of the given days."""
+    offsets = range(-ceil(before / ONE_DAY), ceil(after / ONE_DAY) + 1)
+    return sorted({day + offset for day in days for offset in offsets})
+
+
 def days_in(rows: DataFrame) -> list[int]:
     """The distinct values of the column ``day``, in order."""
     return sorted(rows.agg(F.collect_set("day")).first()[0])

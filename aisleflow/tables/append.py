@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -90,6 +91,15 @@ class AppendTable(Table):
         """The rows of some days, counted from 1970, of the batches that were appended by day. No others are listed."""
         return self._read_matching(f"batch-*/{DAY}={_any_of(days)}")
 
+    def days_of(self, batch: BatchId) -> list[int]:
+        """The days of a batch that was appended by day. The names of its folders tell them, so no row is read."""
+        names = self.folder.subfolders(self._batch_folder(batch), f"{DAY}=*[0-9]")
+        return sorted(int(name.removeprefix(f"{DAY}=")) for name in names)
+
+    def came_with(self, batch: BatchId) -> Column:
+        """Whether a row read from the table belongs to a batch. A filter on this skips files without opening them."""
+        return F.col("_metadata.file_path").contains(f"/{self.folder.name_in_uri(self._batch_folder(batch))}/")
+
     def refresh(self) -> None:
         """Show new batches to SQL in this session, which keeps a table's list of files once it has read it.
 

@@ -35,6 +35,10 @@ class Folder:
     def _at(self, name: str) -> Any:
         return self._new_path(f"{self.path}/{name}")
 
+    def name_in_uri(self, name: str) -> str:
+        """A name as it is spelt in the URIs by which Spark tells a row's file."""
+        return posixpath.basename(self._at(name).toUri().getRawPath())
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 

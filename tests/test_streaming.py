@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
+
+import pytest
 
 from aisleflow.session import default_settings
 from aisleflow.silver.jobs import sales_table, start_silver
@@ -12,7 +15,7 @@ from aisleflow.sources.archive import deliver, deliver_in_turn
 from aisleflow.streaming import alerts, queries, sales, visits
 from aisleflow.streaming.drills import stop_after_first_batch
 from aisleflow.streaming.feed import STEP_BYTES_SETTING
-from aisleflow.tables import AppendTable
+from aisleflow.tables import AppendTable, BatchId
 from tests.builders import at, basket, baskets, count, counts, item, landing_time
 from tests.support import assert_same_rows, rows_of, sql
 
@@ -23,6 +26,14 @@ def run_with_replays(start, table, *instalments) -> None:
         start().awaitTermination()
 
 
+def spoil_files(table: AppendTable, batch_number: int) -> None:
+    """Any later read of the batch's rows fails. The damage is made up for the test."""
+    files = list(Path(table.folder.path.removeprefix("file:")).glob(f"batch-*-{batch_number:010d}/*/*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"no longer Parquet")
+
+
 def test_daily_sales_take_in_late_lines_but_no_copies(spark, warehouse):
     run_with_replays(
         partial(sales.start_daily_sales, warehouse),
@@ -103,6 +114,42 @@ def test_stockouts_match_whichever_side_comes_first(spark, warehouse):
     assert warehouse.append_table(f"{alerts.STOCKOUT_SALES}_zeros").read().count() == 2
 
 
+def test_a_batch_matches_its_lines_without_reading_them_back(spark, warehouse, monkeypatch):
+    append = AppendTable.append
+
+    def append_and_spoil(table: AppendTable, rows, batch: BatchId, **options) -> None:
+        append(table, rows, batch, **options)
+        if table.name.endswith("_lines") and batch.number == 1:
+            spoil_files(table, batch.number)
+
+    monkeypatch.setattr(AppendTable, "append", append_and_spoil)
+    for number, (transaction, hour) in enumerate([("a", "08"), ("b", "09")]):
+        deliver(sales_table(warehouse), clean_sales(baskets(spark, basket(transaction))), number)
+        deliver(warehouse.append_table("bronze_inventory"), counts(spark, count(0, f"2025-02-01T{hour}:00:00")), number)
+        alerts.start_stockout_sales(warehouse).awaitTermination()
+    matches = warehouse.append_table(alerts.STOCKOUT_SALES).read().select("transaction_id", "stockout_at")
+    assert rows_of(matches) == [(name, at(f"2025-02-01 {hour}:00")) for name in "ab" for hour in ("08", "09")]
+
+
+@pytest.mark.parametrize(("hours", "matched"), [(1, ["twice", "twice"]), (25, ["far", "twice", "twice"])])
+def test_stockouts_match_repeated_lines_across_midnight_and_never_nulls(spark, warehouse, hours, matched):
+    night, next_night = "1970-01-01T00:20:00", "1970-01-02T00:20:00"
+    twice, empty = basket("twice", time=night), count(0, "1969-12-31T23:30:00")
+    odd_sales = [basket("nowhere", time=night, store=None), basket("untimed", time=None)]
+    odd_counts = [count(0, "1969-12-31T23:30:00", store=None), count(0, None)]
+    deliveries = [
+        ([twice, *odd_sales], odd_counts),
+        ([], [empty, empty]),
+        ([twice, basket("far", time=next_night)], [empty]),
+    ]
+    for number, (sold, counted) in enumerate(deliveries):
+        deliver(sales_table(warehouse), clean_sales(baskets(spark, *sold)), number)
+        deliver(warehouse.append_table("bronze_inventory"), counts(spark, *counted), number)
+        alerts.start_stockout_sales(warehouse, timedelta(hours=hours)).awaitTermination()
+    matches = warehouse.append_table(alerts.STOCKOUT_SALES).read().select("transaction_id")
+    assert rows_of(matches) == [(name,) for name in matched]
+
+
 def test_a_late_basket_unites_two_visits_across_a_slice_boundary(spark, warehouse):
     def bought(transaction: str, time: str, **others) -> dict:
         return basket(transaction, None, f"2025-02-{time}", **others)

@@ -250,3 +250,14 @@ def test_temporary_tables_go_with_their_block_unless_they_are_kept(spark):
         assert (exists(inner), exists(outer)) == (False, True)
         result = keep(outer, "result")
     assert (exists(earlier), exists(outer), rows_of(result)) == (True, False, [(0,)])
+
+
+def test_folders_tell_the_days_and_the_rows_of_a_batch(spark, warehouse):
+    table, first = warehouse.append_table("lines"), BatchId("till 100%+", 0)
+    for batch, seconds in ((first, [-1, 0, 1, None]), (first.next, [2, 86_400])):
+        rows = frame(spark, "seconds", [(value,) for value in seconds])
+        table.append(rows.withColumn("at", F.timestamp_seconds("seconds")), batch, by_day="at")
+    assert [table.days_of(batch) for batch in (first, first.next, first.next.next)] == [[-1, 0], [0, 1], []]
+    assert rows_of(table.read_days([0]).where(table.came_with(first)).select("seconds")) == [(0,), (1,)]
+    assert rows_of(table.read_days([0]).where(~table.came_with(first)).select("seconds")) == [(2,)]
+    assert table.read_days([]).where(~table.came_with(first)).isEmpty()
