stream_customer_visits: look up only the earlier baskets

Symptom: Every batch read its own baskets back twice and joined them with four copies of its own reach, only to find the same baskets again.
Evidence: At ten times sf0.1, stream_customer_visits read 9,895,012 rows and shuffled 548 MB, of which 214 MB were salted copies of the reach.
Fix: The batch's distinct baskets go straight into the visits, and only earlier baskets are looked up, by the visits that were reopened. The reach now serves only to reopen visits and is no longer repeated, as a visitor's day holds few visits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1307 -> 954 s, shuffle 6.15 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 5.00 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 5251 -> 3965 s, shuffle 38.23 -> 21.92 GB, spill 0.41 -> 0.00 GB, read 37.99 -> 40.40 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 1533 -> 1147 s, shuffle 6.86 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 8.87 -> 8.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 319 MB.

@@ -24,9 +24,9 @@ from aisleflow.operators.ordered import nearest, ordered
 from aisleflow.session import cached
 from aisleflow.silver.jobs import bronze_feed
 from aisleflow.silver.sales import timed_baskets
-from aisleflow.streaming.days import days_in, each_day, shifted
+from aisleflow.streaming.days import days_in, days_near, each_day, shifted
 from aisleflow.streaming.runner import RunOptions, follow
-from aisleflow.tables import AppendTable, BatchId, Warehouse
+from aisleflow.tables import BatchId, Warehouse
 from aisleflow.tables.snapshot import by_week
 
 VISITS = "customer_visits"
@@ -64,14 +64,17 @@ def start_visits(
     visits.create(StructType.fromDDL(VISIT_SCHEMA))
 
     def write(baskets: DataFrame, batch: BatchId) -> None:
-        seen.append(baskets, batch, by_day="sale_timestamp")
-        with (
-            cached(_reach_of(seen.read_batch(batch), longest_pause)) as reach,
-            cached(_visits_within(visits.read(), reach)) as reopened,
-            cached(_baskets_within(seen, reach.union(_spans(reopened, "visit_start", "visit_end")))) as affected,
-        ):
-            renewed = visits_of(affected, longest_pause).withColumn("is_new", F.lit(True))
-            visits.merge(renewed.unionByName(reopened.withColumn("is_new", F.lit(False))), _exchange, batch)
+        with cached(baskets.distinct()) as new:
+            seen.append(new, batch, by_day="sale_timestamp")
+            days = days_near(new, "sale_timestamp", longest_pause, longest_pause)
+            reach = _reach_of(seen.read_batch(batch), longest_pause)
+            with cached(_visits_within(visits.read(), reach, days)) as reopened:
+                # Every earlier basket lies in a stored visit, so the reopened visits tell all that are needed.
+                spans = _spans(reopened, "visit_start", "visit_end")
+                near = seen.read_days(sorted({*days, *days_in(spans)})).where(~seen.came_with(batch))
+                with cached(_baskets_within(near, spans)) as earlier:
+                    renewed = visits_of(new.unionByName(earlier), longest_pause).withColumn("is_new", F.lit(True))
+                    visits.merge(renewed.unionByName(reopened.withColumn("is_new", F.lit(False))), _exchange, batch)
 
     return follow(feed, visits, write, warehouse.checkpoint(VISITS), **options)
 
@@ -88,20 +91,21 @@ def _reach_of(baskets: DataFrame, pause: timedelta) -> DataFrame:
     return days.agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
 
 
-def _visits_within(visits: DataFrame, spans: DataFrame) -> DataFrame:
-    """The visits that overlap a span. The filter on the spans' days lets the scan skip the files of other weeks."""
+def _visits_within(visits: DataFrame, spans: DataFrame, days: list[int]) -> DataFrame:
+    """The visits that overlap a span. The filter on the spans' ``days`` lets the scan skip other weeks' files."""
     touches = [
         (F.col("visit_end") >= F.timestamp_seconds(F.lit(first * SECONDS_PER_DAY)))
         & (F.col("visit_start") < F.timestamp_seconds(F.lit((last + 1) * SECONDS_PER_DAY)))
-        for first, last in _day_ranges(days_in(spans))
+        for first, last in _day_ranges(days)
     ]
     near = visits.where(reduce(or_, touches, F.lit(False))).withColumn("day", each_day("visit_start", "visit_end"))
-    return _overlapping(near, "visit_start", "visit_end", spans)
+    # A visitor's day has only as many visits as pauses fit into it, so no key is hot.
+    return _overlapping(near, "visit_start", "visit_end", spans, salts=1)
 
 
-def _baskets_within(seen: AppendTable, spans: DataFrame) -> DataFrame:
-    near = seen.read_days(days_in(spans)).withColumn("day", utc_day_number("sale_timestamp"))
-    return _overlapping(near, "sale_timestamp", "sale_timestamp", spans)
+def _baskets_within(baskets: DataFrame, spans: DataFrame) -> DataFrame:
+    dated = baskets.withColumn("day", utc_day_number("sale_timestamp"))
+    return _overlapping(dated, "sale_timestamp", "sale_timestamp", spans, salts=4)
 
 
 def _day_ranges(days: list[int]) -> list[tuple[int, int]]:
@@ -111,9 +115,9 @@ def _day_ranges(days: list[int]) -> list[tuple[int, int]]:
     return list(zip(ends[::2], ends[1::2]))
 
 
-def _overlapping(rows: DataFrame, start: str, end: str, spans: DataFrame) -> DataFrame:
+def _overlapping(rows: DataFrame, start: str, end: str, spans: DataFrame, salts: int) -> DataFrame:
     """The distinct rows, without their ``day``, that overlap a span of their visitor on that day."""
-    matched = salted_join(rows, spans, [*VISITOR, "day"], start, salts=4)
+    matched = salted_join(rows, spans, [*VISITOR, "day"], start, salts=salts)
     overlaps = (F.col(end) >= F.col("earliest")) & (F.col(start) <= F.col("latest"))
     return matched.where(overlaps).select(*rows.columns).drop("day").distinct()
 

@@ -192,6 +192,31 @@ def test_a_late_basket_reads_only_the_days_near_it(spark, warehouse, monkeypatch
     assert rows_of(sizes) == [(1, 29), (3, 1)]
 
 
+def test_only_earlier_baskets_are_looked_up_for_reopened_visits(spark, warehouse, monkeypatch):
+    bronze, read_days = warehouse.append_table("bronze_sales"), AppendTable.read_days
+    deliver(bronze, baskets(spark, basket("a"), basket("apart", time="2025-02-01T18:00:00")))
+    visits.start_visits(warehouse).awaitTermination()
+    monkeypatch.setattr(AppendTable, "read_days", lambda table, days: spoil_files(table, 1) or read_days(table, days))
+    deliver(bronze, baskets(spark, basket("b", time="2025-02-01T10:30:00"), basket("other", customer="c2")), 1)
+    visits.start_visits(warehouse).awaitTermination()
+    assert rows_of(warehouse.snapshot_table(visits.VISITS).read()) == [
+        ("c1", "s1", at("2025-02-01 10:00"), at("2025-02-01 10:30"), 2),
+        ("c1", "s1", at("2025-02-01 18:00"), at("2025-02-01 18:00"), 1),
+        ("c2", "s1", at("2025-02-01 10:00"), at("2025-02-01 10:00"), 1),
+    ]
+
+
+def test_copies_nulls_and_empty_batches_leave_a_busy_visitors_visits_as_they_are(spark, warehouse, tiny_blocks):
+    hours = (10, 12, 14, 16)
+    sound = [basket(str(n % 3), None, f"2025-02-01T{hour}:0{n}:00") for hour in hours for n in range(5)]
+    odd = [basket(None), basket(customer=None), basket(store=None), basket(time=None), basket(time="noon")]
+    instalments = [baskets(spark, *rows) for rows in (odd, sound + sound, [], sound + odd)]
+    for _ in deliver_in_turn(warehouse.append_table("bronze_sales"), *instalments):
+        visits.start_visits(warehouse).awaitTermination()
+    expected = [("c1", "s1", at(f"2025-02-01 {hour}:00"), at(f"2025-02-01 {hour}:04"), 3) for hour in hours]
+    assert rows_of(warehouse.snapshot_table(visits.VISITS).read()) == expected
+
+
 def test_bounded_dedupe_writes_a_new_key_however_old_its_file_is(spark, warehouse):
     run_with_replays(
         partial(sales.start_bounded_dedupe, warehouse),
