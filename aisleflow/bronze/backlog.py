@@ -18,16 +18,17 @@ UNFINISHED = "unfinished"
 class Backlog:
     """The files that come after one batch. The source is listed anew only when an ``earlier`` backlog has run out."""
 
-    def __init__(self, spec: IngestSpec, progress: Progress, batch: DataFrame, earlier: Backlog | None) -> None:
+    def __init__(
+        self, spec: IngestSpec, progress: Progress, batch: DataFrame, newest_micros: int | None, earlier: Backlog | None
+    ) -> None:
         self.is_new = earlier is None or not earlier.files
         place = spec.source_path, spec.file_pattern, spec.discovery_flag("recursiveFileLookup", True)
         self._source = list_files(batch.sparkSession, *place) if self.is_new else earlier._source
         self._progress, self._batch = progress, batch
         ahead = in_few_tasks(self._source)
-        if not spec.discovery_flag("latestFirst", False):
+        if newest_micros is not None and not spec.discovery_flag("latestFirst", False):
             # The stream goes by landing time, so unseen files that are older than its batch aren't in line.
-            newest = batch.agg(F.max(LANDING_TIME)).scalar()
-            ahead = ahead.where(F.coalesce(F.col(LANDING_TIME) >= newest, F.lit(True)))
+            ahead = ahead.where(F.col(LANDING_TIME) >= F.timestamp_micros(F.lit(newest_micros)))
         self._waiting = progress.unseen(ahead)
         self.files = FileGroups(self._waiting)
 

@@ -96,7 +96,7 @@ class Ingest:
         reader_of = lru_cache(maxsize=1)(partial(reader_for, listing.sparkSession, self.spec))
         listing = in_few_tasks(listing)
         files = FileGroups(listing)
-        backlog = self._backlog = Backlog(self.spec, self._progress, listing, self._backlog)
+        backlog = self._backlog = Backlog(self.spec, self._progress, listing, files.newest_micros, self._backlog)
         unknown = (files, backlog.files) if backlog.is_new else (files,)
         schema = self._evolve(lambda: map(reader_of, chain(*unknown)))
 

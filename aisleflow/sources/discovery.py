@@ -31,12 +31,14 @@ class LandedFile(NamedTuple):
 class FileGroups:
     """The files of a listing in hashed groups of about ``MOST_GATHERED_FILES`` at most, gathered one at a time.
 
-    The files are only counted until a group is asked for.
+    The files are only counted until a group is asked for. The same pass finds ``newest_micros``, the latest of their
+    landing times, which is None without files.
     """
 
     def __init__(self, listing: DataFrame) -> None:
         self._listing = listing.select(*LandedFile._fields)
-        self._count = -(-listing.count() // MOST_GATHERED_FILES)
+        files, self.newest_micros = listing.agg(F.count("*"), F.unix_micros(F.max("modificationTime"))).first()
+        self._count = -(-files // MOST_GATHERED_FILES)
 
     def __bool__(self) -> bool:
         return self._count > 0

@@ -9,6 +9,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from aisleflow.bronze import backlog
 from aisleflow.bronze import ingest as ingesting
 from aisleflow.bronze.ingest import BAD_RECORD_ERROR, Ingest, run_ingests
 from aisleflow.bronze.tasks import IngestTasks, spec_for
@@ -385,6 +386,24 @@ def test_waiting_paths_are_not_gathered_again_for_every_batch(ingest, landing, m
     assert max(map(gathered.count, gathered)) == 2
 
 
+def test_waiting_files_are_found_without_scanning_the_batch_again(ingest, landing, monkeypatch, capsys):
+    for number in range(2):
+        landed_on(number, write_lines(landing / f"{number}.jsonl", {"id": number}))
+    monkeypatch.setattr(backlog, "FileGroups", lambda files: files.explain("formatted") or discovery.FileGroups(files))
+    assert stored(ingest(), "id") == [(0,), (1,)]
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(modificationTime" in plan and "Subquery" not in plan
+
+
+def test_waiting_files_decide_the_types_after_a_batch_of_only_empty_files(ingest, landing):
+    landed_on(0, write_file(landing / "empty.jsonl", ""))
+    landed_on(1, write_lines(landing / "a.jsonl", {"id": 1}, {"id": "a"}))
+    job = ingest(max_files_per_batch=1)
+    stop_after_first_batch(job.start)
+    assert job.schemas.leaves() == {"id": "string"}
+    assert stored(job, "id") == [("1",), ("a",)]
+
+
 def test_no_job_is_started_only_to_ask_for_the_sizes_of_mounted_files(spark, ingest, landing):
     paths = [write_lines(landing / f"{number}.jsonl", {"id": number}) for number in range(40)]
     job, context = ingest(), spark.sparkContext
