@@ -42,6 +42,8 @@ SCALAR, LIST, OBJECT = range(3)
 # Only so much of a description of types is gathered. More comes of objects that are keyed by ids.
 MOST_SCHEMA_CHARACTERS = 1_000_000
 TOO_MANY_KEYS = "The records have too many different keys for columns; declare a record_schema, with maps for those"
+# Enough to notice a field that has another type in one record of a thousand.
+FIRST_LOOK_RECORDS = 5_000
 
 
 class Shape(NamedTuple):
@@ -68,14 +70,21 @@ def infer_shapes(groups: RecordGroups, stored: StructType) -> list[StructType]:
     All records are read and only types are gathered. One pass suffices unless fields are mixed. Then another looks for
     objects and lists in them, except where the stored schema has settled on a scalar, and a third counts the scalars
     where it found any.
+
+    Fields that the first records of a new feed already show as mixed are watched during the first pass. If no object
+    or list can be in them, as when a number sometimes comes as text, they need no further pass.
     """
-    types = (_parse_type(group.agg(_type_of(F.col("record"))).first()[0]) for group in groups())
-    seen = reduce(_common_type, types, NullType())
+    watched = [] if stored else _mixed_at_first_look(groups)
+    any_suspect = F.bool_or(_may_hold_container(F.col("text"), watched)) if watched else F.lit(False)
+    seen, only_scalars = NullType(), set(watched)
+    for group in groups():
+        described, has_suspect = group.agg(_type_of(F.col("record")), any_suspect).first()
+        seen = _common_type(seen, _parse_type(described))
+        if has_suspect:
+            only_scalars.clear()
     shapes = [seen if isinstance(seen, StructType) else StructType()]
-    settled = {path for path, _ in leaves(stored)}
-    while mixed := [
-        path for shape in shapes for path, leaf in leaves(shape) if leaf == VariantType() and path not in settled
-    ]:
+    settled = {path for path, _ in leaves(stored)} | only_scalars
+    while mixed := [path for shape in shapes for path in _mixed_in(shape) if path not in settled]:
         settled.update(mixed)
         suspects = (group.where(_may_hold_container(F.col("text"), mixed)) for group in groups())
         containers = _shapes_at(suspects, mixed, [LIST, OBJECT])
@@ -97,6 +106,16 @@ def leaves(data_type: DataType, path: FieldPath = ()) -> Iterator[tuple[FieldPat
         yield path, data_type
 
 
+def _mixed_in(shape: DataType) -> list[FieldPath]:
+    return [path for path, leaf in leaves(shape) if leaf == VariantType()]
+
+
+def _mixed_at_first_look(groups: RecordGroups) -> list[FieldPath]:
+    # Left in its partitions, the scan would read up to the limit in every one of them.
+    first = next(iter(groups())).coalesce(1).limit(FIRST_LOOK_RECORDS)
+    return _mixed_in(_parse_type(first.agg(_type_of(F.col("record"))).first()[0]))
+
+
 def _may_hold_container(text: Column, paths: list[FieldPath]) -> Column:
     """Rules out, without parsing it, a text in which no bracket follows the last key of any of the paths."""
     keys = {path[-1] for path in paths}

@@ -247,6 +247,26 @@ def test_a_rare_container_is_found_however_its_key_is_spelt(ingest, landing):
     assert leaf_fields(job.schemas.load()) == {"qty.each": "bigint", "tags[]": "boolean"}
 
 
+def test_a_feed_that_mixes_numbers_and_text_is_inferred_in_one_pass(ingest, landing, monkeypatch):
+    records = [{"id": 1, "items": [{"qty": 1}]}, {"id": "a", "items": [{"qty": "2"}]}, {"id": None}, {}, '{"id": 1']
+    write_lines(landing / "a.jsonl", *records, "", *records)
+    further_passes, shapes_at = [], json_schema._shapes_at
+    monkeypatch.setattr(json_schema, "_shapes_at", lambda *given: further_passes.append(given) or shapes_at(*given))
+    job = ingest()
+    assert stored(job, "id") == rows_of([("1",), ("a",), (None,), (None,), (None,)] * 2)
+    assert job.schemas.leaves() == {"id": "string", "items[].qty": "string"}
+    assert not further_passes
+
+
+@pytest.mark.parametrize(("key", "other"), [("id", "note"), ("note", "id")])
+def test_objects_after_the_first_look_still_shape_their_field(ingest, landing, monkeypatch, key, other):
+    monkeypatch.setattr(json_schema, "FIRST_LOOK_RECORDS", 2)
+    write_lines(landing / "a.jsonl", {"id": 1, "note": "x"}, {"id": "a", "note": "y"}, *[{key: {"n": 1}}] * 3)
+    job = ingest()
+    job.run()
+    assert leaf_fields(job.schemas.load()) == {f"{key}.n": "bigint", other: "string"}
+
+
 def test_two_tasks_can_fill_one_table(spark, ingest, landing, tmp_path):
     def task(name: str) -> Ingest:
         write_lines(landing / f"{name}.jsonl", {name: 1})
